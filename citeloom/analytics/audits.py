@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import settings
+from citeloom.functions.json_values import JsonValue, as_text
 from citeloom.functions.text import identifier_key
 from citeloom.model import CATALOG_ENTITIES, ENTITIES, TABLES
-from citeloom.model.declare import boolean, integer, text
+from citeloom.model.declare import Field, Kind, boolean, integer, text
 from citeloom.operators.joins import SkewJoin
 from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import FIRST, one_per_key
@@ -33,7 +34,7 @@ LINKS = {
 
 
 def audit_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every snapshot file's lines by what they are, and its records that repeat an id or are dated before their folder."""
+    """Every snapshot file's lines by what they are, and its records that repeat an id or predate their folder."""
     parsed = parse_lines(use_all_cores(Corpus(spark, data_dir).lines(), *PLACE), text("updated_date"))
     own_day = F.regexp_extract("updated_date", r"^\d{4}-\d\d-\d\d", 0)
     folder_day = F.regexp_extract("path", r"/updated_date=(\d{4}-\d\d-\d\d)/", 1)
@@ -48,8 +49,10 @@ def audit_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if("is_late").alias("late_records"),
     )
     first_files = lines.where(is_record).groupBy("entity", "id").agg(F.min("path").alias("path"))
-    return files.join(first_files.groupBy("path").count(), "path", "left").selectExpr(
-        "path", "entity", "line_count", *names.values(), "records - coalesce(count, 0) AS repeated_records", "late_records"
+    return (
+        files.join(first_files.groupBy("path").count(), "path", "left")
+        .withColumn("repeated_records", F.expr("records - coalesce(count, 0)"))
+        .select("path", "entity", "line_count", *names.values(), "repeated_records", "late_records")
     )
 
 
@@ -62,15 +65,15 @@ def audit_value_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = corpus.lines()
 
     def audit(entity: str) -> DataFrame:
-        typed = {name: field for name, field in TABLES[entity].fields.items() if field.kind in (integer, boolean)}
-        raw = text(**{f"raw_{name}": name for name in typed})
-        records = only_records(parse_lines(use_all_cores(in_snapshot_files(lines, [entity]), *PLACE), typed | raw))
+        fields = TABLES[entity].fields.items()
+        typed = {name: _with_presence(field) for name, field in fields if field.kind in (integer, boolean)}
+        records = only_records(parse_lines(use_all_cores(in_snapshot_files(lines, [entity]), *PLACE), typed))
         if entity in CATALOG_ENTITIES:
             records = one_per_key(records, ["id"], PLACE, FIRST)
         tallies = [
-            f"""struct('{entity}' AS entity, '{name}' AS field, count(*) - count(raw_{name}) AS missing,
-                       count({name}) AS accepted, count(raw_{name}) - count({name}) AS rejected,
-                       coalesce(sum(bigint({name})), 0) AS total)"""
+            f"""struct('{entity}' AS entity, '{name}' AS field, count_if(NOT {name}.is_there) AS missing,
+                       count({name}.value) AS accepted, count_if({name}.is_there) - count({name}.value) AS rejected,
+                       coalesce(sum(bigint({name}.value)), 0) AS total)"""
             for name in typed
         ]
         return records.selectExpr(f"array({', '.join(tallies)}) AS tallies").select(F.inline("tallies"))
@@ -78,6 +81,33 @@ def audit_value_coercion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map(audit, ENTITIES))
 
 
+def _with_presence(field: Field) -> Field:
+    """The field read as a pair: whether the record states it at all, and what the value rules make of it."""
+
+    def rule(value: JsonValue) -> str:
+        return f"named_struct('is_there', {as_text(value)} IS NOT NULL, 'value', {field.kind.rule(value)})"
+
+    return Field(Kind(f"struct<is_there:boolean,value:{field.kind.sql_type}>", rule), field.path)
+
+
+def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every top-level key of each entity: the records and files that have it, and whether a table reads it.
+
+    Conversion ignores unknown keys and fills missing ones with null, so a provider's new or renamed
+    field passes unnoticed. Here it shows as a key that is not read, or that no record has any more.
+    """
+    parsed = parse_lines(use_all_cores(Corpus(spark, data_dir).lines(), *PLACE)).where(F.col("status") == RECORD)
+    seen = (
+        parsed.selectExpr("entity", "path", "substring(line, instr(line, '{')) AS record")
+        .selectExpr("entity", "path", "explode(array_distinct(json_object_keys(record))) AS key")
+        .groupBy("entity", "key")
+        .agg(F.count("*").alias("records"), F.min("path").alias("first_path"), F.max("path").alias("last_path"))
+    )
+    read = sorted({(table.entity, key, True) for table in TABLES.values() for key in table.record_keys})
+    declared = literal_rows(spark, read, "entity string, key string, is_read boolean")
+    return declared.join(seen, ["entity", "key"], "full").fillna({"is_read": False, "records": 0})
+
+
 def audit_dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each link between tables, the rows that a join would drop (dangling) or multiply (ambiguous).
 

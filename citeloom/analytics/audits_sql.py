@@ -1,5 +1,6 @@
 """What the audits return, in plain DuckDB SQL."""
 
+from citeloom.model import TABLES
 from citeloom.sources.corpus_sql import compared_form, flag, statement, string, whole
 
 # The numeric and boolean columns of the main tables.
@@ -49,6 +50,15 @@ AUDIT_VALUE_COERCION_SQL = statement(
     " UNION ALL ".join(_coercion(entity, field) for entity, fields in _TYPED_FIELDS.items() for field in fields.split())
 )
 
+_READ_KEYS = sorted({(table.entity, key) for table in TABLES.values() for key in table.record_keys})
+
+AUDIT_SCHEMA_DRIFT_SQL = statement(f"""
+    SELECT entity, key, bool_or(path IS NULL) AS is_read, count(path) AS records, min(path) AS first_path,
+           max(path) AS last_path
+    FROM (SELECT entity, unnest(list_distinct(json_keys(doc))) AS key, path FROM all_records
+          UNION ALL SELECT *, NULL FROM (VALUES {", ".join(map(repr, _READ_KEYS))}))
+    GROUP BY ALL""")
+
 AUDIT_DANGLING_IDS_SQL = statement(f"""
     {_link("works_authorships.work_id", "works")}
     UNION ALL {_link("works_authorships.author_id", "authors")}

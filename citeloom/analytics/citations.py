@@ -12,7 +12,7 @@ from citeloom.operators.communities import find_communities
 from citeloom.operators.graphs import hops_from, page_rank
 from citeloom.operators.joins import SkewJoin, rows_matching, skew_join
 from citeloom.operators.pairs import overlapping_sets
-from citeloom.operators.sizing import use_all_cores
+from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.scratch import save, scratch_path
@@ -109,6 +109,21 @@ def citation_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retracted_citations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that cite retracted works, with how many of their references those are."""
+    corpus = Corpus(spark, data_dir)
+    references = _references(spark, data_dir)
+    flagged = corpus.table("works").where("is_retracted").select("id")
+    retracted = corpus.top("works", "is_retracted", among=flagged).where("is_retracted").select("id")
+
+    def cited_per_work(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("work_id").agg(F.count_distinct("referenced_work_id").alias(name))
+
+    citers = reused(cited_per_work(rows_matching(references, "referenced_work_id", retracted), "retracted_references"))
+    totals = cited_per_work(rows_matching(references, "work_id", citers.select("work_id")), "reference_count")
+    return citers.join(totals, "work_id").selectExpr("*", "retracted_references / reference_count AS retracted_share")
+
+
 def cocitation_pairs(spark: SparkSession, data_dir: str, at_least: int = 3) -> DataFrame:
     """The pairs of works that ``at_least`` works cite together, with the cosine of their sets of citers."""
     pairs = overlapping_sets(_references(spark, data_dir).select("referenced_work_id", "work_id"), at_least)

@@ -64,6 +64,12 @@ CITATION_COUNTS_SQL = statement("""
     FULL JOIN (SELECT cited AS work_id, count(*) AS incoming FROM citation_pairs GROUP BY ALL) USING (work_id)
     FULL JOIN (SELECT citing AS work_id, count(*) AS outgoing FROM citation_pairs GROUP BY ALL) USING (work_id)""")
 
+RETRACTED_CITATIONS_SQL = statement("""
+    SELECT citing AS work_id, count(*) FILTER (is_retracted) AS retracted_references, count(*) AS reference_count,
+           retracted_references / reference_count AS retracted_share
+    FROM proper_citations LEFT JOIN top_works ON id = cited
+    GROUP BY citing HAVING retracted_references > 0""")
+
 COCITATION_PAIRS_SQL = statement(f"""
     SELECT work_a, work_b, common AS cocitations, common / sqrt(size_a * size_b) AS similarity
     FROM {_overlaps("cited", "citing")}""")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import SkewJoin, rows_matching
+from citeloom.operators.joins import SkewJoin, join_many_to_many, rows_matching
 from citeloom.operators.ordering import numbered
 from citeloom.operators.sizing import reused
 from citeloom.sources.corpus import Corpus
@@ -53,8 +53,7 @@ def coauthor_top200(spark: SparkSession, data_dir: str, top: int = 200) -> DataF
     # A team is counted by name once, and each requested member is then taken out of that count.
     team_names = by_author.join(teams, names, "left").groupBy("work_id", F.col("name").alias("collaborator")).count()
     counts = (
-        SkewJoin(teams, "work_id")
-        .join(team_names, by_author.join(signed, names, "left"))
+        join_many_to_many(reused(team_names), reused(by_author.join(signed, names, "left")), "work_id")
         .groupBy("author_id", "collaborator")
         .agg(F.expr("sum(count - int(collaborator <=> name)) AS paper_count"))
         .where("paper_count > 0")

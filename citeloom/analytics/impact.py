@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from citeloom.analytics.subjects import main_fields
-from citeloom.operators.joins import SkewJoin, skew_join
+from citeloom.operators.joins import SkewJoin, join_many_to_many, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.sources.corpus import Corpus
 
@@ -52,8 +52,9 @@ def _self_citations(signed: DataFrame, citations: DataFrame) -> DataFrame:
     for end, name in (("work_id", "citing"), ("referenced_work_id", "cited")):
         team = sizes.selectExpr(f"work_id AS {end}", f"struct(count, work_id) AS {name}")
         sized = SkewJoin(citations, end).join(sized, team)
-    ordered = reused(sized.selectExpr("least(citing, cited).work_id AS work_id", "greatest(citing, cited).work_id AS other"))
-    candidates = skew_join(ordered, signed, "work_id").groupBy("author_id", F.col("other").alias("work_id")).count()
+    ordered = sized.selectExpr("least(citing, cited).work_id AS work_id", "greatest(citing, cited).work_id AS larger")
+    expanded = join_many_to_many(reused(ordered), signed, "work_id")
+    candidates = expanded.groupBy("author_id", F.col("larger").alias("work_id")).count()
     confirmed = candidates.join(signed, ["author_id", "work_id"])
     return confirmed.groupBy("author_id").agg(F.sum("count").alias("self_citations"))
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom import settings
 from citeloom.functions.text import calendar_date, identifier_key, string_list
-from citeloom.operators.joins import SkewJoin, rows_matching, skew_join
+from citeloom.operators.joins import join_many_to_many, rows_matching, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.operators.versions import LATEST, one_per_key
 from citeloom.sources.corpus import Corpus
@@ -77,9 +77,12 @@ def doi_pmid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     known = ids.unpivot("work_id", list(prefixes), "kind", "wanted").select("work_id", "kind", key).dropna()
     asked = skew_join(known, requests.select("kind", "key").distinct(), "kind", "key", how="left_semi")
     hits = reused(asked.join(works.toDF("work_id", "title"), "work_id"))
-    counted = skew_join(hits, hits.groupBy("kind", "key").agg(F.count("*").alias("matches")), "kind", "key")
-    return skew_join(requests, counted, "kind", "key", how="left").selectExpr(
-        "request_id", "kind", "work_id", "title", "coalesce(matches, 0) AS matches"
+    matches = hits.groupBy("kind", "key").agg(F.count("*").alias("matches"))
+    counted = reused(skew_join(requests, matches, "kind", "key", how="left").fillna(0, ["matches"]))
+    return (
+        join_many_to_many(counted, hits, "kind", "key")
+        .unionByName(counted.where("matches = 0"), allowMissingColumns=True)
+        .select("request_id", "kind", "work_id", "title", "matches")
     )
 
 
@@ -120,12 +123,12 @@ def entity_year_series(spark: SparkSession, data_dir: str) -> DataFrame:
     corpus = Corpus(spark, data_dir)
 
     def listed_years(kind: str) -> DataFrame:
-        name = f"{kind}s_counts_by_year"
+        name, requested = f"{kind}s_counts_by_year", corpus.requested_ids(kind)
         if kind == "author":
             (rows,) = corpus.latest({name: _SERIES_COLUMNS}, with_ordinal=True)
         else:
             rows = corpus.catalog(name, *_SERIES_COLUMNS, with_ordinal=True)
-        wanted = rows_matching(rows, f"{kind}_id", corpus.requested_ids(kind))
+        wanted = rows_matching(rows if name in corpus.warehouse else reused(rows), f"{kind}_id", requested)
         return wanted.selectExpr(f"'{kind}s' AS entity", f"{kind}_id AS entity_id", *_SERIES_COLUMNS, "ordinal")
 
     listed = reduce(DataFrame.union, map(listed_years, _SERIES_KINDS)).where("year IS NOT NULL")

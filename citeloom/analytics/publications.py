@@ -132,5 +132,25 @@ def related_work_recommendations(spark: SparkSession, data_dir: str) -> DataFram
     )
 
 
+def funder_output(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The works that each funder is named on, their citations, and the share of them that is open access."""
+    works, funders, access = Corpus(spark, data_dir).latest(
+        {"works": ["cited_by_count"], "works_funders": ["funder_id", "funder_name"], "works_open_access": ["is_oa"]}
+    )
+    return (
+        funders.groupBy("work_id", "funder_id")
+        .agg(F.min("funder_name").alias("funder_name"))
+        .join(works.withColumnRenamed("id", "work_id"), "work_id")
+        .join(access, "work_id", "left")
+        .groupBy("funder_id")
+        .agg(
+            F.min("funder_name").alias("funder_name"),
+            F.count("*").alias("work_count"),
+            F.expr("sum(coalesce(cited_by_count, 0)) AS citations"),
+            F.expr("count_if(is_oa) / count(*) AS oa_share"),
+        )
+    )
+
+
 def _page_number(column: str) -> Column:
     return F.when(F.col(column).rlike(r"^\d{1,9}\z"), F.col(column).try_cast("int"))

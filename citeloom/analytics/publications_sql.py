@@ -43,7 +43,7 @@ JOURNAL_ISSUES_SQL = statement(f"""
 RELATED_WORK_RECOMMENDATIONS_SQL = statement(f"""
     WITH links AS (
         SELECT DISTINCT id AS work_id, {string("item")} AS related_work_id,
-               list_contains([{string("r")} FOR r IN {items("doc.referenced_works")}], {string("item")}) AS already_cited
+               list_contains([{string("r")} FOR r IN {items("doc.referenced_works")}], related_work_id) AS already_cited
         FROM (SELECT id, doc, unnest({items("doc.related_works")}) AS item FROM latest_works)),
     described AS (
         SELECT id, {columns("doc", string, "title")}, {columns("doc", whole, "publication_year cited_by_count")}
@@ -52,3 +52,12 @@ RELATED_WORK_RECOMMENDATIONS_SQL = statement(f"""
            row_number() OVER (PARTITION BY work_id ORDER BY cited_by_count DESC NULLS LAST, id)::INT AS position,
            title, publication_year, cited_by_count, already_cited
     FROM links JOIN described ON id = related_work_id AND id <> work_id""")
+
+FUNDER_OUTPUT_SQL = statement(f"""
+    SELECT funder_id, min(stated_name) AS funder_name, count(*) AS work_count,
+           coalesce(sum(cited_by_count), 0)::BIGINT AS citations, count(*) FILTER (is_oa) / count(*) AS oa_share
+    FROM (SELECT id, {string("item.id")} AS funder_id, {columns("doc", whole, "cited_by_count")},
+                 {columns("doc.open_access", flag, "is_oa")}, min({string("item.display_name")}) AS stated_name
+          FROM (SELECT id, doc, unnest({items("doc.funders")}) AS item FROM latest_works)
+          WHERE funder_id <> '' GROUP BY ALL)
+    GROUP BY funder_id""")

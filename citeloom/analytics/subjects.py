@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.scratch import save
 
 _LEVELS_ABOVE_TOPIC = ("subfield", "field", "domain")
 
@@ -53,7 +54,7 @@ def topic_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def concept_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The distinct works per concept: tagged with it directly, and with it or any concept below it."""
     corpus = Corpus(spark, data_dir)
-    (tags,) = corpus.latest({"works_concepts": ["concept_id"]})
+    tags = save(*corpus.latest({"works_concepts": ["concept_id"]}))
     inherited = skew_join(tags, corpus.catalog("concepts_ancestors", "ancestor_id").distinct(), "concept_id")
     counts = (
         tags.selectExpr("concept_id", "work_id", "true AS is_direct")

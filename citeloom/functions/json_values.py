@@ -9,6 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+OBJECTS_WITH_ID = "array<struct<id:string>>"
+
 _DECIMAL = r"r'^-?\d+(\.\d+)?\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
 _STANDARD_JSON = (
@@ -52,20 +54,6 @@ def strict_json(text: str, sql_type: str) -> str:
     )
 
 
-def elements(value: JsonValue) -> str:
-    """The non-null elements of a list; null for anything that is no list."""
-    return f"filter({value.get('array<variant>')}, element -> NOT is_variant_null(element))"
-
-
-def has_elements(value: JsonValue) -> str:
-    return f"size({value.get('array<variant>')}) > 0"
-
-
-def has_keys(value: JsonValue) -> str:
-    """Whether the value is an object with any key, even an unknown or null-valued one."""
-    return f"size({value.get('map<string,variant>')}) > 0"
-
-
 def as_text(value: JsonValue) -> str:
     """A string as it is, any other value as JSON."""
     return value.get("string")
@@ -83,13 +71,8 @@ def as_whole_number(value: JsonValue, sql_type: str) -> str:
 
 
 def as_float(value: JsonValue) -> str:
-    """A bare or quoted number that fits 32 bits."""
-    return let(
-        "digits",
-        as_text(value),
-        f"""CASE WHEN digits RLIKE {_NUMBER} AND abs(try_cast(digits AS float)) < float('inf')
-                 THEN try_cast(digits AS float) END""",
-    )
+    """A bare or quoted number."""
+    return let("digits", as_text(value), f"CASE WHEN digits RLIKE {_NUMBER} THEN try_cast(digits AS float) END")
 
 
 def as_boolean(value: JsonValue) -> str:
@@ -113,6 +96,5 @@ def as_link(value: JsonValue) -> str:
     return f"if({is_object}, {as_text(value.at('id'))}, {as_text(value)})"
 
 
-def as_ids(value: JsonValue) -> str:
-    """The non-empty ids of a list of objects."""
-    return f"filter({value.get('array<struct<id:string>>')}.id, listed -> listed != '')"
+def as_objects_with_id(value: JsonValue) -> str:
+    return value.get(OBJECTS_WITH_ID)

@@ -15,15 +15,23 @@ SMALL_ROW_GROUP = 50_000
 
 @dataclass(frozen=True)
 class Kind:
-    """A column type with the value rule that fills it.
+    """A column type and the way a JSON value becomes it.
 
     Calling a kind declares columns of it: ``text("doi", source_id="source.id")`` reads ``doi`` from
     the key of the same name and ``source_id`` from a nested one.
+
+    Attributes:
+        rule: reads any JSON value.
+        regular_type: the ``from_json`` type that reads a well-typed value just as the rule would.
+        finish: a SQL template applied to the value that either way gives.
+        keeps_key_order: for JSON text of a top-level value whose keys must stay in their order.
     """
 
     sql_type: str
     rule: Callable[[JsonValue], str]
-    default: str | None = None
+    regular_type: str | None = None
+    finish: str = "{0}"
+    keeps_key_order: bool = False
 
     def __call__(self, *names: str, **paths: str) -> dict[str, Field]:
         return {name: Field(self, path) for name, path in [*zip(names, names), *paths.items()]}
@@ -38,17 +46,23 @@ class Field:
     fallback: str | None = None
 
 
-text = Kind("string", json_values.as_text)
-integer = Kind("int", partial(json_values.as_whole_number, sql_type="int"))
-bigint = Kind("bigint", partial(json_values.as_whole_number, sql_type="bigint"))
-real = Kind("float", json_values.as_float)
-boolean = Kind("boolean", json_values.as_boolean)
-json_text = Kind("string", json_values.as_json, default="null")
-optional_json_text = Kind("string", json_values.as_json)
+text = Kind("string", json_values.as_text, "string")
+integer = Kind("int", partial(json_values.as_whole_number, sql_type="int"), "int")
+bigint = Kind("bigint", partial(json_values.as_whole_number, sql_type="bigint"), "bigint")
+real = Kind("float", json_values.as_float, "float", finish="if(abs({0}) < float('inf'), {0}, NULL)")
+boolean = Kind("boolean", json_values.as_boolean, "boolean")
+json_text = Kind("string", json_values.as_json, finish="coalesce({0}, 'null')")
+ordered_json_text = replace(json_text, regular_type="string", keeps_key_order=True)
+optional_json_text = replace(ordered_json_text, finish="{0}")
 joined_text = Kind("string", json_values.as_joined_text)
 link = Kind("string", json_values.as_link)
-# Repeats its row for every id of a list, and leaves one row with null if there is none.
-each_id = Kind("string", json_values.as_ids)
+# Repeats its row for every non-empty id in a list of objects, and leaves one row with null if there is none.
+each_id = Kind(
+    "string",
+    json_values.as_objects_with_id,
+    json_values.OBJECTS_WITH_ID,
+    finish="explode_outer(filter({0}.id, listed -> listed != ''))",
+)
 
 
 @dataclass(frozen=True)
@@ -96,6 +110,14 @@ class Table:
         typed = [f"{name} {field.kind.sql_type}" for name, field in self.fields.items()]
         return ", ".join([f"{self.key} string", *typed])
 
+    @property
+    def record_keys(self) -> set[str]:
+        """The top-level keys of a record that the table reads."""
+        if not self.is_main:
+            return {self.source, self.fallback} - {None}
+        paths = {path for field in self.fields.values() for path in (field.path, field.fallback) if path}
+        return {"id", *(path.partition(".")[0] for path in paths)}
+
     @property
     def sort_keys(self) -> tuple[str, ...]:
         return (self.key, *self.then_sorted_by)

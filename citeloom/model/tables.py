@@ -13,6 +13,7 @@ from citeloom.model.declare import (
     json_text,
     link,
     optional_json_text,
+    ordered_json_text,
     real,
     text,
 )
@@ -66,7 +67,7 @@ CORE_TABLES = (
         | text("works_api_url", wikipedia_id="ids.wikipedia")
         | _TOTALS
         | {"updated_date": Field(text, "updated", fallback="updated_date")}
-        | json_text("siblings"),
+        | ordered_json_text("siblings"),
     ),
     Table(
         "authors",

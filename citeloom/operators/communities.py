@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.graphs import coded_edges
 from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.ordering import numbered
+from citeloom.operators.sizing import use_all_cores
 from citeloom.sources.files import OwnFolder
+from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, save_counted, scratch_folder
 
 # The percentage of nodes that may move in a sweep. If all did, neighbours would keep trading places.
@@ -17,6 +20,9 @@ MOVING_PERCENT = 75
 # Merging ends with the first level that keeps more than this share of its nodes.
 SETTLED_SHARE = 0.9
 
+# Once no more communities than this are left, the weights between them fit one small matrix.
+MATRIX_SIDE = 1_000
+
 
 def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
     """Assign every node of the undirected edges to a community: node, community (a number) and degree.
@@ -27,15 +33,16 @@ def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
     does not pull the graph into one community. The result does not depend on partitioning.
     """
     with scratch_folder(edges.sparkSession, "communities") as folder:
-        both_ways = edges.toDF("a", "b").selectExpr("stack(2, a, b, b, a) AS (source, target)")
-        named = save(both_ways.distinct(), folder)
-        degrees = named.groupBy(F.col("source").alias("node")).agg(F.expr("count_if(source != target) AS degree"))
+        unordered = edges.toDF("a", "b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
+        named, link_count = save_counted(unordered.distinct(), folder, where="source != target")
+        ends = named.selectExpr("explode(array(source, target)) AS node", "source != target AS is_link")
+        degrees = ends.groupBy("node").agg(F.count_if("is_link").alias("degree"))
         nodes, size = save_counted(numbered(degrees, "node").withColumnRenamed("position", "code"), folder)
-        links = coded_edges(named.where("source != target"), nodes).withColumn("weight", F.lit(1))
-        original, volume = save_counted(links, folder)
 
-        mover = _Mover(max(volume, 1), folder)
-        graph, members, levels = original, nodes.selectExpr("code AS node", "degree"), []
+        mover = _Mover(max(2 * link_count, 1), folder)
+        coded = _contracted(named.withColumn("weight", F.lit(1)), nodes)
+        graph = original = save(use_all_cores(coded, "source", effort=4), folder)
+        members, levels = nodes.selectExpr("code AS node", "degree"), []
         while True:
             state = mover.move(graph, members.withColumn("community", F.col("node")), sweeps)
             levels.append(state)
@@ -43,9 +50,11 @@ def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
             members, merged_size = save_counted(merged, folder)
             if merged_size >= SETTLED_SHARE * size:
                 break
-            between = coded_edges(graph, state.selectExpr("node", "community AS code")).where("source != target")
-            graph = save(between.groupBy("source", "target").agg(F.sum("weight").alias("weight")), folder)
-            size = merged_size
+            merges = skew_join(state.selectExpr("node", "community AS code"), members.toDF("code", "degree"), "code")
+            graph, size = save(_contracted(graph, merges), folder), merged_size
+            if size <= MATRIX_SIDE:
+                levels.append(_merge_last_communities(graph, members, mover.volume))
+                break
 
         state = levels.pop()
         for level in reversed(levels):
@@ -55,34 +64,78 @@ def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
         return save(nodes.join(state.selectExpr("node AS code", "community"), "code").drop("code"))
 
 
+def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
+    """The graph between the codes that ``merges`` (node, code, degree) assigns, each edge once with both degrees."""
+    ends = merges.selectExpr("node", "struct(code, degree) AS code")
+    return (
+        coded_edges(graph.select("source", "target", "weight"), ends)
+        .where("source.code != target.code")
+        .selectExpr("least(source, target) AS a", "greatest(source, target) AS b", "weight")
+        .groupBy("a.code", "a.degree", "b.code", "b.degree")
+        .sum("weight")
+        .toDF("source", "source_degree", "target", "target_degree", "weight")
+    )
+
+
+def _merge_last_communities(graph: DataFrame, members: DataFrame, volume: int) -> DataFrame:
+    """Merge the best pair of at most :data:`MATRIX_SIDE` communities for as long as modularity grows."""
+    codes, degrees = np.array(sorted(members.collect())).T
+    edges = graph.select("source", "target", "weight").toArrow()
+    weights = np.zeros((len(codes), len(codes)))
+    weights[codes.searchsorted(edges["source"]), codes.searchsorted(edges["target"])] = edges["weight"]
+    gains = weights + weights.T - np.outer(degrees / volume, degrees)
+    np.fill_diagonal(gains, -np.inf)
+    communities = codes.copy()
+    while gains.max() > 0:
+        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
+        gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
+        gains[absorbed] = gains[:, absorbed] = -np.inf
+        communities[communities == codes[absorbed]] = codes[kept]
+    return literal_rows(graph.sparkSession, zip(codes.tolist(), communities.tolist()), "node bigint, community bigint")
+
+
 class _Mover:
     """Sweeps of local moves over a graph whose degrees sum to ``volume``."""
 
     def __init__(self, volume: int, folder: OwnFolder):
-        self._volume = volume
+        self.volume = volume
         self._folder = folder
         self._sweep = 0
 
     def move(self, graph: DataFrame, state: DataFrame, sweeps: int) -> DataFrame:
-        """``graph`` has source, target and weight in both directions; ``state`` node, degree and community."""
-        by_target = SkewJoin(graph, "target")
+        """Improve ``state`` (node, degree, community) for ``sweeps`` sweeps, or until no node would move."""
+        links = graph.selectExpr(
+            "stack(2, source, source_degree, target, target, target_degree, source) AS (node, degree, neighbour)",
+            "weight",
+        )
+        by_neighbour = SkewJoin(links, "neighbour")
         for _ in range(sweeps):
             self._sweep += 1
-            state = save(self._best_communities(graph, by_target, state), self._folder)
+            may_move = f"pmod(xxhash64(node, 'sweep {self._sweep}'), 100) < {MOVING_PERCENT}"
+            moved = self._choices(links, by_neighbour, state).selectExpr(
+                "node", "degree", f"if({may_move}, best, own) AS community", "best != own AS is_restless"
+            )
+            state, restless = save_counted(moved, self._folder, where="is_restless")
+            if not restless:
+                break
         return state
 
-    def _best_communities(self, graph: DataFrame, by_target: SkewJoin, state: DataFrame) -> DataFrame:
+    def _choices(self, links: DataFrame, by_neighbour: SkewJoin, state: DataFrame) -> DataFrame:
+        """Each node's ``own`` community, and the ``best`` one among that and its neighbours'."""
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = skew_join(state, volumes, "community")
-        moving = graph.where(f"pmod(xxhash64(source, {self._sweep}), 100) < {MOVING_PERCENT}")
-        offers = by_target.join(moving, placed.selectExpr("node AS target", "community", "volume"))
-        options = (
-            offers.selectExpr("source AS node", "community AS option", "volume", "weight")
-            .union(placed.selectExpr("node", "community", "volume", "0"))
-            .groupBy("node", "option", "volume")
-            .agg(F.sum("weight").alias("weight"))
+        offers = by_neighbour.join(links, placed.selectExpr("node AS neighbour", "community", "volume"))
+        option = ["node", "degree", "community", "volume"]
+        gain = f"weight - double(degree) * (volume - if(is_own, degree, 0)) / {self.volume}"
+        return (
+            offers.selectExpr(*option, "weight", "false AS is_own")
+            .union(placed.selectExpr(*option, "0", "true"))
+            .groupBy(*option)
+            .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
+            .groupBy("node", "degree")
+            .agg(
+                F.expr("max(if(is_own, community, NULL)) AS own"),
+                # On a tie a node stays; among other communities a hash decides, the same for all nodes.
+                F.expr(f"max(struct({gain}, is_own, xxhash64(community), community)).community AS best"),
+            )
         )
-        gain = f"weight - double(degree) * (volume - if(option = community, degree, 0)) / {self._volume}"
-        # On a tie a node stays; among other communities a hash decides, the same for all nodes.
-        best = F.expr(f"max(struct({gain}, option = community, xxhash64(option), option)).option AS community")
-        return by_target.join(options, state, on="node").groupBy("node", "degree").agg(best)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.sizing import reused
-from citeloom.sources.files import OwnFolder
 from citeloom.sources.scratch import save, save_counted, scratch_folder
 
 # Iterations of PageRank that share one job, and with it one shuffle of the links.
@@ -45,7 +44,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
         nodes, node_count = save_counted(degrees.withColumn("code", F.monotonically_increasing_id()), folder)
         shares = nodes.where("degree > 0").selectExpr("node AS source", f"{damping}D / degree AS share")
         weighted = skew_join(distinct.where("source != target"), shares, "source")
-        links = save(coded_edges(weighted, nodes), folder)
+        # The next join would infer this filter for only one use of a wave, and so compute the wave twice.
+        links = save(coded_edges(weighted, nodes), folder).where("target IS NOT NULL")
         by_source = SkewJoin(links, "source")
 
         waves = [nodes.selectExpr("0 AS step", "code", "1D AS mass")]
@@ -53,8 +53,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
             batch = [waves[-1].where(F.col("step") == done)]
             for step in range(done + 1, min(done + ITERATIONS_PER_JOB, iterations) + 1):
                 pushed = by_source.join(links, batch[-1].selectExpr("code AS source", "mass"))
-                arrived = pushed.groupBy("target").agg(F.sum(F.col("mass") * F.col("share")).alias("mass"))
-                batch.append(arrived.where("target IS NOT NULL").selectExpr(f"{step} AS step", "target AS code", "mass"))
+                arrived = pushed.groupBy(F.col("target").alias("code")).agg(F.expr("sum(mass * share) AS mass"))
+                batch.append(arrived.selectExpr(f"{step} AS step", "code", "mass"))
             waves.append(save(reduce(DataFrame.union, batch[1:]), folder))
 
         all_waves = reduce(DataFrame.union, waves)
@@ -157,8 +157,7 @@ def resolve_roots(parents: DataFrame) -> DataFrame:
     )
     resolved_before = 0
     while True:
-        state = save(state)
-        resolved = state.where("resolved").count()
+        state, resolved = save_counted(state, where="resolved")
         if resolved == resolved_before:
             return state.where("resolved").selectExpr("node", "above AS root", "int(depth) AS depth")
         resolved_before = resolved

@@ -8,13 +8,16 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.sizing import fits_broadcast, input_bytes, is_small, task_count
+from citeloom.operators.sizing import fits_broadcast, hashed_if_fits, input_bytes, is_small, task_count
 from citeloom.sources.literals import literal_rows
-from citeloom.sources.scratch import save
+from citeloom.sources.scratch import save, save_counted
 
 # The share of a table that is sampled to find its hot keys is this many bytes' worth.
 SAMPLE_BYTES = 16 << 20
 
+# In a many-to-many join, about this many right rows of one key go to the same task.
+SLICE_ROWS = 1_000
+
 # Up to this many wanted values are handed to the Parquet reader as a filter.
 MAX_PUSHED_VALUES = 2_000
 
@@ -42,13 +45,13 @@ class SkewJoin:
         if fits_broadcast(lookup):
             return many.join(F.broadcast(lookup), keys, how)
         if self._hot_keys is None:
-            return many.join(lookup, keys, how)
+            return many.join(hashed_if_fits(lookup), keys, how)
 
         # The partition id parts identical rows, and unlike a random number it is the same on a retry.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), F.col("_pieces")).cast("int")
         split = self._with_pieces(many, keys).withColumn("_piece", salt).drop("_pieces")
         copied = self._with_pieces(lookup, keys).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-        return split.join(copied.drop("_pieces"), [*keys, "_piece"], how).drop("_piece")
+        return split.join(hashed_if_fits(copied.drop("_pieces")), [*keys, "_piece"], how).drop("_piece")
 
     @cached_property
     def _is_small(self) -> bool:
@@ -58,7 +61,7 @@ class SkewJoin:
     def _hot_keys(self) -> DataFrame | None:
         """The hashes of the hot keys, each with its number of pieces: fewer rows than four per task."""
         spark = self._profile.sparkSession
-        slots = 4 * task_count(spark)
+        slots = 4 * task_count(self._profile)
         fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(self._profile), 1), 1e-4))
         sample = self._profile.select(F.xxhash64(*self._keys).alias("_hash")).sample(fraction, seed=0)
         # The rollup's total comes first, and fewer than `slots` keys can exceed one slot's share of it.
@@ -77,6 +80,27 @@ def skew_join(many: DataFrame, lookup: DataFrame, *keys: str, how: str = "inner"
     return SkewJoin(many, *keys).join(many, lookup, how)
 
 
+def join_many_to_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFrame:
+    """An inner join of two tables that are cheap to scan, where a key may be hot on either side or on both.
+
+    A key's right rows are hashed into slices of bounded size and its left rows are repeated for each
+    slice, which never makes more rows than the join returns. That leaves an ordinary skew join.
+    """
+    if is_small(left) and is_small(right):
+        return left.join(right, list(keys))
+    slices = right.groupBy(*keys).agg(F.expr(f"int(ceil(count(*) / {SLICE_ROWS})) AS _slices"))
+    crowded, crowded_keys = save_counted(slices.where("_slices > 1"))
+    if not crowded_keys:
+        return skew_join(left, right, *keys)
+
+    def with_slices(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, crowded, *keys, how="left").fillna(1, ["_slices"])
+
+    sliced = with_slices(right).withColumn("_slice", F.pmod(F.hash(*right.columns), F.col("_slices")))
+    repeated = with_slices(left).withColumn("_slice", F.expr("explode(sequence(0, _slices - 1))"))
+    return skew_join(save(repeated.drop("_slices")), sliced.drop("_slices"), *keys, "_slice").drop("_slice")
+
+
 def rows_matching(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
     """The rows of a stored table whose ``column`` is among the values of the one-column ``wanted``.
 

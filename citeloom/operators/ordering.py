@@ -9,12 +9,11 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.sizing import input_bytes
+from citeloom.operators.sizing import cores_worth_using, input_bytes
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save
 
 TARGET_FILE_BYTES = 256 << 20
-MIN_FILE_BYTES = 256 << 10
 
 # Spark numbers its files with five digits; with more files their names would no longer sort.
 MAX_FILES = 99_999
@@ -25,9 +24,7 @@ CHECK_BLOCK_ROWS = 100_000
 
 def range_sorted(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     """Rows arranged so that, once written, files by name and rows by position follow ``order``."""
-    size = input_bytes(rows)
-    to_use_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(size / MIN_FILE_BYTES))
-    files = min(max(math.ceil(size / TARGET_FILE_BYTES), to_use_cores, 1), MAX_FILES)
+    files = min(max(math.ceil(input_bytes(rows) / TARGET_FILE_BYTES), cores_worth_using(rows)), MAX_FILES)
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)
 
 

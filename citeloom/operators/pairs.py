@@ -28,7 +28,7 @@ def pairs_within(rows: DataFrame, group: str, member: str, size: str, carry: Seq
         .selectExpr("*", f"pmod(hash({member}), _blocks) AS _own", "explode(sequence(0, _blocks - 1)) AS _other")
         .selectExpr(group, member, *carry, "_own", "least(_own, _other) AS _low", "greatest(_own, _other) AS _high")
         # An explicit count keeps Spark from merging these partitions, which are small until they are expanded.
-        .repartition(task_count(rows.sparkSession), *tile)
+        .repartition(task_count(rows), *tile)
         .groupBy(*tile, *carry)
         .agg(
             F.expr(f"collect_list({member}) FILTER (WHERE _own = _low) AS _rows"),

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from citeloom import settings
 from citeloom.sources.scratch import save
 
+MIN_TASK_BYTES = 512 << 10
+
 
 def input_bytes(rows: DataFrame) -> int:
     """The stored size of everything ``rows`` is computed from. An input of unknown size counts as huge."""
@@ -24,15 +26,36 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(settings.BROADCAST_BYTES.get(rows.sparkSession))
 
 
-def task_count(spark: SparkSession) -> int:
-    """The number of tasks of a stage that should use the whole cluster."""
-    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+def hashed_if_fits(lookup: DataFrame) -> DataFrame:
+    """Ask for a hash join where each shuffle partition's part of the lookup side is as small as a broadcast.
+
+    That spares sorting both sides, which is slow for ids that all begin alike. A larger lookup side
+    keeps the sort-merge join, which can spill.
+    """
+    spark = lookup.sparkSession
+    limit = int(settings.BROADCAST_BYTES.get(spark)) * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return lookup.hint("shuffle_hash") if input_bytes(lookup) <= limit else lookup
+
+
+def task_count(rows: DataFrame) -> int:
+    """The number of tasks for a stage on ``rows`` that should use the whole cluster."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return cores if is_small(rows) else max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+
+def cores_worth_using(rows: DataFrame, effort: int = 1) -> int:
+    """All cores, or fewer for an input so small that starting its tasks would cost more than running them.
+
+    ``effort`` says how many times more work a stored byte causes than it does in a sort.
+    """
+    wanted = effort * input_bytes(rows) // MIN_TASK_BYTES
+    return max(1, min(rows.sparkSession.sparkContext.defaultParallelism, wanted))
 
 
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Deal a small input, which Spark would scan in one task, to all cores before costly row-level work."""
-    if is_small(rows):
-        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *keys)
+def use_all_cores(rows: DataFrame, *keys: str, effort: int = 1) -> DataFrame:
+    """Deal a small input, which Spark would scan in one task, to the cores before costly work on its rows."""
+    if is_small(rows) and (cores := cores_worth_using(rows, effort)) > 1:
+        return rows.repartition(cores, *keys)
     return rows
 
 

@@ -224,8 +224,7 @@ def _write_entity(
         on_table(name)
 
     with scratch_folder(mirror.spark, entity) as folder:
-        lines = mirror.lines({file.path: file.size_bytes for file in files})
-        stage = Stage(lines, tables, folder, renumber=True, strict=strict)
+        stage = Stage(mirror.lines([file.path for file in files]), tables, folder, renumber=True, strict=strict)
         records = stage.records(keep)
         outputs = {ledger_name(QUARANTINE, entity): stage.rejected(), ledger_name(ORIGINS, entity): stage.origins()}
         outputs |= {table.name: table_rows(records, table) for table in tables}

@@ -18,7 +18,7 @@ from citeloom.plans.ledger import QUARANTINE, ledger_name
 from citeloom.plans.staging import Stage
 from citeloom.session import run_together
 from citeloom.sources.corpus import top_rows
-from citeloom.sources.files import OwnFolder, literal_path, scanned_file
+from citeloom.sources.files import OwnFolder, decoded_path, literal_path
 from citeloom.sources.records import PLACE, in_snapshot_files, table_rows
 from citeloom.sources.scratch import save, scratch_folder
 from citeloom.sources.warehouse import Draft, Warehouse
@@ -110,8 +110,10 @@ def _rewrite_tidy(draft: Draft, table: Table, ids: DataFrame, rows: DataFrame, f
 def _split_files(warehouse: Warehouse, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
     """The files of a table that have to be rewritten, and the others. Only key columns are read."""
     small_file = int(settings.SMALL_INPUT_BYTES.get(warehouse.spark)) // 4
-    placed = stored.select(*keys.columns, scanned_file().alias("file"), "_metadata.file_size")
+    placed = stored.select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
     marked = skew_join(placed, keys.withColumn("hit", F.lit(True)), *keys.columns, how="left")
-    files = marked.groupBy("file").agg(F.expr(f"any(hit IS NOT NULL OR file_size < {small_file})")).collect()
-    touched = [warehouse.store.qualified(file) for file, rewrite in files if rewrite]
-    return touched, [warehouse.store.qualified(file) for file, rewrite in files if not rewrite]
+    verdicts = marked.groupBy("file_path").agg(F.expr(f"any(hit IS NOT NULL OR file_size < {small_file}) AS rewrite"))
+    touched, untouched = [], []
+    for path, rewrite in verdicts.select(decoded_path(F.col("file_path")), "rewrite").collect():
+        (touched if rewrite else untouched).append(warehouse.store.qualified(path))
+    return touched, sorted(untouched)

@@ -52,14 +52,12 @@ def _refresh_entity(
 ) -> DataFrame:
     spark, warehouse = mirror.spark, draft.warehouse
     tables = [TABLES[name] for name in warehouse.notes[entity_note(entity)]["tables"]]
-    sizes = {file.path: file.size_bytes for file in listed}
     retracted = literal_rows(spark, [(path,) for path, change in changes.items() if change != "new"], "path string")
 
     with scratch_folder(spark, entity) as folder:
 
         def stage_files(paths: Sequence[str], strict: bool = False) -> Stage:
-            lines = mirror.lines({path: sizes[path] for path in paths})
-            return Stage(lines, tables, folder, renumber=True, strict=strict)
+            return Stage(mirror.lines(paths), tables, folder, renumber=True, strict=strict)
 
         fresh = stage_files([path for path, change in changes.items() if change != "removed"], strict)
         changed = save(_changed_ids(warehouse.read(ledger_name(ORIGINS, entity)), retracted, fresh.origins()))

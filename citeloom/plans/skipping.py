@@ -34,8 +34,9 @@ def row_groups(scan: DataFrame, column: str) -> DataFrame:
             chunks = {chunk.path_in_schema: chunk for chunk in map(group.column, range(group.num_columns))}
             statistics = chunks[column].statistics
             bounds = (statistics.min, statistics.max) if statistics and statistics.has_min_max else (None, None)
+            stored_bytes = sum(chunk.total_compressed_size for chunk in chunks.values())
             if group.num_rows:
-                yield uri, number, group.num_rows, sum(chunk.total_compressed_size for chunk in chunks.values()), *bounds
+                yield uri, number, group.num_rows, stored_bytes, *bounds
 
     def describe_all(batches):
         for batch in batches:

@@ -15,6 +15,7 @@ from citeloom.model import Table
 from citeloom.operators.sizing import is_small
 from citeloom.operators.versions import one_per_key
 from citeloom.sources.files import OwnFolder
+from citeloom.sources.mirror import numbered_from_one
 from citeloom.sources.records import PLACE, RECORD, only_records, parse_for_tables, refuse_bad_json, rejected_lines
 from citeloom.sources.scratch import save
 
@@ -34,17 +35,17 @@ class Stage:
         )
         self._parsed = save(parsed, folder)
         self._folder = folder
-        self._renumber = renumber
+        self._numbered = numbered_from_one(self._parsed) if renumber else self._parsed
         if strict:
             refuse_bad_json(self.rejected())
 
     def rejected(self) -> DataFrame:
         """The lines for the quarantine table."""
-        return rejected_lines(self._numbered())
+        return rejected_lines(self._numbered)
 
     def origins(self) -> DataFrame:
         """Where every record stands, with a digest of its text."""
-        return only_records(self._numbered()).select("id", *PLACE, "digest")
+        return only_records(self._numbered).select("id", *PLACE, "digest")
 
     def records(self, keep: str | None = None) -> DataFrame:
         """All records, or only the first or the latest of each id."""
@@ -57,10 +58,3 @@ class Stage:
         places = records.select("id", *PLACE)
         superseded = places.join(one_per_key(places, ["id"], PLACE, keep), list(PLACE), "left_anti")
         return records.join(save(superseded.select(*PLACE), self._folder), list(PLACE), "left_anti")
-
-    def _numbered(self) -> DataFrame:
-        if not self._renumber:
-            return self._parsed
-        # One row per file read, so no more than the list of paths that was handed to the reader.
-        starts = F.broadcast(self._parsed.groupBy("path").agg(F.min("line_no").alias("start")))
-        return self._parsed.join(starts, "path").withColumn("line_no", F.expr("line_no - start + 1"))

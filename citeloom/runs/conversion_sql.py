@@ -3,6 +3,7 @@
 from citeloom.sources.corpus_sql import (
     at,
     columns,
+    escaped_json_text,
     flag,
     has_keys,
     items,
@@ -69,7 +70,7 @@ _ROWS = {
         SELECT id, {columns("doc", string, "doi title display_name")}, {columns("doc", whole, "publication_year")},
                {columns("doc", string, "publication_date type")}, {columns("doc", whole, "cited_by_count")},
                {columns("doc", flag, "is_retracted is_paratext")}, {columns("doc", string, "cited_by_api_url")},
-               nullif({json_text("doc.abstract_inverted_index")}, 'null') AS abstract_inverted_index,
+               nullif({escaped_json_text("doc.abstract_inverted_index")}, 'null') AS abstract_inverted_index,
                {columns("doc", string, "language")}
         FROM {_records("works")}""",
     "authors": f"""
@@ -88,7 +89,7 @@ _ROWS = {
                coalesce(array_to_string([{string("k")} FOR k IN {items("doc.keywords")}], '; '), '') AS keywords,
                {columns("doc", string, "works_api_url")}, {string("doc.ids.wikipedia")} AS wikipedia_id, {_TOTALS},
                coalesce(nullif({string("doc.updated")}, ''), {string("doc.updated_date")}) AS updated_date,
-               {columns("doc", json_text, "siblings")}
+               {columns("doc", escaped_json_text, "siblings")}
         FROM {_records("topics")}""",
     "concepts": f"""
         SELECT id, {columns("doc", string, "wikidata display_name")}, {columns("doc", whole, "level")},

@@ -43,7 +43,8 @@ def refresh_after_sync(spark: SparkSession, data_dir: str, output: str | None =
         paths = diff.where(F.col("change").isin(*changes)).select("path")
         return skew_join(lines.select("path", "line_no", "line"), paths, "path", how="left_semi")
 
-    before = of_files(corpus.lines(), "unchanged").union(of_files(corpus.table("retired_lines"), "rewritten", "removed"))
+    retired = of_files(corpus.table("retired_lines"), "rewritten", "removed")
+    before = of_files(corpus.lines(), "unchanged").union(retired)
     with scratch_folder(spark, "mirrors") as folder:
         previous, current = run_together(
             spark,

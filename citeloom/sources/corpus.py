@@ -13,10 +13,11 @@ from citeloom.functions.text import with_prefix
 from citeloom.model import CATALOG_ENTITIES, ENTITIES, TABLES, Table, table_named
 from citeloom.model.tables import SECOND_COPIES
 from citeloom.operators.joins import rows_matching
-from citeloom.operators.sizing import reused, use_all_cores
+from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, greatest_rows, one_per_key
 from citeloom.sources.mirror import LISTING_COLUMNS, LISTING_SCHEMA
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files, only_records, parse_for_tables, table_rows
+from citeloom.sources.scratch import save
 from citeloom.sources.warehouse import Warehouse
 
 # The tables that a data folder may hold besides the flat ones.
@@ -92,7 +93,9 @@ class Corpus:
                 self._stored(table, with_ordinal) if table.is_list else self.top(table.name, *table.fields)
                 for table in tables
             ]
-        records = reused(self._archived_records(tables, LATEST))
+        records = self._archived_records(tables, LATEST)
+        if len(tables) > 1:
+            records = save(records)
         return [table_rows(records, table, with_ordinal) for table in tables]
 
     def lines(self, *entities: str) -> DataFrame:

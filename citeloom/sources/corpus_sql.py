@@ -1,6 +1,6 @@
 """Shared parts of the ``*_sql`` modules, which state in plain DuckDB SQL what each query returns.
 
-The statements are naive on purpose and share nothing with the Spark code, so that tests can hold the
+The statements are naive on purpose and share no logic with the Spark code, so that tests can hold the
 two against each other. They read a data folder's tables as views of the same names. No job runs them.
 """
 
@@ -46,6 +46,14 @@ def json_text(path: str) -> str:
     return f"coalesce({at(path)}::VARCHAR, 'null')"
 
 
+def escaped_json_text(path: str) -> str:
+    """JSON text as Spark copies a list or object in source order: characters beyond U+FFFF become escapes."""
+    text = json_text(path)
+    beyond = rf"if(left({text}, 1) IN ('[', '{{'), regexp_extract_all({text}, '[^\x00-\x{{FFFF}}]'), [])"
+    escaped = r"printf('\u%04X\u%04X', 55232 + unicode(c) // 1024, 56320 + unicode(c) % 1024)"
+    return f"list_reduce({beyond}, lambda so_far, c: replace(so_far, c, {escaped}), {text})"
+
+
 def items(path: str) -> str:
     """The non-null elements of a JSON list."""
     return f"list_filter(coalesce(json_extract({at(path)}, '$[*]'), []), lambda x: json_type(x) <> 'NULL')"
@@ -66,7 +74,8 @@ def compared_form(identifier: str, prefix: str) -> str:
 
 
 def real_date(text: str) -> str:
-    return f"if(regexp_full_match({text}, '[0-9]{{4}}-[0-9][0-9]-[0-9][0-9]') AND {text} > '0001', try_cast({text} AS DATE), NULL)"
+    is_day = rf"regexp_full_match({text}, '\d\d\d\d-\d\d-\d\d') AND {text} > '0001'"
+    return f"if({is_day}, try_cast({text} AS DATE), NULL)"
 
 
 IS_SNAPSHOT_FILE = (

@@ -20,9 +20,9 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
-def scanned_file() -> Column:
-    """The path of the file that a row of a scan comes from, without Spark's URL encoding."""
-    return F.expr("url_decode(replace(_metadata.file_path, '+', '%2B'))")
+def decoded_path(file_path: Column) -> Column:
+    """A scan's ``_metadata.file_path`` without its URL encoding."""
+    return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
 
 
 class FileStore:

@@ -2,24 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import partial, reduce
+from collections.abc import Sequence
+from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeloom import settings
 from citeloom.model import ENTITIES
-from citeloom.operators.sizing import task_count
+from citeloom.operators.sizing import cores_worth_using, input_bytes, is_small, task_count, use_all_cores
 from citeloom.session import run_together
-from citeloom.sources.files import FileStore, literal_path, scanned_file
+from citeloom.sources.files import FileStore, decoded_path, literal_path
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
 LISTING_COLUMNS = ("path", "size_bytes", "modified_at")
 
+# A file of more than one task's share of the input is outsized, unless it is smaller than this.
+MIN_OUTSIZED_BYTES = 16 << 20
+
 
 class Mirror:
     """The snapshot files below ``root``, a local folder or the URL of an object store.
@@ -39,30 +41,23 @@ class Mirror:
         files = self._list_folders(entities) if self._inventory is None else self._inventory
         return in_snapshot_files(files.select(*LISTING_COLUMNS), entities)
 
-    def lines(self, sizes: Mapping[str, int]) -> DataFrame:
-        """The lines of the files that ``sizes`` names: entity, path, line_no and line.
+    def lines(self, paths: Sequence[str]) -> DataFrame:
+        """The lines of the given files: entity, path, line_no and line.
 
-        ``line_no`` counts up within a file from an arbitrary start. Gzip cannot be split, so one task
-        unpacks a file; the lines of an outsized file are then dealt to all tasks, because parsing
-        them is most of the work.
+        ``line_no`` counts up within a file from an arbitrary start; see :func:`numbered_from_one`.
+        Gzip cannot be split, so one task unpacks a file; the lines of an outsized file are then
+        dealt to all tasks, because parsing them is most of the work.
         """
-        tasks = task_count(self.spark)
-        fair_share = max(2 * sum(sizes.values()) // tasks, int(settings.SMALL_INPUT_BYTES.get(self.spark)))
-        ordinary = [path for path, size in sizes.items() if size <= fair_share]
-        outsized = [path for path, size in sizes.items() if size > fair_share]
-        parts = [self._scan(ordinary)] if ordinary else []
-        if outsized:
-            parts.append(self._scan(outsized).repartition(tasks, *PLACE))
-        lines = reduce(DataFrame.union, parts) if parts else literal_rows(self.spark, [], LINE_SCHEMA)
-        return lines.selectExpr("split_part(path, '/', 2) AS entity", "*")
-
-    def _scan(self, paths: Sequence[str]) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], f"entity string, {LINE_SCHEMA}")
         text = self.spark.read.text([literal_path(f"{self.root}/{path}") for path in paths], lineSep="\n")
-        return text.select(
-            F.substring_index(scanned_file(), "/", -4).alias("path"),
-            F.monotonically_increasing_id().alias("line_no"),
-            F.col("value").alias("line"),
-        )
+        tasks = task_count(text)
+        if is_small(text):
+            lines = _placed(text)
+            return lines.coalesce(1) if cores_worth_using(text) == 1 else use_all_cores(lines, *PLACE)
+        # Spark applies a filter on file size to its list of files, so each file is still read once.
+        is_outsized = F.col("_metadata.file_size") > max(input_bytes(text) // tasks, MIN_OUTSIZED_BYTES)
+        return _placed(text.where(~is_outsized)).union(_placed(text.where(is_outsized)).repartition(tasks, *PLACE))
 
     def _list_folders(self, entities: Sequence[str]) -> DataFrame:
         if not self._store.exists(f"{self.root}/data"):
@@ -78,6 +73,20 @@ class Mirror:
         )
 
 
+def _placed(text: DataFrame) -> DataFrame:
+    path = F.substring_index(decoded_path(F.col("_metadata.file_path")), "/", -4)
+    lines = text.select(path.alias("path"), F.monotonically_increasing_id().alias("line_no"), "value")
+    return lines.selectExpr("split_part(path, '/', 2) AS entity", *PLACE, "value AS line")
+
+
+def numbered_from_one(stored: DataFrame) -> DataFrame:
+    """Give true line numbers to a stored copy of all the rows of :meth:`Mirror.lines`."""
+    # One row per file read, so no more than the list of paths that was handed to the reader.
+    starts = stored.groupBy("path").min("line_no").collect()
+    offsets = F.broadcast(literal_rows(stored.sparkSession, starts, "path string, start bigint"))
+    return stored.join(offsets, "path").withColumn("line_no", F.expr("line_no - start + 1")).drop("start")
+
+
 def write_mirror(lines: DataFrame, root: str, inventory: DataFrame | None = None) -> Mirror:
     """Lay lines (path, line_no, line) out as gzip files, to restore a mirror or replay repaired lines.
 
@@ -98,7 +107,7 @@ def write_mirror(lines: DataFrame, root: str, inventory: DataFrame | None = None
         (name,) = (name for name in store.names(folder) if name.endswith(".gz"))
         store.move(f"{folder}/{name}", target(unquote(folder.rpartition("/path=")[2])))
 
-    by_file = in_snapshot_files(lines).repartition(task_count(spark), "path").sortWithinPartitions(*PLACE)
+    by_file = in_snapshot_files(lines).repartition(task_count(lines), "path").sortWithinPartitions(*PLACE)
     with store.new_folder("_incoming") as incoming:
         writer = by_file.select("path", "line").write.partitionBy("path").option("maxRecordsPerFile", 0)
         writer.text(incoming.path, compression="gzip", lineSep="\n")

@@ -1,21 +1,24 @@
 """From raw lines to typed records, and from records to flat rows.
 
-A line is parsed once, with a schema declared by the columns that are asked for; all other keys are
-skipped. The resulting record holds its main columns and one array of finished rows per child table.
+A line is parsed with a schema derived from the columns that are asked for; all other keys are
+skipped. Nearly every line fits that schema and is done in one typed pass. Only a line that does not,
+say with a quoted number, is read again by the slower value rules. The resulting record holds its
+main columns and one array per child table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import settings
-from citeloom.functions import json_values
-from citeloom.functions.json_values import JsonValue
+from citeloom.functions.json_values import JsonValue, let, strict_json
 from citeloom.model import ENTITIES, Field, Table
-from citeloom.model.declare import each_id, text
+from citeloom.model.declare import text
+from citeloom.model.shapes import ListOf, NonEmpty, Shape, shape_of, struct_type
 from citeloom.model.tables import OWN_ID
 
 LINE_SCHEMA = "path string, line_no bigint, line string"
@@ -53,18 +56,36 @@ def parse_lines(
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = text("id") | dict(fields or {})
     children = list(children)
-    own_id_key = settings.OWN_ID_KEY.get(spark)
+    members = dict(shape_of(fields.values()).members)
+    for table in children:
+        item = shape_of(_fields_in_data(spark, table).values())
+        shape = ListOf(item) if table.is_list else item if table.required else NonEmpty(item)
+        members |= {key: shape for key in sorted(table.record_keys)}
+
+    def read(path: str) -> str:
+        key, dot, below = path.partition(".")
+        value = f"doc.{key}" if members[key].regular_type else members[key].rule(JsonValue(f"doc.{key}"))
+        return value + dot + below
+
+    def column(field: Field) -> str:
+        value = _json_in_source_order(field.path) if field.kind.keeps_key_order else read(field.path)
+        if field.fallback:
+            value = f"coalesce(nullif({value}, ''), {read(field.fallback)})"
+        return field.kind.finish.format(value)
+
+    def items(table: Table) -> str:
+        value = read(table.source)
+        if table.fallback:
+            return f"if(size({value}) > 0, {value}, {read(table.fallback)})"
+        return value if table.is_list else f"array({value})"
 
-    key_types = _key_types(fields.values(), children)
-    schema = "struct<" + ",".join(f"{key}:{sql_type}" for key, sql_type in key_types.items()) + ">"
     # Behind a generator, later filters cannot be pushed into a second parse of the line.
-    documents = lines.selectExpr("*", f"explode(array({json_values.strict_json(_TRIMMED_LINE, schema)})) AS doc")
-    return documents.selectExpr(
+    return lines.selectExpr("*", f"explode(array({_document(members)})) AS doc").selectExpr(
         *lines.columns,
-        f"""CASE WHEN doc.id != '' THEN '{RECORD}' WHEN doc IS NOT NULL THEN '{NO_ID}'
-                 WHEN {_TRIMMED_LINE} = '' THEN '{BLANK}' ELSE '{BAD_JSON}' END AS status""",
-        *(f"{_record_value(field, key_types)} AS {name}" for name, field in fields.items()),
-        *(f"{_child_rows(table, own_id_key)} AS {table.name}" for table in children),
+        rf"""CASE WHEN doc.id != '' THEN '{RECORD}' WHEN doc IS NOT NULL THEN '{NO_ID}'
+                  WHEN line RLIKE r'\S' THEN '{BAD_JSON}' ELSE '{BLANK}' END AS status""",
+        *(f"{column(field)} AS {name}" for name, field in fields.items()),
+        *(f"{items(table)} AS {table.name}" for table in children),
     )
 
 
@@ -96,37 +117,34 @@ def table_rows(records: DataFrame, table: Table, with_ordinal: bool = False) ->
     if table.is_main:
         return records.select(*table.columns)
     values = [
-        f"explode_outer(item.{name}) AS {name}" if field.kind is each_id else f"item.{name}"
-        for name, field in table.fields.items()
+        f"{field.kind.finish.format(f'item.{field.path}' if field.path else 'item')} AS {name}"
+        for name, field in _fields_in_data(records.sparkSession, table).items()
     ]
     items = records.selectExpr(f"id AS {table.key}", f"posexplode({table.name}) AS (ordinal, item)")
-    return items.selectExpr(table.key, *values, *(["ordinal"] if with_ordinal else []))
+    rows = items.where("item IS NOT NULL").selectExpr(table.key, *values, *(["ordinal"] if with_ordinal else []))
+    return rows.where(f"{table.required} != ''") if table.required else rows
 
 
-def _key_types(fields: Iterable[Field], children: Sequence[Table]) -> dict[str, str]:
-    """The top-level keys to parse: as STRING where only their text is needed, else as VARIANT."""
-    types = {key: "variant" for table in children for key in (table.source, table.fallback) if key}
-    for field in fields:
-        for path in filter(None, (field.path, field.fallback)):
-            key, _, below = path.partition(".")
-            if below or field.kind.rule not in (json_values.as_text, json_values.as_json):
-                types[key] = "variant"
-            else:
-                types.setdefault(key, "string")
-    return types
+def _fields_in_data(spark: SparkSession, table: Table) -> Mapping[str, Field]:
+    if OWN_ID not in table.fields:
+        return table.fields
+    return {**table.fields, OWN_ID: replace(table.fields[OWN_ID], path=settings.OWN_ID_KEY.get(spark))}
 
 
-def _record_value(field: Field, key_types: Mapping[str, str]) -> str:
-    def read(path: str) -> str:
-        key, _, below = path.partition(".")
-        if key_types[key] == "variant":
-            return field.kind.rule(JsonValue(f"doc.{key}").at(below))
-        return f"doc.{key}" if field.kind is text else _json_in_source_order(key)
+def _document(members: Mapping[str, Shape]) -> str:
+    """The line as a struct of ``members``, those without a regular type as VARIANT; null if it is no object."""
+    regular = {key: member.regular_type or "variant" for key, member in members.items()}
+    # STRING and VARIANT take any value, so this second schema fails only on what is no JSON object.
+    lenient = {key: "string" if sql_type == "string" else "variant" for key, sql_type in regular.items()}
 
-    value = read(field.path)
-    if field.fallback:
-        value = f"coalesce(nullif({value}, ''), {read(field.fallback)})"
-    return _or_default(value, field)
+    def repaired(key: str) -> str:
+        return f"loose.{key}" if lenient[key] == regular[key] else members[key].rule(JsonValue(f"loose.{key}"))
+
+    struct = ", ".join(f"'{key}', {repaired(key)}" for key in members)
+    by_rules = let(
+        "loose", strict_json(_TRIMMED_LINE, struct_type(lenient)), f"if(loose IS NULL, NULL, named_struct({struct}))"
+    )
+    return f"coalesce({strict_json('line', struct_type(regular))}, {by_rules})"
 
 
 def _json_in_source_order(key: str) -> str:
@@ -138,25 +156,3 @@ def _json_in_source_order(key: str) -> str:
     is_container = rf"""left(doc.{key}, 1) IN ('[', '{{') AND NOT line RLIKE r'"{key}"\s*:\s*"'"""
     return f"""CASE WHEN doc.{key} IS NULL OR {is_container} THEN doc.{key}
                     ELSE to_json(from_json({_TRIMMED_LINE}, '{key} variant').{key}) END"""
-
-
-def _or_default(value: str, field: Field) -> str:
-    return value if field.kind.default is None else f"coalesce({value}, '{field.kind.default}')"
-
-
-def _child_rows(table: Table, own_id_key: str) -> str:
-    source = JsonValue(f"doc.{table.source}")
-    if table.fallback:
-        source = JsonValue(f"if({json_values.has_elements(source)}, doc.{table.source}, doc.{table.fallback})")
-    item = JsonValue("item")
-    if table.is_list:
-        items = json_values.elements(source)
-    else:
-        items = f"filter(array({source.variant}), item -> {json_values.has_keys(item)})"
-
-    def value(name: str, field: Field) -> str:
-        return _or_default(field.kind.rule(item.at(own_id_key if name == OWN_ID else field.path)), field)
-
-    row = ", ".join(f"'{name}', {value(name, field)}" for name, field in table.fields.items())
-    rows = f"transform({items}, item -> named_struct({row}))"
-    return f"filter({rows}, built -> built.{table.required} != '')" if table.required else rows

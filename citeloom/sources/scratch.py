@@ -5,9 +5,12 @@ A written table cuts the lineage, outlives any executor and gives the optimizer
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import threading
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,7 +41,7 @@ def _application_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until :func:`clear_scratch`."""
+    """An unused path that lasts until :func:`clear_scratch` or the end of the program."""
     return f"{_application_folder(spark)}/{unique_name(label)}"
 
 
@@ -55,6 +58,14 @@ def clear_scratch(spark: SparkSession) -> None:
         folder.remove()
 
 
+@atexit.register
+def _clear_at_exit() -> None:
+    # The JVM may have ended first.
+    with suppress(Py4JError, OSError):
+        for folder in _folders.values():
+            folder.remove()
+
+
 def save(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Compute ``rows`` once and return them as a scan of the written table."""
     spark = rows.sparkSession
@@ -63,8 +74,8 @@ def save(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def save_counted(rows: DataFrame, folder: OwnFolder | None = None) -> tuple[DataFrame, int]:
-    """Like :func:`save`, with the number of rows, which is counted while they are written."""
+def save_counted(rows: DataFrame, folder: OwnFolder | None = None, where: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`save`, with the number of rows that meet ``where``, counted while they are written."""
     written = Observation()
-    saved = save(rows.observe(written, F.count(F.lit(1)).alias("rows")), folder)
+    saved = save(rows.observe(written, F.expr(f"count_if({where}) AS rows")), folder)
     return saved, written.get["rows"]

@@ -93,6 +93,8 @@ class Warehouse:
             # After any other error the release may have reached the store, so its data has to stay.
             folder.remove()
             raise
+        if not draft.paths:
+            folder.remove()
 
     def superseded_paths(self) -> list[str]:
         """Written data that the current release does not use.

@@ -12,6 +12,7 @@ from citeloom.functions.text import calendar_date
 from citeloom.model import TABLES
 from citeloom.model.declare import integer, text
 from citeloom.operators.joins import rows_matching, skew_join
+from citeloom.operators.sizing import reused
 from citeloom.plans.merge import replace_rows
 from citeloom.session import run_together
 from citeloom.sources.files import OwnFolder
@@ -37,13 +38,13 @@ def alert_on_citations(
     """
     references = TABLES["works_referenced_works"]
     watched = save(watched.toDF("watched_work_id").distinct())
+    known = reused(rows_matching(known, "referenced_work_id", watched))
     pair = ["watched_work_id", "citing_work_id"]
 
     def apply(batch: DataFrame, draft: Draft, folder: OwnFolder) -> None:
         cited = table_rows(only_records(parse_for_tables(batch, [references])), references)
         arrived = save(cited.toDF("citing_work_id", "watched_work_id"), folder)
         candidates = skew_join(arrived, watched, "watched_work_id", how="left_semi").distinct()
-        # The citation table is sorted by citing work, so only the rows of this batch's works are needed.
         old = rows_matching(known, "work_id", candidates.select("citing_work_id"))
         old = old.selectExpr("referenced_work_id AS watched_work_id", "work_id AS citing_work_id")
         if ALERTS in draft.warehouse:

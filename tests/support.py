@@ -8,6 +8,7 @@ import math
 import os
 from collections.abc import Iterable, Mapping, Sequence
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -16,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from citeloom.model import TABLES
 from citeloom.sources.corpus import SIDE_TABLE_SCHEMAS
+from citeloom.sources.warehouse import Draft
 
 PREFIX = "https://scholar.example/"
 
@@ -79,12 +81,30 @@ def write_snapshot(root: Path, files: Mapping[str, Iterable[Mapping | str]]) ->
     return str(root)
 
 
+def failing_write(table: str):
+    """A context in which a job is interrupted just after it has written ``table``."""
+    write = Draft.write
+
+    def interrupted(draft: Draft, name: str, *arguments, **options) -> None:
+        write(draft, name, *arguments, **options)
+        if name == table:
+            raise InterruptedError(table)
+
+    return mock.patch.object(Draft, "write", interrupted)
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples in a fixed order, nulls first."""
     rows = (frame.select(*columns) if columns else frame).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def final_plan(frame: DataFrame) -> str:
+    """The physical plan that a run of the frame ended with."""
+    frame.collect()
+    return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
