@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from citeloom.functions.text import abstract
 from citeloom.operators.communities import find_communities
 from citeloom.operators.graphs import hops_from, page_rank
-from citeloom.operators.joins import SkewJoin, rows_matching, skew_join
+from citeloom.operators.joins import KeySet, SkewJoin, rows_matching, skew_join
 from citeloom.operators.pairs import overlapping_sets
 from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, scratch_path
 from citeloom.sources.warehouse import Warehouse
 
@@ -54,7 +55,7 @@ def citation_report(spark: SparkSession, data_dir: str, output: str | None = Non
     corpus = Corpus(spark, data_dir)
     flags = [F.expr(f"any(direction = '{direction}') AS is_{direction}") for direction in ("citing", "cited")]
     listed = save(_neighbours(corpus).groupBy(F.col("id").alias("work_id")).agg(*flags))
-    ids = listed.select("work_id")
+    ids = KeySet(listed.select("work_id"))
 
     described = listed
     for details in (_descriptions, _authorship_lists, _venues, _access, _funder_lists):
@@ -165,7 +166,7 @@ def _references(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _neighbours(corpus: Corpus) -> DataFrame:
-    seeds = corpus.requested_ids("work")
+    seeds = KeySet(corpus.requested_ids("work"))
     by_cited = corpus.ordered_by("works_referenced_works", "referenced_work_id")
     citing = rows_matching(by_cited, "referenced_work_id", seeds)
     cited = rows_matching(corpus.table("works_referenced_works"), "work_id", seeds)
@@ -174,30 +175,30 @@ def _neighbours(corpus: Corpus) -> DataFrame:
     )
 
 
-def _descriptions(corpus: Corpus, ids: DataFrame) -> DataFrame:
+def _descriptions(corpus: Corpus, ids: KeySet) -> DataFrame:
     works = use_all_cores(corpus.works(among=ids), "work_id")
     return works.withColumn("abstract", abstract("abstract_inverted_index"))
 
 
-def _authorship_lists(corpus: Corpus, ids: DataFrame) -> DataFrame:
+def _authorship_lists(corpus: Corpus, ids: KeySet) -> DataFrame:
     authorship = F.struct("author_id", "institution_id", "author_position", "raw_affiliation_string")
     authorships = rows_matching(corpus.table("works_authorships"), "work_id", ids)
     return authorships.groupBy("work_id").agg(F.sort_array(F.collect_set(authorship)).alias("authorships"))
 
 
-def _venues(corpus: Corpus, ids: DataFrame) -> DataFrame:
+def _venues(corpus: Corpus, ids: KeySet) -> DataFrame:
     locations = corpus.top("works_primary_locations", "source_id", "pdf_url", among=ids)
     sources = corpus.catalog("sources", "display_name").toDF("source_id", "source_display_name")
     return SkewJoin(corpus.table("works_primary_locations"), "source_id").join(locations, sources, "left")
 
 
-def _access(corpus: Corpus, ids: DataFrame) -> DataFrame:
+def _access(corpus: Corpus, ids: KeySet) -> DataFrame:
     return corpus.top("works_open_access", "is_oa", "oa_url", among=ids)
 
 
-def _funder_lists(corpus: Corpus, ids: DataFrame) -> DataFrame:
+def _funder_lists(corpus: Corpus, ids: KeySet) -> DataFrame:
     if "works_funders" not in corpus.warehouse:
-        return ids.withColumn("funders", F.lit(None).cast("array<string>"))
+        return literal_rows(corpus.spark, [], "work_id string, funders array<string>")
     funders = rows_matching(corpus.table("works_funders"), "work_id", ids)
     names = F.collect_set(F.coalesce("funder_name", "funder_id"))
     return funders.groupBy("work_id").agg(F.sort_array(names).alias("funders"))

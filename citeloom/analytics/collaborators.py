@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import SkewJoin, join_many_to_many, rows_matching
+from citeloom.operators.joins import KeySet, SkewJoin, join_many_to_many, rows_matching, skew_join
 from citeloom.operators.ordering import numbered
 from citeloom.operators.sizing import reused
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.scratch import save
 
 DEFAULT_AUTHOR = "A9000000001"
 COLLABORATOR_TABLES = ("works", "authors", "works_authorships")
@@ -25,7 +26,7 @@ def coauthor_counts(spark: SparkSession, data_dir: str, author_id: str = DEFAULT
     works, authors, authorships = map(corpus.table, COLLABORATOR_TABLES)
     is_author = F.col("author_id") == corpus.full_id(author_id)
 
-    own_works = reused(corpus.ordered_by("works_authorships", "author_id").where(is_author).select("work_id"))
+    own_works = KeySet(corpus.ordered_by("works_authorships", "author_id").where(is_author).select("work_id"))
     others = authorships.where(~is_author).select("work_id", "author_id")
     shared = reused(rows_matching(others, "work_id", own_works).distinct())
     titles = rows_matching(works.select("id", "title"), "id", own_works).distinct().toDF("work_id", "title")
@@ -41,28 +42,52 @@ def coauthor_top200(spark: SparkSession, data_dir: str, top: int = 200) -> DataF
     """For each requested author, the ``top`` collaborator names with the most shared authorships.
 
     Unlike :func:`coauthor_counts` this counts pairs of work and co-author, so titles play no role.
+
+    An author's largest team is never expanded. A name that occurs only there can make the list only
+    if it is among that team's own leading names, so these and the names of the author's other teams
+    are the candidates, and the largest team is merely looked up for each. The result is exact.
     """
-    corpus = Corpus(spark, data_dir)
-    authorships = corpus.table("works_authorships").select("work_id", "author_id")
-    by_author_id = corpus.ordered_by("works_authorships", "author_id").select("work_id", "author_id")
-    signed = reused(rows_matching(by_author_id, "author_id", corpus.requested_ids("author")).distinct())
-    teams = reused(rows_matching(authorships, "work_id", signed.select("work_id")).distinct())
-    names = reused(corpus.top("authors", "display_name", among=teams.select("author_id")).toDF("author_id", "name"))
-    by_author = SkewJoin(teams, "author_id")
-
-    # A team is counted by name once, and each requested member is then taken out of that count.
-    team_names = by_author.join(teams, names, "left").groupBy("work_id", F.col("name").alias("collaborator")).count()
-    counts = (
-        join_many_to_many(reused(team_names), reused(by_author.join(signed, names, "left")), "work_id")
-        .groupBy("author_id", "collaborator")
-        .agg(F.expr("sum(count - int(collaborator <=> name)) AS paper_count"))
-        .where("paper_count > 0")
+    team_names, members = _teams_of_requested_authors(Corpus(spark, data_dir))
+    # One more than the list holds, since the author's own name may drop out.
+    leading = _best_per("work_id", team_names, top + 1).selectExpr("work_id", "collaborator", "0L AS paper_count")
+    candidates = (
+        join_many_to_many(team_names, members.where("work_id != largest"), "work_id")
+        .unionByName(skew_join(members.where("work_id = largest"), leading, "work_id"))
+        .groupBy("author_id", "own_name", "largest", "collaborator")
+        .agg(F.sum("paper_count").alias("elsewhere"), F.max("works").alias("works"))
+    )
+    in_largest = team_names.toDF("team", "name", "in_largest")
+    counts = candidates.join(in_largest, F.expr("team = largest AND name <=> collaborator"), "left").withColumn(
+        "paper_count", F.expr("elsewhere + coalesce(in_largest, 0) - if(collaborator <=> own_name, works, 0)")
     )
-    # Spark applies the limit before the shuffle too, so no task ranks all collaborators of an author.
-    position = F.row_number().over(Window.partitionBy("author_id").orderBy(*_most_shared_first()))
-    ranked = counts.select("author_id", position.alias("position"), "collaborator", "paper_count")
-    return ranked.where(F.col("position") <= top)
+    ranked = _best_per("author_id", counts.where("paper_count > 0"), top)
+    return ranked.select("author_id", "position", "collaborator", "paper_count")
+
+
+def _teams_of_requested_authors(corpus: Corpus) -> tuple[DataFrame, DataFrame]:
+    """The teams, counted by name, and their requested members with their own name, works and largest team."""
+    pair = ("work_id", "author_id")
+    requested = KeySet(corpus.requested_ids("author"))
+    own_works = rows_matching(corpus.ordered_by("works_authorships", "author_id").select(*pair), "author_id", requested)
+    teams = rows_matching(corpus.table("works_authorships").select(*pair), "work_id", own_works.select("work_id"))
+    teams = reused(teams.distinct())
+    names = corpus.top("authors", "display_name", among=teams.select("author_id")).toDF("author_id", "own_name")
+    named = save(skew_join(teams, names, "author_id", how="left"))
+
+    members = rows_matching(named, "author_id", requested)
+    sized = SkewJoin(named, "work_id").join(members, named.groupBy("work_id").count())
+    summaries = sized.groupBy("author_id").agg(
+        F.count("*").alias("works"), F.expr("max(struct(count, work_id)).work_id AS largest")
+    )
+    team_names = named.groupBy("work_id", "own_name").count().toDF("work_id", "collaborator", "paper_count")
+    return reused(team_names), reused(SkewJoin(named, "author_id").join(members, summaries))
+
+
+def _best_per(key: str, counts: DataFrame, top: int) -> DataFrame:
+    # Spark applies the limit before the shuffle too, so no task ranks all names of a key.
+    position = F.row_number().over(Window.partitionBy(key).orderBy(*_most_shared_first()))
+    return counts.withColumn("position", position).where(F.col("position") <= top)
 
 
-def _most_shared_first() -> list:
+def _most_shared_first() -> list[Column]:
     return [F.desc("paper_count"), F.asc_nulls_last("collaborator")]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom import settings
 from citeloom.functions.text import calendar_date, identifier_key, string_list
-from citeloom.operators.joins import join_many_to_many, rows_matching, skew_join
+from citeloom.operators.joins import KeySet, join_many_to_many, rows_matching, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.operators.versions import LATEST, one_per_key
 from citeloom.sources.corpus import Corpus
@@ -98,7 +98,7 @@ def author_works(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sort_array(F.collect_set("institution_id")).alias("institution_ids"),
         )
     )
-    work_ids = signed.select("work_id")
+    work_ids = KeySet(signed.select("work_id"))
     teams = rows_matching(corpus.table("works_authorships").select("work_id", "author_id"), "work_id", work_ids)
     works = corpus.works("title", "publication_year", "cited_by_count", among=work_ids).join(
         teams.groupBy("work_id").agg(F.count_distinct("author_id").alias("author_count")), "work_id"

@@ -195,7 +195,7 @@ def build_parser() -> argparse.ArgumentParser:
     converting.add_argument("--keep", choices=(FIRST, LATEST), default=FIRST, help="which record of an id wins")
     converting.add_argument("--files-per-entity", type=int, default=0, help="a trial on the first files; 0 is all")
     converting.add_argument("--recent-only", action="store_true", help="write a delta of new and rewritten files")
-    converting.add_argument("--workers", type=int, default=8, help="entities and tables written at a time")
+    converting.add_argument("--workers", type=int, default=8, help="entities converted at a time")
     command("archive", _archive, "store the snapshot's raw lines for audits and replays", "snapshot", "warehouse")
 
     sorting_tables = command("sort", _sort, "sort tables by their lookup keys", "warehouse")

@@ -101,17 +101,30 @@ def join_many_to_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFram
     return skew_join(save(repeated.drop("_slices")), sliced.drop("_slices"), *keys, "_slice").drop("_slice")
 
 
-def rows_matching(table: DataFrame, column: str, wanted: DataFrame) -> DataFrame:
-    """The rows of a stored table whose ``column`` is among the values of the one-column ``wanted``.
+class KeySet:
+    """The values of a one-column table, for picking rows out of stored tables. They are computed once.
 
     A short list becomes a filter of the scan, so that the statistics and bloom filters of a sorted
     table skip nearly all of it. A longer list becomes a semi join.
     """
-    wanted = wanted.toDF(column)
-    if is_small(table):
-        return table.join(wanted, column, "left_semi")
-    wanted = save(wanted.dropna().distinct())
-    values = [row[0] for row in wanted.take(MAX_PUSHED_VALUES + 1)]
-    if len(values) <= MAX_PUSHED_VALUES:
-        return table.where(F.col(column).isin(values))
-    return skew_join(table, wanted, column, how="left_semi")
+
+    def __init__(self, wanted: DataFrame):
+        self._wanted = wanted
+
+    def rows_of(self, table: DataFrame, column: str) -> DataFrame:
+        if is_small(table):
+            return table.join(self._wanted.toDF(column), column, "left_semi")
+        if isinstance(self._values, list):
+            return table.where(F.col(column).isin(self._values))
+        return skew_join(table, self._values.toDF(column), column, how="left_semi")
+
+    @cached_property
+    def _values(self) -> list | DataFrame:
+        values, count = save_counted(self._wanted.dropna().distinct())
+        return [row[0] for row in values.collect()] if count <= MAX_PUSHED_VALUES else values
+
+
+def rows_matching(table: DataFrame, column: str, wanted: DataFrame | KeySet) -> DataFrame:
+    """The rows of a stored table whose ``column`` is among the values of ``wanted``."""
+    keys = wanted if isinstance(wanted, KeySet) else KeySet(wanted)
+    return keys.rows_of(table, column).select(*table.columns)

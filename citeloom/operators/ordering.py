@@ -22,7 +22,7 @@ MAX_FILES = 99_999
 CHECK_BLOCK_ROWS = 100_000
 
 
-def range_sorted(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
+def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Rows arranged so that, once written, files by name and rows by position follow ``order``."""
     files = min(max(math.ceil(input_bytes(rows) / TARGET_FILE_BYTES), cores_worth_using(rows)), MAX_FILES)
     return rows.repartitionByRange(files, *order).sortWithinPartitions(*order)

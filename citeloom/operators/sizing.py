@@ -8,6 +8,7 @@ from citeloom import settings
 from citeloom.sources.scratch import save
 
 MIN_TASK_BYTES = 512 << 10
+MIN_FILE_BYTES = 4 << 20
 
 
 def input_bytes(rows: DataFrame) -> int:
@@ -59,6 +60,11 @@ def use_all_cores(rows: DataFrame, *keys: str, effort: int = 1) -> DataFrame:
     return rows
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """Keep a small input from being written as one tiny file per core."""
+    return rows.coalesce(1 + input_bytes(rows) // MIN_FILE_BYTES) if is_small(rows) else rows
+
+
 def reused(rows: DataFrame) -> DataFrame:
     """Rows that several branches read: saved, unless computing them again is cheaper than a write."""
     return rows if is_small(rows) else save(rows)

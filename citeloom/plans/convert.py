@@ -10,7 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, Row, SparkSession
 
 from citeloom.model import CATALOG_ENTITIES, CORE_TABLES, ENTITIES, Table, table_named
-from citeloom.operators.sizing import use_all_cores
+from citeloom.operators.sizing import in_few_files, use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, one_per_key
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, ledger_name, read_ledger
 from citeloom.plans.staging import Stage
@@ -34,7 +34,7 @@ def entity_note(entity: str) -> str:
 
 
 def _log_table(name: str) -> None:
-    log.info("wrote %s", name)
+    log.info("writing %s", name)
 
 
 def convert(
@@ -63,8 +63,8 @@ def convert(
         files_per_entity: for a trial, read only so many files of each entity; 0 reads all.
         strict: fail on a line that is no JSON object instead of quarantining it.
         recent_only: write only a delta, see :func:`convert_recent`.
-        workers: how many entities, and tables of an entity, are written at the same time.
-        on_table: called with the name of each table once it is written, to report progress.
+        workers: how many entities are converted at the same time; 1 takes them strictly in order.
+        on_table: called with the name of each table before it is written, to report progress.
     """
     if keep not in (FIRST, LATEST):
         raise ValueError(f"keep must be {FIRST!r} or {LATEST!r}, not {keep!r}")
@@ -91,7 +91,7 @@ def convert(
     def convert_entity(entity: str) -> None:
         with warehouse.draft() as draft:
             kept = _kept_version(entity, keep)
-            _write_entity(draft, mirror, files[entity], wanted[entity], kept, strict, workers, on_table)
+            _write_entity(draft, mirror, files[entity], wanted[entity], kept, strict, on_table)
             write_listing(draft, entity, files[entity])
             draft.notes[entity_note(entity)] = {"run": run, **goals[entity]}
 
@@ -130,7 +130,7 @@ def convert_recent(
         return warehouse
 
     def convert_entity(draft: Draft, entity: str) -> None:
-        _write_entity(draft, mirror, recent[entity], wanted[entity], LATEST, strict, workers, on_table)
+        _write_entity(draft, mirror, recent[entity], wanted[entity], LATEST, strict, on_table)
         write_listing(draft, entity, listed[entity])
 
     with warehouse.draft() as draft:
@@ -153,7 +153,7 @@ def extract_tables(lines: DataFrame, output: str, tables: Sequence[str], keep: s
             records = one_per_key(records, ["id"], PLACE, kept)
         with scratch_folder(spark, entity) as folder:
             if len(group) > 1:
-                records = save(records, folder)
+                records = in_few_files(save(records, folder))
             run_together(spark, [partial(draft.write, table.name, table_rows(records, table)) for table in group])
 
     with warehouse.draft() as draft:
@@ -214,18 +214,17 @@ def _write_entity(
     tables: Sequence[Table],
     keep: str | None,
     strict: bool,
-    workers: int,
     on_table: Callable[[str], None],
 ) -> None:
     entity = tables[0].entity
 
     def write(name: str, rows: DataFrame) -> None:
-        draft.write(name, rows)
         on_table(name)
+        draft.write(name, in_few_files(rows))
 
     with scratch_folder(mirror.spark, entity) as folder:
         stage = Stage(mirror.lines([file.path for file in files]), tables, folder, renumber=True, strict=strict)
         records = stage.records(keep)
         outputs = {ledger_name(QUARANTINE, entity): stage.rejected(), ledger_name(ORIGINS, entity): stage.origins()}
         outputs |= {table.name: table_rows(records, table) for table in tables}
-        run_together(mirror.spark, [partial(write, *output) for output in outputs.items()], workers)
+        run_together(mirror.spark, [partial(write, *output) for output in outputs.items()])

@@ -112,7 +112,7 @@ def write_second_copy(spark: SparkSession, source: str, copy: str, output: str |
     target = stored if output is None else Warehouse(spark, output)
     with target.draft() as draft:
         Layout(keys).write(draft, copy, stored.read(table))
-        draft.notes[copy] = stored.paths(table)
+        draft.notes[copy] = stored.version_of(table) if target.root == stored.root else None
     return target.read(copy)
 
 

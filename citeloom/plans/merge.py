@@ -58,7 +58,7 @@ def upsert(
 
     The lines (path, line_no, line) are taken to be newer than anything stored. All tables are
     published together with the quarantined lines, and applying the same lines again changes nothing.
-    Returns the ids that were merged.
+    Returns the ids that were merged. A later refresh knows only the mirror's records, not these.
 
     Args:
         tables: the tables to merge into; by default all stored tables of the entity.

@@ -2,55 +2,16 @@
 
 from __future__ import annotations
 
-import re
-from urllib.parse import unquote, urlparse
-
-import pandas as pd
-import pyarrow.fs
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.ordering import running_total
-from citeloom.sources.literals import literal_rows
-
-_ROW_GROUP_SCHEMA = "file string, row_group int, row_count bigint, stored_bytes bigint, low string, high string"
-
-
-def row_groups(scan: DataFrame, column: str) -> DataFrame:
-    """One row per row group of a stored table: its size, and the least and greatest ``column`` if known.
-
-    Spark does not expose footers, so its tasks open them with Arrow.
-    """
-
-    def describe(uri: str):
-        if uri.startswith("file:"):
-            store, path = pyarrow.fs.LocalFileSystem(), unquote(urlparse(uri).path)
-        else:
-            store, path = pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", uri))
-        footer = pq.read_metadata(path, filesystem=store)
-        for number in range(footer.num_row_groups):
-            group = footer.row_group(number)
-            chunks = {chunk.path_in_schema: chunk for chunk in map(group.column, range(group.num_columns))}
-            statistics = chunks[column].statistics
-            bounds = (statistics.min, statistics.max) if statistics and statistics.has_min_max else (None, None)
-            stored_bytes = sum(chunk.total_compressed_size for chunk in chunks.values())
-            if group.num_rows:
-                yield uri, number, group.num_rows, stored_bytes, *bounds
-
-    def describe_all(batches):
-        for batch in batches:
-            if groups := [group for uri in batch["file"] for group in describe(uri)]:
-                yield pd.DataFrame(groups)
-
-    files = literal_rows(scan.sparkSession, [(uri,) for uri in scan.inputFiles()], "file string")
-    return files.mapInPandas(describe_all, _ROW_GROUP_SCHEMA)
 
 
 def lookup_costs(groups: DataFrame, wanted: DataFrame, by: list[str]) -> DataFrame:
     """Sizes, and the row groups and rows that the ``wanted`` keys cannot skip, for each case in ``by``.
 
-    ``groups`` comes from :func:`row_groups`, and ``wanted`` has distinct values of ``key``. Instead
+    ``groups`` comes from ``task_files.row_groups``, and ``wanted`` has distinct values of ``key``. Instead
     of testing every key against every row group, keys and bounds are sorted into one line: the keys
     inside a row group are those counted between its two bounds. A group without statistics is read
     by every lookup.

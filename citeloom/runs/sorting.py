@@ -14,13 +14,14 @@ from citeloom.operators.ordering import order_summary, with_stored_position
 from citeloom.plans.convert import extract_tables
 from citeloom.plans.layout import SORTED, Layout, sort_and_promote, sort_folder, write_second_copy
 from citeloom.plans.merge import copy_tables
-from citeloom.plans.skipping import lookup_costs, row_groups
+from citeloom.plans.skipping import lookup_costs
 from citeloom.runs.conversion import YEAR_TABLES, output_folder, stack
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.task_files import row_groups
 from citeloom.sources.warehouse import Warehouse
 
 # The lookups that layouts serve: table, kind of request, and the order that suits it.

@@ -12,7 +12,7 @@ from citeloom import settings
 from citeloom.functions.text import with_prefix
 from citeloom.model import CATALOG_ENTITIES, ENTITIES, TABLES, Table, table_named
 from citeloom.model.tables import SECOND_COPIES
-from citeloom.operators.joins import rows_matching
+from citeloom.operators.joins import KeySet, rows_matching
 from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, greatest_rows, one_per_key
 from citeloom.sources.mirror import LISTING_COLUMNS, LISTING_SCHEMA
@@ -55,7 +55,8 @@ class Corpus:
     def ordered_by(self, name: str, column: str) -> DataFrame:
         """A table for lookups by ``column``: its second copy in that order if there is a current one."""
         for copy, (source, keys) in SECOND_COPIES.items():
-            if (source, keys[0]) == (name, column) and self.warehouse.notes.get(copy) == self.warehouse.paths(name):
+            is_there = (source, keys[0]) == (name, column) and copy in self.warehouse
+            if is_there and self.warehouse.notes.get(copy) == self.warehouse.version_of(name):
                 return self.warehouse.read(copy, TABLES[name].schema)
         return self.table(name)
 
@@ -64,12 +65,12 @@ class Corpus:
         for name in names or filter(str.isidentifier, self.warehouse.tables):
             self.table(name).createOrReplaceTempView(name)
 
-    def top(self, name: str, *columns: str, among: DataFrame | None = None) -> DataFrame:
+    def top(self, name: str, *columns: str, among: DataFrame | KeySet | None = None) -> DataFrame:
         """The key and ``columns`` of each id's top row, for all ids or those in the one-column ``among``."""
         table, rows = table_named(name), self.table(name)
         return top_rows(rows if among is None else rows_matching(rows, table.key, among), table, columns)
 
-    def works(self, *columns: str, among: DataFrame | None = None) -> DataFrame:
+    def works(self, *columns: str, among: DataFrame | KeySet | None = None) -> DataFrame:
         """The top rows of works under the key ``work_id``, ready to join to child tables."""
         return self.top("works", *columns, among=among).withColumnRenamed("id", "work_id")
 
@@ -127,5 +128,7 @@ class Corpus:
         return self.table(table.name).selectExpr(*table.columns, *ordinal)
 
     def _archived_records(self, tables: Sequence[Table], keep: str) -> DataFrame:
-        lines = use_all_cores(self.lines(tables[0].entity).drop("entity"), *PLACE)
+        lines = self.lines(tables[0].entity).drop("entity")
+        if tables[0].entity not in CATALOG_ENTITIES:
+            lines = use_all_cores(lines, *PLACE)
         return one_per_key(only_records(parse_for_tables(lines, tables)), ["id"], PLACE, keep)

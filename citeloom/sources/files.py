@@ -40,6 +40,9 @@ class FileStore:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def modified_at(self, path: str) -> int:
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names in a folder; none if the folder is missing."""
         if not self.exists(folder):

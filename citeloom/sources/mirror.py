@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom.model import ENTITIES
+from citeloom.operators.ordering import range_sorted
 from citeloom.operators.sizing import cores_worth_using, input_bytes, is_small, task_count, use_all_cores
 from citeloom.session import run_together
 from citeloom.sources.files import FileStore, decoded_path, literal_path
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files
+from citeloom.sources.task_files import concatenate
 
 LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
 LISTING_COLUMNS = ("path", "size_bytes", "modified_at")
@@ -90,9 +92,9 @@ def numbered_from_one(stored: DataFrame) -> DataFrame:
 def write_mirror(lines: DataFrame, root: str, inventory: DataFrame | None = None) -> Mirror:
     """Lay lines (path, line_no, line) out as gzip files, to restore a mirror or replay repaired lines.
 
-    Lines of other paths than snapshot files are left out, and no existing file is replaced. Each
-    file is one gzip stream, which one task writes from a spilling sort. Files that ``inventory``
-    lists without their having lines are created empty.
+    Lines of other paths than snapshot files are left out, and no existing file is replaced. Files
+    that ``inventory`` lists without their having lines are created empty. A large file is sorted and
+    compressed in pieces by many tasks; gzip allows such pieces to be joined byte by byte.
     """
     spark = lines.sparkSession
     store = FileStore(spark, root)
@@ -104,12 +106,16 @@ def write_mirror(lines: DataFrame, root: str, inventory: DataFrame | None = None
         return f"{store.root}/{path}"
 
     def put_in_place(folder: str) -> None:
-        (name,) = (name for name in store.names(folder) if name.endswith(".gz"))
-        store.move(f"{folder}/{name}", target(unquote(folder.rpartition("/path=")[2])))
-
-    by_file = in_snapshot_files(lines).repartition(task_count(lines), "path").sortWithinPartitions(*PLACE)
+        pieces = [f"{folder}/{name}" for name in store.names(folder) if name.endswith(".gz")]
+        whole = pieces[0] if len(pieces) == 1 else concatenate(spark, pieces, folder)
+        store.move(whole, target(unquote(folder.rpartition("/path=")[2])))
+
+    if is_small(lines):
+        ordered = in_snapshot_files(lines).repartition(task_count(lines), "path").sortWithinPartitions(*PLACE)
+    else:
+        ordered = range_sorted(in_snapshot_files(lines), PLACE)
     with store.new_folder("_incoming") as incoming:
-        writer = by_file.select("path", "line").write.partitionBy("path").option("maxRecordsPerFile", 0)
+        writer = ordered.select("path", "line").write.partitionBy("path").option("zlib.compress.level", "BEST_SPEED")
         writer.text(incoming.path, compression="gzip", lineSep="\n")
         folders = [f"{incoming.path}/{name}" for name in store.names(incoming.path) if name.startswith("path=")]
         run_together(spark, [partial(put_in_place, folder) for folder in folders])

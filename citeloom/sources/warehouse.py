@@ -68,6 +68,12 @@ class Warehouse:
             raise FileNotFoundError(f"{self.root} has no table {table}")
         return [f"{self.root}/{path}" for path in self.release.paths[table]]
 
+    def version_of(self, table: str) -> str:
+        """A text that changes whenever the table does, also if another tool replaces a plain one."""
+        # Every write adds a path of its own at the end.
+        newest = self.paths(table)[-1]
+        return f"{newest.removeprefix(self.root)}@{self.store.modified_at(newest)}"
+
     def read(self, table: str, schema: str | None = None) -> DataFrame:
         """A table as of the release that this object was opened at, or has published last."""
         reader = self.spark.read

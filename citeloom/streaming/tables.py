@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.model import TABLES, table_named
+from citeloom.operators.sizing import in_few_files
 from citeloom.operators.versions import LATEST, one_per_key
 from citeloom.plans.ledger import QUARANTINE, ledger_name
 from citeloom.plans.merge import replace_rows
@@ -36,7 +37,8 @@ def append_works(
         stage = Stage(batch, targets, folder)
         outputs = {table.name: table_rows(stage.records(), table) for table in targets}
         outputs[ledger_name(QUARANTINE, "works")] = stage.rejected()
-        run_together(batch.sparkSession, [partial(draft.append, *output) for output in outputs.items()])
+        appends = [partial(draft.append, name, in_few_files(rows)) for name, rows in outputs.items()]
+        run_together(batch.sparkSession, appends)
 
     return publish_batches(in_snapshot_files(lines, ["works"]), output, "append_works", apply, every)
 

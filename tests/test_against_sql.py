@@ -7,8 +7,9 @@ from importlib.util import find_spec
 
 import pytest
 
+from citeloom.analytics.collaborators import coauthor_top200
 from citeloom.cli import named_queries
-from tests.support import assert_matches_sql, sample_folder
+from tests.support import PREFIX, assert_matches_sql, sample_folder, write_folder
 
 
 def statement_of(query) -> str | None:
@@ -45,3 +46,18 @@ def test_on_odd_rows_with_the_plans_for_large_data(spark, as_if_large, odd_folde
 @pytest.mark.parametrize("query", STATED)
 def test_on_empty_tables(spark, empty_folder, query):
     assert_matches_sql(query(spark, empty_folder), statement_of(query), empty_folder)
+
+
+@pytest.mark.parametrize("top", [1, 3])
+def test_a_short_list_of_collaborators_is_the_head_of_the_full_one(spark, tmp_path, top):
+    names = [None, "a", "a", "b", "c", "d", "e", "f", "f", "g"]
+    ids = [f"{PREFIX}A{number}" for number in range(len(names))]
+    teams = {"large": ids, "as large": [*ids[5:], "v", "w", "x", "y", "z"], "small": [ids[3], ids[9]]}
+    folder = write_folder(
+        tmp_path,
+        authors=[(author, None, name) for author, name in zip(ids, names)],
+        works_authorships=[(work, None, author) for work, team in teams.items() for author in team],
+        lookup_requests=[(number, "author", author) for number, author in enumerate(ids)],
+    )
+    head = f"FROM ({statement_of(coauthor_top200)}) WHERE position <= {top}"
+    assert_matches_sql(coauthor_top200(spark, folder, top), head, folder)

@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import gzip
+import zlib
 from types import SimpleNamespace
+from unittest import mock
 
 import pytest
 
+from citeloom.operators import sizing
 from citeloom.sources import mirror as mirror_module
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror, write_mirror
@@ -34,6 +37,18 @@ def test_lines_survive_the_way_through_gzip_files(spark, tmp_path):
     ]
 
 
+def test_a_large_file_is_compressed_in_pieces_and_still_one_file(spark, tmp_path, as_if_large):
+    path = "data/works/a [b]+%2F c/é.gz"
+    lines = spark.range(5000).selectExpr(f"'{path}' AS path", "(id * 7) % 5000 AS line_no", "string(line_no) AS line")
+    with mock.patch.object(sizing, "MIN_TASK_BYTES", 1):
+        mirror = write_mirror(lines, str(tmp_path))
+
+    packed, expected = (tmp_path / path).read_bytes(), [str(number) for number in range(5000)]
+    assert zlib.decompress(packed, wbits=31).count(b"\n") < 2500, "the first gzip member should be only a piece"
+    assert gzip.decompress(packed).decode().split() == expected
+    assert [row.line for row in mirror.lines([path]).orderBy("line_no").collect()] == expected
+
+
 def test_writing_a_mirror_replaces_nothing_and_stays_in_its_folder(spark, tmp_path):
     root = write_snapshot(tmp_path, {snapshot_path("works"): ["old"]})
     with pytest.raises(FileExistsError):
