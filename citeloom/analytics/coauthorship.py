@@ -69,8 +69,7 @@ def approx_author_reach(spark: SparkSession, data_dir: str, steps: int = 2) -> D
     joins = {key: SkewJoin(signatures, key) for key in signatures.columns}
 
     def hand_over(sketches: DataFrame, giver: str, taker: str) -> DataFrame:
-        # Sketches are far larger than their input suggests, so they take the join that can spill.
-        received = joins[giver].join(teams, sketches.hint("merge"))
+        received = joins[giver].join(teams, sketches, bulky=True)
         return received.groupBy(taker).agg(F.hll_union_agg("sketch").alias("sketch"))
 
     members = F.hll_sketch_agg(F.xxhash64("author_id"), REACH_SKETCH_BITS)

@@ -9,6 +9,7 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.analytics import (
     audits,
@@ -28,7 +29,7 @@ from citeloom.model.tables import SECOND_COPIES
 from citeloom.operators.versions import FIRST, LATEST
 from citeloom.plans.archive import archive_mirror
 from citeloom.plans.convert import convert
-from citeloom.plans.layout import sort_and_promote, sort_folder, write_second_copy
+from citeloom.plans.layout import ValidationError, sort_and_promote, sort_folder, write_second_copy
 from citeloom.plans.merge import upsert
 from citeloom.plans.refresh import refresh
 from citeloom.runs import conversion, sorting, updates
@@ -37,7 +38,7 @@ from citeloom.sources.corpus import SIDE_TABLE_SCHEMAS, Corpus
 from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import LINE_SCHEMA
 from citeloom.sources.scratch import clear_scratch
-from citeloom.sources.warehouse import Warehouse, write_parquet
+from citeloom.sources.warehouse import ConcurrentWriteError, Warehouse, write_parquet
 from citeloom.streaming import monitors, tables
 from citeloom.streaming.inbox import read_inbox
 
@@ -118,7 +119,7 @@ def _request(spark: SparkSession, args: argparse.Namespace) -> None:
         draft.write("lookup_requests", requests)
 
 
-def _alert_on_requested_works(lines: DataFrame, output: str, every: str | None):
+def _alert_on_requested_works(lines: DataFrame, output: str, every: str | None) -> StreamingQuery:
     corpus = Corpus(lines.sparkSession, output)
     watched, known = corpus.requested_ids("work"), corpus.table("works_referenced_works")
     return monitors.alert_on_citations(lines, watched, known, output, every)
@@ -139,11 +140,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = named_queries()[args.name]
-    parameters = inspect.signature(query).parameters
+    _, _, *parameters = inspect.signature(query).parameters.values()
+    types = {parameter.name: parameter.annotation for parameter in parameters}
     options = {}
     for name, value in args.options:
-        is_text = name not in parameters or parameters[name].annotation.startswith("str")
-        options[name] = value if is_text else json.loads(value)
+        if name not in types:
+            raise ValueError(f"{args.name} has no parameter {name!r}; it takes {', '.join(types) or 'none'}")
+        options[name] = value if types[name].startswith("str") else json.loads(value)
     _deliver(query(spark, args.warehouse, **options), args)
 
 
@@ -239,5 +242,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = build_session(args.master, dict(args.conf))
     try:
         args.run(spark, args)
+    except (ValueError, FileNotFoundError, ValidationError, ConcurrentWriteError) as error:
+        raise SystemExit(f"citeloom: {error}") from error
     finally:
         clear_scratch(spark)

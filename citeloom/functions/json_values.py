@@ -13,9 +13,10 @@ OBJECTS_WITH_ID = "array<struct<id:string>>"
 
 _DECIMAL = r"r'^-?\d+(\.\d+)?\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'error')"
-)
+
+# Options of from_json: standard JSON only, with strings of any length.
+JSON_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
+                      'columnNameOfCorruptRecord', 'error')"""
 
 
 @dataclass(frozen=True)
@@ -49,7 +50,7 @@ def strict_json(text: str, sql_type: str) -> str:
     schema = f"items array<{sql_type}>, closed boolean, error string"
     return let(
         "parsed",
-        f"from_json({envelope}, '{schema}', {_STANDARD_JSON})",
+        f"from_json({envelope}, '{schema}', {JSON_OPTIONS})",
         "CASE WHEN parsed.closed AND parsed.error IS NULL AND size(parsed.items) = 1 THEN parsed.items[0] END",
     )
 

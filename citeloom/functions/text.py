@@ -16,14 +16,18 @@ def abstract_words(index_column: str) -> Column:
     Null unless the index is a JSON object whose values are all lists of integers.
     """
     placed = "transform(map_entries(words), entry -> transform(entry.value, place -> (place, entry.key AS word)))"
-    return F.expr(
-        let(
-            "words",
-            strict_json(index_column, "map<string,array<bigint>>"),
-            f"""CASE WHEN forall(flatten(map_values(words)), place -> place IS NOT NULL)
-                     THEN sort_array(flatten({placed})).word END""",
-        )
-    )
+    return _from_index(index_column, f"sort_array(flatten({placed})).word")
+
+
+def abstract_vocabulary(index_column: str) -> Column:
+    """The distinct words of :func:`abstract_words`, without the cost of putting them in order."""
+    return _from_index(index_column, "map_keys(map_filter(words, (word, places) -> size(places) > 0))")
+
+
+def _from_index(index_column: str, result: str) -> Column:
+    parsed = strict_json(index_column, "map<string,array<bigint>>")
+    is_complete = "forall(flatten(map_values(words)), place -> place IS NOT NULL)"
+    return F.expr(let("words", parsed, f"if({is_complete}, {result}, NULL)"))
 
 
 def abstract(index_column: str) -> Column:

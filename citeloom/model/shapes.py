@@ -40,10 +40,13 @@ class ListOf:
 
 @dataclass(frozen=True)
 class NonEmpty:
-    """An object that counts only if it has a key, even an unknown one. A typed parse cannot tell."""
+    """An object that counts only if it has a key, even an unknown or null-valued one."""
 
     content: ObjectOf
-    regular_type = None
+
+    @property
+    def regular_type(self) -> str | None:
+        return self.content.regular_type
 
     def rule(self, value: JsonValue) -> str:
         return f"if(size({value.get('map<string,variant>')}) > 0, {self.content.rule(value)}, NULL)"

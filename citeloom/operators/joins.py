@@ -35,31 +35,37 @@ class SkewJoin:
         self._profile = profile
         self._keys = list(keys)
 
-    def join(self, many: DataFrame, lookup: DataFrame, how: str = "inner", on: str | None = None) -> DataFrame:
-        """Join ``many`` to ``lookup``, which has few rows per key; ``on`` is the key if it has another name here."""
+    def join(
+        self, many: DataFrame, lookup: DataFrame, how: str = "inner", on: str | None = None, bulky: bool = False
+    ) -> DataFrame:
+        """Join ``many`` to ``lookup``, which has few rows per key.
+
+        ``on`` is the key, if it has another name here. A ``bulky`` lookup is far larger than the input
+        it is computed from, so no size check holds for it and it takes the join that can spill.
+        """
         if how not in ("inner", "left", "left_semi", "left_anti"):
             raise ValueError(f"a {how} join would repeat the unmatched rows of a split key")
         keys = [on] if on else self._keys
-        if self._is_small:
-            return many.join(lookup, keys, how)
-        if fits_broadcast(lookup):
+        if not bulky and fits_broadcast(lookup):
             return many.join(F.broadcast(lookup), keys, how)
+
+        def with_strategy(rows: DataFrame) -> DataFrame:
+            return rows.hint("merge") if bulky else hashed_if_fits(rows)
+
         if self._hot_keys is None:
-            return many.join(hashed_if_fits(lookup), keys, how)
+            return many.join(with_strategy(lookup), keys, how)
 
         # The partition id parts identical rows, and unlike a random number it is the same on a retry.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), F.col("_pieces")).cast("int")
         split = self._with_pieces(many, keys).withColumn("_piece", salt).drop("_pieces")
         copied = self._with_pieces(lookup, keys).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-        return split.join(hashed_if_fits(copied.drop("_pieces")), [*keys, "_piece"], how).drop("_piece")
-
-    @cached_property
-    def _is_small(self) -> bool:
-        return is_small(self._profile)
+        return split.join(with_strategy(copied.drop("_pieces")), [*keys, "_piece"], how).drop("_piece")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
         """The hashes of the hot keys, each with its number of pieces: fewer rows than four per task."""
+        if is_small(self._profile):
+            return None
         spark = self._profile.sparkSession
         slots = 4 * task_count(self._profile)
         fraction = min(1.0, max(SAMPLE_BYTES / max(input_bytes(self._profile), 1), 1e-4))

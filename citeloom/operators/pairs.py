@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import SkewJoin, skew_join
-from citeloom.operators.sizing import task_count
+from citeloom.operators.sizing import cluster_width
 from citeloom.sources.scratch import save, scratch_folder
 
 # A task is handed at most about this many by this many pairs of one group at a time.
@@ -28,7 +28,7 @@ def pairs_within(rows: DataFrame, group: str, member: str, size: str, carry: Seq
         .selectExpr("*", f"pmod(hash({member}), _blocks) AS _own", "explode(sequence(0, _blocks - 1)) AS _other")
         .selectExpr(group, member, *carry, "_own", "least(_own, _other) AS _low", "greatest(_own, _other) AS _high")
         # An explicit count keeps Spark from merging these partitions, which are small until they are expanded.
-        .repartition(task_count(rows), *tile)
+        .repartition(cluster_width(rows.sparkSession), *tile)
         .groupBy(*tile, *carry)
         .agg(
             F.expr(f"collect_list({member}) FILTER (WHERE _own = _low) AS _rows"),

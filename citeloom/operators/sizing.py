@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citeloom import settings
+from citeloom.sources.files import OwnFolder
 from citeloom.sources.scratch import save
 
 MIN_TASK_BYTES = 512 << 10
@@ -38,10 +39,14 @@ def hashed_if_fits(lookup: DataFrame) -> DataFrame:
     return lookup.hint("shuffle_hash") if input_bytes(lookup) <= limit else lookup
 
 
+def cluster_width(spark: SparkSession) -> int:
+    """The number of tasks for a stage of any size that should use the whole cluster."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def task_count(rows: DataFrame) -> int:
-    """The number of tasks for a stage on ``rows`` that should use the whole cluster."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return cores if is_small(rows) else max(cores, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    """The same for a stage whose work follows the size of ``rows``: one task per core is enough if that is small."""
+    return rows.sparkSession.sparkContext.defaultParallelism if is_small(rows) else cluster_width(rows.sparkSession)
 
 
 def cores_worth_using(rows: DataFrame, effort: int = 1) -> int:
@@ -65,6 +70,6 @@ def in_few_files(rows: DataFrame) -> DataFrame:
     return rows.coalesce(1 + input_bytes(rows) // MIN_FILE_BYTES) if is_small(rows) else rows
 
 
-def reused(rows: DataFrame) -> DataFrame:
+def reused(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Rows that several branches read: saved, unless computing them again is cheaper than a write."""
-    return rows if is_small(rows) else save(rows)
+    return rows if is_small(rows) else save(rows, folder)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from citeloom.model import TABLES
 from citeloom.operators.joins import rows_matching
-from citeloom.operators.sizing import use_all_cores
+from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.operators.versions import LATEST, one_per_key
 from citeloom.plans.merge import replace_rows
 from citeloom.session import run_together
@@ -39,12 +39,12 @@ def update_citation_totals(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     parsed = parse_for_tables(use_all_cores(in_snapshot_files(lines, ["works"]), *PLACE), [REFERENCES])
     with scratch_folder(spark, "citations") as folder, warehouse.draft() as draft:
         records = save(one_per_key(only_records(parsed), ["id"], PLACE, LATEST), folder)
-        changed = records.selectExpr("id AS work_id")
+        changed = reused(records.selectExpr("id AS work_id"), folder)
         new = table_rows(records, REFERENCES)
         old = rows_matching(warehouse.read(REFERENCES.name), "work_id", changed)
+        deltas = reused(_gains_and_losses(old, new), folder)
         moved = save(
-            _gains_and_losses(old, new)
-            .join(warehouse.read(TOTALS), "work_id", "left")
+            deltas.join(rows_matching(warehouse.read(TOTALS), "work_id", deltas.select("work_id")), "work_id", "left")
             .selectExpr("work_id", "coalesce(citations, 0) AS citations_before", "gained", "lost")
             .withColumn("citations_after", F.expr("citations_before + gained - lost"))
         )

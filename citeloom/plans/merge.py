@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from citeloom import settings
 from citeloom.model import TABLES, Table, table_named
 from citeloom.operators.joins import skew_join
-from citeloom.operators.sizing import is_small, use_all_cores
+from citeloom.operators.sizing import in_few_files, is_small, use_all_cores
 from citeloom.operators.versions import LATEST
 from citeloom.plans.layout import Layout
 from citeloom.plans.ledger import QUARANTINE, ledger_name
@@ -32,7 +32,7 @@ def replace_rows(draft: Draft, table: str, keys: DataFrame, rows: DataFrame) ->
     """
     warehouse = draft.warehouse
     if table not in warehouse:
-        draft.write(table, rows)
+        draft.write(table, in_few_files(rows))
         return
     stored, untouched = warehouse.read(table), []
     if not is_small(stored):
@@ -42,7 +42,7 @@ def replace_rows(draft: Draft, table: str, keys: DataFrame, rows: DataFrame) ->
             return
         stored = warehouse.spark.read.schema(stored.schema).parquet(*map(literal_path, touched))
     remaining = skew_join(stored, keys, *keys.columns, how="left_anti").select(*stored.columns)
-    draft.write(table, remaining.unionByName(rows, allowMissingColumns=True), keeping=untouched)
+    draft.write(table, in_few_files(remaining.unionByName(rows, allowMissingColumns=True)), keeping=untouched)
 
 
 def upsert(
@@ -74,16 +74,18 @@ def upsert(
     with scratch_folder(spark, entity) as folder, warehouse.draft() as draft:
         stage = Stage(use_all_cores(in_snapshot_files(lines, [entity]), *PLACE), targets, folder, strict=strict)
         records = stage.records(LATEST)
+        # Stored on their own, the ids can often be broadcast when the records could not.
+        merged_ids = save(records.select("id"))
 
         def merge(table: Table) -> None:
-            ids, rows = records.select(F.col("id").alias(table.key)), table_rows(records, table)
+            ids, rows = merged_ids.toDF(table.key), table_rows(records, table)
             if tidy:
                 _rewrite_tidy(draft, table, ids, rows, folder)
             else:
                 replace_rows(draft, table.name, ids, rows)
 
-        steps = [partial(save, records.select("id")), partial(merge_quarantine, draft, entity, stage.rejected())]
-        merged_ids, *_ = run_together(spark, steps + [partial(merge, table) for table in targets])
+        quarantine = partial(merge_quarantine, draft, entity, stage.rejected())
+        run_together(spark, [*(partial(merge, table) for table in targets), quarantine])
     return merged_ids
 
 

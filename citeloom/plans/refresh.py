@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from citeloom.model import ENTITIES, TABLES
 from citeloom.operators.joins import skew_join
+from citeloom.operators.sizing import reused
 from citeloom.operators.versions import LATEST
 from citeloom.plans.convert import entity_note, file_changes, files_by_entity, write_listing
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, ledger_name, read_ledger
@@ -86,7 +87,7 @@ def _changed_ids(known: DataFrame, retracted: DataFrame, fresh: DataFrame) -> Da
     gone = F.broadcast(retracted.withColumn("is_gone", F.lit(True)))
     flagged = known.join(gone, "path", "left").selectExpr(*fresh.columns, "true AS before", "is_gone IS NULL AS after")
     arrived = fresh.selectExpr("*", "false AS before", "true AS after")
-    affected = flagged.where("NOT after").union(arrived).select("id").distinct()
+    affected = reused(flagged.where("NOT after").union(arrived).select("id").distinct())
     versions = skew_join(flagged, affected, "id", how="left_semi").unionByName(arrived)
     latest = versions.groupBy("id").agg(
         F.expr("max(struct(path, line_no, digest)) FILTER (WHERE before) AS old"),

@@ -32,7 +32,8 @@ SIDE_TABLE_SCHEMAS = {
 
 def top_rows(rows: DataFrame, table: Table, columns: Sequence[str] = ()) -> DataFrame:
     """One row per id of a table that was loaded with repeats: the greatest by the table's precedence."""
-    return greatest_rows(rows, table.key, table.precedence, columns or list(table.fields))
+    undeclared = [column for column in rows.columns if column not in table.columns]
+    return greatest_rows(rows, table.key, table.precedence + undeclared, columns or [*table.fields, *undeclared])
 
 
 class Corpus:

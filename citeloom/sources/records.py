@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import settings
-from citeloom.functions.json_values import JsonValue, let, strict_json
+from citeloom.functions.json_values import JSON_OPTIONS, JsonValue, let, strict_json
 from citeloom.model import ENTITIES, Field, Table
 from citeloom.model.declare import text
 from citeloom.model.shapes import ListOf, NonEmpty, Shape, shape_of, struct_type
@@ -64,8 +64,7 @@ def parse_lines(
 
     def read(path: str) -> str:
         key, dot, below = path.partition(".")
-        value = f"doc.{key}" if members[key].regular_type else members[key].rule(JsonValue(f"doc.{key}"))
-        return value + dot + below
+        return _member(key, members[key]) + dot + below
 
     def column(field: Field) -> str:
         value = _json_in_source_order(field.path) if field.kind.keeps_key_order else read(field.path)
@@ -147,6 +146,19 @@ def _document(members: Mapping[str, Shape]) -> str:
     return f"coalesce({strict_json('line', struct_type(regular))}, {by_rules})"
 
 
+def _member(key: str, shape: Shape) -> str:
+    """A top-level value of the parsed line, in its final shape."""
+    value = f"doc.{key}"
+    if not shape.regular_type:
+        return shape.rule(JsonValue(value))
+    if not isinstance(shape, NonEmpty):
+        return value
+    # A struct of nulls may have been ``{}``, but only in a line that has an empty object somewhere.
+    has_keys = [f"{value}.{member} IS NOT NULL" for member in shape.content.members]
+    has_keys += [r"NOT line RLIKE r'\{\s*\}'", f"size({_read_again(key, 'map<string,string>')}) > 0"]
+    return f"if({value} IS NOT NULL AND ({' OR '.join(has_keys)}), {value}, NULL)"
+
+
 def _json_in_source_order(key: str) -> str:
     """JSON text of a top-level value.
 
@@ -154,5 +166,9 @@ def _json_in_source_order(key: str) -> str:
     value that is itself a string. The rare lines where that may have happened are read again.
     """
     is_container = rf"""left(doc.{key}, 1) IN ('[', '{{') AND NOT line RLIKE r'"{key}"\s*:\s*"'"""
-    return f"""CASE WHEN doc.{key} IS NULL OR {is_container} THEN doc.{key}
-                    ELSE to_json(from_json({_TRIMMED_LINE}, '{key} variant').{key}) END"""
+    return f"if(doc.{key} IS NULL OR {is_container}, doc.{key}, to_json({_read_again(key, 'variant')}))"
+
+
+def _read_again(key: str, sql_type: str) -> str:
+    # Inside a lambda, Spark cannot hoist the parse out of the branch that needs it.
+    return let("again", _TRIMMED_LINE, f"from_json(again, '{key} {sql_type}', {JSON_OPTIONS}).{key}")

@@ -74,7 +74,7 @@ class Warehouse:
         newest = self.paths(table)[-1]
         return f"{newest.removeprefix(self.root)}@{self.store.modified_at(newest)}"
 
-    def read(self, table: str, schema: str | None = None) -> DataFrame:
+    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
         """A table as of the release that this object was opened at, or has published last."""
         reader = self.spark.read
         if schema or table in self.release.schemas:
@@ -109,9 +109,10 @@ class Warehouse:
         while no job is running.
         """
         used = {path for table in self.tables for path in self.paths(table)}
+        partly_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
 
         def unused(path: str) -> Iterator[str]:
-            if any(other.startswith(f"{path}/") for other in used):
+            if path in partly_used:
                 for name in self.store.names(path):
                     if name.startswith("batch-") or name.endswith(".parquet"):
                         yield from unused(f"{path}/{name}")

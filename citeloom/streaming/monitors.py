@@ -37,19 +37,20 @@ def alert_on_citations(
     repeated and never withdrawn.
     """
     references = TABLES["works_referenced_works"]
-    watched = save(watched.toDF("watched_work_id").distinct())
-    known = reused(rows_matching(known, "referenced_work_id", watched))
+    watched = reused(watched.toDF("watched_work_id").distinct())
     pair = ["watched_work_id", "citing_work_id"]
 
+    def as_alerts(citations: DataFrame) -> DataFrame:
+        return citations.select("referenced_work_id", "work_id").toDF(*pair)
+
+    old_news = reused(as_alerts(rows_matching(known, "referenced_work_id", watched)).distinct())
+
     def apply(batch: DataFrame, draft: Draft, folder: OwnFolder) -> None:
-        cited = table_rows(only_records(parse_for_tables(batch, [references])), references)
-        arrived = save(cited.toDF("citing_work_id", "watched_work_id"), folder)
-        candidates = skew_join(arrived, watched, "watched_work_id", how="left_semi").distinct()
-        old = rows_matching(known, "work_id", candidates.select("citing_work_id"))
-        old = old.selectExpr("referenced_work_id AS watched_work_id", "work_id AS citing_work_id")
-        if ALERTS in draft.warehouse:
-            old = old.union(draft.warehouse.read(ALERTS))
-        draft.append(ALERTS, candidates.join(old.distinct(), pair, "left_anti").select(*pair))
+        cited = reused(as_alerts(table_rows(only_records(parse_for_tables(batch, [references])), references)), folder)
+        candidates = save(skew_join(cited, watched, "watched_work_id", how="left_semi").distinct(), folder)
+        told = old_news.union(draft.warehouse.read(ALERTS)) if ALERTS in draft.warehouse else old_news
+        # The inner semi join lets a small batch be broadcast instead of all earlier pairs being shuffled.
+        draft.append(ALERTS, candidates.join(told.join(candidates, pair, "left_semi"), pair, "left_anti"))
 
     return publish_batches(in_snapshot_files(lines, ["works"]), output, ALERTS, apply, every)
 
@@ -85,11 +86,14 @@ def count_open_access(lines: DataFrame, output: str, every: str | None = None) -
     return publish_batches(in_snapshot_files(lines, ["works"]), output, ACCESS_COUNTS, apply, every)
 
 
-def count_daily_updates(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def count_daily_updates(
+    lines: DataFrame, output: str, every: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
     """Keep ``daily_updates``: records and distinct ids per entity and day of the records' own update time.
 
     No record is too late, so there is no watermark and the ids seen stay in Spark's state store; use
     its RocksDB provider for a large snapshot. The counts themselves have one row per entity and day.
+    The first start fixes the state's partitions, by default at the session's shuffle partitions.
     """
     records = only_records(parse_lines(in_snapshot_files(lines), text("updated_date")))
     # A record leaves two marks, its place and its id; new marks of each kind are what is counted.
@@ -107,4 +111,11 @@ def count_daily_updates(lines: DataFrame, output: str, every: str | None = None)
     def apply(batch: DataFrame, draft: Draft, folder: OwnFolder) -> None:
         draft.write(DAILY_UPDATES, batch)
 
-    return publish_batches(counts, output, DAILY_UPDATES, apply, every, mode="complete")
+    # A stream takes its own copy of the session's settings when it starts.
+    conf, key = lines.sparkSession.conf, "spark.sql.shuffle.partitions"
+    usual = conf.get(key)
+    conf.set(key, state_partitions or usual)
+    try:
+        return publish_batches(counts, output, DAILY_UPDATES, apply, every, mode="complete")
+    finally:
+        conf.set(key, usual)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from citeloom.model import TABLES, table_named
-from citeloom.operators.sizing import in_few_files
+from citeloom.operators.joins import skew_join
+from citeloom.operators.sizing import in_few_files, reused
 from citeloom.operators.versions import LATEST, one_per_key
 from citeloom.plans.ledger import QUARANTINE, ledger_name
 from citeloom.plans.merge import replace_rows
@@ -60,11 +61,9 @@ def upsert_authors(lines: DataFrame, output: str, every: str | None = None) -> S
 
 def newer_than_stored(records: DataFrame, draft: Draft, table: str, folder: OwnFolder) -> DataFrame:
     """Each id's latest record of a batch if it is later than the stored row, which is added as ``replaced``."""
-    latest = one_per_key(records, ["id"], PLACE, LATEST)
-    stored = draft.warehouse.read(table, records.schema) if table in draft.warehouse else records.limit(0)
-    return save(
-        latest.join(stored.select("id", F.struct("*").alias("replaced")), "id", "left").where(
-            "replaced IS NULL OR (path, line_no) > (replaced.path, replaced.line_no)"
-        ),
-        folder,
-    )
+    latest = save(one_per_key(records, ["id"], PLACE, LATEST), folder)
+    stored = draft.warehouse.read(table, latest.schema) if table in draft.warehouse else latest.limit(0)
+    # Picking the batch's ids first keeps the rest of the stored table out of the shuffle.
+    rivals = one_per_key(skew_join(stored, latest.select("id"), "id", how="left_semi"), ["id"], PLACE, LATEST)
+    compared = latest.join(rivals.select("id", F.struct("*").alias("replaced")), "id", "left")
+    return reused(compared.where("replaced IS NULL OR (path, line_no) > (replaced.path, replaced.line_no)"), folder)

@@ -104,3 +104,10 @@ def test_an_unknown_query_is_a_usage_error(capsys):
     with pytest.raises(SystemExit):
         main(["query", "anywhere", "no_such_query"])
     assert "coauthor_counts" in capsys.readouterr().err
+
+
+def test_mistakes_end_with_one_line(spark, tmp_path):
+    with pytest.raises(SystemExit, match="no parameter 'author'; it takes author_id"):
+        main(["query", str(tmp_path), "coauthor_counts", "author=A1"])
+    with pytest.raises(SystemExit, match="has no table works"):
+        main(["query", str(tmp_path), "abstract_text"])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from datetime import date
 from decimal import Decimal
@@ -83,6 +84,36 @@ def test_status_of_lines(spark):
     assert statuses == {line: status for status, group in expected.items() for line in group}
 
 
+def test_damaged_lines_are_bad_exactly_when_python_cannot_parse_them(spark):
+    record = {
+        "id": "W1",
+        "title": 'é "quoted"',
+        "cited_by_count": -10,
+        "unknown": [{"a": [1.5e-7, True, None, "é"]}],
+        "abstract_inverted_index": {"a": [0, 10]},
+        "ids": {"mag": 1},
+        "authorships": [{"author": {"id": "A1"}, "institutions": [{"id": "I1"}]}, None],
+    }
+    whole = json.dumps(record)
+    cuts = range(1, len(whole))
+    lines = [whole[:cut] for cut in cuts] + [whole[cut:] for cut in cuts]
+    lines += [whole[:cut] + other + whole[cut + 1 :] for cut in cuts for other in ["", *'"{}[],:0\\\t']]
+
+    def is_object(line):
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    parsed = parse_for_tables(lines_of(spark, lines), [table for table in CORE_TABLES if table.entity == "works"])
+    assert {row.line for row in parsed.where("status != 'bad_json'").collect()} == set(filter(is_object, lines))
+
+
+def test_a_very_long_text_is_kept_whole(spark):
+    lines = lines_of(spark, [{"id": "a", "title": "x" * 21_000_000}])
+    assert parse_lines(lines, text("title")).selectExpr("length(title)").first()[0] == 21_000_000
+
+
 def test_only_paths_of_four_segments_are_snapshot_files(spark):
     good = "data/works/any folder/1.gz"
     others = ["data/works/1.gz", "data/works/a/b/1.gz", "data/funders/a/1.gz", "data/Works/a/1.gz", f"{good}\n"]
