@@ -71,7 +71,7 @@ def doi_pmid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     key = F.coalesce(
         *(F.when(F.col("kind") == kind, identifier_key(F.col("wanted"), prefix)) for kind, prefix in prefixes.items())
     ).alias("key")
-    requests = corpus.table("lookup_requests").where(F.col("kind").isin(*prefixes)).select("request_id", "kind", key)
+    requests = corpus.requests(*prefixes).select("request_id", "kind", key)
 
     works, ids = corpus.latest({"works": ["title"], "works_ids": list(prefixes)})
     known = ids.unpivot("work_id", list(prefixes), "kind", "wanted").select("work_id", "kind", key).dropna()

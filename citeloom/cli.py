@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from citeloom import settings
 from citeloom.analytics import (
     audits,
     citations,
@@ -34,13 +35,13 @@ from citeloom.plans.merge import upsert
 from citeloom.plans.refresh import refresh
 from citeloom.runs import conversion, sorting, updates
 from citeloom.session import build_session
-from citeloom.sources.corpus import SIDE_TABLE_SCHEMAS, Corpus
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import LINE_SCHEMA
 from citeloom.sources.scratch import clear_scratch
 from citeloom.sources.warehouse import ConcurrentWriteError, Warehouse, write_parquet
 from citeloom.streaming import monitors, tables
-from citeloom.streaming.inbox import read_inbox
+from citeloom.streaming.inbox import read_inbox, unpack_into_inbox
 
 _QUERY_MODULES = (
     collaborators,
@@ -113,12 +114,6 @@ def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"merged {merged.count()} {args.entity}")
 
 
-def _request(spark: SparkSession, args: argparse.Namespace) -> None:
-    requests = spark.read.csv(args.csv, SIDE_TABLE_SCHEMAS["lookup_requests"], header=True, mode="FAILFAST")
-    with Warehouse(spark, args.warehouse).draft() as draft:
-        draft.write("lookup_requests", requests)
-
-
 def _alert_on_requested_works(lines: DataFrame, output: str, every: str | None) -> StreamingQuery:
     corpus = Corpus(lines.sparkSession, output)
     watched, known = corpus.requested_ids("work"), corpus.table("works_referenced_works")
@@ -134,6 +129,10 @@ _STREAMS = {
 }
 
 
+def _unpack(spark: SparkSession, args: argparse.Namespace) -> None:
+    unpack_into_inbox(Mirror(spark, args.snapshot), args.inbox, args.every).awaitTermination()
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     _STREAMS[args.name](read_inbox(spark, args.inbox), args.warehouse, every=args.every).awaitTermination()
 
@@ -217,14 +216,17 @@ def build_parser() -> argparse.ArgumentParser:
     for subparser in (converting, refreshing, merging):
         subparser.add_argument("--strict", action="store_true", help="fail on a line that is no JSON object")
 
+    unpacking = command("unpack", _unpack, "deliver the lines of new snapshot files to an inbox", "snapshot", "inbox")
     streaming = command("stream", _stream, "follow lines that arrive as Parquet files", "inbox", "warehouse")
     streaming.add_argument("name", choices=_STREAMS)
-    streaming.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
+    for subparser in (unpacking, streaming):
+        subparser.add_argument("--every", metavar="INTERVAL", help="keep running, such as '1 minute'")
 
-    command("request", _request, "store lookup requests (request_id,kind,wanted)", "csv", "warehouse")
     querying = command("query", _query, "run a named query", "warehouse")
     querying.add_argument("name", choices=named_queries(), metavar="name", help="one of: %(choices)s")
     querying.add_argument("options", nargs="*", type=_assignment, metavar="NAME=VALUE")
+    for subparser in (streaming, querying):
+        subparser.add_argument("--requests", metavar="CSV", help="the ids to ask about: request_id,kind,wanted")
     asking = command("sql", _sql, "run Spark SQL on the tables", "warehouse", "statement")
     for subparser in (querying, asking):
         subparser.add_argument("--save", metavar="PATH", help="write the whole result as Parquet to a new folder")
@@ -240,6 +242,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("citeloom").setLevel(logging.INFO)
     spark = build_session(args.master, dict(args.conf))
+    if requests := getattr(args, "requests", None):
+        spark.conf.set(settings.REQUESTS_FILE.key, requests)
     try:
         args.run(spark, args)
     except (ValueError, FileNotFoundError, ValidationError, ConcurrentWriteError) as error:

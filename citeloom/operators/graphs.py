@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from functools import reduce
-from itertools import count
+from heapq import heappop, heappush
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.sizing import reused
+from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, save_counted, scratch_folder
 
 # Iterations of PageRank that share one job, and with it one shuffle of the links.
 ITERATIONS_PER_JOB = 5
 
+# After this many levels, a search drops the rows that it has finished with.
+LEVELS_PER_PASS = 10
+
+# If no more rows than this are then left, the search ends in memory rather than at one job per level.
+TAIL_ROWS = 100_000
+
 
 def coded_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Replace both ends of stored edges (source, target) by the numeric ``code`` that ``nodes`` gives each ``node``."""
@@ -109,10 +117,20 @@ def distances_through_groups(memberships: DataFrame, start: str) -> DataFrame:
     reached. A step goes from members to their groups and back, so no group is expanded into pairs.
     """
     rows = memberships.toDF("group", "member")
-    by_member, by_group = SkewJoin(rows, "member"), SkewJoin(rows, "group")
     origin = rows.where(F.col("member") == start).selectExpr("member", "0 AS distance", "string(NULL) AS via")
     levels = [save(origin.distinct())]
-    for distance in count(1):
+    while _search_further(rows, levels):
+        rows, remaining = save_counted(skew_join(rows, reduce(DataFrame.union, levels[:-1]), "member", how="left_anti"))
+        if remaining <= TAIL_ROWS:
+            levels.append(_search_tail(rows, levels[-1]))
+            break
+    return reduce(DataFrame.union, levels)
+
+
+def _search_further(rows: DataFrame, levels: list[DataFrame]) -> bool:
+    """Add up to :data:`LEVELS_PER_PASS` levels, and tell whether there may be more."""
+    by_member, by_group = SkewJoin(rows, "member"), SkewJoin(rows, "group")
+    for distance in range(len(levels), len(levels) + LEVELS_PER_PASS):
         entered = by_member.join(rows, levels[-1], "left_semi").groupBy("group").agg(F.min("member").alias("via"))
         reached = by_group.join(rows, reused(entered)).groupBy("member").agg(F.min("via").alias("via"))
         # A neighbour of this level that was seen before lies in this level or the one before it.
@@ -120,8 +138,27 @@ def distances_through_groups(memberships: DataFrame, start: str) -> DataFrame:
         new = reached.join(seen, "member", "left_anti").select("member", F.lit(distance).alias("distance"), "via")
         level, size = save_counted(new)
         if not size:
-            return reduce(DataFrame.union, levels)
+            return False
         levels.append(level)
+    return True
+
+
+def _search_tail(rows: DataFrame, frontier: DataFrame) -> DataFrame:
+    """Everyone beyond ``frontier`` in at most :data:`TAIL_ROWS` rows, which include the frontier's own."""
+    groups_of, members_of = defaultdict(set), defaultdict(set)
+    for group, member in rows.select("group", "member").collect():
+        groups_of[member].add(group)
+        members_of[group].add(member)
+    # Taking members by distance, then id, makes the first to enter a group the least of the nearest.
+    queue = sorted((row.distance, row.member) for row in frontier.collect())
+    seen, found = {member for _, member in queue}, []
+    while queue:
+        distance, via = heappop(queue)
+        for member in {member for group in groups_of[via] for member in members_of.pop(group, ())} - seen:
+            seen.add(member)
+            found.append((member, distance + 1, via))
+            heappush(queue, (distance + 1, member))
+    return literal_rows(rows.sparkSession, found, "member string, distance int, via string")
 
 
 def hops_from(seeds: DataFrame, edges: DataFrame, steps: int) -> DataFrame:

@@ -33,6 +33,19 @@ def with_stored_position(scan: DataFrame) -> DataFrame:
     return _with_file_offset(scan, F.lit(1)).select(*scan.columns, F.expr("_offset + _row + 1 AS position"))
 
 
+def stored_ranges(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Where each key lies in a stored table: its first_position, last_position and row_count."""
+    return (
+        with_stored_position(scan)
+        .groupBy(*keys)
+        .agg(
+            F.min("position").alias("first_position"),
+            F.max("position").alias("last_position"),
+            F.count("*").alias("row_count"),
+        )
+    )
+
+
 def numbered(rows: DataFrame, *order: Column | str) -> DataFrame:
     """Add ``position``, the rank from 1 in ``order``."""
     return with_stored_position(save(rows.orderBy(*order)))

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 
 from citeloom.model import CATALOG_ENTITIES
 from citeloom.operators.joins import rows_matching
-from citeloom.plans.convert import file_changes, files_by_entity
 from citeloom.plans.merge import replace_rows
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.listings import as_listing, file_changes, files_by_entity
 from citeloom.sources.literals import literal_rows
-from citeloom.sources.mirror import LISTING_SCHEMA, Mirror, numbered_from_one
+from citeloom.sources.mirror import Mirror, numbered_from_one
 from citeloom.sources.scratch import save, scratch_folder
 from citeloom.sources.warehouse import Warehouse
 
@@ -26,12 +26,12 @@ def archive_mirror(mirror: Mirror, warehouse: Warehouse) -> None:
     """Bring the line archive up to date with the mirror, reading only new and rewritten files."""
     spark = warehouse.spark
     archived = Corpus(spark, warehouse.root) if "snapshot_files" in warehouse else None
-    previous = archived.listing("current") if archived else literal_rows(spark, [], LISTING_SCHEMA)
+    previous = archived.listing("current") if archived else as_listing(spark)
     listed = files_by_entity(mirror.listing())
     changes = file_changes(previous, listed)
     if archived and not changes:
         return
-    current = literal_rows(spark, [file for files in listed.values() for file in files], LISTING_SCHEMA)
+    current = as_listing(spark, *listed.values())
     listings = previous.withColumn("listing", F.lit("previous")).union(current.withColumn("listing", F.lit("current")))
     retracted = literal_rows(spark, [(path,) for path, change in changes.items() if change != "new"], "path string")
 

@@ -5,18 +5,19 @@ from __future__ import annotations
 import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from citeloom.model import CATALOG_ENTITIES, CORE_TABLES, ENTITIES, Table, table_named
+from citeloom.model import CATALOG_ENTITIES, CORE_TABLES, ENTITIES, TABLES, Table, table_named
 from citeloom.operators.sizing import in_few_files, use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, one_per_key
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, ledger_name, read_ledger
 from citeloom.plans.staging import Stage
 from citeloom.session import run_together
-from citeloom.sources.literals import literal_rows
-from citeloom.sources.mirror import LISTING_COLUMNS, LISTING_SCHEMA, Mirror, diff_listings
+from citeloom.sources.listings import as_listing, file_changes, files_by_entity
+from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import PLACE, in_snapshot_files, only_records, parse_for_tables, table_rows
 from citeloom.sources.scratch import save, scratch_folder
 from citeloom.sources.warehouse import Draft, Warehouse
@@ -87,12 +88,11 @@ def convert(
         for entity, group in wanted.items()
     }
     run, finished = _start_run(warehouse, goals)
+    writer = _EntityWriter(mirror, keep, strict, on_table)
 
     def convert_entity(entity: str) -> None:
         with warehouse.draft() as draft:
-            kept = _kept_version(entity, keep)
-            _write_entity(draft, mirror, files[entity], wanted[entity], kept, strict, on_table)
-            write_listing(draft, entity, files[entity])
+            writer.write(draft, wanted[entity], to_read=files[entity], processed=files[entity])
             draft.notes[entity_note(entity)] = {"run": run, **goals[entity]}
 
     run_together(spark, [partial(convert_entity, entity) for entity in wanted if entity not in finished], workers)
@@ -117,9 +117,8 @@ def convert_recent(
     recent files nothing changes. ``processed`` is the listing to start from, for a folder that has
     not stored one yet.
     """
-    if PROGRESS_NOTE in warehouse.notes or ("works" in warehouse and not warehouse.notes.get(DELTA_NOTE)):
+    if not warehouse.notes.get(DELTA_NOTE) and any(name in warehouse for name in TABLES):
         raise ValueError(f"a delta would replace the full tables in {warehouse.root}; refresh them instead")
-    spark = warehouse.spark
     if processed is None or warehouse.notes.get(DELTA_NOTE):
         processed = read_ledger(warehouse, FILES)
     wanted = tables_by_entity(tables)
@@ -129,12 +128,10 @@ def convert_recent(
     if not any(recent.values()):
         return warehouse
 
-    def convert_entity(draft: Draft, entity: str) -> None:
-        _write_entity(draft, mirror, recent[entity], wanted[entity], LATEST, strict, on_table)
-        write_listing(draft, entity, listed[entity])
-
+    writer = _EntityWriter(mirror, LATEST, strict, on_table)
     with warehouse.draft() as draft:
-        run_together(spark, [partial(convert_entity, draft, entity) for entity in wanted], workers)
+        steps = [partial(writer.write, draft, wanted[entity], recent[entity], listed[entity]) for entity in wanted]
+        run_together(warehouse.spark, steps, workers)
         draft.notes[DELTA_NOTE] = True
     return warehouse
 
@@ -167,23 +164,6 @@ def tables_by_entity(names: Sequence[str] | None) -> dict[str, list[Table]]:
     return {entity: group for entity, group in groups.items() if group}
 
 
-def files_by_entity(listing: DataFrame) -> dict[str, list[Row]]:
-    """A listing in snapshot order. It is collected because Spark's reader takes its paths as a list."""
-    files = sorted(listing.select(*LISTING_COLUMNS).collect())
-    return {entity: [file for file in files if file.path.startswith(f"data/{entity}/")] for entity in ENTITIES}
-
-
-def file_changes(processed: DataFrame, listed: Mapping[str, Sequence[Row]]) -> dict[str, str]:
-    """The new, rewritten and removed files, by path."""
-    files = [file for group in listed.values() for file in group]
-    diff = diff_listings(processed, literal_rows(processed.sparkSession, files, LISTING_SCHEMA))
-    return dict(diff.where("change != 'unchanged'").select("path", "change").collect())
-
-
-def write_listing(draft: Draft, entity: str, files: Sequence[Row]) -> None:
-    draft.write(ledger_name(FILES, entity), literal_rows(draft.warehouse.spark, files, LISTING_SCHEMA).coalesce(1))
-
-
 def _kept_version(entity: str, keep: str) -> str | None:
     return keep if keep == LATEST or entity in CATALOG_ENTITIES else None
 
@@ -207,24 +187,31 @@ def _start_run(warehouse: Warehouse, goals: Mapping[str, dict]) -> tuple[int, se
     return run, set(filter(is_finished, goals))
 
 
-def _write_entity(
-    draft: Draft,
-    mirror: Mirror,
-    files: Sequence[Row],
-    tables: Sequence[Table],
-    keep: str | None,
-    strict: bool,
-    on_table: Callable[[str], None],
-) -> None:
-    entity = tables[0].entity
-
-    def write(name: str, rows: DataFrame) -> None:
-        on_table(name)
-        draft.write(name, in_few_files(rows))
-
-    with scratch_folder(mirror.spark, entity) as folder:
-        stage = Stage(mirror.lines([file.path for file in files]), tables, folder, renumber=True, strict=strict)
-        records = stage.records(keep)
-        outputs = {ledger_name(QUARANTINE, entity): stage.rejected(), ledger_name(ORIGINS, entity): stage.origins()}
-        outputs |= {table.name: table_rows(records, table) for table in tables}
-        run_together(mirror.spark, [partial(write, *output) for output in outputs.items()])
+@dataclass(frozen=True)
+class _EntityWriter:
+    """Writes an entity's tables and ledgers from one pass over its files."""
+
+    mirror: Mirror
+    keep: str
+    strict: bool
+    on_table: Callable[[str], None]
+
+    def write(self, draft: Draft, tables: Sequence[Table], to_read: Sequence[Row], processed: Sequence[Row]) -> None:
+        spark, entity = self.mirror.spark, tables[0].entity
+
+        def write_one(name: str, rows: DataFrame) -> None:
+            self.on_table(name)
+            draft.write(name, in_few_files(rows))
+
+        def write_tables(stage: Stage) -> None:
+            records = stage.records(_kept_version(entity, self.keep))
+            run_together(spark, [partial(write_one, table.name, table_rows(records, table)) for table in tables])
+
+        def write_ledgers(stage: Stage) -> None:
+            ledgers = {QUARANTINE: stage.rejected(), ORIGINS: stage.origins(), FILES: as_listing(spark, processed)}
+            run_together(spark, [partial(write_one, ledger_name(name, entity), rows) for name, rows in ledgers.items()])
+
+        with scratch_folder(spark, entity) as folder:
+            lines = self.mirror.lines([file.path for file in to_read])
+            stage = Stage(lines, tables, folder, renumber=True, strict=self.strict)
+            run_together(spark, [partial(write_tables, stage), partial(write_ledgers, stage)])

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from citeloom.model import ENTITIES, TABLES
 from citeloom.operators.joins import skew_join
-from citeloom.operators.sizing import reused
+from citeloom.operators.sizing import in_few_files, reused
 from citeloom.operators.versions import LATEST
-from citeloom.plans.convert import entity_note, file_changes, files_by_entity, write_listing
+from citeloom.plans.convert import entity_note
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, ledger_name, read_ledger
 from citeloom.plans.merge import replace_rows
 from citeloom.plans.staging import Stage
 from citeloom.session import run_together
+from citeloom.sources.listings import as_listing, file_changes, files_by_entity
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import table_rows
@@ -75,7 +76,7 @@ def _refresh_entity(
         steps += [
             partial(replace_rows, draft, ledger_name(ORIGINS, entity), retracted, fresh.origins()),
             partial(replace_rows, draft, ledger_name(QUARANTINE, entity), retracted, fresh.rejected()),
-            partial(write_listing, draft, entity, listed),
+            partial(draft.write, ledger_name(FILES, entity), in_few_files(as_listing(spark, listed))),
         ]
         run_together(spark, steps)
     return changed.select(F.lit(entity).alias("entity"), "id", "change")

@@ -7,6 +7,7 @@ nested Parquet. Each table is then a scan of its own column of that stage.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,7 +36,7 @@ class Stage:
         )
         self._parsed = save(parsed, folder)
         self._folder = folder
-        self._numbered = numbered_from_one(self._parsed) if renumber else self._parsed
+        self._renumber = renumber
         if strict:
             refuse_bad_json(self.rejected())
 
@@ -58,3 +59,7 @@ class Stage:
         places = records.select("id", *PLACE)
         superseded = places.join(one_per_key(places, ["id"], PLACE, keep), list(PLACE), "left_anti")
         return records.join(save(superseded.select(*PLACE), self._folder), list(PLACE), "left_anti")
+
+    @cached_property
+    def _numbered(self) -> DataFrame:
+        return numbered_from_one(self._parsed) if self._renumber else self._parsed

@@ -13,7 +13,7 @@ from citeloom.analytics.collaborators import DEFAULT_AUTHOR
 from citeloom.model import CATALOG_ENTITIES, CORE_TABLES, ENTITIES, TABLES, tables_of
 from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import LATEST
-from citeloom.plans.convert import convert, convert_recent, extract_tables
+from citeloom.plans.convert import convert, convert_recent, entity_note, extract_tables
 from citeloom.plans.deploy import collaborators_from_snapshot
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, read_ledger
 from citeloom.sources.corpus import Corpus
@@ -65,6 +65,21 @@ def winning_records(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def conversion_status(warehouse: Warehouse) -> DataFrame:
+    """For a complete conversion: the run that finished each entity, and the rows and ids of its main table."""
+    return stack(
+        [
+            warehouse.read(entity).selectExpr(
+                f"'{entity}' AS entity",
+                f"{warehouse.notes[entity_note(entity)]['run']} AS finished_in_run",
+                "count(*) AS main_rows",
+                "count(DISTINCT id) AS distinct_ids",
+            )
+            for entity in ENTITIES
+        ]
+    )
+
+
 def flatten_snapshot(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert all seven entities into the 33 tables, and count the rows of each."""
     warehouse = _convert(spark, data_dir, output, ENTITIES)

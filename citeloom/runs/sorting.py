@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citeloom.model.tables import SECOND_COPIES, TABLES
 from citeloom.operators.joins import skew_join
-from citeloom.operators.ordering import order_summary, with_stored_position
+from citeloom.operators.ordering import order_summary, stored_ranges, with_stored_position
 from citeloom.plans.convert import extract_tables
 from citeloom.plans.layout import SORTED, Layout, sort_and_promote, sort_folder, write_second_copy
 from citeloom.plans.merge import copy_tables
@@ -55,8 +55,7 @@ def sort_validate_promote(spark: SparkSession, data_dir: str, output: str | None
     production = copy_tables(Warehouse(spark, data_dir), output_folder(spark, output), ["works"])
     sort_and_promote(production, "works", f"{production.root}/_trial")
     works = production.read("works")
-    starts = with_stored_position(works).groupBy("id").agg(F.min("position").alias("first_position"))
-    return skew_join(works, starts, "id")
+    return skew_join(works, stored_ranges(works, ["id"]).select("id", "first_position"), "id")
 
 
 def sort_year_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -67,15 +66,12 @@ def sort_year_tables(spark: SparkSession, data_dir: str, output: str | None = No
         sort_folder(spark, unsorted.path, output)
     written = Warehouse(spark, output)
 
-    def positions(name: str) -> DataFrame:
-        placed = with_stored_position(written.read(name))
-        return placed.selectExpr(f"'{name}' AS table_name", f"{TABLES[name].key} AS entity_id", "year", "position")
+    def ranges(name: str) -> DataFrame:
+        return stored_ranges(written.read(name), TABLES[name].sort_keys).selectExpr(
+            f"'{name}' AS table_name", f"{TABLES[name].key} AS entity_id", "year", "first_position", "row_count"
+        )
 
-    return (
-        stack(run_together(spark, [partial(positions, name) for name in YEAR_TABLES]))
-        .groupBy("table_name", "entity_id", "year")
-        .agg(F.min("position").alias("first_position"), F.count("*").alias("row_count"))
-    )
+    return stack(run_together(spark, [partial(ranges, name) for name in YEAR_TABLES]))
 
 
 def sort_authorships_by_author(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -16,7 +16,8 @@ from citeloom.plans.refresh import refresh
 from citeloom.runs.conversion import output_folder, stack, winning_records
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
-from citeloom.sources.mirror import diff_listings, write_mirror
+from citeloom.sources.listings import diff_listings
+from citeloom.sources.mirror import write_mirror
 from citeloom.sources.scratch import scratch_folder
 
 WORK_CHILD_TABLES = (

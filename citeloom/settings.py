@@ -24,6 +24,9 @@ PMID_PREFIX = Setting("spark.citeloom.pmidPrefix", "https://pmid.example/")
 # The key under which a record's ``ids`` object repeats the record's own id.
 OWN_ID_KEY = Setting("spark.citeloom.ownIdKey", "canonical")
 
+# A CSV file of requests (request_id, kind, wanted) to answer instead of the table lookup_requests.
+REQUESTS_FILE = Setting("spark.citeloom.requestsFile", "")
+
 # Stored bytes up to which an input cannot overload a task, so that probing it would only cost time.
 SMALL_INPUT_BYTES = Setting("spark.citeloom.smallInputBytes", str(32 << 20))
 

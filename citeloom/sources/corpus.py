@@ -15,7 +15,7 @@ from citeloom.model.tables import SECOND_COPIES
 from citeloom.operators.joins import KeySet, rows_matching
 from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, greatest_rows, one_per_key
-from citeloom.sources.mirror import LISTING_COLUMNS, LISTING_SCHEMA
+from citeloom.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files, only_records, parse_for_tables, table_rows
 from citeloom.sources.scratch import save
 from citeloom.sources.warehouse import Warehouse
@@ -111,10 +111,13 @@ class Corpus:
         return self.table("snapshot_files").where(F.col("listing") == which).select(*LISTING_COLUMNS)
 
     def requests(self, *kinds: str) -> DataFrame:
-        """The requests of the given kinds: request_id, kind and the full ``id`` that is asked for."""
+        """The requests of the given kinds: request_id, kind, wanted, and ``id``, the latter with its prefix."""
+        if path := settings.REQUESTS_FILE.get(self.spark):
+            requests = self.spark.read.csv(path, SIDE_TABLE_SCHEMAS["lookup_requests"], header=True, mode="FAILFAST")
+        else:
+            requests = self.table("lookup_requests")
         full_id = with_prefix(F.col("wanted"), settings.ID_PREFIX.get(self.spark))
-        requests = self.table("lookup_requests").where(F.col("kind").isin(*kinds))
-        return requests.select("request_id", "kind", full_id.alias("id"))
+        return requests.where(F.col("kind").isin(*kinds)).withColumn("id", full_id)
 
     def requested_ids(self, kind: str) -> DataFrame:
         """The distinct ids asked for in requests of one kind."""

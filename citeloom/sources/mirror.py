@@ -14,13 +14,11 @@ from citeloom.operators.ordering import range_sorted
 from citeloom.operators.sizing import cores_worth_using, input_bytes, is_small, task_count, use_all_cores
 from citeloom.session import run_together
 from citeloom.sources.files import FileStore, decoded_path, literal_path
+from citeloom.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files
 from citeloom.sources.task_files import concatenate
 
-LISTING_SCHEMA = "path string, size_bytes bigint, modified_at timestamp_ntz"
-LISTING_COLUMNS = ("path", "size_bytes", "modified_at")
-
 # A file of more than one task's share of the input is outsized, unless it is smaller than this.
 MIN_OUTSIZED_BYTES = 16 << 20
 
@@ -125,19 +123,3 @@ def write_mirror(lines: DataFrame, root: str, inventory: DataFrame | None = None
         for file in mirror.listing().join(lines.select("path").distinct(), "path", "left_anti").collect():
             store.create(target(file.path))
     return mirror
-
-
-def diff_listings(previous: DataFrame, current: DataFrame) -> DataFrame:
-    """What a sync did to each snapshot file: new, removed, rewritten or unchanged."""
-    before = previous.selectExpr("path", "size_bytes AS previous_bytes", "modified_at AS previous_time")
-    after = current.selectExpr("path", "size_bytes AS current_bytes", "modified_at AS current_time")
-    return in_snapshot_files(before.join(after, "path", "full")).selectExpr(
-        "path",
-        "entity",
-        """CASE WHEN previous_bytes IS NULL THEN 'new'
-                WHEN current_bytes IS NULL THEN 'removed'
-                WHEN previous_bytes = current_bytes AND previous_time = current_time THEN 'unchanged'
-                ELSE 'rewritten' END AS change""",
-        "previous_bytes",
-        "current_bytes",
-    )

@@ -5,20 +5,51 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeloom.sources.files import OwnFolder
-from citeloom.sources.records import LINE_SCHEMA
-from citeloom.sources.scratch import scratch_folder
-from citeloom.sources.warehouse import Draft, Warehouse
+from citeloom.sources.files import FileStore, OwnFolder, literal_path
+from citeloom.sources.mirror import Mirror, numbered_from_one
+from citeloom.sources.records import LINE_SCHEMA, in_snapshot_files
+from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.warehouse import Draft, Warehouse, write_parquet
 
+FILES_PER_BATCH = 1000
 
-def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int = 1000) -> DataFrame:
+
+def read_inbox(spark: SparkSession, inbox: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Stream the lines (path, line_no, line) of the Parquet files that appear anywhere below ``inbox``."""
     reader = spark.readStream.schema(LINE_SCHEMA).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
     return reader.parquet(inbox)
 
 
+def unpack_into_inbox(mirror: Mirror, inbox: str, every: str | None = None) -> StreamingQuery:
+    """Start a stream that delivers the lines of each gzip file to ``inbox`` when it first appears in the mirror.
+
+    A delivery is renamed into place, so the inbox needs a store that renames folders atomically.
+    Files that are later rewritten or removed go unnoticed here; a refresh follows those.
+    """
+    spark, store = mirror.spark, FileStore(mirror.spark, inbox)
+
+    def deliver(files: DataFrame, number: int) -> None:
+        delivery = f"{store.root}/delivery-{number:010d}"
+        if store.exists(delivery):
+            return
+        paths = [file.path for file in files.collect()]
+        with scratch_folder(spark, "lines") as folder, store.new_folder("_incoming") as incoming:
+            write_parquet(numbered_from_one(save(mirror.lines(paths), folder)).drop("entity"), incoming.path)
+            store.move(incoming.path, delivery)
+
+    # The stream only discovers files; their content is never selected.
+    found = spark.readStream.load(
+        f"{literal_path(mirror.root)}/data/*/*/*.gz",
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        maxFilesPerTrigger=FILES_PER_BATCH,
+    )
+    files = in_snapshot_files(found.selectExpr("substring_index(path, '/', -4) AS path"))
+    return _start(files.writeStream.foreachBatch(deliver), f"{store.root}/_progress", every)
+
+
 def publish_batches(
     stream: DataFrame,
     output: str,
@@ -50,6 +81,9 @@ def publish_batches(
     progress = f"{warehouse.root}/_streams/{name}"
     if note in warehouse.notes and not warehouse.store.exists(progress):
         raise FileNotFoundError(f"{progress} is missing, so new batches could not be told from published ones")
+    return _start(stream.writeStream.outputMode(mode).foreachBatch(handle), progress, every)
+
+
+def _start(writer: DataStreamWriter, progress: str, every: str | None) -> StreamingQuery:
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).option("checkpointLocation", progress).trigger(**trigger)
-    return writer.foreachBatch(handle).start()
+    return writer.option("checkpointLocation", progress).trigger(**trigger).start()

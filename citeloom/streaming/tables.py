@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ from citeloom.session import run_together
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.records import PLACE, in_snapshot_files, only_records, parse_lines, table_rows
 from citeloom.sources.scratch import save
-from citeloom.sources.warehouse import Draft
+from citeloom.sources.warehouse import Draft, Warehouse
 from citeloom.streaming.inbox import publish_batches
 
 APPENDED_TABLES = ("works", "works_authorships", "works_referenced_works")
@@ -44,6 +44,14 @@ def append_works(
     return publish_batches(in_snapshot_files(lines, ["works"]), output, "append_works", apply, every)
 
 
+def appended_rows_per_work(warehouse: Warehouse) -> DataFrame:
+    """Each work's rows in the three tables of :func:`append_works`, to reconcile them with what was delivered."""
+    columns = dict(zip(APPENDED_TABLES, ("work_rows", "authorship_rows", "reference_rows")))
+    rows = [warehouse.read(name).selectExpr(f"{TABLES[name].key} AS work_id", f"'{name}' AS name") for name in columns]
+    counts = [F.count_if(F.col("name") == name).alias(column) for name, column in columns.items()]
+    return reduce(DataFrame.union, rows).groupBy("work_id").agg(*counts)
+
+
 def upsert_authors(lines: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep the table ``authors`` at each id's latest record, in whatever order the lines arrive.
 

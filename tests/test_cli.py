@@ -7,6 +7,7 @@ from itertools import count
 import pyarrow.parquet as pq
 import pytest
 
+from citeloom import settings
 from citeloom.cli import main
 from tests.support import PREFIX, as_lines, snapshot_path, write_folder, write_snapshot
 
@@ -39,9 +40,11 @@ FILES = {
 
 
 @pytest.fixture
-def ask(spark, tmp_path):
+def ask(configure, tmp_path):
     """Run a command that gives a table, and return the named columns of its rows."""
     numbers = count()
+    # The commands share one session here, so what --requests sets has to be undone after the test.
+    configure(settings.REQUESTS_FILE.key, "")
 
     def run(arguments, *columns):
         target = tmp_path / f"result{next(numbers)}"
@@ -54,18 +57,18 @@ def ask(spark, tmp_path):
 def test_convert_sort_query_and_refresh(ask, tmp_path, capsys):
     snapshot, tables = write_snapshot(tmp_path / "snapshot", FILES), str(tmp_path / "tables")
     (tmp_path / "requests.csv").write_text("request_id,kind,wanted\n1,work,W1\n2,author,A2\n")
+    requests = ["--requests", str(tmp_path / "requests.csv")]
     main(["convert", snapshot, tables, "--keep", "latest", "--funders"])
     main(["sort", tables, "--only", "works_authorships"])
     main(["promote", tables, "works", str(tmp_path / "trial")])
     main(["copy", tables, "works_authorships_by_author"])
-    main(["request", str(tmp_path / "requests.csv"), tables])
 
     collaborators = (["query", tables, "coauthor_counts", "author_id=A1"], "position", "collaborator", "paper_count")
     assert ask(*collaborators) == [(1, "Bo", 2), (2, "Al", 1)]
-    assert ask(["query", tables, "citation_report"], "title", "funders") == [("Two", ["A fund"])]
-    assert ask(["query", tables, "citation_hops", "steps=0"], "hops") == [(0,), (0,)]
+    assert ask(["query", tables, "citation_report", *requests], "title", "funders") == [("Two", ["A fund"])]
+    assert ask(["query", tables, "citation_hops", "steps=0", *requests], "hops") == [(0,), (0,)]
     assert ask(["query", tables, "journal_issues"], "source_name", "volume", "work_count") == [("A journal", "3", 2)]
-    assert ask(["query", tables, "entity_year_series"], "year", "works_count") == [(2020, 2)]
+    assert ask(["query", tables, "entity_year_series", *requests], "year", "works_count") == [(2020, 2)]
     assert ask(["sql", tables, "SELECT count(*) AS n FROM works_authorships"], "n") == [(5,)]
 
     write_snapshot(tmp_path / "snapshot", {snapshot_path("works", 2): [work("W1", "One", ["A1", "A3"])]})

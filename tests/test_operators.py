@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from citeloom.operators import joins, ordering, pairs
+from citeloom.operators import graphs, joins, ordering, pairs
 from citeloom.operators.graphs import (
     connected_components,
     distances_through_groups,
@@ -138,7 +138,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(members.values()) == [list(range(151)), list(range(1000, 1100))]
 
 
-def test_distances_take_the_least_neighbour_on_a_shortest_path(spark):
+@pytest.mark.parametrize(("levels_per_pass", "tail_rows"), [(10, 0), (1, 0), (1, 100)])
+def test_distances_take_the_least_neighbour_on_a_shortest_path(spark, monkeypatch, levels_per_pass, tail_rows):
+    monkeypatch.setattr(graphs, "LEVELS_PER_PASS", levels_per_pass)
+    monkeypatch.setattr(graphs, "TAIL_ROWS", tail_rows)
     teams = {"1": "sab", "2": "bc", "3": "ac", "4": "cd", "5": "de", "6": "xy"}
     memberships = edges_of(spark, [(team, member) for team in teams for member in teams[team]], "string")
     expected = [("a", 1, "s"), ("b", 1, "s"), ("c", 2, "a"), ("d", 3, "c"), ("e", 4, "d"), ("s", 0, None)]
@@ -146,6 +149,11 @@ def test_distances_take_the_least_neighbour_on_a_shortest_path(spark):
     assert rows_of(distances_through_groups(memberships, "absent")) == []
 
 
+def test_a_search_follows_a_chain_of_any_length(spark):
+    chain = spark.range(3000).selectExpr("string(id)", "explode(array(string(id), string(id + 1)))")
+    assert rows_of(distances_through_groups(chain, "0"), "distance", "member") == [(n, str(n)) for n in range(3001)]
+
+
 @pytest.mark.parametrize("steps", [0, 2, 9])
 def test_hops_stop_at_the_limit_or_when_nothing_is_new(spark, steps):
     ring = edges_of(spark, [(node, (node + 1) % 4) for node in range(4)], "bigint")

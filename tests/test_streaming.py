@@ -11,11 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from citeloom.sources.literals import literal_rows
+from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import LINE_SCHEMA
 from citeloom.sources.warehouse import Warehouse
 from citeloom.streaming import monitors, tables
-from citeloom.streaming.inbox import read_inbox
-from tests.support import as_lines, failing_write, rows_of, snapshot_path
+from citeloom.streaming.inbox import read_inbox, unpack_into_inbox
+from tests.support import as_lines, failing_write, rows_of, snapshot_path, write_snapshot
 
 
 class Feed:
@@ -117,6 +118,17 @@ def test_daily_counts_keep_their_state_through_a_repeated_batch(feed):
     ]
 
 
+def test_new_files_of_a_mirror_reach_the_inbox_once_with_their_line_numbers(spark, feed, tmp_path):
+    for day, records in ((2, ["", {"id": "A1"}]), (1, [{"id": "A1"}, {"id": "A2"}])):
+        root = write_snapshot(tmp_path / "snapshot", {snapshot_path("authors", day): records, "data/x/y/z.gz": ["{}"]})
+        unpack_into_inbox(Mirror(spark, root), feed.inbox).awaitTermination()
+    feed.drain(tables.upsert_authors)
+
+    assert spark.read.parquet(f"{feed.inbox}/delivery-*").count() == 4
+    places = [("A1", snapshot_path("authors", 2), 2), ("A2", snapshot_path("authors", 1), 2)]
+    assert feed.rows("authors", "id", "path", "line_no") == places
+
+
 def test_a_stream_does_not_start_without_the_progress_of_its_tables(spark, feed):
     feed.deliver("works", 1, {"id": "W1"})
     with Warehouse(spark, feed.output).draft() as draft:
