@@ -84,7 +84,7 @@ def _wave_weights(totals: dict[int, float], iterations: int, node_count: int) ->
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every node (node, component) of undirected edges; equal labels mean connected.
 
-    Each pass merges every node into its neighbour of least hash and drops the edges that close up.
+    Each pass merges every node into a nearby one of low hash and drops the edges that close up.
     Whatever the graph's shape, a constant share of the nodes is expected to go in a pass, so long
     chains take only logarithmically many. A node with only a loop is not listed.
     """
@@ -92,10 +92,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges = []
         remaining, size = save_counted(_simple_edges(edges.toDF("source", "target")), folder)
         while size:
-            ends = remaining.selectExpr("explode(array(source, target)) AS node", "source", "target")
-            drawn = [f"struct(xxhash64({end}, {len(merges)}) AS draw, {end} AS code)" for end in ("source", "target")]
-            merged_into = F.expr(f"min(least({', '.join(drawn)})).code AS code")
-            merges.append(save(ends.groupBy("node").agg(merged_into), folder))
+            merges.append(save(_merges(remaining, len(merges), folder), folder))
             remaining, size = save_counted(_simple_edges(coded_edges(remaining, merges[-1])), folder)
 
         labels = remaining.toDF("node", "component")
@@ -105,6 +102,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
         return save(labels)
 
 
+def _merges(edges: DataFrame, seed: int, folder: OwnFolder) -> DataFrame:
+    """For each node, the ``code`` it merges under: the least-hashed neighbour of its least-hashed neighbour."""
+    drawn = ", ".join(f"struct(xxhash64({end}, {seed}) AS draw, {end} AS node)" for end in ("source", "target"))
+    ends = edges.selectExpr("explode(array(source, target)) AS node", f"least({drawn}) AS drawn")
+    nearest = reused(ends.groupBy("node").agg(F.expr("min(drawn).node AS via")), folder)
+    return skew_join(nearest, nearest.toDF("via", "code"), "via").select("node", "code")
+
+
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
     return ordered.where("source != target").distinct()

@@ -30,7 +30,7 @@ DELTA_NOTE = "holds_delta"
 
 
 def entity_note(entity: str) -> str:
-    """The key under which an entity's finished conversion is noted: run, keep, tables and files."""
+    """The key under which an entity's finished conversion is noted, with its run, options, tables and files."""
     return f"converted_{entity}"
 
 
@@ -83,8 +83,9 @@ def convert(
     wanted = tables_by_entity(tables)
     listed = files_by_entity(mirror.listing(list(wanted)))
     files = {entity: listed[entity][: files_per_entity or None] for entity in wanted}
+    options = {"keep": keep, "strict": strict}
     goals = {
-        entity: {"keep": keep, "tables": [table.name for table in group], "files": _fingerprint(files[entity])}
+        entity: options | {"tables": [table.name for table in group], "files": _fingerprint(files[entity])}
         for entity, group in wanted.items()
     }
     run, finished = _start_run(warehouse, goals)

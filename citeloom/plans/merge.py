@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from citeloom import settings
 from citeloom.model import TABLES, Table, table_named
-from citeloom.operators.joins import skew_join
+from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.sizing import in_few_files, is_small, use_all_cores
 from citeloom.operators.versions import LATEST
 from citeloom.plans.layout import Layout
@@ -35,13 +35,12 @@ def replace_rows(draft: Draft, table: str, keys: DataFrame, rows: DataFrame) ->
         draft.write(table, in_few_files(rows))
         return
     stored, untouched = warehouse.read(table), []
+    by_key = SkewJoin(stored, *keys.columns)
     if not is_small(stored):
-        touched, untouched = _split_files(warehouse, stored, keys)
-        if not touched:
-            draft.write(table, stored.limit(0).unionByName(rows, allowMissingColumns=True), keeping=untouched)
-            return
+        touched, untouched = _split_files(warehouse, stored, keys, by_key)
+        # Without any path, a reader with a schema gives no rows.
         stored = warehouse.spark.read.schema(stored.schema).parquet(*map(literal_path, touched))
-    remaining = skew_join(stored, keys, *keys.columns, how="left_anti").select(*stored.columns)
+    remaining = by_key.join(stored, keys, "left_anti").select(*stored.columns)
     draft.write(table, in_few_files(remaining.unionByName(rows, allowMissingColumns=True)), keeping=untouched)
 
 
@@ -109,11 +108,13 @@ def _rewrite_tidy(draft: Draft, table: Table, ids: DataFrame, rows: DataFrame, f
     Layout.of(table.name).write(draft, table.name, save(rows, folder))
 
 
-def _split_files(warehouse: Warehouse, stored: DataFrame, keys: DataFrame) -> tuple[list[str], list[str]]:
+def _split_files(
+    warehouse: Warehouse, stored: DataFrame, keys: DataFrame, by_key: SkewJoin
+) -> tuple[list[str], list[str]]:
     """The files of a table that have to be rewritten, and the others. Only key columns are read."""
     small_file = int(settings.SMALL_INPUT_BYTES.get(warehouse.spark)) // 4
     placed = stored.select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
-    marked = skew_join(placed, keys.withColumn("hit", F.lit(True)), *keys.columns, how="left")
+    marked = by_key.join(placed, keys.withColumn("hit", F.lit(True)), "left")
     verdicts = marked.groupBy("file_path").agg(F.expr(f"any(hit IS NOT NULL OR file_size < {small_file}) AS rewrite"))
     touched, untouched = [], []
     for path, rewrite in verdicts.select(decoded_path(F.col("file_path")), "rewrite").collect():

@@ -33,9 +33,7 @@ def refresh(mirror: Mirror, warehouse: Warehouse, *, strict: bool = False) -> Da
     entity, id and change (inserted, updated or deleted) of the ids whose rows changed.
     """
     spark = warehouse.spark
-    entities = [entity for entity in ENTITIES if entity_note(entity) in warehouse.notes]
-    if not entities or any(warehouse.notes[entity_note(entity)]["keep"] != LATEST for entity in entities):
-        raise ValueError(f"{warehouse.root} must be converted with keep={LATEST!r} before it can be refreshed")
+    entities = _refreshable_entities(warehouse)
     listed = files_by_entity(mirror.listing(entities))
     changes = file_changes(read_ledger(warehouse, FILES), listed)
 
@@ -49,6 +47,17 @@ def refresh(mirror: Mirror, warehouse: Warehouse, *, strict: bool = False) -> Da
     return reduce(DataFrame.union, changed, literal_rows(spark, [], "entity string, id string, change string"))
 
 
+def _refreshable_entities(warehouse: Warehouse) -> list[str]:
+    notes = {entity: note for entity in ENTITIES if (note := warehouse.notes.get(entity_note(entity)))}
+    if not notes or any(note["keep"] != LATEST for note in notes.values()):
+        raise ValueError(f"{warehouse.root} must be converted with keep={LATEST!r} before it can be refreshed")
+    for name, table in TABLES.items():
+        # The ledgers describe an entity's last conversion, and so say nothing of a table from an earlier one.
+        if name in warehouse and table.entity in notes and name not in notes[table.entity]["tables"]:
+            raise ValueError(f"{name} would go stale; convert it together with the other tables of {table.entity}")
+    return list(notes)
+
+
 def _refresh_entity(
     draft: Draft, mirror: Mirror, entity: str, listed: Sequence[Row], changes: Mapping[str, str], strict: bool
 ) -> DataFrame:

@@ -138,3 +138,11 @@ def test_tables_of_first_records_cannot_be_refreshed(spark, tmp_path):
     mirror = Mirror(spark, write_snapshot(tmp_path / "snapshot", BEFORE))
     with pytest.raises(ValueError, match="latest"):
         refresh(mirror, convert(spark, mirror, str(tmp_path / "tables"), tables=["works"]))
+
+
+def test_a_refresh_leaves_no_table_of_an_earlier_conversion_behind(spark, tmp_path):
+    mirror = Mirror(spark, write_snapshot(tmp_path / "snapshot", BEFORE))
+    for table in ("works", REFERENCES):
+        warehouse = convert(spark, mirror, str(tmp_path / "tables"), tables=[table], keep="latest")
+    with pytest.raises(ValueError, match="works would go stale"):
+        refresh(mirror, warehouse)
