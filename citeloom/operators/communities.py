@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from citeloom.operators.graphs import coded_edges
 from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.ordering import numbered
-from citeloom.operators.sizing import use_all_cores
+from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, save_counted, scratch_folder
@@ -39,31 +39,39 @@ def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
         degrees = ends.groupBy("node").agg(F.count_if("is_link").alias("degree"))
         nodes, size = save_counted(numbered(degrees, "node").withColumnRenamed("position", "code"), folder)
 
-        mover = _Mover(max(2 * link_count, 1), folder)
+        mover = _Mover(max(2 * link_count, 1), sweeps, folder)
         coded = _contracted(named.withColumn("weight", F.lit(1)), nodes)
-        graph = original = save(use_all_cores(coded, "source", effort=4), folder)
-        members, levels = nodes.selectExpr("code AS node", "degree"), []
-        while True:
-            state = mover.move(graph, members.withColumn("community", F.col("node")), sweeps)
-            levels.append(state)
-            merged = state.groupBy(F.col("community").alias("node")).agg(F.sum("degree").alias("degree"))
-            members, merged_size = save_counted(merged, folder)
-            if merged_size >= SETTLED_SHARE * size:
-                break
-            merges = skew_join(state.selectExpr("node", "community AS code"), members.toDF("code", "degree"), "code")
-            graph, size = save(_contracted(graph, merges), folder), merged_size
-            if size <= MATRIX_SIDE:
-                levels.append(_merge_last_communities(graph, members, mover.volume))
-                break
+        graph = save(use_all_cores(coded, "source", effort=4), folder)
+        levels = _merge_levels(graph, nodes.selectExpr("code AS node", "degree"), size, mover, folder)
 
         state = levels.pop()
         for level in reversed(levels):
             above = state.selectExpr("node AS community", "community AS merged")
-            state = skew_join(level, above, "community").selectExpr("node", "degree", "merged AS community")
-        state = mover.move(original, save(state, folder), sweeps)
+            state = skew_join(level, above, "community", how="left").selectExpr(
+                "node", "degree", "coalesce(merged, community) AS community"
+            )
+        state = mover.move(graph, save(state, folder))
         return save(nodes.join(state.selectExpr("node AS code", "community"), "code").drop("code"))
 
 
+def _merge_levels(graph: DataFrame, members: DataFrame, size: int, mover: _Mover, folder: OwnFolder) -> list[DataFrame]:
+    """Each level's communities by node. One without links to any other is final and leaves the later levels."""
+    levels = []
+    while True:
+        state = mover.move(graph, members.withColumn("community", F.col("node")))
+        levels.append(state)
+        volumes = state.groupBy(F.col("community").alias("code")).agg(F.sum("degree").alias("degree"))
+        merges = reused(skew_join(state.selectExpr("node", "community AS code"), volumes, "code"), folder)
+        graph = save(_contracted(graph, merges), folder)
+        ends = graph.selectExpr("stack(2, source, source_degree, target, target_degree) AS (node, degree)")
+        members, linked = save_counted(ends.distinct(), folder)
+        if 0 < linked <= MATRIX_SIDE:
+            return [*levels, _merge_last_communities(graph, members, mover.volume)]
+        if not 0 < linked < SETTLED_SHARE * size:
+            return levels
+        size = linked
+
+
 def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
     """The graph between the codes that ``merges`` (node, code, degree) assigns, each edge once with both degrees."""
     ends = merges.selectExpr("node", "struct(code, degree) AS code")
@@ -97,19 +105,20 @@ def _merge_last_communities(graph: DataFrame, members: DataFrame, volume: int) -
 class _Mover:
     """Sweeps of local moves over a graph whose degrees sum to ``volume``."""
 
-    def __init__(self, volume: int, folder: OwnFolder):
+    def __init__(self, volume: int, sweeps: int, folder: OwnFolder):
         self.volume = volume
+        self._sweeps = sweeps
         self._folder = folder
         self._sweep = 0
 
-    def move(self, graph: DataFrame, state: DataFrame, sweeps: int) -> DataFrame:
-        """Improve ``state`` (node, degree, community) for ``sweeps`` sweeps, or until no node would move."""
+    def move(self, graph: DataFrame, state: DataFrame) -> DataFrame:
+        """Improve ``state`` (node, degree, community) for the set number of sweeps, or until no node would move."""
         links = graph.selectExpr(
             "stack(2, source, source_degree, target, target, target_degree, source) AS (node, degree, neighbour)",
             "weight",
         )
         by_neighbour = SkewJoin(links, "neighbour")
-        for _ in range(sweeps):
+        for _ in range(self._sweeps):
             self._sweep += 1
             may_move = f"pmod(xxhash64(node, 'sweep {self._sweep}'), 100) < {MOVING_PERCENT}"
             moved = self._choices(links, by_neighbour, state).selectExpr(

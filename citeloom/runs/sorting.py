@@ -88,22 +88,27 @@ def sort_skipping_report(spark: SparkSession, data_dir: str, row_group_rows: int
     """What the requested lookups must read in each table as it is (``before``) and freshly sorted (``after``).
 
     ``share_read`` is the share of a table's rows that the average lookup cannot skip by statistics.
-    ``sort_advised`` says that sorting would at least halve it. Unless ``row_group_rows`` is given,
-    the trial sort uses the table's own row-group size, or less if that would give it only a few groups.
+    ``sort_advised`` says that the order alone would at least halve it.
+
+    The trial sort uses ``row_group_rows``, or else the table's own size, or less if that would leave
+    only a few groups. Whenever that is not the table's own size, the present order is also measured
+    in such groups (``regrouped``), so that smaller groups are not mistaken for a better order.
     """
     corpus = Corpus(spark, data_dir)
     case = ["table_name", "lookup_column", "layout"]
 
     def measure(folder: OwnFolder, name: str, kind: str, keys: tuple[str, ...]) -> list[tuple[DataFrame, DataFrame]]:
-        stored = corpus.ordered_by(name, keys[0])
-        rows = row_group_rows or min(TABLES[name].row_group_rows, max(stored.count() // MIN_TRIAL_ROW_GROUPS, 100))
+        stored, usual = corpus.ordered_by(name, keys[0]), TABLES[name].row_group_rows
+        layout = Layout(keys, row_group_rows or min(usual, max(stored.count() // MIN_TRIAL_ROW_GROUPS, 100)))
         trial = Warehouse(spark, f"{folder.path}/{keys[0]}")
         with trial.draft() as draft:
-            Layout(keys, rows).write(draft, name, stored)
-        measured = []
-        for layout, scan in (("before", stored), ("after", trial.read(name))):
-            labels = {column: F.lit(value) for column, value in zip(case, (name, keys[0], layout))}
-            wanted = corpus.requested_ids(kind).toDF("key")
+            layout.write(draft, "after", stored)
+            if layout.row_group_rows != usual:
+                draft.write("regrouped", stored, layout.parquet_options())
+        scans = {"before": stored} | {label: trial.read(label) for label in trial.tables}
+        wanted, measured = corpus.requested_ids(kind).toDF("key"), []
+        for label, scan in scans.items():
+            labels = {column: F.lit(value) for column, value in zip(case, (name, keys[0], label))}
             measured.append((row_groups(scan, keys[0]).withColumns(labels), wanted.withColumns(labels)))
         return measured
 
@@ -115,11 +120,12 @@ def sort_skipping_report(spark: SparkSession, data_dir: str, row_group_rows: int
     def rows_read(layout: str) -> Column:
         return F.max(F.when(F.col("layout") == layout, F.col("rows_read"))).over(Window.partitionBy(*case[:2]))
 
+    unsorted = F.coalesce(rows_read("regrouped"), rows_read("before"))
     return (
         costs.join(wanted.groupBy(*case).agg(F.count("*").alias("lookups")), case, "left")
         .fillna(0, ["lookups"])
         .withColumn("share_read", F.expr("try_divide(rows_read / row_count, lookups)"))
-        .withColumn("sort_advised", (rows_read("before") > 0) & (rows_read("before") >= 2 * rows_read("after")))
+        .withColumn("sort_advised", (unsorted > 0) & (unsorted >= 2 * rows_read("after")))
     )
 
 

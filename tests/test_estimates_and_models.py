@@ -90,6 +90,15 @@ def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, monkeypatc
     assert sorted(sorted(set(members) - {"hub"}) for members in found.values()) == [*groups, ["loop"]]
 
 
+def test_many_small_islands_do_not_end_the_merging_of_a_large_part(spark, tmp_path):
+    ring = [(f"r{number}", f"r{(number + 1) % 400}") for number in range(400)]
+    islands = [(f"i{number}", f"i{number}") for number in range(5000)]
+    found = citation_communities(spark, write_folder(tmp_path, works_referenced_works=ring + islands))
+    # Modularity is highest for about 20 arcs of 20 works.
+    assert 10 <= found.where("work_id LIKE 'r%'").select("community_id").distinct().count() <= 40
+    assert found.where("community_size = 1").count() == 5000
+
+
 def test_communities_do_not_depend_on_the_plan(spark, odd_folder, request):
     small = rows_of(citation_communities(spark, odd_folder))
     request.getfixturevalue("as_if_large")

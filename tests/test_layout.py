@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from citeloom.operators import sizing
 from citeloom.plans.layout import Layout, ValidationError, sort_and_promote, sort_folder, write_second_copy
+from citeloom.plans.merge import copy_tables
 from citeloom.plans.skipping import lookup_costs
 from citeloom.runs.sorting import sort_skipping_report
 from citeloom.sources.corpus import Corpus
@@ -144,3 +145,14 @@ def test_the_skipping_report_advises_sorting_only_what_is_unsorted(spark, tmp_pa
         before, after = report[column, "before"], report[column, "after"]
         assert before.sort_advised and before.share_read > 0.9 and after.share_read < 0.1
         assert before.row_count == after.row_count == source.read("works_authorships").count()
+
+
+def test_no_sort_is_advised_right_after_sorting(spark, tmp_path):
+    copy_tables(Warehouse(spark, sample_folder("sf0.01")), str(tmp_path), ["lookup_requests"])
+    sort_folder(spark, sample_folder("sf0.01"), str(tmp_path))
+    write_second_copy(spark, str(tmp_path), "works_authorships_by_author")
+    assert rows_of(sort_skipping_report(spark, str(tmp_path)), "sort_advised") == [(False,)] * 9
+
+
+def test_empty_tables_have_nothing_to_skip(spark, empty_folder):
+    assert sort_skipping_report(spark, empty_folder).collect() == []
