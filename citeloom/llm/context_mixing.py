@@ -6,7 +6,7 @@ and its logistic successors:
 * *Predictors.* For each order, the last bytes and the bits of the current byte so far are hashed to a slot,
   which counts the zeros and ones that followed in the training texts.
 * *Mixer.* The log odds of the predictors are summed with weights. A gate chooses the set of weights by how much
-  evidence the longest contexts have.
+  evidence the longest contexts have, and whether it is unanimous.
 * *Refiner.* An adaptive probability map corrects the mixed odds, given the bits of the byte so far.
 
 All of this depends only on a byte and the few before it, a *gram*. So Spark counts the grams of the corpus, and
@@ -45,10 +45,12 @@ SLAB_BITS = 15
 STREAM_GRAMS, LEARNING_GRAMS, SCORING_GRAMS = 250_000, 512, 4_096
 LEARNING_RATE = 0.1
 
-# The gate tells apart contexts seen never, and up to these many times, for this many of the highest orders.
+# For each of the highest orders, the gate looks at which of these counts the context has reached, and at
+# whether both a zero and a one have followed it.
 EVIDENCE_STEPS = (1, 4, 32)
+EVIDENCE_KINDS = 2 * len(EVIDENCE_STEPS) + 1
 GATED_ORDERS = 3
-GATES = (len(EVIDENCE_STEPS) + 1) ** GATED_ORDERS
+GATES = EVIDENCE_KINDS**GATED_ORDERS
 
 # The refiner has a point at every whole number of log odds up to this one, and one to interpolate towards.
 MAX_LOG_ODDS = 12
@@ -115,7 +117,8 @@ class Mixer:
         self._refiner_start = orders * GATES
         zeros, ones = np.meshgrid(COUNT_OF_CODE, COUNT_OF_CODE)
         self._log_odds = np.log((ones + 0.4) / (zeros + 0.4)).astype(np.float32).ravel()
-        self._evidence = np.digitize(zeros + ones, EVIDENCE_STEPS).astype(np.uint8).ravel()
+        evidence = np.digitize(zeros + ones, EVIDENCE_STEPS) + len(EVIDENCE_STEPS) * (zeros * ones > 0)
+        self._evidence = evidence.astype(np.int16).ravel()
 
     def predict(self, states: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
         """The log odds of a one for each bit, from its slots' states by order and the bits of its byte so far."""
@@ -139,7 +142,7 @@ class Mixer:
         """The predictors' log odds, and where the weights are that the gate chooses for them."""
         gate = 0
         for evidence in self._evidence.take(states[-GATED_ORDERS:]):
-            gate = gate * (len(EVIDENCE_STEPS) + 1) + evidence
+            gate = gate * EVIDENCE_KINDS + evidence
         return self._log_odds.take(states), self._weight_sets + gate
 
     def _refine(self, mixed: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -27,17 +27,26 @@ CALIBRATION_EVERY = 4
 
 @dataclass(frozen=True)
 class NgramFeatures:
-    """The lengths of the n-grams, and the number of buckets as a power of two. Case is kept."""
+    """The lengths of the n-grams, and the number of buckets as a power of two. Case is kept.
+
+    Word n-grams of ``pattern_length`` also count by which of their words equal the first, whatever the words are.
+    That lets a linear model see stuttering.
+    """
 
     word_lengths: tuple[int, ...] = (1, 2)
     character_lengths: tuple[int, ...] = (1, 3)
+    pattern_length: int = 3
     bits: int = 18
 
     def buckets(self, words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each kind of n-gram, the bucket of every occurrence, and the offsets of the texts among them."""
-        for length in self.word_lengths:
-            hashes = words.window_hashes(length)[words.window_starts(length)]
-            yield (hashes >> (64 - self.bits)).view(np.int64), arrays.offsets_of((words.counts - length + 1).clip(0))
+        patterns = np.ones(len(words), np.uint64)
+        for ahead in range(1, self.pattern_length):
+            patterns = patterns << 1 | (words.hashes == np.roll(words.hashes, -ahead))
+        kinds = [(length, words.window_hashes(length)) for length in self.word_lengths]
+        for length, hashes in [*kinds, (self.pattern_length, arrays.scramble(patterns))]:
+            buckets = hashes[words.window_starts(length)] >> (64 - self.bits)
+            yield buckets.view(np.int64), arrays.offsets_of((words.counts - length + 1).clip(0))
 
         characters = np.frombuffer(words.data.tobytes().decode().encode("utf-32-le"), "<u4")
         counts = arrays.run_sums(words.starts_character, words.byte_offsets)
