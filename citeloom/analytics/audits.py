@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import settings
-from citeloom.functions.json_values import JsonValue, as_text
+from citeloom.functions.json_values import JSON_OPTIONS, JsonValue, with_short_keys
 from citeloom.functions.text import identifier_key
 from citeloom.model import CATALOG_ENTITIES, ENTITIES, TABLES
 from citeloom.model.declare import Field, Kind, boolean, integer, text
@@ -17,7 +18,17 @@ from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import FIRST, one_per_key
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.literals import literal_rows
-from citeloom.sources.records import BAD_JSON, BLANK, NO_ID, PLACE, RECORD, in_snapshot_files, only_records, parse_lines
+from citeloom.sources.records import (
+    BAD_JSON,
+    BLANK,
+    NO_ID,
+    PLACE,
+    RECORD,
+    in_snapshot_files,
+    keys_read,
+    only_records,
+    parse_lines,
+)
 from citeloom.sources.scratch import save
 
 # The links between loaded tables, as table.column, and the entity that each points at.
@@ -85,27 +96,50 @@ def _with_presence(field: Field) -> Field:
     """The field read as a pair: whether the record states it at all, and what the value rules make of it."""
 
     def rule(value: JsonValue) -> str:
-        return f"named_struct('is_there', {as_text(value)} IS NOT NULL, 'value', {field.kind.rule(value)})"
+        return f"named_struct('is_there', {value.get('string')} IS NOT NULL, 'value', {field.kind.rule(value)})"
 
     return Field(Kind(f"struct<is_there:boolean,value:{field.kind.sql_type}>", rule), field.path)
 
 
 def audit_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every top-level key of each entity: the records and files that have it, and whether a table reads it.
+    """Every key of each entity: the records and files that have it, and whether a table reads it.
 
     Conversion ignores unknown keys and fills missing ones with null, so a provider's new or renamed
     field passes unnoticed. Here it shows as a key that is not read, or that no record has any more.
+    Keys within the objects and lists that tables read are listed by their path, as ``authorships.author.id``.
     """
+    read = sorted({(table.entity, key, True) for table in TABLES.values() for key in keys_read(spark, table)})
+    parents = sorted({f"{entity}.{key.rpartition('.')[0]}" for entity, key, _ in read if "." in key})
     parsed = parse_lines(use_all_cores(Corpus(spark, data_dir).lines(), *PLACE)).where(F.col("status") == RECORD)
+    records = parsed.withColumn("record", F.expr(with_short_keys("substring(line, instr(line, '{'))")))
+    keys = _keys_within("record", "''", parents, depth=max(key.count(".") for _, key, _ in read))
     seen = (
-        parsed.selectExpr("entity", "path", "substring(line, instr(line, '{')) AS record")
-        .selectExpr("entity", "path", "explode(array_distinct(json_object_keys(record))) AS key")
+        records.selectExpr("entity", "path", f"explode(array_distinct({keys})) AS key")
         .groupBy("entity", "key")
-        .agg(F.count("*").alias("records"), F.min("path").alias("first_path"), F.max("path").alias("last_path"))
+        .agg(
+            F.count("*").alias("records"),
+            F.count_distinct("path").alias("files"),
+            F.min("path").alias("first_path"),
+            F.max("path").alias("last_path"),
+        )
     )
-    read = sorted({(table.entity, key, True) for table in TABLES.values() for key in table.record_keys})
     declared = literal_rows(spark, read, "entity string, key string, is_read boolean")
-    return declared.join(seen, ["entity", "key"], "full").fillna({"is_read": False, "records": 0})
+    return declared.join(seen, ["entity", "key"], "full").fillna({"is_read": False, "records": 0, "files": 0})
+
+
+def _keys_within(json: str, prefix: str, parents: Sequence[str], depth: int) -> str:
+    """The paths of an object's keys, and of those in the objects that it holds or lists under ``parents``."""
+    entry, item = f"entry_{depth}", f"item_{depth}"
+    path = f"concat({prefix}, {entry}.key)"
+    paths = f"array({path})"
+    if depth:
+        listed = f"from_json({entry}.value, 'array<string>', {JSON_OPTIONS})"
+        items = f"if(startswith({entry}.value, '['), coalesce({listed}, array()), array({entry}.value))"
+        inner = _keys_within(item, f"concat({path}, '.')", parents, depth - 1)
+        is_parent = f"concat(entity, '.', {path}) IN ({', '.join(map(repr, parents))})"
+        paths = f"if({is_parent}, concat({paths}, flatten(transform({items}, {item} -> {inner}))), {paths})"
+    entries = f"map_entries(from_json({json}, 'map<string,string>', {JSON_OPTIONS}))"
+    return f"coalesce(if(startswith({json}, '{{'), flatten(transform({entries}, {entry} -> {paths})), NULL), array())"
 
 
 def audit_dangling_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -50,13 +50,29 @@ AUDIT_VALUE_COERCION_SQL = statement(
     " UNION ALL ".join(_coercion(entity, field) for entity, fields in _TYPED_FIELDS.items() for field in fields.split())
 )
 
-_READ_KEYS = sorted({(table.entity, key) for table in TABLES.values() for key in table.record_keys})
+_READ_KEYS = sorted({(table.entity, key) for table in TABLES.values() for key in table.key_paths})
+
+
+def _members_below(level: str) -> str:
+    return f"""
+        SELECT entity, path, line_no, key || '.' || unnest(json_keys(item)) AS key,
+               unnest(json_extract(item, '$.*')) AS value
+        FROM (SELECT *, unnest(if(json_type(value) = 'ARRAY', json_extract(value, '$[*]'), [value])) AS item
+              FROM {level} above
+              WHERE EXISTS (FROM declared d WHERE d.entity = above.entity AND starts_with(d.key, above.key || '.')))"""
+
 
 AUDIT_SCHEMA_DRIFT_SQL = statement(f"""
-    SELECT entity, key, bool_or(path IS NULL) AS is_read, count(path) AS records, min(path) AS first_path,
-           max(path) AS last_path
-    FROM (SELECT entity, unnest(list_distinct(json_keys(doc))) AS key, path FROM all_records
-          UNION ALL SELECT *, NULL FROM (VALUES {", ".join(map(repr, _READ_KEYS))}))
+    WITH declared(entity, key) AS (VALUES {", ".join(map(repr, _READ_KEYS))}),
+    outer_keys AS (
+        SELECT entity, path, line_no, unnest(json_keys(doc)) AS key, unnest(json_extract(doc, '$.*')) AS value
+        FROM all_records),
+    middle_keys AS ({_members_below("outer_keys")}),
+    inner_keys AS ({_members_below("middle_keys")})
+    SELECT entity, key, bool_or(path IS NULL) AS is_read, count(path) AS records, count(DISTINCT path) AS files,
+           min(path) AS first_path, max(path) AS last_path
+    FROM (SELECT entity, key, path, line_no FROM (FROM outer_keys UNION ALL FROM middle_keys UNION ALL FROM inner_keys)
+          UNION SELECT *, NULL, NULL FROM declared)
     GROUP BY ALL""")
 
 AUDIT_DANGLING_IDS_SQL = statement(f"""

@@ -7,6 +7,7 @@ typed ``from_json`` gives up on the whole list around it.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 OBJECTS_WITH_ID = "array<struct<id:string>>"
@@ -14,10 +15,18 @@ OBJECTS_WITH_ID = "array<struct<id:string>>"
 _DECIMAL = r"r'^-?\d+(\.\d+)?\z'"
 _NUMBER = r"r'^-?\d+(\.\d+)?([eE][+-]?\d+)?\z'"
 
-# Options of from_json: standard JSON only, with strings of any length.
+# Options of from_json: standard JSON only, with strings, numbers and nesting of any length.
 JSON_OPTIONS = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'maxStringLen', '2147483647',
+                      'maxNumLen', '2147483647', 'maxNestingDepth', '2147483647',
                       'columnNameOfCorruptRecord', 'error')"""
 
+# A text that no input contains.
+_MARK = uuid.uuid4().hex
+
+# Spark's parser refuses a longer key, and has no option for that. A seam within a key ends it and opens another.
+_MAX_KEY_LENGTH = 50_000
+_SEAM = f'{_MARK}":null,"{_MARK}'
+
 
 @dataclass(frozen=True)
 class JsonValue:
@@ -43,28 +52,56 @@ def let(name: str, value: str, body: str) -> str:
 def strict_json(text: str, sql_type: str) -> str:
     """Parse ``text`` if all of it is one standard JSON value of ``sql_type``, else give null.
 
-    ``from_json`` alone ignores what follows the first value and returns partial results. Inside an
-    envelope, both show: the envelope does not close, or carries an error.
+    ``from_json`` alone ignores what follows the first value and returns partial results. So the text is
+    put between two keys that it cannot know. Only if it is exactly one value do they end up as the only
+    two keys of one object, and a partial result shows as an error of the envelope.
     """
-    envelope = f"""concat('{{"items":[', {text}, '],"closed":true}}')"""
-    schema = f"items array<{sql_type}>, closed boolean, error string"
+    envelope = f"""concat('{{"sealed":{{"<{_MARK}":', {text}, ',"{_MARK}>":null}}}}')"""
+    is_whole = f"parsed.error IS NULL AND map_keys(parsed.sealed) = array('<{_MARK}', '{_MARK}>')"
     return let(
         "parsed",
-        f"from_json({envelope}, '{schema}', {JSON_OPTIONS})",
-        "CASE WHEN parsed.closed AND parsed.error IS NULL AND size(parsed.items) = 1 THEN parsed.items[0] END",
+        f"from_json({envelope}, 'sealed map<string,{sql_type}>, error string', {JSON_OPTIONS})",
+        f"CASE WHEN {is_whole} THEN map_values(parsed.sealed)[0] END",
     )
 
 
+def with_short_keys(text: str) -> str:
+    """JSON text in which every key that may be too long for the parser is cut into several by seams."""
+    tokens = rf"""regexp_extract_all({text}, r'"(?:[^"\\]++|\\.)*+(?:"\s*+:?)?|[^"]++', 0)"""
+    # An escape, or a pair of them that is one character, is never cut.
+    piece = r"""r'(?:\\u[dD][89abAB]\w\w\\u\w{4}|\\u\w{4}|\\.|[^"\\]){1,8000}+(?!\z)'"""
+    is_long_key = f"""startswith(token, '"') AND endswith(token, ':') AND octet_length(token) > {_MAX_KEY_LENGTH}"""
+    cut = rf"""regexp_replace(regexp_replace(token, r'"[ \t\r\n]+:\z', '":'), {piece}, '$0{_SEAM}')"""
+    shortened = f"array_join(transform({tokens}, token -> if({is_long_key}, {cut}, token)), '')"
+    return f"if(octet_length({text}) > {_MAX_KEY_LENGTH}, {shortened}, {text})"
+
+
+def with_whole_keys(text: str) -> str:
+    """Undo :func:`with_short_keys` in JSON text whose keys are still in their order."""
+    return f"replace({text}, '{_SEAM}')"
+
+
+def whole_entries(parsed_map: str) -> str:
+    """The entries (key, value) of a map that was parsed from :func:`with_short_keys`, with its keys whole again."""
+    joined = f"replace(array_join(map_keys({parsed_map}), '<{_MARK}>'), '{_MARK}<{_MARK}>{_MARK}')"
+    real = f"filter(map_entries({parsed_map}), part -> part.key = '{_MARK}' OR NOT endswith(part.key, '{_MARK}'))"
+    mended = f"zip_with(split({joined}, '<{_MARK}>'), {real}.value, (key, value) -> struct(key, value))"
+    return f"if(map_contains_key({parsed_map}, '{_MARK}'), {mended}, map_entries({parsed_map}))"
+
+
 def as_text(value: JsonValue) -> str:
-    """A string as it is, any other value as JSON."""
-    return value.get("string")
+    """A string as it is, any other value as JSON. A number with a fraction is spelt as ``from_json`` spells it."""
+    # VARIANT holds such a number as a decimal, as it does an integer beyond 64 bits, and drops its final zeros.
+    has_fraction = f"""spelt RLIKE {_DECIMAL} AND startswith(schema_of_variant({value.get("variant")}), 'DECIMAL')
+        AND (contains(spelt, '.') OR try_cast(spelt AS bigint) IS NOT NULL)"""
+    return let("spelt", value.get("string"), f"if({has_fraction}, string(double(spelt)), spelt)")
 
 
 def as_whole_number(value: JsonValue, sql_type: str) -> str:
     """A bare or quoted number cut toward zero, or a bare boolean as 1 or 0; null if out of range."""
     return let(
         "digits",
-        as_text(value),
+        value.get("string"),
         f"""CASE WHEN digits RLIKE {_DECIMAL} THEN try_cast(substring_index(digits, '.', 1) AS {sql_type})
                  WHEN digits RLIKE {_NUMBER} THEN try_cast(try_cast(digits AS double) AS {sql_type})
                  WHEN digits IN ('true', 'false') THEN {value.get(sql_type)} END""",
@@ -73,12 +110,12 @@ def as_whole_number(value: JsonValue, sql_type: str) -> str:
 
 def as_float(value: JsonValue) -> str:
     """A bare or quoted number."""
-    return let("digits", as_text(value), f"CASE WHEN digits RLIKE {_NUMBER} THEN try_cast(digits AS float) END")
+    return let("digits", value.get("string"), f"CASE WHEN digits RLIKE {_NUMBER} THEN try_cast(digits AS float) END")
 
 
 def as_boolean(value: JsonValue) -> str:
     """true, false, 1 or 0, bare or quoted."""
-    return f"try_element_at(map('true', true, 'false', false, '1', true, '0', false), {as_text(value)})"
+    return f"try_element_at(map('true', true, 'false', false, '1', true, '0', false), {value.get('string')})"
 
 
 def as_json(value: JsonValue) -> str:
@@ -98,4 +135,5 @@ def as_link(value: JsonValue) -> str:
 
 
 def as_objects_with_id(value: JsonValue) -> str:
-    return value.get(OBJECTS_WITH_ID)
+    id_text = as_text(JsonValue("listed").at("id"))
+    return f"transform({value.get('array<variant>')}, listed -> named_struct('id', {id_text}))"

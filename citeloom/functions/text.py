@@ -7,7 +7,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from citeloom.functions.json_values import let, strict_json
+from citeloom.functions.json_values import let, strict_json, whole_entries, with_short_keys
 
 
 def abstract_words(index_column: str) -> Column:
@@ -15,19 +15,20 @@ def abstract_words(index_column: str) -> Column:
 
     Null unless the index is a JSON object whose values are all lists of integers.
     """
-    placed = "transform(map_entries(words), entry -> transform(entry.value, place -> (place, entry.key AS word)))"
+    placed = "transform(words, entry -> transform(entry.value, place -> (place, entry.key AS word)))"
     return _from_index(index_column, f"sort_array(flatten({placed})).word")
 
 
 def abstract_vocabulary(index_column: str) -> Column:
     """The distinct words of :func:`abstract_words`, without the cost of putting them in order."""
-    return _from_index(index_column, "map_keys(map_filter(words, (word, places) -> size(places) > 0))")
+    return _from_index(index_column, "filter(words, entry -> size(entry.value) > 0).key")
 
 
 def _from_index(index_column: str, result: str) -> Column:
-    parsed = strict_json(index_column, "map<string,array<bigint>>")
-    is_complete = "forall(flatten(map_values(words)), place -> place IS NOT NULL)"
-    return F.expr(let("words", parsed, f"if({is_complete}, {result}, NULL)"))
+    parsed = strict_json(with_short_keys(index_column), "map<string,array<bigint>>")
+    entries = let("by_word", parsed, whole_entries("by_word"))
+    is_complete = "forall(flatten(words.value), place -> place IS NOT NULL)"
+    return F.expr(let("words", entries, f"if({is_complete}, {result}, NULL)"))
 
 
 def abstract(index_column: str) -> Column:

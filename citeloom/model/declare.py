@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import accumulate
 
 from citeloom.functions import json_values
 from citeloom.functions.json_values import JsonValue
@@ -118,6 +119,16 @@ class Table:
         paths = {path for field in self.fields.values() for path in (field.path, field.fallback) if path}
         return {"id", *(path.partition(".")[0] for path in paths)}
 
+    @property
+    def key_paths(self) -> set[str]:
+        """The dotted paths of the keys that the table reads at any depth, lists being passed through."""
+        paths = {"id"} | self.record_keys
+        for field in self.fields.values():
+            steps = [*filter(None, field.path.split(".")), *(["id"] if field.kind is each_id else [])]
+            for above in [[]] if self.is_main else [[key] for key in self.record_keys]:
+                paths.update(accumulate(above + steps, "{}.{}".format))
+        return paths
+
     @property
     def sort_keys(self) -> tuple[str, ...]:
         return (self.key, *self.then_sorted_by)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeloom import settings
-from citeloom.functions.json_values import JSON_OPTIONS, JsonValue, let, strict_json
+from citeloom.functions.json_values import JSON_OPTIONS, JsonValue, let, strict_json, with_short_keys, with_whole_keys
 from citeloom.model import ENTITIES, Field, Table
 from citeloom.model.declare import text
 from citeloom.model.shapes import ListOf, NonEmpty, Shape, shape_of, struct_type
@@ -32,7 +32,7 @@ BLANK = "blank"
 BAD_JSON = "bad_json"
 NO_ID = "no_id"
 
-_TRIMMED_LINE = r"btrim(line, ' \t\r\n\u000B\u000C')"
+_TRIMMED_LINE = r"btrim(json, ' \t\r\n\u000B\u000C')"
 
 
 class BadLineError(ValueError):
@@ -52,7 +52,8 @@ def parse_lines(
 ) -> DataFrame:
     """Add to each line its ``status``, its ``id``, the ``fields`` and an array column per child table."""
     spark = lines.sparkSession
-    # Of a repeated JSON key the last one counts; by default VARIANT would refuse the line.
+    # Of a repeated JSON key the last one counts; by default VARIANT would refuse the line. Spark reads this
+    # only when the caller runs the result, so it has to stay on.
     spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     fields = text("id") | dict(fields or {})
     children = list(children)
@@ -78,14 +79,16 @@ def parse_lines(
             return f"if(size({value}) > 0, {value}, {read(table.fallback)})"
         return value if table.is_list else f"array({value})"
 
-    # Behind a generator, later filters cannot be pushed into a second parse of the line.
-    return lines.selectExpr("*", f"explode(array({_document(members)})) AS doc").selectExpr(
+    results = [
         *lines.columns,
         rf"""CASE WHEN doc.id != '' THEN '{RECORD}' WHEN doc IS NOT NULL THEN '{NO_ID}'
                   WHEN line RLIKE r'\S' THEN '{BAD_JSON}' ELSE '{BLANK}' END AS status""",
         *(f"{column(field)} AS {name}" for name, field in fields.items()),
         *(f"{items(table)} AS {table.name}" for table in children),
-    )
+    ]
+    readable = lines.selectExpr("*", f"{with_short_keys('line')} AS json")
+    # Behind a generator, later filters cannot be pushed into a second parse of the line.
+    return readable.selectExpr("*", f"explode(array({_document(members)})) AS doc").selectExpr(*results)
 
 
 def parse_for_tables(lines: DataFrame, tables: Sequence[Table]) -> DataFrame:
@@ -111,19 +114,25 @@ def refuse_bad_json(rejected: DataFrame) -> None:
         raise BadLineError(f"line {first.line_no} of {first.path} is no JSON object")
 
 
-def table_rows(records: DataFrame, table: Table, with_ordinal: bool = False) -> DataFrame:
-    """The flat rows of one table; ``with_ordinal`` adds each child row's place in its list."""
+def table_rows(records: DataFrame, table: Table, with_ordinal: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+    """The flat rows of one table, with the record's columns in ``carry`` and, if asked, each row's list ``ordinal``."""
+    further = [*carry, "ordinal"] if with_ordinal else carry
     if table.is_main:
-        return records.select(*table.columns)
+        return records.withColumn("ordinal", F.lit(0)).select(*table.columns, *further)
     values = [
         f"{field.kind.finish.format(f'item.{field.path}' if field.path else 'item')} AS {name}"
         for name, field in _fields_in_data(records.sparkSession, table).items()
     ]
-    items = records.selectExpr(f"id AS {table.key}", f"posexplode({table.name}) AS (ordinal, item)")
-    rows = items.where("item IS NOT NULL").selectExpr(table.key, *values, *(["ordinal"] if with_ordinal else []))
+    items = records.selectExpr(f"id AS {table.key}", *carry, f"posexplode({table.name}) AS (ordinal, item)")
+    rows = items.where("item IS NOT NULL").selectExpr(table.key, *values, *further)
     return rows.where(f"{table.required} != ''") if table.required else rows
 
 
+def keys_read(spark: SparkSession, table: Table) -> set[str]:
+    """The dotted paths of all keys that a table reads, as the session's catalog spells them."""
+    return replace(table, fields=_fields_in_data(spark, table)).key_paths
+
+
 def _fields_in_data(spark: SparkSession, table: Table) -> Mapping[str, Field]:
     if OWN_ID not in table.fields:
         return table.fields
@@ -143,7 +152,7 @@ def _document(members: Mapping[str, Shape]) -> str:
     by_rules = let(
         "loose", strict_json(_TRIMMED_LINE, struct_type(lenient)), f"if(loose IS NULL, NULL, named_struct({struct}))"
     )
-    return f"coalesce({strict_json('line', struct_type(regular))}, {by_rules})"
+    return f"coalesce({strict_json('json', struct_type(regular))}, {by_rules})"
 
 
 def _member(key: str, shape: Shape) -> str:
@@ -166,7 +175,8 @@ def _json_in_source_order(key: str) -> str:
     value that is itself a string. The rare lines where that may have happened are read again.
     """
     is_container = rf"""left(doc.{key}, 1) IN ('[', '{{') AND NOT line RLIKE r'"{key}"\s*:\s*"'"""
-    return f"if(doc.{key} IS NULL OR {is_container}, doc.{key}, to_json({_read_again(key, 'variant')}))"
+    as_parsed = with_whole_keys(f"doc.{key}")
+    return f"if(doc.{key} IS NULL OR {is_container}, {as_parsed}, to_json({_read_again(key, 'variant')}))"
 
 
 def _read_again(key: str, sql_type: str) -> str:

@@ -71,6 +71,24 @@ def test_value_rules(spark, name, beside):
     assert dict(zip(expected, (row.value for row in parsed.collect()))) == expected
 
 
+NUMBERS_AS_TEXT = {"12": "12", "12.0": "12.0", "12.50": "12.5", "1e3": "1000.0", '"12.00"': "12.00", "9" * 25: "9" * 25}
+
+
+@pytest.mark.parametrize("beside", ["1", '"quoted"'], ids=["in a regular line", "in an irregular line"])
+@pytest.mark.parametrize("name", ["int", "float", "boolean", "string"])
+def test_value_rules_below_the_top_level(spark, name, beside):
+    kind, expected = VALUE_CASES[name]
+    expected = expected | (NUMBERS_AS_TEXT if name == "string" else {})
+    lines = [f'{{"id": "x", "outer": {{"value": {value}}}, "other": {beside}}}' for value in expected]
+    parsed = parse_lines(lines_of(spark, lines), kind(value="outer.value") | integer("other"))
+    assert dict(zip(expected, (row.value for row in parsed.collect()))) == expected
+
+
+def test_the_last_of_a_repeated_key_counts_in_an_irregular_line(spark):
+    parsed = parse_lines(lines_of(spark, ['{"id": "x", "ids": {"mag": 1, "mag": "2"}}']), bigint(mag="ids.mag"))
+    assert parsed.first().mag == 2
+
+
 def test_status_of_lines(spark):
     expected = {
         "blank": ["", " \t\r", "\v\f"],
@@ -97,6 +115,9 @@ def test_damaged_lines_are_bad_exactly_when_python_cannot_parse_them(spark):
     whole = json.dumps(record)
     cuts = range(1, len(whole))
     lines = [whole[:cut] for cut in cuts] + [whole[cut:] for cut in cuts]
+    lines += [whole[start:end] for start in cuts if whole[start] == "{" for end in cuts if end > start]
+    lines += ['{"id":"a"}],"related_works":["W1"', '{"id":"a"}],"closed":true} junk', '{"id":"a"},"x":{"id":"b"}']
+    lines += ['{"id":"a"}},"x":{"y":1', '{"id":"a"}},"sealed":{"y":{"id":"b"}', '{"id":"a"},"x":null}}']
     lines += [whole[:cut] + other + whole[cut + 1 :] for cut in cuts for other in ["", *'"{}[],:0\\\t']]
 
     def is_object(line):
@@ -114,6 +135,21 @@ def test_a_very_long_text_is_kept_whole(spark):
     assert parse_lines(lines, text("title")).selectExpr("length(title)").first()[0] == 21_000_000
 
 
+@pytest.mark.parametrize("word", ["x" * 60_000, 'é"\\😀' * 15_000], ids=["plain", "escaped"])
+def test_a_very_long_key_keeps_its_record_and_its_abstract(spark, word):
+    index = {"first": [0], word: [1, 3], "": [], "last": [2]}
+    records = [{"id": "W1", "abstract_inverted_index": index, "cited_by_count": count, word: 1} for count in (1, "1")]
+    works = flatten(spark, "works", *records).withColumn("abstract", abstract("abstract_inverted_index")).collect()
+    assert [(json.loads(work.abstract_inverted_index), work.abstract, work.cited_by_count) for work in works] == [
+        (index, f"first {word} last {word}", 1)
+    ] * 2
+
+
+def test_deep_nesting_and_long_numbers_keep_their_record(spark):
+    lines = [f'{{"id": "a", "unknown": {value}}}' for value in ("[" * 2_000 + "]" * 2_000, "9" * 2_000)]
+    assert rows_of(parse_lines(lines_of(spark, lines)), "status") == [("record",)] * 2
+
+
 def test_only_paths_of_four_segments_are_snapshot_files(spark):
     good = "data/works/any folder/1.gz"
     others = ["data/works/1.gz", "data/works/a/b/1.gz", "data/funders/a/1.gz", "data/Works/a/1.gz", f"{good}\n"]
