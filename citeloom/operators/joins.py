@@ -8,7 +8,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.sizing import fits_broadcast, hashed_if_fits, input_bytes, is_small, task_count
+from citeloom.operators.key_ranges import Range, covering, grouped_by_prefix, within
+from citeloom.operators.sizing import fits_broadcast, input_bytes, is_small, task_count
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, save_counted
 
@@ -18,7 +19,7 @@ SAMPLE_BYTES = 16 << 20
 # In a many-to-many join, about this many right rows of one key go to the same task.
 SLICE_ROWS = 1_000
 
-# Up to this many wanted values are handed to the Parquet reader as a filter.
+# Up to this many wanted values are also handed to the Parquet reader as a list, for its bloom filters.
 MAX_PUSHED_VALUES = 2_000
 
 
@@ -48,18 +49,15 @@ class SkewJoin:
         keys = [on] if on else self._keys
         if not bulky and fits_broadcast(lookup):
             return many.join(F.broadcast(lookup), keys, how)
-
-        def with_strategy(rows: DataFrame) -> DataFrame:
-            return rows.hint("merge") if bulky else hashed_if_fits(rows)
-
         if self._hot_keys is None:
-            return many.join(with_strategy(lookup), keys, how)
+            return many.join(lookup.hint("merge") if bulky else lookup, keys, how)
 
         # The partition id parts identical rows, and unlike a random number it is the same on a retry.
         salt = F.pmod(F.xxhash64(F.spark_partition_id(), *many.columns), F.col("_pieces")).cast("int")
         split = self._with_pieces(many, keys).withColumn("_piece", salt).drop("_pieces")
         copied = self._with_pieces(lookup, keys).withColumn("_piece", F.expr("explode(sequence(0, _pieces - 1))"))
-        return split.join(with_strategy(copied.drop("_pieces")), [*keys, "_piece"], how).drop("_piece")
+        copied = copied.drop("_pieces")
+        return split.join(copied.hint("merge") if bulky else copied, [*keys, "_piece"], how).drop("_piece")
 
     @cached_property
     def _hot_keys(self) -> DataFrame | None:
@@ -110,8 +108,8 @@ def join_many_to_many(left: DataFrame, right: DataFrame, *keys: str) -> DataFram
 class KeySet:
     """The values of a one-column table, for picking rows out of stored tables. They are computed once.
 
-    A short list becomes a filter of the scan, so that the statistics and bloom filters of a sorted
-    table skip nearly all of it. A longer list becomes a semi join.
+    However many ids there are, the scan gets ranges that cover them, by which a sorted table skips the
+    row groups and pages between. The exact test is a list if that is short, and otherwise a semi join.
     """
 
     def __init__(self, wanted: DataFrame):
@@ -120,15 +118,22 @@ class KeySet:
     def rows_of(self, table: DataFrame, column: str) -> DataFrame:
         if is_small(table):
             return table.join(self._wanted.toDF(column), column, "left_semi")
+        is_text = self._wanted.dtypes[0][1] == "string"
+        in_ranges = within(column, self._ranges) if is_text else F.lit(True)
         if isinstance(self._values, list):
-            return table.where(F.col(column).isin(self._values))
-        return skew_join(table, self._values.toDF(column), column, how="left_semi")
+            return table.where(F.col(column).isin(self._values) & in_ranges)
+        return SkewJoin(table, column).join(table.where(in_ranges), self._values.toDF(column), "left_semi")
 
     @cached_property
     def _values(self) -> list | DataFrame:
         values, count = save_counted(self._wanted.dropna().distinct())
         return [row[0] for row in values.collect()] if count <= MAX_PUSHED_VALUES else values
 
+    @cached_property
+    def _ranges(self) -> list[Range]:
+        values = self._values
+        return covering(list(zip(values, values)) if isinstance(values, list) else grouped_by_prefix(values))
+
 
 def rows_matching(table: DataFrame, column: str, wanted: DataFrame | KeySet) -> DataFrame:
     """The rows of a stored table whose ``column`` is among the values of ``wanted``."""

@@ -28,17 +28,6 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return input_bytes(rows) <= int(settings.BROADCAST_BYTES.get(rows.sparkSession))
 
 
-def hashed_if_fits(lookup: DataFrame) -> DataFrame:
-    """Ask for a hash join where each shuffle partition's part of the lookup side is as small as a broadcast.
-
-    That spares sorting both sides, which is slow for ids that all begin alike. A larger lookup side
-    keeps the sort-merge join, which can spill.
-    """
-    spark = lookup.sparkSession
-    limit = int(settings.BROADCAST_BYTES.get(spark)) * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return lookup.hint("shuffle_hash") if input_bytes(lookup) <= limit else lookup
-
-
 def cluster_width(spark: SparkSession) -> int:
     """The number of tasks for a stage of any size that should use the whole cluster."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -73,3 +62,8 @@ def in_few_files(rows: DataFrame) -> DataFrame:
 def reused(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Rows that several branches read: saved, unless computing them again is cheaper than a write."""
     return rows if is_small(rows) else save(rows, folder)
+
+
+def measured(rows: DataFrame) -> DataFrame:
+    """A lookup side that may be far smaller than its input: saved if need be, so that joins see its true size."""
+    return rows if fits_broadcast(rows) else save(rows)

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import threading
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -20,6 +23,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_setting_lock = threading.Lock()
+_setting_users: Counter[tuple] = Counter()
+_former_settings: dict[tuple, str] = {}
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings; without ``master``, spark-submit decides it."""
@@ -27,6 +34,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+@contextmanager
+def switched_on(spark: SparkSession, key: str) -> Iterator[None]:
+    """Switch a Spark setting on for a block. It gets its former value when the last thread leaves such a block."""
+    use = (spark._jsparkSession.sessionUUID(), key)
+    with _setting_lock:
+        if not _setting_users[use]:
+            _former_settings[use] = spark.conf.get(key)
+            spark.conf.set(key, "true")
+        _setting_users[use] += 1
+    try:
+        yield
+    finally:
+        with _setting_lock:
+            _setting_users[use] -= 1
+            if not _setting_users[use]:
+                del _setting_users[use]
+                spark.conf.set(key, _former_settings.pop(use))
+
+
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], Result]], workers: int = 8) -> list[Result]:
     """Run independent steps in threads, so that the tail of one Spark job overlaps the next.
 

@@ -74,8 +74,14 @@ def save(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(literal_path(path))
 
 
-def save_counted(rows: DataFrame, folder: OwnFolder | None = None, where: str = "true") -> tuple[DataFrame, int]:
-    """Like :func:`save`, with the number of rows that meet ``where``, counted while they are written."""
+def save_observed(rows: DataFrame, folder: OwnFolder | None, **aggregates: str) -> tuple[DataFrame, dict]:
+    """Like :func:`save`, with the values of SQL aggregates that are computed while the rows are written."""
     written = Observation()
-    saved = save(rows.observe(written, F.expr(f"count_if({where}) AS rows")), folder)
-    return saved, written.get["rows"]
+    saved = save(rows.observe(written, *(F.expr(sql).alias(name) for name, sql in aggregates.items())), folder)
+    return saved, written.get
+
+
+def save_counted(rows: DataFrame, folder: OwnFolder | None = None, where: str = "true") -> tuple[DataFrame, int]:
+    """Like :func:`save`, with the number of rows that meet ``where``."""
+    saved, observed = save_observed(rows, folder, count=f"count_if({where})")
+    return saved, observed["count"]
