@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,38 +10,37 @@ from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.operators.ordering import numbered
 from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.sources.files import OwnFolder
-from citeloom.sources.literals import literal_rows
-from citeloom.sources.scratch import save, save_counted, scratch_folder
+from citeloom.sources.scratch import save, save_counted, save_observed, scratch_folder
 
 # The percentage of nodes that may move in a sweep. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 75
 
-# Merging ends with the first level that keeps more than this share of its nodes.
-SETTLED_SHARE = 0.9
+# Gains are judged over this many sweeps, since in a single one simultaneous moves can cancel out.
+JUDGED_SWEEPS = 2
 
-# Once no more communities than this are left, the weights between them fit one small matrix.
-MATRIX_SIDE = 1_000
 
-
-def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Assign every node of the undirected edges to a community: node, community (a number) and degree.
 
-    On each level, nodes move for ``sweeps`` sweeps to the neighbouring community that raises
-    modularity most; the communities then become the nodes of the next level. Last, the original
-    nodes may move again, which repairs early merges. Modularity discounts a node's degree, so a hub
-    does not pull the graph into one community. The result does not depend on partitioning.
+    On each level, nodes move in sweeps to the neighbouring community that raises modularity most; the
+    communities then become the nodes of the next level. Last, the original nodes may move again, which
+    repairs early merges. Sweeps, and likewise levels, end once they raise modularity by less than
+    ``min_gain``. Modularity discounts a node's degree, so a hub does not pull the graph into one
+    community. The result does not depend on partitioning.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     with scratch_folder(edges.sparkSession, "communities") as folder:
         unordered = edges.toDF("a", "b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
         named, link_count = save_counted(unordered.distinct(), folder, where="source != target")
         ends = named.selectExpr("explode(array(source, target)) AS node", "source != target AS is_link")
         degrees = ends.groupBy("node").agg(F.count_if("is_link").alias("degree"))
-        nodes, size = save_counted(numbered(degrees, "node").withColumnRenamed("position", "code"), folder)
+        nodes = save(numbered(degrees, "node").withColumnRenamed("position", "code"), folder)
 
-        mover = _Mover(max(2 * link_count, 1), sweeps, folder)
+        mover = _Mover(max(2 * link_count, 1), min_gain, folder)
         coded = _contracted(named.withColumn("weight", F.lit(1)), nodes)
         graph = save(use_all_cores(coded, "source", effort=4), folder)
-        levels = _merge_levels(graph, nodes.selectExpr("code AS node", "degree"), size, mover, folder)
+        levels = _merge_levels(graph, nodes.selectExpr("code AS node", "degree"), mover, folder)
 
         state = levels.pop()
         for level in reversed(levels):
@@ -50,26 +48,23 @@ def find_communities(edges: DataFrame, sweeps: int = 4) -> DataFrame:
             state = skew_join(level, above, "community", how="left").selectExpr(
                 "node", "degree", "coalesce(merged, community) AS community"
             )
-        state = mover.move(graph, save(state, folder))
+        state, _ = mover.move(graph, save(state, folder))
         return save(nodes.join(state.selectExpr("node AS code", "community"), "code").drop("code"))
 
 
-def _merge_levels(graph: DataFrame, members: DataFrame, size: int, mover: _Mover, folder: OwnFolder) -> list[DataFrame]:
+def _merge_levels(graph: DataFrame, members: DataFrame, mover: _Mover, folder: OwnFolder) -> list[DataFrame]:
     """Each level's communities by node. One without links to any other is final and leaves the later levels."""
     levels = []
     while True:
-        state = mover.move(graph, members.withColumn("community", F.col("node")))
+        state, gain = mover.move(graph, members.withColumn("community", F.col("node")))
         levels.append(state)
+        if gain < mover.min_gain:
+            return levels
         volumes = state.groupBy(F.col("community").alias("code")).agg(F.sum("degree").alias("degree"))
         merges = reused(skew_join(state.selectExpr("node", "community AS code"), volumes, "code"), folder)
         graph = save(_contracted(graph, merges), folder)
         ends = graph.selectExpr("stack(2, source, source_degree, target, target_degree) AS (node, degree)")
-        members, linked = save_counted(ends.distinct(), folder)
-        if 0 < linked <= MATRIX_SIDE:
-            return [*levels, _merge_last_communities(graph, members, mover.volume)]
-        if not 0 < linked < SETTLED_SHARE * size:
-            return levels
-        size = linked
+        members = save(ends.distinct(), folder)
 
 
 def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
@@ -85,52 +80,44 @@ def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
     )
 
 
-def _merge_last_communities(graph: DataFrame, members: DataFrame, volume: int) -> DataFrame:
-    """Merge the best pair of at most :data:`MATRIX_SIDE` communities for as long as modularity grows."""
-    codes, degrees = np.array(sorted(members.collect())).T
-    edges = graph.select("source", "target", "weight").toArrow()
-    weights = np.zeros((len(codes), len(codes)))
-    weights[codes.searchsorted(edges["source"]), codes.searchsorted(edges["target"])] = edges["weight"]
-    gains = weights + weights.T - np.outer(degrees / volume, degrees)
-    np.fill_diagonal(gains, -np.inf)
-    communities = codes.copy()
-    while gains.max() > 0:
-        kept, absorbed = np.unravel_index(gains.argmax(), gains.shape)
-        gains[kept] = gains[:, kept] = gains[kept] + gains[absorbed]
-        gains[absorbed] = gains[:, absorbed] = -np.inf
-        communities[communities == codes[absorbed]] = codes[kept]
-    return literal_rows(graph.sparkSession, zip(codes.tolist(), communities.tolist()), "node bigint, community bigint")
-
-
 class _Mover:
     """Sweeps of local moves over a graph whose degrees sum to ``volume``."""
 
-    def __init__(self, volume: int, sweeps: int, folder: OwnFolder):
+    def __init__(self, volume: int, min_gain: float, folder: OwnFolder):
         self.volume = volume
-        self._sweeps = sweeps
+        self.min_gain = min_gain
         self._folder = folder
         self._sweep = 0
 
-    def move(self, graph: DataFrame, state: DataFrame) -> DataFrame:
-        """Improve ``state`` (node, degree, community) for the set number of sweeps, or until no node would move."""
+    def move(self, graph: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
+        """The best state (node, degree, community) that sweeps reach from ``state``, and the modularity it gains."""
         links = graph.selectExpr(
             "stack(2, source, source_degree, target, target, target_degree, source) AS (node, degree, neighbour)",
             "weight",
         )
         by_neighbour = SkewJoin(links, "neighbour")
-        for _ in range(self._sweeps):
+        # A sweep also measures the state that it starts from, in whole numbers so that every run agrees.
+        measures = {
+            "inside": "coalesce(sum(own_weight), 0)",
+            "expected": "coalesce(sum(CAST(degree AS decimal(18, 0)) * own_volume), 0)",
+            "restless": "count_if(best != own)",
+        }
+        best_state, best_so_far = state, []
+        while len(best_so_far) <= JUDGED_SWEEPS or best_so_far[-1] - best_so_far[-1 - JUDGED_SWEEPS] >= self.min_gain:
             self._sweep += 1
-            may_move = f"pmod(xxhash64(node, 'sweep {self._sweep}'), 100) < {MOVING_PERCENT}"
-            moved = self._choices(links, by_neighbour, state).selectExpr(
-                "node", "degree", f"if({may_move}, best, own) AS community", "best != own AS is_restless"
-            )
-            state, restless = save_counted(moved, self._folder, where="is_restless")
-            if not restless:
+            choices, totals = save_observed(self._choices(links, by_neighbour, state), self._folder, **measures)
+            modularity = (totals["inside"] - int(totals["expected"]) / self.volume) / self.volume
+            if not best_so_far or modularity > best_so_far[-1]:
+                best_state = choices.selectExpr("node", "degree", "own AS community")
+            best_so_far.append(max([modularity, *best_so_far[-1:]]))
+            if not totals["restless"]:
                 break
-        return state
+            may_move = f"pmod(xxhash64(node, 'sweep {self._sweep}'), 100) < {MOVING_PERCENT}"
+            state = choices.selectExpr("node", "degree", f"if({may_move}, best, own) AS community")
+        return best_state, best_so_far[-1] - best_so_far[0]
 
     def _choices(self, links: DataFrame, by_neighbour: SkewJoin, state: DataFrame) -> DataFrame:
-        """Each node's ``own`` community, and the ``best`` one among that and its neighbours'."""
+        """Each node's ``own`` community with its weight and volume, and the ``best`` one within reach."""
         volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
         placed = skew_join(state, volumes, "community")
         offers = by_neighbour.join(links, placed.selectExpr("node AS neighbour", "community", "volume"))
@@ -144,6 +131,8 @@ class _Mover:
             .groupBy("node", "degree")
             .agg(
                 F.expr("max(if(is_own, community, NULL)) AS own"),
+                F.expr("max(if(is_own, weight, NULL)) AS own_weight"),
+                F.expr("max(if(is_own, volume, NULL)) AS own_volume"),
                 # On a tie a node stays; among other communities a hash decides, the same for all nodes.
                 F.expr(f"max(struct({gain}, is_own, xxhash64(community), community)).community AS best"),
             )

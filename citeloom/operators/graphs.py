@@ -2,27 +2,35 @@
 
 from __future__ import annotations
 
+import sys
 from collections import defaultdict
-from functools import reduce
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 from heapq import heappop, heappush
+from itertools import batched
 
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import SkewJoin, skew_join
+from citeloom.operators.joins import SkewJoin, rows_matching, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.sources.files import OwnFolder
-from citeloom.sources.literals import literal_rows
-from citeloom.sources.scratch import save, save_counted, scratch_folder
+from citeloom.sources.scratch import save, save_counted, save_observed, scratch_folder
+
+# Tasks get this module's helpers with their function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Iterations of PageRank that share one job, and with it one shuffle of the links.
 ITERATIONS_PER_JOB = 5
 
-# After this many levels, a search drops the rows that it has finished with.
-LEVELS_PER_PASS = 10
+# After this many jobs, a search drops the rows that it has finished with.
+JOBS_PER_PRUNING = 4
 
-# If no more rows than this are then left, the search ends in memory rather than at one job per level.
-TAIL_ROWS = 100_000
+# The rows within which one task carries a search further on its own.
+SEARCH_BLOCK_ROWS = 250_000
 
 
 def coded_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -117,65 +125,70 @@ def _simple_edges(edges: DataFrame) -> DataFrame:
 
 
 def distances_through_groups(memberships: DataFrame, start: str) -> DataFrame:
-    """Breadth-first search over stored rows (group, member), members of a group being one step apart.
+    """Shortest paths over stored rows (group, member), members of a group being one step apart.
+
+    Returns member, distance and ``via``, the least neighbour one step nearer, for all who can be reached.
 
-    Returns member, distance and ``via``, the least neighbour one step nearer, for all who can be
-    reached. A step goes from members to their groups and back, so no group is expanded into pairs.
+    In each job, the members whose distance has improved pass it on to their groups, so no group is expanded
+    into pairs. Every task then follows those offers as far as its own rows lead, and the best path for each
+    member is kept. A job thus settles one level at least, and the more the fewer rows are left.
     """
     rows = memberships.toDF("group", "member")
     origin = rows.where(F.col("member") == start).selectExpr("member", "0 AS distance", "string(NULL) AS via")
-    levels = [save(origin.distinct())]
-    while _search_further(rows, levels):
-        rows, remaining = save_counted(skew_join(rows, reduce(DataFrame.union, levels[:-1]), "member", how="left_anti"))
-        if remaining <= TAIL_ROWS:
-            levels.append(_search_tail(rows, levels[-1]))
-            break
-    return reduce(DataFrame.union, levels)
-
-
-def _search_further(rows: DataFrame, levels: list[DataFrame]) -> bool:
-    """Add up to :data:`LEVELS_PER_PASS` levels, and tell whether there may be more."""
-    by_member, by_group = SkewJoin(rows, "member"), SkewJoin(rows, "group")
-    for distance in range(len(levels), len(levels) + LEVELS_PER_PASS):
-        entered = by_member.join(rows, levels[-1], "left_semi").groupBy("group").agg(F.min("member").alias("via"))
-        reached = by_group.join(rows, reused(entered)).groupBy("member").agg(F.min("via").alias("via"))
-        # A neighbour of this level that was seen before lies in this level or the one before it.
-        seen = reduce(DataFrame.union, levels[-2:])
-        new = reached.join(seen, "member", "left_anti").select("member", F.lit(distance).alias("distance"), "via")
-        level, size = save_counted(new)
-        if not size:
-            return False
-        levels.append(level)
-    return True
-
-
-def _search_tail(rows: DataFrame, frontier: DataFrame) -> DataFrame:
-    """Everyone beyond ``frontier`` in at most :data:`TAIL_ROWS` rows, which include the frontier's own."""
-    groups_of, members_of = defaultdict(set), defaultdict(set)
-    for group, member in rows.select("group", "member").collect():
-        groups_of[member].add(group)
-        members_of[group].add(member)
-    # Taking members by distance, then id, makes the first to enter a group the least of the nearest.
-    queue = sorted((row.distance, row.member) for row in frontier.collect())
-    seen, found = {member for _, member in queue}, []
-    while queue:
-        distance, via = heappop(queue)
-        for member in {member for group in groups_of[via] for member in members_of.pop(group, ())} - seen:
-            seen.add(member)
-            found.append((member, distance + 1, via))
-            heappush(queue, (distance + 1, member))
-    return literal_rows(rows.sparkSession, found, "member string, distance int, via string")
+    reached, row_count = save(origin.distinct().withColumn("improved", F.lit(True))), rows.count()
+    search = partial(_search_blocks, SEARCH_BLOCK_ROWS)
+    while True:
+        by_member, by_group = SkewJoin(rows, "member"), SkewJoin(rows, "group")
+        for _ in range(JOBS_PER_PRUNING):
+            entering = by_member.join(rows, reached.where("improved")).groupBy("group")
+            offers = entering.agg(F.expr("min(struct(distance + 1 AS distance, member AS via)) AS offer"))
+            offered = by_group.join(rows, reused(offers), "left").select("group", "member", "offer.*")
+            tasks = offered.coalesce(1 + row_count // SEARCH_BLOCK_ROWS)
+            found = tasks.mapInArrow(search, "member string, distance int, via string")
+            nearest = "min(if(improved, distance, NULL))"
+            reached, frontier = save_observed(_shortest(reached, found), None, nearest=nearest)
+            if frontier["nearest"] is None:
+                return reached.drop("improved")
+        finished = reached.where(F.col("distance") < frontier["nearest"]).select("member")
+        rows, row_count = save_counted(by_member.join(rows, finished, "left_anti"))
+
+
+def _shortest(reached: DataFrame, found: DataFrame) -> DataFrame:
+    """Each member's best path among the known and the found ones, and whether its distance has ``improved``."""
+    paths = reached.selectExpr(*found.columns, "distance AS known").union(found.selectExpr("*", "NULL"))
+    best = paths.groupBy("member").agg(F.min(F.struct("distance", "via")).alias("path"), F.min("known").alias("known"))
+    return best.selectExpr("member", "path.*", "path.distance IS DISTINCT FROM known AS improved")
+
+
+def _search_blocks(block_rows: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each block of rows (group, member, distance, via), the shortest paths within it from the offers."""
+    rows = (row for batch in batches for row in zip(*map(np.asarray, batch.columns)))
+    for block in batched(rows, block_rows):
+        # Taking groups by distance, then by who enters them, makes the first path to a member its best.
+        queue = sorted({(int(distance), via, group) for group, _, distance, via in block if via is not None})
+        groups_of, members_of, paths = defaultdict(list), defaultdict(list), {}
+        for group, member, _, _ in block if queue else ():
+            groups_of[member].append(group)
+            members_of[group].append(member)
+        while queue:
+            distance, via, group = heappop(queue)
+            for member in members_of.pop(group, ()):
+                paths.setdefault(member, (distance, via))
+                for onward in groups_of.pop(member, ()):
+                    if onward in members_of:
+                        heappush(queue, (distance + 1, member, onward))
+        if paths:
+            distances, vias = zip(*paths.values())
+            yield pa.record_batch({"member": list(paths), "distance": pa.array(distances, pa.int32()), "via": vias})
 
 
 def hops_from(seeds: DataFrame, edges: DataFrame, steps: int) -> DataFrame:
     """The nodes (node, hops) within ``steps`` stored edges (source, target) of the distinct ``seeds``."""
     if steps < 0:
         raise ValueError("steps must not be negative")
-    edges = edges.toDF("source", "target")
-    by_source = SkewJoin(edges, "source")
     reached = frontier = seeds.toDF("node").withColumn("hops", F.lit(0))
     for hops in range(1, steps + 1):
-        leaving = by_source.join(edges, frontier.selectExpr("node AS source"), "left_semi")
+        leaving = rows_matching(edges, edges.columns[0], frontier.select("node")).toDF("source", "target")
         candidates = reached.union(leaving.selectExpr("target", str(hops)))
         fewest = candidates.groupBy("node").agg(F.min("hops").alias("hops"))
         if hops == steps:

@@ -1,18 +1,18 @@
-"""Multinomial naive Bayes whose model is a table, so that the vocabulary needs no limit."""
+"""Multinomial naive Bayes whose model is a sparse table, so that neither words nor labels need a limit.
 
-from __future__ import annotations
+A label's score is its prior, plus what a word that it has never had is worth times the document's known words,
+plus a bonus for each word that it has had. Only the bonuses depend on both word and label, and only those that
+are not zero are stored.
+"""
 
-import math
+from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import skew_join
+from citeloom.operators.joins import SkewJoin, skew_join
 from citeloom.sources.scratch import save, save_counted
 
-# Every label takes a column of the model.
-MAX_LABELS = 2_000
-
 _UNITS_PER_NAT = 1_000_000
 
 
@@ -24,24 +24,47 @@ def classify(documents: DataFrame, smoothing: float = 0.3) -> DataFrame:
     """
     documents = documents.toDF("id", "words", "label")
     labelled = documents.where("label IS NOT NULL")
-    classes = sorted(labelled.groupBy("label").agg(F.count("*"), F.sum(F.size("words"))).take(MAX_LABELS + 1))
-    if len(classes) > MAX_LABELS:
-        raise ValueError(f"more than {MAX_LABELS} labels")
-    if not classes:
+    uses = save(labelled.select("label", F.explode("words").alias("word")).groupBy("word", "label").count())
+    vocabulary_size = max(uses.select("word").distinct().count(), 1)
+    word_count = F.coalesce(F.sum(F.array_size("words")), F.lit(0))
+    terms = labelled.groupBy("label").agg(
+        _units(F.count("*")).alias("prior"),
+        _units(smoothing / (word_count + smoothing * vocabulary_size)).alias("base"),
+    )
+    labels, label_count = save_counted(terms.orderBy("label").withColumn("code", F.monotonically_increasing_id()))
+    if not label_count:
         return documents.select("id", "label")
 
-    uses = labelled.select("label", F.explode("words").alias("word")).groupBy("word", "label").count()
-    per_label = F.map_from_entries(F.collect_list(F.struct("label", "count")))
-    vocabulary, size = save_counted(uses.groupBy("word").agg(per_label.alias("uses")))
+    entry = F.struct("code", "prior", "base", _units(1 + F.col("count") / smoothing).alias("bonus"))
+    model = save(skew_join(uses, labels, "label").groupBy("word").agg(F.collect_list(entry).alias("entries")))
+    words = documents.select("id", F.explode_outer("words").alias("word"))
+    weighed = SkewJoin(words, "word").join(words, model, "left").repartition("id")
+    # The first entry of a word stands for the word when known words are counted.
+    sums = (
+        weighed.select("id", F.posexplode_outer("entries").alias("at", "entry"))
+        .groupBy("id", "entry.code", "entry.prior", "entry.base")
+        .agg(F.sum("entry.bonus").alias("bonus"), F.expr("count_if(at = 0) AS words"))
+        .withColumn("known", F.expr("sum(words) OVER (PARTITION BY id)"))
+    )
+    best = sums.groupBy("id", "known").agg(F.expr("max(struct(prior + known * base + bonus AS score, code)) AS best"))
+    chosen = save(best.selectExpr("id", f"greatest(best, {_best_without_bonus(labels)}).code AS code"))
+    return skew_join(chosen, labels.select("code", "label"), "code").select("id", "label")
 
-    evidence, scores = [], []
-    for index, (label, document_count, word_count) in enumerate(classes):
-        used = F.coalesce(F.try_element_at("uses", F.lit(label)), F.lit(0))
-        likelihood = (used + smoothing) / (word_count + smoothing * size)
-        evidence.append((F.log(likelihood) * _UNITS_PER_NAT).cast("bigint").alias(f"for_{index}"))
-        total = F.coalesce(F.sum(f"for_{index}"), F.lit(0)) + round(math.log(document_count) * _UNITS_PER_NAT)
-        scores.append(F.struct(total.alias("score"), F.lit(label).alias("label")))
 
-    words = documents.select("id", F.explode_outer("words").alias("word"))
-    weighed = skew_join(words, save(vocabulary.select("word", *evidence)), "word", how="left")
-    return weighed.groupBy("id").agg(F.array_max(F.array(*scores)).label.alias("label"))
+def _units(ratio: Column) -> Column:
+    return F.rint(F.log(ratio) * _UNITS_PER_NAT).cast("bigint")
+
+
+def _best_without_bonus(labels: DataFrame) -> str:
+    """The best (score, code) for a document's ``known`` words if no label had any of them.
+
+    Only a label that no other beats in both prior and base can be that. Priors are counts of documents, so
+    n labelled documents have at most the square root of 2n distinct ones, and only so many rows are collected.
+    """
+    per_prior = labels.groupBy("prior").agg(F.max(F.struct("base", "code")))
+    front: list[tuple[int, int, int]] = []
+    for prior, (base, code) in sorted(per_prior.collect(), reverse=True):
+        if not front or base > front[-1][1]:
+            front.append((prior, base, code))
+    listed = ", ".join(f"array({prior}L, {base}L, {code}L)" for prior, base, code in front)
+    return f"array_max(transform(array({listed}), term -> struct(term[0] + known * term[1] AS score, term[2] AS code)))"

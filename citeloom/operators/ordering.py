@@ -6,6 +6,9 @@ import math
 from collections.abc import Sequence
 from itertools import accumulate
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +21,6 @@ TARGET_FILE_BYTES = 256 << 20
 # Spark numbers its files with five digits; with more files their names would no longer sort.
 MAX_FILES = 99_999
 
-# Rows that one task compares with their predecessors.
-CHECK_BLOCK_ROWS = 100_000
-
 
 def range_sorted(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Rows arranged so that, once written, files by name and rows by position follow ``order``."""
@@ -66,24 +66,53 @@ def _with_file_offset(scan: DataFrame, amount: Column) -> DataFrame:
     files = sorted(placed.groupBy("_file").agg(F.sum(amount)).collect())
     before = accumulate((total for _, total in files), initial=0)
     offsets = literal_rows(scan.sparkSession, zip((name for name, _ in files), before), "_file string, _offset bigint")
-    return placed.join(F.broadcast(offsets), "_file")
+    return placed.join(offsets, "_file")
 
 
 def order_summary(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row on a stored table: row_count, first_key, last_key and the rows out_of_order by ``keys``."""
-    # A flag before each key makes nulls compare last.
-    sort_key = ", ".join(f"{key} IS NULL, {key}" for key in keys)
-    rows = with_stored_position(scan).selectExpr(
-        "position",
-        f"{keys[0]} AS leading_key",
-        f"struct({sort_key}) AS sort_key",
-        # The last row of a block also opens the next one.
-        f"explode(sequence((position - 1) DIV {CHECK_BLOCK_ROWS}, position DIV {CHECK_BLOCK_ROWS})) AS block",
-    )
-    compared = rows.withColumn("previous", F.lag("sort_key").over(Window.partitionBy("block").orderBy("position")))
-    return compared.selectExpr(
-        "coalesce(max(position), 0) AS row_count",
-        "min_by(leading_key, position) AS first_key",
-        "max_by(leading_key, position) AS last_key",
-        "count_if(sort_key < previous) AS out_of_order",
+    """One row on a stored table: row_count, first_key, last_key and the rows out_of_order by ``keys``.
+
+    Tasks compare neighbouring rows as they scan them. Only the two ends of each stretch are shuffled, to be
+    compared within each file and then from file to file.
+    """
+    rows = scan.select(F.struct(*keys).alias("key"), "_metadata.file_path", "_metadata.row_index")
+    key_type = rows.schema["key"].dataType.simpleString()
+
+    def stretches(batches):
+        for batch in batches:
+            files, index, key = batch["file_path"], batch["row_index"].to_numpy(), batch["key"]
+            follows = (np.diff(index) == 1) & np.asarray(pc.equal(files[1:], files[:-1]))
+            falls = pa.repeat(False, len(follows))
+            for column in reversed(key.flatten()):
+                earlier, later = column[:-1], column[1:]
+                # Nulls come last.
+                is_less = pc.coalesce(pc.less(later, earlier), later.is_valid())
+                is_greater = pc.coalesce(pc.greater(later, earlier), earlier.is_valid())
+                falls = pc.or_(is_less, pc.and_not(falls, is_greater))
+            starts = np.flatnonzero(np.append(True, ~follows))
+            sizes = np.diff(starts, append=len(index))
+            disorder = np.add.reduceat(np.append(0, follows & np.asarray(falls)), starts)
+            ends = {"first": key.take(starts), "last": key.take(starts + sizes - 1)}
+            place = {"file": files.take(starts), "start": index[starts]}
+            yield pa.record_batch(place | ends | {"size": sizes, "falls": disorder})
+
+    def comparable(end: str) -> Column:
+        return F.expr(f"struct({', '.join(f'{end}.{key} IS NULL, {end}.{key}' for key in keys)})")
+
+    def joined(parts: DataFrame, order: str, *groups: str) -> DataFrame:
+        previous = F.lag(comparable("last")).over(Window.partitionBy(*groups).orderBy(order))
+        return (
+            parts.withColumn("falls_at_border", comparable("first") < previous)
+            .groupBy(*groups)
+            .agg(
+                F.min_by("first", order).alias("first"),
+                F.max_by("last", order).alias("last"),
+                F.expr("coalesce(sum(size), 0) AS size"),
+                F.expr("coalesce(sum(falls), 0) + count_if(falls_at_border) AS falls"),
+            )
+        )
+
+    schema = f"file string, start long, first {key_type}, last {key_type}, size long, falls long"
+    return joined(joined(rows.mapInArrow(stretches, schema), "start", "file"), "file").selectExpr(
+        "size AS row_count", f"first.{keys[0]} AS first_key", f"last.{keys[0]} AS last_key", "falls AS out_of_order"
     )

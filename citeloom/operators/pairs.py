@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import SkewJoin, skew_join
-from citeloom.operators.sizing import cluster_width
+from citeloom.operators.sizing import cluster_width, reused
 from citeloom.sources.scratch import save, scratch_folder
 
 # A task is handed at most about this many by this many pairs of one group at a time.
@@ -51,7 +51,7 @@ def overlapping_sets(memberships: DataFrame, at_least: int) -> DataFrame:
     This is a prefix filter. Items are ranked from rare to common, and each set's ``at_least - 1``
     commonest items are put aside as its tail. A pair that shares enough items must share one outside
     both tails, so only those items propose pairs, and an item that nearly every set holds proposes
-    none. The tails are then looked up for the proposed pairs.
+    none. Members carry their tails along, so that few of these items have to be looked up.
     """
     if at_least < 1:
         raise ValueError("sets must share at least one item")
@@ -62,32 +62,26 @@ def overlapping_sets(memberships: DataFrame, at_least: int) -> DataFrame:
         by_commonness = named.groupBy("item").count().orderBy("count", "item")
         ranks = save(by_commonness.select("item", F.monotonically_increasing_id().alias("rank")), folder)
         ranked = skew_join(named, ranks, "item").select("name", "rank")
-        sets = save(_describe_sets(named, ranked, tail_length), folder)
+        sets = save(_describe_sets(ranked, tail_length), folder)
 
         tail = [f"tail_{index}" for index in range(tail_length)]
-        held = save(by_name.join(ranked, sets).select("rank", "code", *tail), folder)
+        held = save(by_name.join(ranked, sets).select("rank", "code", "mask", *tail), folder)
         prefixes = held.where("rank < tail_0") if tail else held
         holders = prefixes.groupBy("rank").agg(F.count("*").alias("holders")).where("holders > 1")
-        proposing = skew_join(prefixes, holders, "rank").withColumn("member", F.struct(*tail, "code"))
+        proposing = skew_join(prefixes, holders, "rank").withColumn("member", F.struct(*tail, "code", "mask"))
 
-        # Members compare by their tail, so a's begins no later than b's. Hence every shared item
-        # that is not in both prefixes is in a's tail, and b's tail needs no look.
+        hopeful = save(_count_without_join(pairs_within(proposing, "rank", "member", "holders"), tail), folder)
+        pair = ["code_a", "code_b", "shared"]
+        asked = hopeful.select(*pair, F.explode("open").alias("rank"))
+        hits = skew_join(asked, prefixes.selectExpr("code AS code_b", "rank"), "code_b", "rank", how="left_semi")
         counted = (
-            pairs_within(proposing, "rank", "member", "holders")
-            .selectExpr("a.code AS code_a", "b.code AS code_b", *(f"a.{item}" for item in tail))
-            .groupBy("code_a", "code_b", *tail)
-            .agg(F.count("*").alias("shared"))
+            hits.selectExpr(*pair, "1 AS hit")
+            .union(hopeful.where(F.col("shared") >= at_least).selectExpr(*pair, "0"))
+            .groupBy("code_a", "code_b")
+            .agg(F.expr("max(shared) + sum(hit) AS shared"))
         )
-        for checked, item in enumerate(tail, start=1):
-            also_in_b = held.selectExpr("code AS code_b", f"rank AS {item}", "1 AS hit")
-            counted = (
-                counted.join(also_in_b, ["code_b", item], "left")
-                .withColumn("shared", F.expr("shared + coalesce(hit, 0)"))
-                .drop("hit", item)
-                .where(F.col("shared") + (tail_length - checked) >= at_least)
-            )
-
-        pairs = found = save(counted, folder)
+
+        pairs = found = reused(counted.where(F.col("shared") >= at_least), folder)
         for side in "ab":
             described = sets.selectExpr(f"code AS code_{side}", f"struct(name, size) AS set_{side}")
             pairs = SkewJoin(found, f"code_{side}").join(pairs, described)
@@ -95,9 +89,36 @@ def overlapping_sets(memberships: DataFrame, at_least: int) -> DataFrame:
         return save(ordered.selectExpr("a.name AS a", "b.name AS b", "shared", "a.size AS size_a", "b.size AS size_b"))
 
 
-def _describe_sets(named: DataFrame, ranked: DataFrame, tail_length: int) -> DataFrame:
-    """The sets that are large enough to qualify: name, size, a numeric code, and the tail from rare to common."""
-    sets = named.groupBy("name").agg(F.count("*").alias("size")).where(F.col("size") > tail_length)
+def _count_without_join(proposed: DataFrame, tail: Sequence[str]) -> DataFrame:
+    """The proposed pairs that can still qualify, with the items known to be ``shared`` and those left ``open``.
+
+    Members compare by their tail, so a's begins no later than b's. Hence every shared item that is not in both
+    prefixes is in a's tail. Such an item is either seen in b's tail, or could be only in b's prefix; then it
+    stays open unless b's mask rules it out.
+    """
+    in_tail_of_b = [f"int(a.{item} IN ({', '.join(f'b.{other}' for other in tail)}))" for item in tail]
+    still_open = [f"if(a.{item} < b.tail_0 AND b.mask & {_bit(f'a.{item}')} != 0, a.{item}, NULL)" for item in tail]
+    described = proposed.selectExpr("a.code", "b.code", " + ".join(["0", *in_tail_of_b]), *still_open)
+    columns = ["code_a", "code_b", "in_tails", *tail]
+    counted = described.toDF(*columns).groupBy(*columns).count()
+    at_most = " + ".join(["count", "in_tails", *(f"int({item} IS NOT NULL)" for item in tail)])
+    listed = f"CAST(array_compact(array({', '.join(tail)})) AS array<bigint>)"
+    return counted.where(f"{at_most} > {len(tail)}").selectExpr(
+        "code_a", "code_b", "count + in_tails AS shared", f"{listed} AS open"
+    )
+
+
+def _bit(rank: str) -> str:
+    return f"shiftleft(1L, hash({rank}) & 63)"
+
+
+def _describe_sets(ranked: DataFrame, tail_length: int) -> DataFrame:
+    """The sets that are large enough to qualify.
+
+    Each has its name, size, a numeric code, a mask with a hashed bit per item, and the tail from rare to common.
+    """
+    sets = ranked.groupBy("name").agg(F.count("*").alias("size"), F.expr(f"bit_or({_bit('rank')}) AS mask"))
+    sets = sets.where(F.col("size") > tail_length)
     if tail_length:
         # Spark applies this limit before the shuffle too, so a huge set sends only a few rows.
         place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("rank")))

@@ -18,7 +18,6 @@ from citeloom.analytics.impact_sql import CITATIONS_BY_YEAR_SQL
 from citeloom.analytics.institutions import approx_institution_authors
 from citeloom.analytics.institutions_sql import EXACT_INSTITUTION_AUTHORS_SQL
 from citeloom.analytics.learning import learn_related_works, predict_work_field, work_vectors
-from citeloom.operators import communities
 from citeloom.operators.embedding import nearest_neighbours
 from citeloom.operators.naive_bayes import classify
 from citeloom.sources.corpus import Corpus
@@ -74,9 +73,7 @@ def test_the_overall_profile_of_no_authorships_is_zero(spark, empty_folder):
     assert rows_of(approx_institution_authors(spark, empty_folder)) == [(None, 0, 0)]
 
 
-@pytest.mark.parametrize("matrix_side", [0, 1000], ids=["all levels as joins", "last level as a matrix"])
-def test_planted_communities_are_found_despite_a_hub(spark, tmp_path, monkeypatch, matrix_side):
-    monkeypatch.setattr(communities, "MATRIX_SIDE", matrix_side)
+def test_planted_communities_are_found_despite_a_hub(spark, tmp_path):
     chance = random.Random(0)
     groups = [[f"{letter}{number:02d}" for number in range(20)] for letter in "abcdef"]
     everyone = sum(groups, [])
@@ -137,6 +134,17 @@ def test_naive_bayes_agrees_with_the_formula(spark, either_size):
     assert rows_of(predicted) == [(number, max("xyz", key=lambda y: score(words, y))) for number, words, _ in documents]
 
 
+def test_thousands_of_labels_are_told_apart(spark):
+    documents = spark.range(6_000).selectExpr("id", "array(string(id % 3000))", "if(id < 3000, string(id), NULL)")
+    assert rows_of(classify(documents)) == [(number, str(number % 3000)) for number in range(6_000)]
+
+
+def test_a_common_label_can_win_without_any_of_the_words(spark):
+    documents = [(number, [], "common") for number in range(50)] + [(50, ["a", "b"], "rare"), (51, ["a"], None)]
+    predicted = classify(literal_rows(spark, documents, "id int, words array<string>, label string"))
+    assert rows_of(predicted.where("id = 51")) == [(51, "common")]
+
+
 def test_fields_of_held_out_works_are_predicted_far_better_than_by_the_commonest(spark):
     held_out = predict_work_field(spark, sample_folder("sf0.01")).where("split = 'test'").collect()
     right = sum(work.predicted_field == work.known_field for work in held_out)
@@ -181,6 +189,15 @@ def test_learned_neighbours_predict_held_out_citations_and_match_a_full_search(s
     assert len(exact & found) / len(exact) > 0.9
 
 
+def test_recall_holds_when_a_block_has_under_a_hundredth_of_the_items(spark):
+    vectors = np.random.default_rng(0).standard_normal((5_000, 16)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    stored = literal_rows(spark, enumerate(vectors.tolist()), "item int, vector array<float>")
+    found = set(rows_of(nearest_neighbours(stored, 10, block_size=48), "item", "neighbour"))
+    ranking = np.argsort(-vectors @ vectors.T, axis=1)[:, 1:11]
+    assert len(found & {(item, other) for item, others in enumerate(ranking) for other in others}) > 0.95 * ranking.size
+
+
 def test_every_odd_work_gets_ten_other_works(spark, odd_folder, as_if_large):
     listed = defaultdict(set)
     for row in learn_related_works(spark, odd_folder).collect():

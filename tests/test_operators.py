@@ -8,7 +8,7 @@ from itertools import accumulate, combinations
 
 import pytest
 
-from citeloom.operators import graphs, joins, ordering, pairs
+from citeloom.operators import graphs, joins, pairs
 from citeloom.operators.graphs import (
     connected_components,
     distances_through_groups,
@@ -73,8 +73,8 @@ def test_positions_and_running_totals_continue_across_files(spark, as_if_large):
     assert rows_of(running_total(rows, ["value"], "value")) == list(enumerate(accumulate(range(500))))
 
 
-def test_disorder_is_seen_at_the_borders_of_files_and_blocks(spark, monkeypatch):
-    monkeypatch.setattr(ordering, "CHECK_BLOCK_ROWS", 10)
+def test_disorder_is_seen_at_the_borders_of_files_and_blocks(spark, configure):
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10)
     sawtooth = save(spark.range(100, numPartitions=4).selectExpr("nullif(id % 5, 4) AS key"))
     assert tuple(order_summary(sawtooth, ["key"]).first()) == (100, 0, None, 19)
 
@@ -138,10 +138,10 @@ def test_components_of_a_long_chain_and_a_star(spark):
     assert sorted(members.values()) == [list(range(151)), list(range(1000, 1100))]
 
 
-@pytest.mark.parametrize(("levels_per_pass", "tail_rows"), [(10, 0), (1, 0), (1, 100)])
-def test_distances_take_the_least_neighbour_on_a_shortest_path(spark, monkeypatch, levels_per_pass, tail_rows):
-    monkeypatch.setattr(graphs, "LEVELS_PER_PASS", levels_per_pass)
-    monkeypatch.setattr(graphs, "TAIL_ROWS", tail_rows)
+@pytest.mark.parametrize(("jobs_per_pruning", "block_rows"), [(10, 1), (1, 3), (1, 100)])
+def test_distances_take_the_least_neighbour_on_a_shortest_path(spark, monkeypatch, jobs_per_pruning, block_rows):
+    monkeypatch.setattr(graphs, "JOBS_PER_PRUNING", jobs_per_pruning)
+    monkeypatch.setattr(graphs, "SEARCH_BLOCK_ROWS", block_rows)
     teams = {"1": "sab", "2": "bc", "3": "ac", "4": "cd", "5": "de", "6": "xy"}
     memberships = edges_of(spark, [(team, member) for team in teams for member in teams[team]], "string")
     expected = [("a", 1, "s"), ("b", 1, "s"), ("c", 2, "a"), ("d", 3, "c"), ("e", 4, "d"), ("s", 0, None)]
@@ -149,6 +149,21 @@ def test_distances_take_the_least_neighbour_on_a_shortest_path(spark, monkeypatc
     assert rows_of(distances_through_groups(memberships, "absent")) == []
 
 
+def test_detours_that_a_task_finds_first_are_corrected(spark, monkeypatch):
+    monkeypatch.setattr(graphs, "SEARCH_BLOCK_ROWS", 110)
+    monkeypatch.setattr(graphs, "JOBS_PER_PRUNING", 2)
+    chance = random.Random(3)
+    teams = [[str(member) for member in chance.sample(range(90), 2)] for _ in range(160)]
+    expected, level = {teams[0][0]: (0, None)}, [teams[0][0]]
+    while level:
+        steps = [(member, via) for via in sorted(level)[::-1] for team in teams if via in team for member in team]
+        level = {member: (expected[via][0] + 1, via) for member, via in steps if member not in expected}
+        expected |= level
+    memberships = edges_of(spark, [(str(at), member) for at, team in enumerate(teams) for member in team], "string")
+    found = distances_through_groups(memberships, teams[0][0])
+    assert rows_of(found) == sorted((member, *path) for member, path in expected.items())
+
+
 def test_a_search_follows_a_chain_of_any_length(spark):
     chain = spark.range(3000).selectExpr("string(id)", "explode(array(string(id), string(id + 1)))")
     assert rows_of(distances_through_groups(chain, "0"), "distance", "member") == [(n, str(n)) for n in range(3001)]
