@@ -14,8 +14,7 @@ from citeloom.operators.joins import KeySet, SkewJoin, rows_matching, skew_join
 from citeloom.operators.pairs import overlapping_sets
 from citeloom.operators.sizing import reused, use_all_cores
 from citeloom.session import run_together
-from citeloom.sources.corpus import Corpus
-from citeloom.sources.literals import literal_rows
+from citeloom.sources.corpus import Corpus, Ids
 from citeloom.sources.scratch import save, scratch_path
 from citeloom.sources.warehouse import Warehouse
 
@@ -41,44 +40,39 @@ REPORT_COLUMNS = (
 )
 
 
-def citation_neighborhood(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The works that cite a requested work (``citing``) and those that one cites (``cited``), each once."""
-    return _neighbours(Corpus(spark, data_dir)).distinct()
+def citation_neighborhood(spark: SparkSession, data_dir: str, works: Ids | None = None) -> DataFrame:
+    """The works that cite one of ``works`` (``citing``) and those that one cites (``cited``), each once.
+
+    Here and below, ``works`` are by default the requested ones.
+    """
+    return _neighbours(Corpus(spark, data_dir), works).distinct()
 
 
-def citation_report(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """One descriptive row for each work that cites a requested work or is cited by one.
+def citation_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, works: Ids | None = None
+) -> DataFrame:
+    """One descriptive row for each work that cites one of ``works`` or is cited by one.
 
-    The report is also written to ``output`` as the tables ``citing_works`` and ``cited_works``.
-    ``funders`` is null unless the folder has the optional table ``works_funders``.
+    The report is also written to ``output`` as the tables ``citing_works`` and ``cited_works``. It needs only
+    core tables, and so leaves ``funders`` null.
     """
-    corpus = Corpus(spark, data_dir)
-    flags = [F.expr(f"any(direction = '{direction}') AS is_{direction}") for direction in ("citing", "cited")]
-    listed = save(_neighbours(corpus).groupBy(F.col("id").alias("work_id")).agg(*flags))
-    ids = KeySet(listed.select("work_id"))
+    return _report(Corpus(spark, data_dir), output, works, with_funders=False)
 
-    described = listed
-    for details in (_descriptions, _authorship_lists, _venues, _access, _funder_lists):
-        described = described.join(details(corpus, ids), "work_id", "left")
-    report = save(
-        described.withColumnRenamed("work_id", "id")
-        .withColumn("authorships", F.expr("coalesce(authorships, array())"))
-        .select(*REPORT_COLUMNS)
-    )
-    with Warehouse(spark, output or scratch_path(spark, "report")).draft() as draft:
-        run_together(
-            spark, [partial(draft.write, f"{side}_works", report.where(f"is_{side}")) for side in ("citing", "cited")]
-        )
-    return report
 
+def citation_report_with_funders(
+    spark: SparkSession, data_dir: str, output: str | None = None, works: Ids | None = None
+) -> DataFrame:
+    """The citation report with each work's distinct funders from ``works_funders``, by name or else by id."""
+    return _report(Corpus(spark, data_dir), output, works, with_funders=True)
 
-def citation_hops(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
-    """The works up to ``steps`` citations before (``cited``) and after (``citing``) the requested ones."""
+
+def citation_hops(spark: SparkSession, data_dir: str, steps: int = 3, works: Ids | None = None) -> DataFrame:
+    """The works up to ``steps`` citations before (``cited``) and after (``citing``) the given ``works``."""
     corpus = Corpus(spark, data_dir)
-    seeds, references = corpus.requested_ids("work"), corpus.table("works_referenced_works")
+    seeds = corpus.requested_ids("work", works)
 
     def follow(direction: str, *ends: str) -> DataFrame:
-        reached = hops_from(seeds, references.select(*ends), steps)
+        reached = hops_from(seeds, corpus.ordered_by("works_referenced_works", ends[0]).select(*ends), steps)
         return reached.selectExpr("node AS id", f"'{direction}' AS direction", "hops")
 
     backward = partial(follow, "cited", "work_id", "referenced_work_id")
@@ -147,12 +141,13 @@ def citation_pagerank(spark: SparkSession, data_dir: str, iterations: int = 20,
     return page_rank(references, iterations, damping).toDF("work_id", "score")
 
 
-def citation_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def citation_communities(spark: SparkSession, data_dir: str, min_gain: float = 0.001) -> DataFrame:
     """Research communities: groups of works that cite each other far more than chance would have it.
 
     A community is named after its best-connected work. ``links`` counts the works that a work cites or is cited by.
+    The search goes on while its steps raise modularity by ``min_gain`` or more.
     """
-    members = find_communities(Corpus(spark, data_dir).table("works_referenced_works"))
+    members = find_communities(Corpus(spark, data_dir).table("works_referenced_works"), min_gain)
     communities = members.groupBy("community").agg(
         F.expr("min_by(node, struct(-degree, node)) AS community_id"), F.count("*").alias("community_size")
     )
@@ -165,8 +160,28 @@ def _references(spark: SparkSession, data_dir: str) -> DataFrame:
     return Corpus(spark, data_dir).table("works_referenced_works").where("work_id != referenced_work_id")
 
 
-def _neighbours(corpus: Corpus) -> DataFrame:
-    seeds = KeySet(corpus.requested_ids("work"))
+def _report(corpus: Corpus, output: str | None, works: Ids | None, with_funders: bool) -> DataFrame:
+    spark, sides = corpus.spark, ("citing", "cited")
+    flags = [F.expr(f"any(direction = '{side}') AS is_{side}") for side in sides]
+    described = save(_neighbours(corpus, works).groupBy(F.col("id").alias("work_id")).agg(*flags))
+    ids = KeySet(described.select("work_id"))
+
+    for details in (_descriptions, _authorship_lists, _venues, _access, *([_funder_lists] if with_funders else [])):
+        described = described.join(details(corpus, ids), "work_id", "left")
+    report = save(
+        described.withColumnRenamed("work_id", "id")
+        .withColumn("authorships", F.expr("coalesce(authorships, array())"))
+        .withColumn("funders", F.expr("coalesce(funders, array())" if with_funders else "CAST(NULL AS array<string>)"))
+        .select(*REPORT_COLUMNS)
+    )
+    with Warehouse(spark, output or scratch_path(spark, "report")).draft() as draft:
+        draft.pinned.update(f"{side}_works" for side in sides)
+        run_together(spark, [partial(draft.write, f"{side}_works", report.where(f"is_{side}")) for side in sides])
+    return report
+
+
+def _neighbours(corpus: Corpus, works: Ids | None) -> DataFrame:
+    seeds = KeySet(corpus.requested_ids("work", works))
     by_cited = corpus.ordered_by("works_referenced_works", "referenced_work_id")
     citing = rows_matching(by_cited, "referenced_work_id", seeds)
     cited = rows_matching(corpus.table("works_referenced_works"), "work_id", seeds)
@@ -197,8 +212,6 @@ def _access(corpus: Corpus, ids: KeySet) -> DataFrame:
 
 
 def _funder_lists(corpus: Corpus, ids: KeySet) -> DataFrame:
-    if "works_funders" not in corpus.warehouse:
-        return literal_rows(corpus.spark, [], "work_id string, funders array<string>")
-    funders = rows_matching(corpus.table("works_funders"), "work_id", ids)
-    names = F.collect_set(F.coalesce("funder_name", "funder_id"))
-    return funders.groupBy("work_id").agg(F.sort_array(names).alias("funders"))
+    funders = rows_matching(corpus.table("works_funders"), "work_id", ids).where("funder_id != ''")
+    named = funders.groupBy("work_id", "funder_id").agg(F.expr("min(nullif(funder_name, '')) AS name"))
+    return named.groupBy("work_id").agg(F.expr("sort_array(collect_list(coalesce(name, funder_id))) AS funders"))

@@ -48,6 +48,14 @@ CITATION_REPORT_SQL = statement(f"""
     LEFT JOIN top_locations l ON l.work_id = listed.id
     LEFT JOIN catalog_names s ON s.entity = 'sources' AND s.id = source_id""")
 
+CITATION_REPORT_WITH_FUNDERS_SQL = f"""
+    SELECT report.* REPLACE (coalesce(names, []) AS funders)
+    FROM ({CITATION_REPORT_SQL}) report
+    LEFT JOIN (SELECT work_id, list(name ORDER BY name) AS names
+               FROM (SELECT work_id, coalesce(min(funder_name) FILTER (funder_name <> ''), funder_id) AS name
+                     FROM works_funders WHERE funder_id <> '' GROUP BY work_id, funder_id)
+               GROUP BY work_id) ON work_id = id"""
+
 CITATION_HOPS_SQL = statement("""
     WITH RECURSIVE moves AS (
         SELECT citing AS id, cited AS next_id, 'cited' AS direction FROM citation_pairs

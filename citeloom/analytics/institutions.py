@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.joins import SkewJoin
+from citeloom.operators.joins import SkewJoin, join_many_to_many, skew_join
 from citeloom.operators.pairs import pairs_within
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.scratch import save
 
 # 2^14 registers give a standard error of 0.8%, and small sets are counted exactly.
 PROFILE_SKETCH_BITS = 14
@@ -77,6 +78,41 @@ def institution_year_output(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def author_mobility_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The authors who moved from one institution to another, per year of arrival.
+
+    A move pairs an institution that an author drops with one that they add, from one year in which they sign
+    for any to the next such year. ``fractional_authors`` divides an author among their moves of that year.
+    """
+    corpus = Corpus(spark, data_dir)
+    signed = corpus.table("works_authorships").where("institution_id != ''")
+    years = corpus.works("publication_year").toDF("work_id", "year").dropna()
+    dated = skew_join(signed.select("work_id", "author_id", "institution_id"), years, "work_id")
+    held = save(dated.drop("work_id").distinct())
+    # A window holds one row per year of an author.
+    following = F.lead("year").over(Window.partitionBy("author_id").orderBy("year"))
+    steps = held.select("author_id", "year").distinct().withColumn("next_year", following).dropna()
+    earlier = skew_join(held, steps, "author_id", "year").selectExpr("author_id", "next_year", "institution_id", "-1")
+    balance = held.selectExpr("author_id", "year", "institution_id", "1 AS change").union(earlier)
+    step = ("author_id", "year")
+    changes = save(balance.groupBy(*step, "institution_id").agg(F.sum("change").alias("change")).where("change != 0"))
+
+    moves = changes.groupBy(*step).agg(F.expr("count_if(change < 0) * count_if(change > 0) AS moves"))
+    dropped = skew_join(changes.where("change < 0"), moves.where("moves > 0"), *step)
+    added = changes.where("change > 0").selectExpr(*step, "institution_id AS to_institution")
+    flows = (
+        join_many_to_many(save(dropped.selectExpr(*step, "institution_id AS from_institution", "moves")), added, *step)
+        .groupBy("from_institution", "to_institution", "year")
+        .agg(F.count("*").alias("author_count"), F.expr("sum(1 / moves) AS fractional_authors"))
+    )
+    located, countries = flows, corpus.catalog("institutions", "country_code")
+    by_institution = SkewJoin(changes, "institution_id")
+    for end in ("from", "to"):
+        described = countries.toDF(f"{end}_institution", f"{end}_country")
+        located = by_institution.join(located, described, "left", on=f"{end}_institution")
+    return located.select(*flows.columns, "from_country", "to_country")
+
+
 def approx_institution_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct authors and works per institution, and for the whole table under a null id.
 
@@ -87,9 +123,8 @@ def approx_institution_authors(spark: SparkSession, data_dir: str) -> DataFrame:
         return F.hll_sketch_agg(F.xxhash64(column), PROFILE_SKETCH_BITS)
 
     authorships = Corpus(spark, data_dir).table("works_authorships")
-    sketches = authorships.groupBy("institution_id").agg(
-        sketch("author_id").alias("authors"), sketch("work_id").alias("works")
-    )
+    by_institution = authorships.groupBy("institution_id")
+    sketches = save(by_institution.agg(sketch("author_id").alias("authors"), sketch("work_id").alias("works")))
     overall = sketches.selectExpr("string(NULL)", "hll_union_agg(authors)", "hll_union_agg(works)")
     return (
         sketches.where("institution_id IS NOT NULL")

@@ -34,3 +34,20 @@ EXACT_INSTITUTION_AUTHORS_SQL = """
     SELECT institution_id, count(DISTINCT author_id) AS authors, count(DISTINCT work_id) AS works
     FROM works_authorships GROUP BY ROLLUP (institution_id)
     HAVING institution_id IS NOT NULL OR grouping(institution_id) = 1"""
+
+AUTHOR_MOBILITY_FLOWS_SQL = statement("""
+    WITH held AS (
+        SELECT author_id, publication_year AS year, list(DISTINCT institution_id) AS later
+        FROM works_authorships JOIN top_works ON id = work_id
+        WHERE institution_id <> '' AND publication_year IS NOT NULL GROUP BY ALL),
+    changes AS (
+        SELECT year, [x FOR x IN earlier IF x NOT IN later] AS dropped, [x FOR x IN later IF x NOT IN earlier] AS added
+        FROM (SELECT *, lag(later) OVER (PARTITION BY author_id ORDER BY year) AS earlier FROM held)),
+    flows AS (
+        SELECT from_institution, to_institution, year, count(*) AS author_count,
+               sum(1 / (len(dropped) * len(added))) AS fractional_authors
+        FROM changes, unnest(dropped) AS d(from_institution), unnest(added) AS a(to_institution) GROUP BY ALL)
+    SELECT flows.*, f.country_code AS from_country, t.country_code AS to_country
+    FROM flows
+    LEFT JOIN catalog_names f ON f.entity = 'institutions' AND f.id = from_institution
+    LEFT JOIN catalog_names t ON t.entity = 'institutions' AND t.id = to_institution""")

@@ -7,11 +7,11 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom import settings
-from citeloom.functions.text import calendar_date, identifier_key, string_list
+from citeloom.functions.text import calendar_date, string_list
 from citeloom.operators.joins import KeySet, join_many_to_many, rows_matching, skew_join
 from citeloom.operators.sizing import reused
 from citeloom.operators.versions import LATEST, one_per_key
+from citeloom.plans.identifiers import PREFIXES, comparable_key, titles_and_identifiers
 from citeloom.sources.corpus import Corpus
 
 _SERIES_KINDS = ("author", "concept", "institution", "publisher", "source")
@@ -67,16 +67,10 @@ def author_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 def doi_pmid_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The works that each request of kind ``doi`` or ``pmid`` names, whatever its case and prefix."""
     corpus = Corpus(spark, data_dir)
-    prefixes = {"doi": settings.DOI_PREFIX.get(spark), "pmid": settings.PMID_PREFIX.get(spark)}
-    key = F.coalesce(
-        *(F.when(F.col("kind") == kind, identifier_key(F.col("wanted"), prefix)) for kind, prefix in prefixes.items())
-    ).alias("key")
-    requests = corpus.requests(*prefixes).select("request_id", "kind", key)
-
-    works, ids = corpus.latest({"works": ["title"], "works_ids": list(prefixes)})
-    known = ids.unpivot("work_id", list(prefixes), "kind", "wanted").select("work_id", "kind", key).dropna()
-    asked = skew_join(known, requests.select("kind", "key").distinct(), "kind", "key", how="left_semi")
-    hits = reused(asked.join(works.toDF("work_id", "title"), "work_id"))
+    requests = corpus.requests(*PREFIXES).select("request_id", "kind", comparable_key(spark))
+    works, known = titles_and_identifiers(corpus)
+    asked = reused(rows_matching(known, "key", requests.select("key")))
+    hits = reused(asked.join(rows_matching(works, "id", asked.select("work_id")).toDF("work_id", "title"), "work_id"))
     matches = hits.groupBy("kind", "key").agg(F.count("*").alias("matches"))
     counted = reused(skew_join(requests, matches, "kind", "key", how="left").fillna(0, ["matches"]))
     return (

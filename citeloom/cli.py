@@ -17,6 +17,7 @@ from citeloom.analytics import (
     citations,
     coauthorship,
     collaborators,
+    derived,
     impact,
     institutions,
     learning,
@@ -30,8 +31,9 @@ from citeloom.model.tables import SECOND_COPIES
 from citeloom.operators.versions import FIRST, LATEST
 from citeloom.plans.archive import archive_mirror
 from citeloom.plans.convert import convert
+from citeloom.plans.identifiers import IDENTIFIER_INDEX, write_identifier_index
 from citeloom.plans.layout import ValidationError, sort_and_promote, sort_folder, write_second_copy
-from citeloom.plans.merge import upsert
+from citeloom.plans.merge import apply_delta, upsert
 from citeloom.plans.refresh import refresh
 from citeloom.runs import conversion, sorting, updates
 from citeloom.session import build_session
@@ -54,6 +56,7 @@ _QUERY_MODULES = (
     coauthorship,
     publishers,
     learning,
+    derived,
     audits,
     conversion,
     sorting,
@@ -81,6 +84,8 @@ def _convert(spark: SparkSession, args: argparse.Namespace) -> None:
         files_per_entity=args.files_per_entity,
         strict=args.strict,
         recent_only=args.recent_only,
+        since=args.since,
+        pinned=args.pinned,
         workers=args.workers,
     )
 
@@ -90,8 +95,8 @@ def _archive(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _sort(spark: SparkSession, args: argparse.Namespace) -> None:
-    statuses = sort_folder(spark, args.warehouse, args.into, only=args.only, row_group_rows=args.row_group_rows)
-    for table, status in statuses.items():
+    options = {"only": args.only, "row_group_rows": args.row_group_rows, "pinned": args.pinned}
+    for table, status in sort_folder(spark, args.warehouse, args.into, **options).items():
         print(table, status)
 
 
@@ -100,7 +105,10 @@ def _promote(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _copy(spark: SparkSession, args: argparse.Namespace) -> None:
-    write_second_copy(spark, args.warehouse, args.name)
+    if args.name == IDENTIFIER_INDEX:
+        write_identifier_index(spark, args.warehouse)
+    else:
+        write_second_copy(spark, args.warehouse, args.name)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -108,6 +116,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     changes.groupBy("entity", "change").count().orderBy("entity", "change").show(3 * len(ENTITIES))
 
 
+def _apply(spark: SparkSession, args: argparse.Namespace) -> None:
+    apply_delta(Warehouse(spark, args.delta), Warehouse(spark, args.warehouse))
+
+
 def _upsert(spark: SparkSession, args: argparse.Namespace) -> None:
     lines = spark.read.schema(LINE_SCHEMA).parquet(args.lines)
     merged = upsert(Warehouse(spark, args.warehouse), lines, args.entity, tidy=args.tidy, strict=args.strict)
@@ -160,7 +172,8 @@ def _tables(spark: SparkSession, args: argparse.Namespace) -> None:
         print(*warehouse.superseded_paths(), sep="\n")
     else:
         for table in warehouse.tables:
-            print(table, *warehouse.paths(table))
+            remark = ["(with replaced rows until sorted)"] if warehouse.has_replaced_rows(table) else []
+            print(table, *warehouse.paths(table), *remark)
 
 
 def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
@@ -197,6 +210,7 @@ def build_parser() -> argparse.ArgumentParser:
     converting.add_argument("--keep", choices=(FIRST, LATEST), default=FIRST, help="which record of an id wins")
     converting.add_argument("--files-per-entity", type=int, default=0, help="a trial on the first files; 0 is all")
     converting.add_argument("--recent-only", action="store_true", help="write a delta of new and rewritten files")
+    converting.add_argument("--since", metavar="FOLDER", help="start the first delta after this conversion")
     converting.add_argument("--workers", type=int, default=8, help="entities converted at a time")
     command("archive", _archive, "store the snapshot's raw lines for audits and replays", "snapshot", "warehouse")
 
@@ -206,10 +220,13 @@ def build_parser() -> argparse.ArgumentParser:
     promoting = command("promote", _promote, "sort on trial, validate, replace", "warehouse", "table", "trial_folder")
     for subparser in (sorting_tables, promoting):
         subparser.add_argument("--row-group-rows", type=int)
+    for subparser in (converting, sorting_tables):
+        subparser.add_argument("--pinned", action="store_true", help="keep each table at <table>.parquet from now on")
     copying = command("copy", _copy, "store a table a second time in another order", "warehouse")
-    copying.add_argument("name", choices=SECOND_COPIES)
+    copying.add_argument("name", choices=[*SECOND_COPIES, IDENTIFIER_INDEX])
 
     refreshing = command("refresh", _refresh, "follow a sync of the snapshot", "snapshot", "warehouse")
+    command("apply", _apply, "merge the delta of a recent-only conversion", "delta", "warehouse")
     merging = command("upsert", _upsert, "merge a Parquet table of newer lines", "lines", "warehouse")
     merging.add_argument("entity", choices=ENTITIES)
     merging.add_argument("--tidy", action="store_true", help="also drop repeated ids and sort again")

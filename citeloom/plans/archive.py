@@ -19,6 +19,7 @@ from citeloom.sources.listings import as_listing, file_changes, files_by_entity
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror, numbered_from_one
 from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.versions import archive_note, fingerprint, source_note
 from citeloom.sources.warehouse import Warehouse
 
 
@@ -39,6 +40,9 @@ def archive_mirror(mirror: Mirror, warehouse: Warehouse) -> None:
         recent = [path for path, change in changes.items() if change != "removed"]
         fresh = numbered_from_one(save(mirror.lines(recent), folder))
         retired = rows_matching(archived.lines(), "path", retracted) if archived else fresh.limit(0)
+        for entity, files in listed.items():
+            if fingerprint(files) != warehouse.notes.get(archive_note(entity)):
+                draft.notes[archive_note(entity)] = draft.notes[source_note(entity)] = fingerprint(files)
         is_catalog = F.col("entity").isin(*CATALOG_ENTITIES)
         run_together(
             spark,

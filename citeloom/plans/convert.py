@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -20,6 +19,7 @@ from citeloom.sources.listings import as_listing, file_changes, files_by_entity
 from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import PLACE, in_snapshot_files, only_records, parse_for_tables, table_rows
 from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.versions import entity_note, fingerprint, source_note, versions_name, versions_of_records
 from citeloom.sources.warehouse import Draft, Warehouse
 
 log = logging.getLogger(__name__)
@@ -29,11 +29,6 @@ PROGRESS_NOTE = "conversion"
 DELTA_NOTE = "holds_delta"
 
 
-def entity_note(entity: str) -> str:
-    """The key under which an entity's finished conversion is noted, with its run, options, tables and files."""
-    return f"converted_{entity}"
-
-
 def _log_table(name: str) -> None:
     log.info("writing %s", name)
 
@@ -48,6 +43,8 @@ def convert(
     files_per_entity: int = 0,
     strict: bool = False,
     recent_only: bool = False,
+    since: str | None = None,
+    pinned: bool = False,
     workers: int = 8,
     on_table: Callable[[str], None] = _log_table,
 ) -> Warehouse:
@@ -60,10 +57,12 @@ def convert(
     Args:
         tables: the tables to write; by default the 33 core tables.
         keep: ``first`` keeps all works and authors and the first record per id of the other
-            entities. ``latest`` keeps the latest record per id of all, as a refresh requires.
+            entities. ``latest`` keeps the latest record per id of all.
         files_per_entity: for a trial, read only so many files of each entity; 0 reads all.
         strict: fail on a line that is no JSON object instead of quarantining it.
         recent_only: write only a delta, see :func:`convert_recent`.
+        since: a converted folder whose files the first delta leaves out.
+        pinned: keep each table at ``<output>/<table>.parquet`` from now on, for other engines to read.
         workers: how many entities are converted at the same time; 1 takes them strictly in order.
         on_table: called with the name of each table before it is written, to report progress.
     """
@@ -73,19 +72,22 @@ def convert(
         raise ValueError("files_per_entity must not be negative; 0 reads all files")
     if recent_only and files_per_entity:
         raise ValueError("a delta takes all recent files; files_per_entity cannot limit it")
+    if pinned if recent_only else since:
+        raise ValueError("since goes only with recent_only, and pinned only without it")
     mirror = snapshot if isinstance(snapshot, Mirror) else Mirror(spark, snapshot)
     warehouse = Warehouse(spark, output)
     if recent_only:
-        return convert_recent(mirror, warehouse, tables=tables, strict=strict, workers=workers, on_table=on_table)
+        options = {"tables": tables, "strict": strict, "workers": workers, "on_table": on_table}
+        return convert_recent(mirror, warehouse, processed=since and _files_taken(Warehouse(spark, since)), **options)
     if warehouse.notes.get(DELTA_NOTE):
         raise ValueError(f"{warehouse.root} holds deltas; a full conversion needs a folder of its own")
 
     wanted = tables_by_entity(tables)
     listed = files_by_entity(mirror.listing(list(wanted)))
     files = {entity: listed[entity][: files_per_entity or None] for entity in wanted}
-    options = {"keep": keep, "strict": strict}
+    options = {"keep": keep, "strict": strict, "pinned": pinned}
     goals = {
-        entity: options | {"tables": [table.name for table in group], "files": _fingerprint(files[entity])}
+        entity: options | {"tables": [table.name for table in group], "files": fingerprint(files[entity])}
         for entity, group in wanted.items()
     }
     run, finished = _start_run(warehouse, goals)
@@ -93,8 +95,10 @@ def convert(
 
     def convert_entity(entity: str) -> None:
         with warehouse.draft() as draft:
+            draft.pinned.update(goals[entity]["tables"] if pinned else ())
             writer.write(draft, wanted[entity], to_read=files[entity], processed=files[entity])
             draft.notes[entity_note(entity)] = {"run": run, **goals[entity]}
+            draft.notes[source_note(entity)] = goals[entity]["files"]
 
     run_together(spark, [partial(convert_entity, entity) for entity in wanted if entity not in finished], workers)
     with warehouse.draft() as draft:
@@ -147,7 +151,7 @@ def extract_tables(lines: DataFrame, output: str, tables: Sequence[str], keep: s
 
     def extract(draft: Draft, entity: str, group: Sequence[Table]) -> None:
         records = only_records(parse_for_tables(use_all_cores(in_snapshot_files(lines, [entity]), *PLACE), group))
-        if kept := _kept_version(entity, keep):
+        if kept := kept_version(entity, keep):
             records = one_per_key(records, ["id"], PLACE, kept)
         with scratch_folder(spark, entity) as folder:
             if len(group) > 1:
@@ -165,12 +169,15 @@ def tables_by_entity(names: Sequence[str] | None) -> dict[str, list[Table]]:
     return {entity: group for entity, group in groups.items() if group}
 
 
-def _kept_version(entity: str, keep: str) -> str | None:
+def kept_version(entity: str, keep: str) -> str | None:
+    """Which record of an id an entity's tables hold under the option ``keep``; None if they hold all."""
     return keep if keep == LATEST or entity in CATALOG_ENTITIES else None
 
 
-def _fingerprint(files: Sequence[Row]) -> str:
-    return hashlib.sha256(repr([tuple(file) for file in files]).encode()).hexdigest()
+def _files_taken(converted: Warehouse) -> DataFrame:
+    if PROGRESS_NOTE not in converted.notes:
+        raise ValueError(f"{converted.root} holds no conversion to start from")
+    return read_ledger(converted, FILES)
 
 
 def _start_run(warehouse: Warehouse, goals: Mapping[str, dict]) -> tuple[int, set[str]]:
@@ -205,14 +212,18 @@ class _EntityWriter:
             draft.write(name, in_few_files(rows))
 
         def write_tables(stage: Stage) -> None:
-            records = stage.records(_kept_version(entity, self.keep))
+            records = stage.records(kept_version(entity, self.keep))
             run_together(spark, [partial(write_one, table.name, table_rows(records, table)) for table in tables])
 
         def write_ledgers(stage: Stage) -> None:
             ledgers = {QUARANTINE: stage.rejected(), ORIGINS: stage.origins(), FILES: as_listing(spark, processed)}
             run_together(spark, [partial(write_one, ledger_name(name, entity), rows) for name, rows in ledgers.items()])
 
+        def write_versions(stage: Stage) -> None:
+            if not kept_version(entity, self.keep):
+                write_one(versions_name(entity), versions_of_records(stage.records_of(stage.repeated_ids()), tables))
+
         with scratch_folder(spark, entity) as folder:
             lines = self.mirror.lines([file.path for file in to_read])
             stage = Stage(lines, tables, folder, renumber=True, strict=self.strict)
-            run_together(spark, [partial(write_tables, stage), partial(write_ledgers, stage)])
+            run_together(spark, [partial(step, stage) for step in (write_tables, write_ledgers, write_versions)])

@@ -20,7 +20,7 @@ from citeloom.model.tables import SECOND_COPIES
 from citeloom.operators.ordering import order_summary, range_sorted
 from citeloom.session import run_together
 from citeloom.sources.files import FileStore, literal_path
-from citeloom.sources.warehouse import Draft, Warehouse, write_parquet
+from citeloom.sources.warehouse import ROW_INDEX, Draft, Warehouse, write_parquet
 
 SORTED = "sorted"
 SKIPPED = "skipped"
@@ -49,9 +49,13 @@ class Layout:
         return cls(table.sort_keys, rows, table.searched_by)
 
     def arrange(self, scan: DataFrame) -> DataFrame:
-        """Sort a Parquet scan, nulls last. The row index breaks ties, so one key's rows can span many files."""
-        order = [F.asc_nulls_last(key) for key in (*self.keys, "_tie")]
-        return range_sorted(scan.selectExpr("*", "_metadata.row_index AS _tie"), order).drop("_tie")
+        """Sort a Parquet scan, or a table read with its row index, nulls last.
+
+        The row index breaks ties, so one key's rows can span many files.
+        """
+        if ROW_INDEX not in scan.columns:
+            scan = scan.selectExpr("*", f"_metadata.row_index AS {ROW_INDEX}")
+        return range_sorted(scan, [F.asc_nulls_last(key) for key in (*self.keys, ROW_INDEX)]).drop(ROW_INDEX)
 
     def parquet_options(self) -> dict[str, object]:
         options = {"parquet.block.row.count.limit": self.row_group_rows, "maxRecordsPerFile": 0}
@@ -73,6 +77,7 @@ def sort_folder(
     *,
     only: str | None = None,
     row_group_rows: int | None = None,
+    pinned: bool = False,
     workers: int = 8,
     before_publish: Callable[[str], None] | None = None,
 ) -> dict[str, str]:
@@ -83,6 +88,7 @@ def sort_folder(
     Args:
         only: the one table to sort.
         row_group_rows: rows per row group, instead of each table's own 100,000 or 50,000.
+        pinned: keep each sorted table at ``<table>.parquet`` from now on, for other engines to read.
         before_publish: called with each table's name once it is written; raising discards it.
     """
     stored = _existing(spark, source)
@@ -92,7 +98,8 @@ def sort_folder(
 
     def sort(name: str) -> None:
         with target.draft() as draft:
-            layouts[name].write(draft, name, stored.read(name))
+            draft.pinned.update([name] if pinned else [])
+            layouts[name].write(draft, name, stored.read(name, with_row_index=True))
             if before_publish:
                 before_publish(name)
 
@@ -111,7 +118,7 @@ def write_second_copy(spark: SparkSession, source: str, copy: str, output: str |
     stored = _existing(spark, source)
     target = stored if output is None else Warehouse(spark, output)
     with target.draft() as draft:
-        Layout(keys).write(draft, copy, stored.read(table))
+        Layout(keys).write(draft, copy, stored.read(table, with_row_index=True))
         draft.notes[copy] = stored.version_of(table) if target.root == stored.root else None
     return target.read(copy)
 
@@ -123,11 +130,12 @@ def sort_and_promote(production: Warehouse, table: str, trial_folder: str, row_g
     on the same store as the warehouse.
     """
     layout = Layout.of(table, row_group_rows)
-    source = production.read(table)
+    indexed = production.read(table, with_row_index=True)
+    source = indexed.drop(ROW_INDEX)
     trial = FileStore(production.spark, trial_folder).new_folder(table)
     with production.draft() as draft:
         try:
-            write_parquet(layout.arrange(source), trial.path, layout.parquet_options())
+            write_parquet(layout.arrange(indexed), trial.path, layout.parquet_options())
         except BaseException:
             trial.remove()
             raise

@@ -6,42 +6,39 @@ from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from citeloom import settings
-from citeloom.model import TABLES, Table, table_named
-from citeloom.operators.joins import SkewJoin, skew_join
+from citeloom.model import ENTITIES, TABLES, Table, table_named
+from citeloom.operators.joins import skew_join
 from citeloom.operators.sizing import in_few_files, is_small, use_all_cores
 from citeloom.operators.versions import LATEST
+from citeloom.plans.convert import DELTA_NOTE
 from citeloom.plans.layout import Layout
-from citeloom.plans.ledger import QUARANTINE, ledger_name
+from citeloom.plans.ledger import ORIGINS, QUARANTINE, ledger_name
 from citeloom.plans.staging import Stage
 from citeloom.session import run_together
 from citeloom.sources.corpus import top_rows
-from citeloom.sources.files import OwnFolder, decoded_path, literal_path
+from citeloom.sources.files import OwnFolder
 from citeloom.sources.records import PLACE, in_snapshot_files, table_rows
-from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.scratch import save, save_counted, scratch_folder
+from citeloom.sources.versions import MERGED, source_note, versions_name
 from citeloom.sources.warehouse import Draft, Warehouse
 
 
 def replace_rows(draft: Draft, table: str, keys: DataFrame, rows: DataFrame) -> None:
     """Drop the stored rows that match a row of ``keys`` on its columns, and add ``rows``.
 
-    Only files that hold such a row are rewritten, so the cost follows the change and not the table.
-    Small files are always rewritten, which keeps repeated merges from piling them up.
+    Only the new rows and the keys are written, so the cost follows the change and not the table; the next
+    sort folds them in. A pinned table is written whole, and so is a small one, which is cheaper to read so.
     """
-    warehouse = draft.warehouse
-    if table not in warehouse:
+    if table not in draft.warehouse:
         draft.write(table, in_few_files(rows))
         return
-    stored, untouched = warehouse.read(table), []
-    by_key = SkewJoin(stored, *keys.columns)
-    if not is_small(stored):
-        touched, untouched = _split_files(warehouse, stored, keys, by_key)
-        # Without any path, a reader with a schema gives no rows.
-        stored = warehouse.spark.read.schema(stored.schema).parquet(*map(literal_path, touched))
-    remaining = by_key.join(stored, keys, "left_anti").select(*stored.columns)
-    draft.write(table, in_few_files(remaining.unionByName(rows, allowMissingColumns=True)), keeping=untouched)
+    stored = draft.warehouse.read(table)
+    if table in draft.pinned or is_small(stored):
+        remaining = skew_join(stored, keys, *keys.columns, how="left_anti").select(*stored.columns)
+        draft.write(table, in_few_files(remaining.unionByName(rows, allowMissingColumns=True)))
+    else:
+        draft.supersede(table, in_few_files(keys), in_few_files(rows))
 
 
 def upsert(
@@ -84,7 +81,9 @@ def upsert(
                 replace_rows(draft, table.name, ids, rows)
 
         quarantine = partial(merge_quarantine, draft, entity, stage.rejected())
-        run_together(spark, [*(partial(merge, table) for table in targets), quarantine])
+        forget = partial(_forget_versions, draft, entity, merged_ids)
+        run_together(spark, [*(partial(merge, table) for table in targets), quarantine, forget])
+        draft.notes[source_note(entity)] = MERGED
     return merged_ids
 
 
@@ -93,10 +92,43 @@ def merge_quarantine(draft: Draft, entity: str, rejected: DataFrame) -> None:
     replace_rows(draft, ledger_name(QUARANTINE, entity), rejected.select(*PLACE), rejected)
 
 
-def copy_tables(source: Warehouse, output: str, tables: Sequence[str]) -> Warehouse:
+def apply_delta(delta: Warehouse, warehouse: Warehouse) -> None:
+    """Replace the rows of every id in a delta, the result of a recent-only conversion, by the delta's.
+
+    As in an upsert the delta's records count as the newest, and nothing is retracted; a refresh does that.
+    """
+    if not delta.notes.get(DELTA_NOTE):
+        raise ValueError(f"{delta.root} holds no delta")
+    entities = [entity for entity in ENTITIES if ledger_name(ORIGINS, entity) in delta]
+    tables = [table for table in TABLES.values() if table.entity in entities and table.name in warehouse]
+    if missing := [table.name for table in tables if table.name not in delta]:
+        raise ValueError(f"the delta lacks {', '.join(missing)}, which would go stale")
+    with scratch_folder(warehouse.spark, "delta") as folder, warehouse.draft() as draft:
+        steps = []
+        for entity in entities:
+            ids, count = save_counted(delta.read(ledger_name(ORIGINS, entity)).select("id").distinct(), folder)
+            steps.append(partial(merge_quarantine, draft, entity, delta.read(ledger_name(QUARANTINE, entity))))
+            if count:
+                draft.notes[source_note(entity)] = MERGED
+                steps.append(partial(_forget_versions, draft, entity, ids))
+                steps += [
+                    partial(replace_rows, draft, table.name, ids.toDF(table.key), delta.read(table.name))
+                    for table in tables
+                    if table.entity == entity
+                ]
+        run_together(warehouse.spark, steps)
+
+
+def _forget_versions(draft: Draft, entity: str, ids: DataFrame) -> None:
+    if (ledger := versions_name(entity)) in draft.warehouse:
+        replace_rows(draft, ledger, ids, draft.warehouse.read(ledger).limit(0))
+
+
+def copy_tables(source: Warehouse, output: str, tables: Sequence[str], pinned: bool = False) -> Warehouse:
     """Copy tables into another warehouse, to work on them without touching the originals."""
     copy = Warehouse(source.spark, output)
     with copy.draft() as draft:
+        draft.pinned.update(tables if pinned else ())
         run_together(source.spark, [lambda name=name: draft.write(name, source.read(name)) for name in tables])
     return copy
 
@@ -106,17 +138,3 @@ def _rewrite_tidy(draft: Draft, table: Table, ids: DataFrame, rows: DataFrame, f
         remaining = skew_join(draft.warehouse.read(table.name), ids, table.key, how="left_anti")
         rows = rows.unionByName(top_rows(remaining, table) if table.is_main else remaining, allowMissingColumns=True)
     Layout.of(table.name).write(draft, table.name, save(rows, folder))
-
-
-def _split_files(
-    warehouse: Warehouse, stored: DataFrame, keys: DataFrame, by_key: SkewJoin
-) -> tuple[list[str], list[str]]:
-    """The files of a table that have to be rewritten, and the others. Only key columns are read."""
-    small_file = int(settings.SMALL_INPUT_BYTES.get(warehouse.spark)) // 4
-    placed = stored.select(*keys.columns, "_metadata.file_path", "_metadata.file_size")
-    marked = by_key.join(placed, keys.withColumn("hit", F.lit(True)), "left")
-    verdicts = marked.groupBy("file_path").agg(F.expr(f"any(hit IS NOT NULL OR file_size < {small_file}) AS rewrite"))
-    touched, untouched = [], []
-    for path, rewrite in verdicts.select(decoded_path(F.col("file_path")), "rewrite").collect():
-        (touched if rewrite else untouched).append(warehouse.store.qualified(path))
-    return touched, sorted(untouched)

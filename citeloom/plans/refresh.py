@@ -5,106 +5,171 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from citeloom.model import ENTITIES, TABLES
-from citeloom.operators.joins import skew_join
+from citeloom.model import ENTITIES, TABLES, Table
+from citeloom.operators.joins import KeySet, rows_matching, skew_join
 from citeloom.operators.sizing import in_few_files, reused
-from citeloom.operators.versions import LATEST
-from citeloom.plans.convert import entity_note
+from citeloom.operators.versions import FIRST
+from citeloom.plans.convert import kept_version
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, ledger_name, read_ledger
 from citeloom.plans.merge import replace_rows
 from citeloom.plans.staging import Stage
 from citeloom.session import run_together
+from citeloom.sources.files import OwnFolder
 from citeloom.sources.listings import as_listing, file_changes, files_by_entity
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror
-from citeloom.sources.records import table_rows
+from citeloom.sources.records import PLACE, table_rows
 from citeloom.sources.scratch import save, scratch_folder
-from citeloom.sources.warehouse import Draft, Warehouse
+from citeloom.sources.versions import (
+    MERGED,
+    as_versions,
+    entity_note,
+    fingerprint,
+    rows_in_versions,
+    source_note,
+    versions_name,
+    versions_of_records,
+)
+from citeloom.sources.warehouse import ROW_INDEX, Draft, Warehouse
+
+_CHANGE = "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change"
 
 
 def refresh(mirror: Mirror, warehouse: Warehouse, *, strict: bool = False) -> DataFrame:
-    """Make the tables equal to a rebuild from the mirror's latest records, reading few of its files.
+    """Make the tables equal to a new conversion of the mirror with the same options, reading few of its files.
 
-    New and rewritten files are read. An unchanged file is read again only if one of its records takes
-    over from a later one that vanished. All tables and the listing are published together. Returns
-    entity, id and change (inserted, updated or deleted) of the ids whose rows changed.
+    New and rewritten files are read. Where one record per id is kept, an unchanged file is read again only if
+    one of its records takes over from one that vanished; where all are kept, never. All tables and the listing
+    are published together. Returns entity, id and change (inserted, updated or deleted) of the ids whose rows
+    changed.
     """
     spark = warehouse.spark
     entities = _refreshable_entities(warehouse)
     listed = files_by_entity(mirror.listing(entities))
     changes = file_changes(read_ledger(warehouse, FILES), listed)
 
+    def refresh_entity(draft: Draft, entity: str, own: Mapping[str, str]) -> DataFrame:
+        with scratch_folder(spark, entity) as folder:
+            changed = _EntityRefresh(draft, mirror, entity, own, strict, folder).run(listed[entity])
+        return changed.select(F.lit(entity).alias("entity"), "id", "change")
+
     with warehouse.draft() as draft:
         steps = []
         for entity in entities:
-            own = {path: change for path, change in changes.items() if path.startswith(f"data/{entity}/")}
-            if own:
-                steps.append(partial(_refresh_entity, draft, mirror, entity, listed[entity], own, strict))
+            if own := {path: change for path, change in changes.items() if path.startswith(f"data/{entity}/")}:
+                steps.append(partial(refresh_entity, draft, entity, own))
         changed = run_together(spark, steps)
     return reduce(DataFrame.union, changed, literal_rows(spark, [], "entity string, id string, change string"))
 
 
 def _refreshable_entities(warehouse: Warehouse) -> list[str]:
     notes = {entity: note for entity in ENTITIES if (note := warehouse.notes.get(entity_note(entity)))}
-    if not notes or any(note["keep"] != LATEST for note in notes.values()):
-        raise ValueError(f"{warehouse.root} must be converted with keep={LATEST!r} before it can be refreshed")
+    if not notes:
+        raise ValueError(f"{warehouse.root} must be converted before it can be refreshed")
     for name, table in TABLES.items():
         # The ledgers describe an entity's last conversion, and so say nothing of a table from an earlier one.
         if name in warehouse and table.entity in notes and name not in notes[table.entity]["tables"]:
             raise ValueError(f"{name} would go stale; convert it together with the other tables of {table.entity}")
+    for entity, note in notes.items():
+        is_traced = versions_name(entity) in warehouse and warehouse.notes.get(source_note(entity)) != MERGED
+        if not kept_version(entity, note["keep"]) and not is_traced:
+            raise ValueError(f"not all rows of {entity} can be traced to a snapshot file; convert them again")
     return list(notes)
 
 
-def _refresh_entity(
-    draft: Draft, mirror: Mirror, entity: str, listed: Sequence[Row], changes: Mapping[str, str], strict: bool
-) -> DataFrame:
-    spark, warehouse = mirror.spark, draft.warehouse
-    tables = [TABLES[name] for name in warehouse.notes[entity_note(entity)]["tables"]]
-    retracted = literal_rows(spark, [(path,) for path, change in changes.items() if change != "new"], "path string")
-
-    with scratch_folder(spark, entity) as folder:
-
-        def stage_files(paths: Sequence[str], strict: bool = False) -> Stage:
-            return Stage(mirror.lines(paths), tables, folder, renumber=True, strict=strict)
-
-        fresh = stage_files([path for path, change in changes.items() if change != "removed"], strict)
-        changed = save(_changed_ids(warehouse.read(ledger_name(ORIGINS, entity)), retracted, fresh.origins()))
-        records = fresh.records(LATEST)
-        winning_files = changed.select("path").dropna().distinct().collect()
-        if taking_over := [file.path for file in winning_files if file.path not in changes]:
-            records = records.unionByName(stage_files(taking_over).records(LATEST))
-        winners = save(records.join(changed, ["id", "path"], "left_semi"), folder)
-
-        steps = [
-            partial(replace_rows, draft, table.name, changed.select("id").toDF(table.key), table_rows(winners, table))
-            for table in tables
-        ]
-        steps += [
-            partial(replace_rows, draft, ledger_name(ORIGINS, entity), retracted, fresh.origins()),
-            partial(replace_rows, draft, ledger_name(QUARANTINE, entity), retracted, fresh.rejected()),
-            partial(draft.write, ledger_name(FILES, entity), in_few_files(as_listing(spark, listed))),
-        ]
+class _EntityRefresh:
+    """The changes that the new, rewritten and removed files of one entity make to a draft."""
+
+    def __init__(
+        self, draft: Draft, mirror: Mirror, entity: str, changes: Mapping[str, str], strict: bool, folder: OwnFolder
+    ):
+        self._draft, self._mirror, self._entity, self._changes, self._folder = draft, mirror, entity, changes, folder
+        self._note = draft.warehouse.notes[entity_note(entity)]
+        self._tables = [TABLES[name] for name in self._note["tables"]]
+        self._fresh = self._stage([path for path, change in changes.items() if change != "removed"], strict)
+        retracted = [path for path, change in changes.items() if change != "new"]
+        self._retracted = literal_rows(mirror.spark, zip(retracted), "path string")
+
+    def run(self, listed: Sequence[Row]) -> DataFrame:
+        """Write the tables and ledgers, and return the ids whose rows changed with their ``change``."""
+        draft, entity, spark = self._draft, self._entity, self._mirror.spark
+        keep = kept_version(entity, self._note["keep"])
+        changed, replacements = self._one_record_per_id(keep) if keep else self._all_records()
+        replacements[ledger_name(ORIGINS, entity)] = self._retracted, self._fresh.origins()
+        replacements[ledger_name(QUARANTINE, entity)] = self._retracted, self._fresh.rejected()
+        steps = [partial(replace_rows, draft, name, *replacement) for name, replacement in replacements.items()]
+        steps.append(partial(draft.write, ledger_name(FILES, entity), in_few_files(as_listing(spark, listed))))
         run_together(spark, steps)
-    return changed.select(F.lit(entity).alias("entity"), "id", "change")
-
-
-def _changed_ids(known: DataFrame, retracted: DataFrame, fresh: DataFrame) -> DataFrame:
-    """The ids whose latest record differs before and after the sync, with the ``path`` of the new one."""
-    # At most one row per processed file.
-    gone = F.broadcast(retracted.withColumn("is_gone", F.lit(True)))
-    flagged = known.join(gone, "path", "left").selectExpr(*fresh.columns, "true AS before", "is_gone IS NULL AS after")
-    arrived = fresh.selectExpr("*", "false AS before", "true AS after")
-    affected = reused(flagged.where("NOT after").union(arrived).select("id").distinct())
-    versions = skew_join(flagged, affected, "id", how="left_semi").unionByName(arrived)
-    latest = versions.groupBy("id").agg(
-        F.expr("max(struct(path, line_no, digest)) FILTER (WHERE before) AS old"),
-        F.expr("max(struct(path, line_no, digest)) FILTER (WHERE after) AS new"),
-    )
-    return latest.where("old.digest IS DISTINCT FROM new.digest").selectExpr(
-        "id",
-        "CASE WHEN old IS NULL THEN 'inserted' WHEN new IS NULL THEN 'deleted' ELSE 'updated' END AS change",
-        "new.path",
+        files = fingerprint(listed)
+        draft.notes.update({entity_note(entity): self._note | {"files": files}, source_note(entity): files})
+        return changed
+
+    def _one_record_per_id(self, keep: str) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
+        """Replace the rows of every id whose winning record is another one now."""
+        winner = f"{'min' if keep == FIRST else 'max'}(struct(path, line_no, digest))"
+        compared = _before_and_after(self._history(), winner).where("old.digest IS DISTINCT FROM new.digest")
+        changed = save(compared.selectExpr("id", _CHANGE, "new.path"))
+        records = self._fresh.records(keep)
+        winning_files = changed.select("path").dropna().distinct().collect()
+        if taking_over := [file.path for file in winning_files if file.path not in self._changes]:
+            records = records.unionByName(self._stage(taking_over).records(keep))
+        winners = save(records.join(changed, ["id", "path"], "left_semi"), self._folder)
+        ids = changed.select("id")
+        return changed, {table.name: (ids.toDF(table.key), table_rows(winners, table)) for table in self._tables}
+
+    def _all_records(self) -> tuple[DataFrame, dict[str, tuple[DataFrame, DataFrame]]]:
+        """Add the fresh rows. An id that lost a record loses all its rows and gets back those of its other ones."""
+        warehouse, ledger = self._draft.warehouse, versions_name(self._entity)
+        history = save(self._history(), self._folder)
+        counts = (F.count_if(side).alias(f"records_{side}") for side in ("before", "after"))
+        ids = save(_before_and_after(history, "sum(CAST(digest AS decimal(38, 0)))", *counts))
+        losing = save(history.where("NOT after").select("id").distinct(), self._folder)
+        staying = rows_matching(warehouse.read(ledger), "id", losing).join(self._retracted, "path", "left_anti")
+        staying, fresh = save(staying, self._folder), self._fresh.records()
+        replacements = {
+            table.name: (losing.toDF(table.key), table_rows(fresh, table).union(rows_in_versions(staying, table)))
+            for table in self._tables
+        }
+
+        repeated = ids.where("records_after > 1")
+        no_longer_alone = repeated.where("records_before = 1").select("id")
+        joined = save(history.where("before AND after").join(no_longer_alone, "id").select("id", *PLACE), self._folder)
+        arrived = versions_of_records(self._fresh.records_of(repeated.select("id")), self._tables)
+        replacements[ledger] = self._retracted, arrived.unionByName(self._versions_of_stored(joined))
+        return ids.where("old IS DISTINCT FROM new").selectExpr("id", _CHANGE), replacements
+
+    def _versions_of_stored(self, places: DataFrame) -> DataFrame:
+        """Ledger rows for records that have been the only one of their id, and so gave all its stored rows."""
+        warehouse = self._draft.warehouse
+        listed = warehouse.read(versions_name(self._entity)).where("ordinal IS NULL")
+        places = save(places.join(listed, list(PLACE), "left_anti").select("id", *PLACE), self._folder)
+        ids = KeySet(places.select("id"))
+
+        def placed_rows(table: Table) -> DataFrame:
+            stored = warehouse.read(table.name, table.schema, with_row_index=True)
+            rows = rows_matching(stored.withColumnRenamed(ROW_INDEX, "ordinal"), table.key, ids)
+            return rows.join(places.withColumnRenamed("id", table.key), table.key)
+
+        return as_versions(places, {table.name: placed_rows(table) for table in self._tables})
+
+    def _history(self) -> DataFrame:
+        """Every record of the ids that the sync touched, and whether it is there ``before`` and ``after``."""
+        known, fresh = self._draft.warehouse.read(ledger_name(ORIGINS, self._entity)), self._fresh.origins()
+        flagged = known.join(self._retracted.withColumn("is_gone", F.lit(True)), "path", "left")
+        flagged = flagged.selectExpr(*fresh.columns, "true AS before", "is_gone IS NULL AS after")
+        arrived = fresh.selectExpr("*", "false AS before", "true AS after")
+        affected = reused(flagged.where("NOT after").union(arrived).select("id").distinct(), self._folder)
+        return skew_join(flagged, affected, "id", how="left_semi").unionByName(arrived)
+
+    def _stage(self, paths: Sequence[str], strict: bool = False) -> Stage:
+        return Stage(self._mirror.lines(paths), self._tables, self._folder, renumber=True, strict=strict)
+
+
+def _before_and_after(history: DataFrame, aggregate: str, *more: Column) -> DataFrame:
+    """For each id, an aggregate of its records before the sync (``old``) and after it (``new``)."""
+    return history.groupBy("id").agg(
+        F.expr(f"{aggregate} FILTER (WHERE before) AS old"), F.expr(f"{aggregate} FILTER (WHERE after) AS new"), *more
     )

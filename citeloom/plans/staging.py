@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.model import Table
-from citeloom.operators.sizing import is_small
+from citeloom.operators.joins import SkewJoin
+from citeloom.operators.sizing import is_small, measured
 from citeloom.operators.versions import one_per_key
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.mirror import numbered_from_one
@@ -60,6 +61,13 @@ class Stage:
         superseded = places.join(one_per_key(places, ["id"], PLACE, keep), list(PLACE), "left_anti")
         return records.join(save(superseded.select(*PLACE), self._folder), list(PLACE), "left_anti")
 
+    def records_of(self, ids: DataFrame) -> DataFrame:
+        """All records of the given distinct ids, saved, with their true line numbers."""
+        return save(SkewJoin(self._parsed, "id").join(only_records(self._numbered), ids, "left_semi"), self._folder)
+
+    def repeated_ids(self) -> DataFrame:
+        return measured(only_records(self._parsed).groupBy("id").count().where("count > 1").select("id"))
+
     @cached_property
     def _numbered(self) -> DataFrame:
         return numbered_from_one(self._parsed) if self._renumber else self._parsed

@@ -13,7 +13,7 @@ from citeloom.analytics.collaborators import DEFAULT_AUTHOR
 from citeloom.model import CATALOG_ENTITIES, CORE_TABLES, ENTITIES, TABLES, tables_of
 from citeloom.operators.sizing import use_all_cores
 from citeloom.operators.versions import LATEST
-from citeloom.plans.convert import convert, convert_recent, entity_note, extract_tables
+from citeloom.plans.convert import convert, convert_recent, extract_tables
 from citeloom.plans.deploy import collaborators_from_snapshot
 from citeloom.plans.ledger import FILES, ORIGINS, QUARANTINE, read_ledger
 from citeloom.sources.corpus import Corpus
@@ -21,6 +21,7 @@ from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror, write_mirror
 from citeloom.sources.records import PLACE, in_snapshot_files, parse_lines, refuse_bad_json, rejected_lines
 from citeloom.sources.scratch import scratch_folder, scratch_path
+from citeloom.sources.versions import entity_note
 from citeloom.sources.warehouse import Warehouse
 
 YEAR_TABLES = [table.name for table in CORE_TABLES if table.source == "counts_by_year"]

@@ -238,3 +238,13 @@ SNAPSHOT_TO_COAUTHORS_SQL = statement(f"""
     JOIN ({_ROWS["works"]}) w ON w.id = own.work_id
     WHERE own.author_id = 'https://scholar.example/A9000000001'
     GROUP BY a.display_name""")
+
+
+def _keyed(name: str, rows: str) -> str:
+    key = "entity_id" if name.endswith(("_ids", "_counts_by_year")) else "#1"
+    date = "NULL" if "_" in name or name == "works" else "updated_date"
+    return f"SELECT '{name}' AS table_name, {key} AS entity_id, {date} AS updated_date FROM ({rows})"
+
+
+# Every row of the 33 tables by its table, id and date of update.
+KEYED_ROWS_SQL = statement(" UNION ALL ".join(_keyed(name, rows) for name, rows in _ROWS.items()))

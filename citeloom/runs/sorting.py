@@ -22,7 +22,7 @@ from citeloom.sources.files import OwnFolder
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save, scratch_folder
 from citeloom.sources.task_files import row_groups
-from citeloom.sources.warehouse import Warehouse
+from citeloom.sources.warehouse import Warehouse, data_files
 
 # The lookups that layouts serve: table, kind of request, and the order that suits it.
 LOOKUPS = (
@@ -31,14 +31,11 @@ LOOKUPS = (
     ("works_authorships", "author", ("author_id", "work_id")),
 )
 
-# A table with fewer row groups than this has little to skip, however it is sorted.
-MIN_TRIAL_ROW_GROUPS = 16
-
 
 def sort_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort every table of the folder into another one, and verify the order of each."""
     output = output_folder(spark, output)
-    statuses = sort_folder(spark, data_dir, output)
+    statuses = sort_folder(spark, data_dir, output, pinned=True)
     written = Warehouse(spark, output)
 
     def summary(name: str) -> DataFrame:
@@ -52,7 +49,7 @@ def sort_tables(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def sort_validate_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sort a copy of works on trial, validate and promote it; each row tells where its id begins."""
-    production = copy_tables(Warehouse(spark, data_dir), output_folder(spark, output), ["works"])
+    production = copy_tables(Warehouse(spark, data_dir), output_folder(spark, output), ["works"], pinned=True)
     sort_and_promote(production, "works", f"{production.root}/_trial")
     works = production.read("works")
     return skew_join(works, stored_ranges(works, ["id"]).select("id", "first_position"), "id")
@@ -90,26 +87,27 @@ def sort_skipping_report(spark: SparkSession, data_dir: str, row_group_rows: int
     ``share_read`` is the share of a table's rows that the average lookup cannot skip by statistics.
     ``sort_advised`` says that the order alone would at least halve it.
 
-    The trial sort uses ``row_group_rows``, or else the table's own size, or less if that would leave
-    only a few groups. Whenever that is not the table's own size, the present order is also measured
-    in such groups (``regrouped``), so that smaller groups are not mistaken for a better order.
+    The trial is the sort that ``sort`` would write with the same ``row_group_rows``. If that is not the table's
+    own size, the present order is also measured in such groups (``regrouped``), so that smaller groups are not
+    mistaken for a better order.
     """
     corpus = Corpus(spark, data_dir)
     case = ["table_name", "lookup_column", "layout"]
 
     def measure(folder: OwnFolder, name: str, kind: str, keys: tuple[str, ...]) -> list[tuple[DataFrame, DataFrame]]:
         stored, usual = corpus.ordered_by(name, keys[0]), TABLES[name].row_group_rows
-        layout = Layout(keys, row_group_rows or min(usual, max(stored.count() // MIN_TRIAL_ROW_GROUPS, 100)))
+        layout = Layout(keys, row_group_rows or usual)
         trial = Warehouse(spark, f"{folder.path}/{keys[0]}")
         with trial.draft() as draft:
-            layout.write(draft, "after", stored)
+            layout.write(draft, "after", corpus.warehouse.read(name, with_row_index=True))
             if layout.row_group_rows != usual:
                 draft.write("regrouped", stored, layout.parquet_options())
         scans = {"before": stored} | {label: trial.read(label) for label in trial.tables}
         wanted, measured = corpus.requested_ids(kind).toDF("key"), []
         for label, scan in scans.items():
             labels = {column: F.lit(value) for column, value in zip(case, (name, keys[0], label))}
-            measured.append((row_groups(scan, keys[0]).withColumns(labels), wanted.withColumns(labels)))
+            groups = row_groups(spark, data_files(scan), keys[0])
+            measured.append((groups.withColumns(labels), wanted.withColumns(labels)))
         return measured
 
     with scratch_folder(spark, "trial") as folder:

@@ -2,23 +2,32 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from citeloom.model import CORE_TABLES, Table
 from citeloom.operators.joins import skew_join
+from citeloom.operators.ordering import order_summary
+from citeloom.operators.sizing import measured
 from citeloom.operators.versions import LATEST
 from citeloom.plans.citation_totals import build_citation_totals, update_citation_totals
 from citeloom.plans.convert import convert
+from citeloom.plans.layout import sort_folder
 from citeloom.plans.merge import copy_tables, upsert
 from citeloom.plans.refresh import refresh
 from citeloom.runs.conversion import output_folder, stack, winning_records
 from citeloom.session import run_together
 from citeloom.sources.corpus import Corpus
+from citeloom.sources.files import literal_path
 from citeloom.sources.listings import diff_listings
-from citeloom.sources.mirror import write_mirror
-from citeloom.sources.scratch import scratch_folder
+from citeloom.sources.literals import literal_rows
+from citeloom.sources.mirror import Mirror, write_mirror
+from citeloom.sources.scratch import save, scratch_folder
+from citeloom.sources.warehouse import Warehouse
 
 WORK_CHILD_TABLES = (
     "works_authorships",
@@ -37,23 +46,7 @@ def sync_file_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_after_sync(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Build the tables as they were before the last sync, refresh them, and tell what became of each id."""
-    corpus = Corpus(spark, data_dir)
-    diff = sync_file_diff(spark, data_dir)
-
-    def of_files(lines: DataFrame, *changes: str) -> DataFrame:
-        paths = diff.where(F.col("change").isin(*changes)).select("path")
-        return skew_join(lines.select("path", "line_no", "line"), paths, "path", how="left_semi")
-
-    retired = of_files(corpus.table("retired_lines"), "rewritten", "removed")
-    before = of_files(corpus.lines(), "unchanged").union(retired)
-    with scratch_folder(spark, "mirrors") as folder:
-        previous, current = run_together(
-            spark,
-            [
-                partial(write_mirror, before, f"{folder.path}/previous", corpus.listing("previous")),
-                partial(write_mirror, corpus.lines(), f"{folder.path}/current", corpus.listing("current")),
-            ],
-        )
+    with _mirrors_around_sync(Corpus(spark, data_dir)) as (previous, current):
         warehouse = convert(spark, previous, output_folder(spark, output), keep=LATEST)
         changes = refresh(current, warehouse)
     return (
@@ -63,6 +56,51 @@ def refresh_after_sync(spark: SparkSession, data_dir: str, output: str | None =
     )
 
 
+def update_after_conversion(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert the snapshot before the last sync with the default options, refresh it, and count each id's rows."""
+
+    def rows_per_id(warehouse: Warehouse) -> DataFrame:
+        def keyed(table: Table) -> DataFrame:
+            date = "updated_date" if "updated_date" in table.fields else "string(NULL) AS updated_date"
+            return warehouse.read(table.name).selectExpr(f"'{table.name}' table_name", f"{table.key} entity_id", date)
+
+        by_id = stack(list(map(keyed, CORE_TABLES))).groupBy("table_name", "entity_id")
+        return by_id.agg(F.count("*").alias("row_count"), F.min("updated_date").alias("least_updated_date"))
+
+    with _mirrors_around_sync(Corpus(spark, data_dir)) as (previous, current):
+        warehouse = convert(spark, previous, output_folder(spark, output))
+        before = save(rows_per_id(warehouse).selectExpr("table_name", "entity_id", "row_count AS rows_before"))
+        refresh(current, warehouse)
+    after = rows_per_id(warehouse).withColumnRenamed("row_count", "rows_after")
+    return before.join(after, ["table_name", "entity_id"], "full").fillna(0, ["rows_before", "rows_after"])
+
+
+def publish_plain_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Convert, sort and refresh pinned tables, and tell after each what a plain reader finds at their fixed paths."""
+    output = output_folder(spark, output)
+
+    def describe(stage: str, name: str) -> tuple:
+        rows = spark.read.parquet(literal_path(f"{output}/{name}.parquet"))
+        key = rows.columns[0]
+        totals = rows.agg(F.count("*"), F.count_distinct(key), F.min(key), F.max(key)).first()
+        disorder = order_summary(rows, [key]).first().out_of_order if stage == "sorted" else None
+        return stage, name, rows.columns, *totals, disorder
+
+    def describe_all(stage: str) -> list[tuple]:
+        return run_together(spark, [partial(describe, stage, table.name) for table in CORE_TABLES])
+
+    with _mirrors_around_sync(Corpus(spark, data_dir)) as (previous, current):
+        convert(spark, previous, output, keep=LATEST, pinned=True)
+        found = describe_all("converted")
+        sort_folder(spark, output)
+        found += describe_all("sorted")
+        refresh(current, Warehouse(spark, output))
+        found += describe_all("refreshed")
+    columns = """stage string, table_name string, column_names array<string>, row_count bigint, id_count bigint,
+        least_id string, greatest_id string, out_of_order bigint"""
+    return literal_rows(spark, found, columns)
+
+
 def upsert_works(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The works table after merging the newer records, each row marked as kept, updated or inserted."""
     return _upsert_main_table(Corpus(spark, data_dir), output, "works", tidy=False)
@@ -98,9 +136,25 @@ def refresh_citation_counts(spark: SparkSession, data_dir: str, output: str | No
     return update_citation_totals(warehouse, corpus.lines("works"))
 
 
+@contextmanager
+def _mirrors_around_sync(corpus: Corpus) -> Iterator[list[Mirror]]:
+    """The archived lines as two mirrors, before and after the last sync, for the length of a ``with`` block."""
+    diff = diff_listings(corpus.listing("previous"), corpus.listing("current"))
+
+    def of_files(lines: DataFrame, *changes: str) -> DataFrame:
+        paths = diff.where(F.col("change").isin(*changes)).select("path")
+        return skew_join(lines.select("path", "line_no", "line"), paths, "path", how="left_semi")
+
+    retired = of_files(corpus.table("retired_lines"), "rewritten", "removed")
+    states = {"previous": of_files(corpus.lines(), "unchanged").union(retired), "current": corpus.lines()}
+    with scratch_folder(corpus.spark, "mirrors") as folder:
+        steps = [partial(write_mirror, states[name], f"{folder.path}/{name}", corpus.listing(name)) for name in states]
+        yield run_together(corpus.spark, steps)
+
+
 def _upsert_main_table(corpus: Corpus, output: str | None, entity: str, tidy: bool) -> DataFrame:
     merged = copy_tables(corpus.warehouse, output_folder(corpus.spark, output), [entity])
     merged_ids = upsert(merged, corpus.lines(entity), entity, tables=[entity], tidy=tidy)
     known = corpus.table(entity).selectExpr("id", "'updated' AS action").distinct()
-    actions = merged_ids.join(known, "id", "left").fillna("inserted", ["action"])
+    actions = measured(merged_ids.join(known, "id", "left").fillna("inserted", ["action"]))
     return skew_join(merged.read(entity), actions, "id", how="left").fillna("kept", ["action"])

@@ -1,5 +1,6 @@
 """What the updates return, in plain DuckDB SQL."""
 
+from citeloom.model import CORE_TABLES
 from citeloom.runs import conversion_sql
 from citeloom.sources.corpus_sql import IS_SNAPSHOT_FILE, classified, columns, statement, string, whole
 
@@ -48,6 +49,42 @@ REFRESH_AFTER_SYNC_SQL = statement(f"""
            path, {columns("doc", string, "display_name")}, {columns("doc", whole, "cited_by_count")}
     FROM earlier FULL JOIN later USING (entity, id)""")
 
+
+def _on_snapshot(state: str, select: str) -> str:
+    """A statement, run on the lines of the ``previous`` or the ``current`` snapshot."""
+    present = "(FROM snapshot_lines UNION ALL FROM catalog_lines) JOIN diff USING (path)"
+    lines = f"FROM {present} WHERE change <> 'removed'"
+    if state == "previous":
+        retired = "retired_lines JOIN diff USING (path) WHERE change IN ('rewritten', 'removed')"
+        lines = f"FROM {present} WHERE change = 'unchanged' UNION ALL FROM {retired}"
+    return f"""(
+        WITH diff AS ({SYNC_FILE_DIFF_SQL}), state AS MATERIALIZED (SELECT path, line_no, line FROM ({lines}))
+        FROM (WITH snapshot_lines AS (FROM state), catalog_lines AS (FROM state LIMIT 0) FROM ({select})))"""
+
+
+_ROWS_PER_ID = f"""SELECT table_name, entity_id, count(*) AS row_count, min(updated_date) AS least_updated_date
+                   FROM ({conversion_sql.KEYED_ROWS_SQL}) GROUP BY ALL"""
+
+UPDATE_AFTER_CONVERSION_SQL = f"""
+    SELECT table_name, entity_id, coalesce(earlier.row_count, 0) AS rows_before,
+           coalesce(later.row_count, 0) AS rows_after, later.least_updated_date
+    FROM {_on_snapshot("previous", _ROWS_PER_ID)} earlier
+    FULL JOIN {_on_snapshot("current", _ROWS_PER_ID)} later USING (table_name, entity_id)"""
+
+PUBLISH_PLAIN_TABLES_SQL = f"""
+    SELECT stage, table_name, column_names, count(entity_id) AS row_count, count(DISTINCT entity_id) AS id_count,
+           min(entity_id) AS least_id, max(entity_id) AS greatest_id,
+           if(stage = 'sorted', 0, NULL)::BIGINT AS out_of_order
+    FROM (SELECT *, unnest(['converted', 'sorted', 'refreshed']) AS stage, stage = 'refreshed' AS is_current
+          FROM (VALUES {", ".join(repr((table.name, table.columns)) for table in CORE_TABLES)})
+               AS declared(table_name, column_names))
+    LEFT JOIN (SELECT *, false AS is_current
+               FROM {_on_snapshot("previous", _of_latest_records(conversion_sql.KEYED_ROWS_SQL))}
+               UNION ALL SELECT *, true
+               FROM {_on_snapshot("current", _of_latest_records(conversion_sql.KEYED_ROWS_SQL))})
+    USING (table_name, is_current)
+    GROUP BY ALL"""
+
 UPSERT_WORKS_SQL = _merged("works", "FROM works", conversion_sql.FLATTEN_WORKS_SQL)
 
 UPSERT_AUTHORS_SQL = _merged("authors", statement("FROM top_authors"), conversion_sql.FLATTEN_AUTHORS_SQL)

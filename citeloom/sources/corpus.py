@@ -12,13 +12,18 @@ from citeloom import settings
 from citeloom.functions.text import with_prefix
 from citeloom.model import CATALOG_ENTITIES, ENTITIES, TABLES, Table, table_named
 from citeloom.model.tables import SECOND_COPIES
-from citeloom.operators.joins import KeySet, rows_matching
-from citeloom.operators.sizing import use_all_cores
+from citeloom.operators.joins import KeySet, rows_matching, skew_join
+from citeloom.operators.sizing import measured, use_all_cores
 from citeloom.operators.versions import FIRST, LATEST, greatest_rows, one_per_key
 from citeloom.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA
+from citeloom.sources.literals import literal_rows
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files, only_records, parse_for_tables, table_rows
 from citeloom.sources.scratch import save
-from citeloom.sources.warehouse import Warehouse
+from citeloom.sources.versions import archive_note, entity_note, rows_in_versions, source_note, versions_name
+from citeloom.sources.warehouse import ROW_INDEX, Warehouse
+
+# Ids with or without their prefix, as a list or a table of one column.
+Ids = Sequence[str] | DataFrame
 
 # The tables that a data folder may hold besides the flat ones.
 SIDE_TABLE_SCHEMAS = {
@@ -80,26 +85,27 @@ class Corpus:
         table = table_named(name).only(columns)
         if name in self.warehouse or "catalog_lines" not in self.warehouse:
             return self._stored(table, with_ordinal)
-        return table_rows(self._archived_records([table], FIRST), table, with_ordinal)
+        return measured(table_rows(self._archived_records([table], FIRST), table, with_ordinal))
 
     def latest(self, columns: Mapping[str, Sequence[str]], with_ordinal: bool = False) -> list[DataFrame]:
         """Tables of works, or of authors, as of each id's latest record; one per entry of ``columns``.
 
-        They come from one pass over the archived lines. Without an archive they are the stored
-        tables, which hold the latest records if they were converted with ``keep="latest"``. If they
-        hold repeats, a table with one row per record is reduced to its top rows.
+        They come from the stored tables or from one pass over the archived lines, whichever the folder took
+        its newest records into. If stored tables hold several records of an id and do not tell which rows
+        are whose, that is an error rather than a mixed answer.
         """
         tables = [table_named(name).only(wanted) for name, wanted in columns.items()]
-        if "snapshot_lines" not in self.warehouse:
-            return [
-                self._stored(table, with_ordinal) if table.is_list else self.top(table.name, *table.fields)
-                for table in tables
-            ]
+        if not self._reads_archive(tables):
+            return self._latest_stored(tables, with_ordinal)
         records = self._archived_records(tables, LATEST)
         if len(tables) > 1:
             records = save(records)
         return [table_rows(records, table, with_ordinal) for table in tables]
 
+    def latest_version(self, name: str) -> str:
+        """A text that changes whenever :meth:`latest` would give other rows for the table."""
+        return self.warehouse.version_of("snapshot_lines" if self._reads_archive([TABLES[name]]) else name)
+
     def lines(self, *entities: str) -> DataFrame:
         """The archived lines of the snapshot files of the given entities, or of all."""
         entities = entities or ENTITIES
@@ -119,17 +125,60 @@ class Corpus:
         full_id = with_prefix(F.col("wanted"), settings.ID_PREFIX.get(self.spark))
         return requests.where(F.col("kind").isin(*kinds)).withColumn("id", full_id)
 
-    def requested_ids(self, kind: str) -> DataFrame:
-        """The distinct ids asked for in requests of one kind."""
-        return self.requests(kind).select("id").dropna().distinct()
+    def requested_ids(self, kind: str, given: Ids | None = None) -> DataFrame:
+        """The distinct ids asked for, with their prefix: those ``given``, or else those in requests of one kind."""
+        if given is None:
+            return self.requests(kind).select("id").dropna().distinct()
+        if not isinstance(given, DataFrame):
+            given = literal_rows(self.spark, zip([given] if isinstance(given, str) else given), "id string")
+        full_id = with_prefix(F.col("id"), settings.ID_PREFIX.get(self.spark))
+        return given.toDF("id").select(full_id.alias("id")).dropna().distinct()
 
     def full_id(self, identifier: str) -> str:
         prefix = settings.ID_PREFIX.get(self.spark)
         return prefix + identifier.removeprefix(prefix)
 
+    def _current_conversion(self, entity: str) -> dict | None:
+        """The note of an entity's conversion, unless the folder has taken other records since."""
+        note = self.warehouse.notes.get(entity_note(entity))
+        return note if note and note["files"] == self.warehouse.notes.get(source_note(entity)) else None
+
+    def _reads_archive(self, tables: Sequence[Table]) -> bool:
+        entity, notes = tables[0].entity, self.warehouse.notes
+        conversion = self._current_conversion(entity)
+        if conversion and all(table.name in conversion["tables"] for table in tables):
+            return False
+        return "snapshot_lines" in self.warehouse and notes.get(archive_note(entity)) == notes.get(source_note(entity))
+
+    def _latest_stored(self, tables: Sequence[Table], with_ordinal: bool) -> list[DataFrame]:
+        entity = tables[0].entity
+        rows = [self._stored(table, with_ordinal) for table in tables]
+        note, repeated = self.warehouse.notes.get(entity_note(entity)), None
+        if note and (left_behind := [table.name for table in tables if table.name not in note["tables"]]):
+            raise ValueError(f"{', '.join(left_behind)} was not part of the last conversion of {entity}")
+        if note and note["keep"] != LATEST and versions_name(entity) in self.warehouse:
+            versions = self.warehouse.read(versions_name(entity))
+            places = versions.where("ordinal IS NULL").select("id", *PLACE)
+            repeated = save(one_per_key(places, ["id"], PLACE, LATEST, F.count("*").alias("count")))
+            newest = versions.join(repeated, list(PLACE), "left_semi")
+            rows = [
+                skew_join(stored, repeated.selectExpr(f"id AS {table.key}"), table.key, how="left_anti").union(
+                    rows_in_versions(newest, table, with_ordinal)
+                )
+                for table, stored in zip(tables, rows)
+            ]
+        if not self._current_conversion(entity):
+            untraced = self.table(entity).groupBy("id").count().where("count > 1")
+            if example := (untraced.join(repeated, ["id", "count"], "left_anti") if repeated else untraced).first():
+                raise ValueError(
+                    f"{entity} holds {example['count']} records of {example.id} and does not tell which is the latest;"
+                    " convert or archive the snapshot into this folder"
+                )
+        return rows
+
     def _stored(self, table: Table, with_ordinal: bool) -> DataFrame:
-        ordinal = ["_metadata.row_index AS ordinal"] if with_ordinal else []
-        return self.table(table.name).selectExpr(*table.columns, *ordinal)
+        rows = self.warehouse.read(table.name, TABLES[table.name].schema, with_row_index=with_ordinal)
+        return rows.selectExpr(*table.columns, *([f"{ROW_INDEX} AS ordinal"] if with_ordinal else []))
 
     def _archived_records(self, tables: Sequence[Table], keep: str) -> DataFrame:
         lines = self.lines(tables[0].entity).drop("entity")

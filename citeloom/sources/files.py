@@ -20,6 +20,12 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def is_scannable(path: str) -> bool:
+    """Whether Spark's readers can open a file. They pass over some names, and stumble on a colon in a local one."""
+    name = path.rpartition("/")[2]
+    return not name.startswith(("_", ".")) and ":" not in name
+
+
 def decoded_path(file_path: Column) -> Column:
     """A scan's ``_metadata.file_path`` without its URL encoding."""
     return F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
@@ -49,6 +55,15 @@ class FileStore:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def subfolders(self, folder: str) -> list[str]:
+        entries = self._system.listStatus(self._path(folder))
+        return [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+
+    def files(self, folder: str) -> list[tuple[str, int, int]]:
+        """The name, size and modification time in milliseconds of every file in a folder."""
+        entries = (entry for entry in self._system.listStatus(self._path(folder)) if entry.isFile())
+        return [(entry.getPath().getName(), entry.getLen(), entry.getModificationTime()) for entry in entries]
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -58,7 +73,7 @@ class FileStore:
 
     def create(self, path: str, text: str = "") -> None:
         """Write a new file; an existing one is an error."""
-        stream = self._system.create(self._path(path), False)
+        stream = self._writer_of(path).create(self._path(path), False)
         try:
             stream.write(text.encode())
         finally:
@@ -73,12 +88,17 @@ class FileStore:
         if self._system.exists(destination):
             raise FileExistsError(target)
         self._system.mkdirs(destination.getParent())
-        if not self._system.rename(self._path(source), destination):
+        if not self._writer_of(target).rename(self._path(source), destination):
             raise OSError(f"could not move {source} to {target}")
 
     def new_folder(self, label: str) -> OwnFolder:
         return OwnFolder(self, f"{self.root}/{unique_name(label)}")
 
+    def _writer_of(self, path: str):
+        # The local file system cannot name a checksum file after a name with a colon.
+        lacks_checksum = self.root.startswith("file:") and ":" in path.rpartition("/")[2]
+        return self._system.getRawFileSystem() if lacks_checksum else self._system
+
 
 class OwnFolder:
     """A folder that this run named and fills itself: the only thing the library ever removes."""

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime, timedelta
 from functools import partial
+from itertools import chain
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,13 +13,13 @@ from pyspark.sql import functions as F
 
 from citeloom.model import ENTITIES
 from citeloom.operators.ordering import range_sorted
-from citeloom.operators.sizing import cores_worth_using, input_bytes, is_small, task_count, use_all_cores
+from citeloom.operators.sizing import cluster_width, cores_worth_using, input_bytes, is_small, task_count, use_all_cores
 from citeloom.session import run_together
-from citeloom.sources.files import FileStore, decoded_path, literal_path
+from citeloom.sources.files import FileStore, decoded_path, is_scannable, literal_path
 from citeloom.sources.listings import LISTING_COLUMNS, LISTING_SCHEMA
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.records import LINE_SCHEMA, PLACE, in_snapshot_files
-from citeloom.sources.task_files import concatenate
+from citeloom.sources.task_files import concatenate, unpack_lines
 
 # A file of more than one task's share of the input is outsized, unless it is smaller than this.
 MIN_OUTSIZED_BYTES = 16 << 20
@@ -46,8 +48,16 @@ class Mirror:
 
         ``line_no`` counts up within a file from an arbitrary start; see :func:`numbered_from_one`.
         Gzip cannot be split, so one task unpacks a file; the lines of an outsized file are then
-        dealt to all tasks, because parsing them is most of the work.
+        dealt to all tasks, because parsing them is most of the work. Files whose names Spark's reader
+        would pass over, such as ``_1.gz``, are unpacked by Python tasks.
         """
+        lines = self._scan(list(filter(is_scannable, paths)))
+        if others := [path for path in paths if not is_scannable(path)]:
+            unpacked = unpack_lines(self.spark, self.root, others).repartition(cluster_width(self.spark), *PLACE)
+            return lines.union(in_snapshot_files(unpacked))
+        return lines
+
+    def _scan(self, paths: Sequence[str]) -> DataFrame:
         if not paths:
             return literal_rows(self.spark, [], f"entity string, {LINE_SCHEMA}")
         text = self.spark.read.text([literal_path(f"{self.root}/{path}") for path in paths], lineSep="\n")
@@ -62,15 +72,17 @@ class Mirror:
     def _list_folders(self, entities: Sequence[str]) -> DataFrame:
         if not self._store.exists(f"{self.root}/data"):
             raise FileNotFoundError(f"{self.root} is no snapshot: it has no data folder")
-        present = [entity for entity in self._store.names(f"{self.root}/data") if entity in entities]
-        if not present:
-            return literal_rows(self.spark, [], LISTING_SCHEMA)
-        reader = self.spark.read.format("binaryFile").options(recursiveFileLookup=True, pathGlobFilter="*.gz")
-        return reader.load([literal_path(f"{self.root}/data/{entity}") for entity in present]).selectExpr(
-            f"substring(path, {len(self.root) + 2}) AS path",
-            "length AS size_bytes",
-            "timestampadd(MICROSECOND, unix_micros(modificationTime), timestamp_ntz'1970-01-01') AS modified_at",
-        )
+        present = [f"data/{name}" for name in self._store.subfolders(f"{self.root}/data") if name in entities]
+        folders = [f"{above}/{name}" for above in present for name in self._store.subfolders(f"{self.root}/{above}")]
+
+        def files_in(folder: str) -> list[tuple]:
+            return [
+                (f"{folder}/{name}", size, datetime(1970, 1, 1) + timedelta(milliseconds=modified))
+                for name, size, modified in self._store.files(f"{self.root}/{folder}")
+            ]
+
+        listed = run_together(self.spark, [partial(files_in, folder) for folder in folders])
+        return literal_rows(self.spark, chain(*listed), LISTING_SCHEMA)
 
 
 def _placed(text: DataFrame) -> DataFrame:
@@ -83,7 +95,7 @@ def numbered_from_one(stored: DataFrame) -> DataFrame:
     """Give true line numbers to a stored copy of all the rows of :meth:`Mirror.lines`."""
     # One row per file read, so no more than the list of paths that was handed to the reader.
     starts = stored.groupBy("path").min("line_no").collect()
-    offsets = F.broadcast(literal_rows(stored.sparkSession, starts, "path string, start bigint"))
+    offsets = literal_rows(stored.sparkSession, starts, "path string, start bigint")
     return stored.join(offsets, "path").withColumn("line_no", F.expr("line_no - start + 1")).drop("start")
 
 

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+import codecs
+import gzip
 import re
 import shutil
 import sys
 import uuid
 from collections.abc import Sequence
+from itertools import count
 from urllib.parse import quote, unquote
 
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark import cloudpickle
@@ -39,16 +43,38 @@ def concatenate(spark: SparkSession, paths: Sequence[str], folder: str) -> str:
     return spark.range(1, numPartitions=1).mapInPandas(copy, "path string").collect()[0].path
 
 
-def row_groups(scan: DataFrame, column: str) -> DataFrame:
-    """One row per row group of a stored table: its size, and the least and greatest ``column`` if known."""
+def unpack_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """The lines (path, line_no, line) of gzip files below ``root``, as Spark's text reader would give them."""
+
+    def unpack(batches):
+        for batch in batches:
+            for path in batch["path"].to_pylist():
+                yield from _read_lines(root, path)
+
+    files = literal_rows(spark, zip(paths), "path string").repartition(len(paths))
+    return files.mapInArrow(unpack, "path string, line_no bigint, line string")
+
+
+def _read_lines(root: str, path: str):
+    store, file = _locate(f"{root}/{path}")
+    numbers = count(1)
+    with store.open_input_stream(file, compression=None) as packed, gzip.open(packed) as text:
+        if text.peek(len(codecs.BOM_UTF8)).startswith(codecs.BOM_UTF8):
+            text.read(len(codecs.BOM_UTF8))
+        while lines := text.readlines(8 << 20):
+            bare = pa.array([line.removesuffix(b"\n") for line in lines]).view(pa.string())
+            yield pa.record_batch({"path": [path] * len(bare), "line_no": [next(numbers) for _ in lines], "line": bare})
+
+
+def row_groups(spark: SparkSession, uris: Sequence[str], column: str) -> DataFrame:
+    """One row per row group of some Parquet files: its size, and the least and greatest ``column`` if known."""
 
     def describe(batches):
         for batch in batches:
             if groups := [group for uri in batch["file"] for group in _read_footer(unquote(uri), column)]:
                 yield pd.DataFrame(groups)
 
-    files = literal_rows(scan.sparkSession, zip(scan.inputFiles()), "file string")
-    return files.mapInPandas(describe, ROW_GROUP_SCHEMA)
+    return literal_rows(spark, zip(uris), "file string").mapInPandas(describe, ROW_GROUP_SCHEMA)
 
 
 def _read_footer(file: str, column: str):

@@ -3,40 +3,57 @@
 Jobs never overwrite. They write ordinary Parquet into a new ``batch-*`` folder and then add one
 small numbered file to ``_releases``, which says where every table now is. Readers follow the newest
 release, so they never see half a table, and an interrupted job leaves the previous state readable,
-also on object stores that cannot rename a folder atomically.
+also on object stores that cannot rename a folder atomically. An update adds its rows and the keys that
+they replace; a read leaves out the replaced rows, and a sort writes the table without them.
 
-A plain folder of ``<table>.parquet`` files or folders is a warehouse too. One application should
-write to a warehouse at a time.
+A *pinned* table is instead always complete at ``<table>.parquet``, where any engine can read it. Each new
+version is written whole, released, and renamed to that path; the former one is kept in ``replaced-*``.
+Tables found at such a path are pinned, so a plain folder of them is a warehouse too.
+
+One application should write to a warehouse at a time.
 """
 
 from __future__ import annotations
 
 import json
 import threading
-from collections.abc import Iterator, Mapping, Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from citeloom.sources.files import FileStore, literal_path
+from citeloom.sources.files import FileStore, literal_path, unique_name
+
+# A row's index in its file, which tells the order of the rows that one record gave.
+ROW_INDEX = "_row_index"
+
+_KEYS_SUFFIX = ".replaced-keys"
 
 _publishing = threading.Lock()
 
 
 class ConcurrentWriteError(RuntimeError):
-    """Another job replaced a table while this one was working on it."""
+    """Another job or tool wrote a table that this one was working with."""
 
 
 @dataclass(frozen=True)
 class Release:
-    """One state of a warehouse: relative paths and schema per table, and what jobs noted with them."""
+    """One state of a warehouse: relative paths and schema per table, and what jobs noted with them.
+
+    ``replaces`` gives the key columns for each path of a table that replaces rows of the paths before it.
+    """
 
     number: int = 0
     paths: dict[str, list[str]] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
     notes: dict[str, object] = field(default_factory=dict)
+    replaces: dict[str, list[str]] = field(default_factory=dict)
+    pinned: list[str] = field(default_factory=list)
 
 
 def write_parquet(rows: DataFrame, path: str, options: Mapping[str, object] | None = None) -> None:
@@ -44,6 +61,11 @@ def write_parquet(rows: DataFrame, path: str, options: Mapping[str, object] | No
     rows.write.options(**(options or {})).parquet(path, compression="snappy")
 
 
+def data_files(table: DataFrame) -> list[str]:
+    """The URIs of the files that hold the rows of a table that was read from a warehouse."""
+    return [file for file in table.inputFiles() if not file.rpartition("/")[0].endswith(_KEYS_SUFFIX)]
+
+
 class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -63,23 +85,50 @@ class Warehouse:
         return self.release.notes
 
     def paths(self, table: str) -> list[str]:
-        """The folders and files that make up a table, for any Parquet reader."""
+        """The folders and files that hold a table's rows, among them any that :meth:`has_replaced_rows` tells of."""
         if table not in self:
             raise FileNotFoundError(f"{self.root} has no table {table}")
-        return [f"{self.root}/{path}" for path in self.release.paths[table]]
+        released, fixed = [f"{self.root}/{path}" for path in self.release.paths[table]], self._fixed_path(table)
+        if table in self.release.pinned:
+            # A version is at its released path until it has been renamed.
+            return released if self.store.exists(released[0]) else [fixed]
+        if fixed not in released and self.store.exists(fixed):
+            raise ConcurrentWriteError(f"{fixed} was put beside the released table {table}; move one of them away")
+        return released
+
+    def has_replaced_rows(self, table: str) -> bool:
+        """Whether a table's files hold rows that updates have replaced, which only :meth:`read` leaves out."""
+        return any(path in self.release.replaces for path in self.release.paths[table])
 
     def version_of(self, table: str) -> str:
-        """A text that changes whenever the table does, also if another tool replaces a plain one."""
+        """A text that changes whenever the table does, also if another tool replaces a pinned one."""
+        modified = self.store.modified_at(self.paths(table)[-1])
         # Every write adds a path of its own at the end.
-        newest = self.paths(table)[-1]
-        return f"{newest.removeprefix(self.root)}@{self.store.modified_at(newest)}"
-
-    def read(self, table: str, schema: StructType | str | None = None) -> DataFrame:
-        """A table as of the release that this object was opened at, or has published last."""
-        reader = self.spark.read
-        if schema or table in self.release.schemas:
-            reader = reader.schema(schema or StructType.fromJson(self.release.schemas[table]))
-        return reader.parquet(*map(literal_path, self.paths(table)))
+        return f"/{self.release.paths[table][-1]}@{modified}"
+
+    def read(self, table: str, schema: StructType | str | None = None, with_row_index: bool = False) -> DataFrame:
+        """A table as of the release that this object was opened at, or has published last; a pinned one as it is."""
+        paths = self.paths(table)
+        if not schema and table in self.release.schemas and table not in self.release.pinned:
+            schema = StructType.fromJson(self.release.schemas[table])
+
+        def scan(*folders: str) -> DataFrame:
+            rows = (self.spark.read.schema(schema) if schema else self.spark.read).parquet(*map(literal_path, folders))
+            return rows.selectExpr("*", f"_metadata.row_index AS {ROW_INDEX}") if with_row_index else rows
+
+        if not self.has_replaced_rows(table):
+            return scan(*paths)
+        layers, replaced = [[]], defaultdict(list)
+        for path, relative in zip(paths, self.release.paths[table]):
+            if keys := self.release.replaces.get(relative):
+                replaced[tuple(keys)].append(scan(path + _KEYS_SUFFIX).select(*keys, F.lit(len(layers)).alias("_by")))
+                layers.append([])
+            layers[-1].append(path)
+        rows = reduce(DataFrame.union, (scan(*some).withColumn("_layer", F.lit(at)) for at, some in enumerate(layers)))
+        for keys, parts in replaced.items():
+            newer = reduce(DataFrame.union, parts)
+            rows = rows.join(newer, [*(rows[key] == newer[key] for key in keys), F.expr("_layer < _by")], "left_anti")
+        return rows.drop("_layer")
 
     @contextmanager
     def draft(self) -> Iterator[Draft]:
@@ -99,7 +148,7 @@ class Warehouse:
             # After any other error the release may have reached the store, so its data has to stay.
             folder.remove()
             raise
-        if not draft.paths:
+        if not self.store.names(folder.path):
             folder.remove()
 
     def superseded_paths(self) -> list[str]:
@@ -109,18 +158,18 @@ class Warehouse:
         while no job is running.
         """
         used = {path for table in self.tables for path in self.paths(table)}
-        partly_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)}
+        used |= {f"{self.root}/{path}{_KEYS_SUFFIX}" for path in self.release.replaces}
+        partly_used = {path.rsplit("/", levels)[0] for path in used for levels in (1, 2)} | {self.root}
 
         def unused(path: str) -> Iterator[str]:
             if path in partly_used:
                 for name in self.store.names(path):
-                    if name.startswith("batch-") or name.endswith(".parquet"):
+                    if name.startswith(("batch-", "replaced-")) or name.endswith((".parquet", _KEYS_SUFFIX)):
                         yield from unused(f"{path}/{name}")
             elif path not in used:
                 yield path
 
-        tops = [name for name in self.store.names(self.root) if name.startswith("batch-") or name.endswith(".parquet")]
-        return [path for name in tops for path in unused(f"{self.root}/{name}")]
+        return list(unused(self.root))
 
     def _newest_release(self) -> Release:
         published = [name for name in self.store.names(f"{self.root}/_releases") if name.endswith(".json")]
@@ -128,13 +177,17 @@ class Warehouse:
         if published:
             release = Release(**json.loads(self.store.read_text(f"{self.root}/_releases/{published[-1]}")))
         for name in self.store.names(self.root):
-            if name.endswith(".parquet"):
-                release.paths.setdefault(name.removesuffix(".parquet"), [name])
+            if name.endswith(".parquet") and (table := name.removesuffix(".parquet")) not in release.pinned:
+                if release.paths.setdefault(table, [name]) == [name]:
+                    release.pinned.append(table)
         return release
 
     def _release_path(self, number: int) -> str:
         return f"{self.root}/_releases/{number:010d}.json"
 
+    def _fixed_path(self, table: str) -> str:
+        return f"{self.root}/{table}.parquet"
+
     def _publish(self, draft: Draft, base: Release) -> None:
         with _publishing:
             is_outdated = self.store.exists(self._release_path(self.release.number + 1))
@@ -142,19 +195,36 @@ class Warehouse:
             for table in draft.paths:
                 if newest.paths.get(table) != base.paths.get(table):
                     raise ConcurrentWriteError(f"{table} in {self.root} changed while it was being rewritten")
-            relative = {
-                table: [path.removeprefix(f"{self.root}/") for path in paths] for table, paths in draft.paths.items()
-            }
+            paths, replaces = newest.paths | draft.paths, newest.replaces | draft.replaces
             release = Release(
-                newest.number + 1, newest.paths | relative, newest.schemas | draft.schemas, newest.notes | draft.notes
+                newest.number + 1,
+                paths,
+                newest.schemas | draft.schemas,
+                newest.notes | draft.notes,
+                {path: replaces[path] for some in paths.values() for path in some if path in replaces},
+                sorted({*newest.pinned, *(draft.pinned & draft.paths.keys())}),
             )
             self.store.create(f"{draft.folder}/_release", json.dumps(asdict(release)))
             self.store.move(f"{draft.folder}/_release", self._release_path(release.number))
             self.release = release
+            self._put_pinned_in_place()
+
+    def _put_pinned_in_place(self) -> None:
+        """Rename released versions to their fixed paths, also those that an interrupted job did not get to."""
+        kept = f"{self.root}/{unique_name('replaced')}"
+        for table in self.release.pinned:
+            (current,), fixed = self.paths(table), self._fixed_path(table)
+            if current != fixed:
+                if self.store.exists(fixed):
+                    self.store.move(fixed, f"{kept}/{table}.parquet")
+                self.store.move(current, fixed)
 
 
 class Draft:
-    """Writes that no reader sees yet. Different tables may be written from different threads."""
+    """Writes that no reader sees yet. Different tables may be written from different threads.
+
+    A table that is added to ``pinned`` before it is written is kept at its fixed path from then on.
+    """
 
     def __init__(self, warehouse: Warehouse, folder: str):
         self.warehouse = warehouse
@@ -162,25 +232,39 @@ class Draft:
         self.paths: dict[str, list[str]] = {}
         self.schemas: dict[str, dict] = {}
         self.notes: dict[str, object] = {}
+        self.replaces: dict[str, list[str]] = {}
+        self.pinned = set(warehouse.release.pinned)
 
-    def write(
-        self, table: str, rows: DataFrame, options: Mapping[str, object] | None = None, keeping: Sequence[str] = ()
-    ) -> None:
-        """Make ``rows``, together with the table's stored paths in ``keeping``, its new content."""
+    def write(self, table: str, rows: DataFrame, options: Mapping[str, object] | None = None) -> None:
+        """Make ``rows`` the table's new content."""
         write_parquet(rows, self._target(table), options)
-        self._record(table, rows.schema, keeping)
+        self._record(table, rows.schema)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.write(table, rows, keeping=self.warehouse.paths(table) if table in self.warehouse else ())
+        if table not in self.warehouse:
+            self.write(table, rows)
+        elif table in self.pinned:
+            self.write(table, self.warehouse.read(table).unionByName(rows, allowMissingColumns=True))
+        else:
+            self.write(table, rows)
+            self.paths[table] = self.warehouse.release.paths[table] + self.paths[table]
+
+    def supersede(self, table: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Append to a stored table, and hide its earlier rows that match a row of ``keys`` on its columns."""
+        if table in self.pinned:
+            raise ValueError(f"{table} is pinned, and so has to be written whole")
+        self.append(table, self.warehouse.read(table).limit(0).unionByName(rows, allowMissingColumns=True))
+        write_parquet(keys, self._target(table) + _KEYS_SUFFIX)
+        self.replaces[self.paths[table][-1]] = keys.columns
 
     def adopt(self, table: str, folder: str, schema: StructType) -> None:
         """Make a Parquet folder that this run wrote on the same store the table's new content."""
         self.warehouse.store.move(folder, self._target(table))
-        self._record(table, schema, ())
+        self._record(table, schema)
 
     def _target(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 
-    def _record(self, table: str, schema: StructType, keeping: Sequence[str]) -> None:
-        self.paths[table] = [*keeping, self._target(table)]
+    def _record(self, table: str, schema: StructType) -> None:
+        self.paths[table] = [self._target(table).removeprefix(f"{self.warehouse.root}/")]
         self.schemas[table] = schema.jsonValue()

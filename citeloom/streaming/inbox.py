@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from citeloom.sources.files import FileStore, OwnFolder, literal_path
+from citeloom.sources.files import FileStore, OwnFolder, is_scannable, literal_path
 from citeloom.sources.mirror import Mirror, numbered_from_one
 from citeloom.sources.records import LINE_SCHEMA, in_snapshot_files
 from citeloom.sources.scratch import save, scratch_folder
@@ -26,19 +27,29 @@ def unpack_into_inbox(mirror: Mirror, inbox: str, every: str | None = None) -> S
     """Start a stream that delivers the lines of each gzip file to ``inbox`` when it first appears in the mirror.
 
     A delivery is renamed into place, so the inbox needs a store that renames folders atomically.
-    Files that are later rewritten or removed go unnoticed here; a refresh follows those.
+    Files that are later rewritten or removed go unnoticed here; a refresh follows those. Spark does not
+    notice a file with a name such as ``_1.gz``, so these are looked for at the start and with every batch.
     """
     spark, store = mirror.spark, FileStore(mirror.spark, inbox)
 
-    def deliver(files: DataFrame, number: int) -> None:
-        delivery = f"{store.root}/delivery-{number:010d}"
+    def deliver(name: str, paths: list[str]) -> None:
+        delivery = f"{store.root}/delivery-{name}"
         if store.exists(delivery):
             return
-        paths = [file.path for file in files.collect()]
         with scratch_folder(spark, "lines") as folder, store.new_folder("_incoming") as incoming:
             write_parquet(numbered_from_one(save(mirror.lines(paths), folder)).drop("entity"), incoming.path)
             store.move(incoming.path, delivery)
 
+    def deliver_unscannable() -> None:
+        for file in mirror.listing().collect():
+            if not is_scannable(file.path):
+                deliver(sha256(file.path.encode()).hexdigest(), [file.path])
+
+    def deliver_batch(files: DataFrame, number: int) -> None:
+        deliver(f"{number:010d}", [file.path for file in files.collect() if is_scannable(file.path)])
+        deliver_unscannable()
+
+    deliver_unscannable()
     # The stream only discovers files; their content is never selected.
     found = spark.readStream.load(
         f"{literal_path(mirror.root)}/data/*/*/*.gz",
@@ -47,7 +58,7 @@ def unpack_into_inbox(mirror: Mirror, inbox: str, every: str | None = None) -> S
         maxFilesPerTrigger=FILES_PER_BATCH,
     )
     files = in_snapshot_files(found.selectExpr("substring_index(path, '/', -4) AS path"))
-    return _start(files.writeStream.foreachBatch(deliver), f"{store.root}/_progress", every)
+    return _start(files.writeStream.foreachBatch(deliver_batch), f"{store.root}/_progress", every)
 
 
 def publish_batches(

@@ -91,21 +91,17 @@ def count_daily_updates(
 ) -> StreamingQuery:
     """Keep ``daily_updates``: records and distinct ids per entity and day of the records' own update time.
 
-    No record is too late, so there is no watermark and the ids seen stay in Spark's state store; use
+    No record is too late, so there is no watermark and each day's ids stay in Spark's state store; use
     its RocksDB provider for a large snapshot. The counts themselves have one row per entity and day.
     The first start fixes the state's partitions, by default at the session's shuffle partitions.
     """
     records = only_records(parse_lines(in_snapshot_files(lines), text("updated_date")))
-    # A record leaves two marks, its place and its id; new marks of each kind are what is counted.
-    marks = records.select(
-        "entity",
-        calendar_date(F.substring("updated_date", 1, 10)).alias("update_day"),
-        F.expr("stack(2, false, concat(path, ':', line_no), true, id) AS (is_id, mark)"),
-    )
+    updates = records.select("entity", calendar_date(F.substring("updated_date", 1, 10)).alias("update_day"), "id")
     counts = (
-        marks.dropDuplicates()
+        updates.withColumn("is_new_id", F.lit(False))
+        .union(updates.dropDuplicates().withColumn("is_new_id", F.lit(True)))
         .groupBy("entity", "update_day")
-        .agg(F.expr("count_if(NOT is_id) AS records"), F.expr("count_if(is_id) AS distinct_ids"))
+        .agg(F.expr("count_if(NOT is_new_id) AS records"), F.expr("count_if(is_new_id) AS distinct_ids"))
     )
 
     def apply(batch: DataFrame, draft: Draft, folder: OwnFolder) -> None:

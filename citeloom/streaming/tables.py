@@ -20,6 +20,7 @@ from citeloom.session import run_together
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.records import PLACE, in_snapshot_files, only_records, parse_lines, table_rows
 from citeloom.sources.scratch import save
+from citeloom.sources.versions import MERGED, source_note
 from citeloom.sources.warehouse import Draft, Warehouse
 from citeloom.streaming.inbox import publish_batches
 
@@ -40,6 +41,7 @@ def append_works(
         outputs[ledger_name(QUARANTINE, "works")] = stage.rejected()
         appends = [partial(draft.append, name, in_few_files(rows)) for name, rows in outputs.items()]
         run_together(batch.sparkSession, appends)
+        draft.notes[source_note("works")] = MERGED
 
     return publish_batches(in_snapshot_files(lines, ["works"]), output, "append_works", apply, every)
 
@@ -63,6 +65,7 @@ def upsert_authors(lines: DataFrame, output: str, every: str | None = None) -> S
         records = only_records(parse_lines(batch, authors.fields)).select(*authors.columns, *PLACE)
         newer = newer_than_stored(records, draft, authors.name, folder).drop("replaced")
         replace_rows(draft, authors.name, newer.select("id"), newer)
+        draft.notes[source_note("authors")] = MERGED
 
     return publish_batches(in_snapshot_files(lines, ["authors"]), output, "upsert_authors", apply, every)
 

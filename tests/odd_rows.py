@@ -198,6 +198,7 @@ class _Maker(random.Random):
                 for _ in range(40)
             ],
         }
+        tables["works_funders"] = [(row[0], row[3] or "", row[4]) for row in tables["works_authorships"]]
         return {name: rows + rows[:5] for name, rows in tables.items()}
 
     def requests(self) -> list[tuple]:

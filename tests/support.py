@@ -30,7 +30,7 @@ LOADED_TABLES = (
     "works_primary_locations",
     "works_open_access",
 )
-SCHEMAS = {name: TABLES[name].schema for name in LOADED_TABLES} | SIDE_TABLE_SCHEMAS
+SCHEMAS = {name: TABLES[name].schema for name in (*LOADED_TABLES, "works_funders")} | SIDE_TABLE_SCHEMAS
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -46,10 +46,10 @@ def sample_folder(scale: str) -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], scale)
 
 
-def write_folder(folder: Path, **tables: Iterable[Mapping | Sequence]) -> str:
+def write_folder(folder: Path, archived: bool = True, **tables: Iterable[Mapping | Sequence]) -> str:
     """A data folder with the given rows, as mappings or tuples; the tables not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
-    for name in {*SCHEMAS, *tables}:
+    for name in {*(SCHEMAS if archived else LOADED_TABLES), *tables}:
         columns = [column.split() for column in (SCHEMAS.get(name) or TABLES[name].schema).split(", ")]
         schema = pa.schema([(column, _ARROW_TYPES[sql_type]) for column, sql_type in columns])
         rows = [row if isinstance(row, Mapping) else dict(zip(schema.names, row)) for row in tables.get(name, ())]
@@ -105,6 +105,21 @@ def final_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
+def metric_total(frame: DataFrame, metric: str, node_name: str = "") -> int:
+    """After a frame has been collected, the sum of a metric over the nodes of its plan with such a name."""
+
+    def total(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return total(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return total(node.plan())
+        counts = node.nodeName().startswith(node_name) and node.metrics().contains(metric)
+        below = sum(total(node.children().apply(at)) for at in range(node.children().size()))
+        return below + (node.metrics().apply(metric).value() if counts else 0)
+
+    return total(frame._jdf.queryExecution().executedPlan())
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:

@@ -65,7 +65,9 @@ def test_convert_sort_query_and_refresh(ask, tmp_path, capsys):
 
     collaborators = (["query", tables, "coauthor_counts", "author_id=A1"], "position", "collaborator", "paper_count")
     assert ask(*collaborators) == [(1, "Bo", 2), (2, "Al", 1)]
-    assert ask(["query", tables, "citation_report", *requests], "title", "funders") == [("Two", ["A fund"])]
+    assert ask(["query", tables, "citation_report", *requests], "title", "funders") == [("Two", None)]
+    funded = ["query", tables, "citation_report_with_funders", 'works=["W1"]']
+    assert ask(funded, "title", "funders") == [("Two", ["A fund"])]
     assert ask(["query", tables, "citation_hops", "steps=0", *requests], "hops") == [(0,), (0,)]
     assert ask(["query", tables, "journal_issues"], "source_name", "volume", "work_count") == [("A journal", "3", 2)]
     assert ask(["query", tables, "entity_year_series", *requests], "year", "works_count") == [(2020, 2)]
@@ -80,6 +82,18 @@ def test_convert_sort_query_and_refresh(ask, tmp_path, capsys):
     assert capsys.readouterr().out.count("/batch-") == 3
 
 
+def test_a_delta_starts_from_a_full_conversion_and_is_applied_to_it(ask, tmp_path, files_read):
+    snapshot, tables, delta = (str(tmp_path / name) for name in ("snapshot", "tables", "delta"))
+    write_snapshot(tmp_path / "snapshot", FILES)
+    main(["convert", snapshot, tables, "--tables", "works"])
+    write_snapshot(tmp_path / "snapshot", {snapshot_path("works", 2): [work("W1", "New", []), work("W3", "Three", [])]})
+    files_read.clear()
+    main(["convert", snapshot, delta, "--recent-only", "--since", tables, "--tables", "works"])
+    main(["apply", delta, tables])
+    assert files_read == [snapshot_path("works", 2)]
+    assert ask(["sql", tables, "FROM works"], "title") == [("New",), ("Three",), ("Two",)]
+
+
 def test_the_archive_remembers_the_last_sync(ask, tmp_path, files_read):
     archive = str(tmp_path / "archive")
     main(["archive", write_snapshot(tmp_path / "snapshot", FILES), archive])

@@ -62,6 +62,14 @@ def test_the_first_record_wins_with_its_children_but_works_all_stay(spark, snaps
     ]
 
 
+def test_files_and_folders_with_names_that_spark_hides_are_converted(spark, tmp_path, output, either_size):
+    names = ["a/0.gz", "a/_1.gz", "a/.2.gz", "a/10:30.gz", "_late/0.gz", ".old/_0.gz"]
+    files = {f"data/works/{name}": [f'\ufeff{{"id": "{name}"}}', "{broken"] for name in names}
+    warehouse = convert(spark, write_snapshot(tmp_path / "snapshot", files), output, tables=["works"])
+    assert rows_of(warehouse.read("works"), "id") == sorted(zip(names))
+    assert rows_of(read_ledger(warehouse, QUARANTINE), "path", "line_no") == sorted((path, 2) for path in files)
+
+
 def test_a_rerun_replaces_the_tables(spark, snapshot, output):
     convert(spark, snapshot, output, tables=SOME_TABLES)
     assert convert(spark, snapshot, output, tables=SOME_TABLES).read("works").count() == 3

@@ -137,7 +137,7 @@ def test_the_skipping_report_advises_sorting_only_what_is_unsorted(spark, tmp_pa
         Layout(("id",), 100).write(draft, "works", source.read("works"))
         for name in ("works_authorships", "lookup_requests"):
             draft.write(name, source.read(name))
-    rows = sort_skipping_report(spark, str(tmp_path)).collect()
+    rows = sort_skipping_report(spark, str(tmp_path), row_group_rows=100).collect()
     report = {(row.lookup_column, row.layout): row for row in rows}
 
     assert not report["id", "before"].sort_advised
@@ -147,11 +147,15 @@ def test_the_skipping_report_advises_sorting_only_what_is_unsorted(spark, tmp_pa
         assert before.row_count == after.row_count == source.read("works_authorships").count()
 
 
-def test_no_sort_is_advised_right_after_sorting(spark, tmp_path):
+def test_the_trial_foretells_a_real_sort_after_which_none_is_advised(spark, tmp_path):
+    foretold = sort_skipping_report(spark, sample_folder("sf0.01")).where("layout = 'after'")
     copy_tables(Warehouse(spark, sample_folder("sf0.01")), str(tmp_path), ["lookup_requests"])
     sort_folder(spark, sample_folder("sf0.01"), str(tmp_path))
     write_second_copy(spark, str(tmp_path), "works_authorships_by_author")
-    assert rows_of(sort_skipping_report(spark, str(tmp_path)), "sort_advised") == [(False,)] * 9
+    report = sort_skipping_report(spark, str(tmp_path))
+    costs = ("lookup_column", "files", "row_groups", "row_count", "row_groups_read", "rows_read")
+    assert rows_of(report.where("layout = 'before'"), *costs) == rows_of(foretold, *costs)
+    assert rows_of(report, "sort_advised") == [(False,)] * 6
 
 
 def test_empty_tables_have_nothing_to_skip(spark, empty_folder):

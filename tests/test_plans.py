@@ -6,13 +6,16 @@ import re
 
 import pytest
 
-from citeloom.analytics import citations, lookups, publications
+from citeloom import settings
+from citeloom.analytics import citations, institutions, lookups, publications
 from citeloom.model import TABLES
+from citeloom.operators.ordering import order_summary
 from citeloom.plans.staging import Stage
+from citeloom.runs import updates
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.records import table_rows
-from citeloom.sources.scratch import scratch_folder
-from tests.support import final_plan, sample_folder
+from citeloom.sources.scratch import save, scratch_folder
+from tests.support import final_plan, metric_total, sample_folder
 
 
 @pytest.fixture
@@ -34,6 +37,27 @@ def test_requested_ids_reach_the_scan_of_a_large_table(spark, folder, as_if_larg
     assert re.search(r"PushedFilters: \[[^\]]*In\(id, ", final_plan(lookups.work_lookup(spark, folder)))
 
 
+def test_a_small_lookup_from_a_large_input_is_broadcast(spark, folder, as_if_large, configure):
+    configure(settings.BROADCAST_BYTES.key, 100_000)
+    plan = final_plan(institutions.country_collaboration(spark, folder))
+    assert "BroadcastHashJoin [institution_id" in plan and "hashpartitioning(institution_id" not in plan
+
+
+def test_an_upsert_shuffles_no_stored_rows(spark, folder, as_if_large, configure):
+    for key in (settings.BROADCAST_BYTES.key, "spark.sql.autoBroadcastJoinThreshold"):
+        configure(key, 20_000)
+    assert "Exchange hashpartitioning" not in final_plan(updates.upsert_works(spark, folder))
+
+
+def test_a_check_of_the_order_shuffles_only_the_ends_of_stretches(spark):
+    summary = order_summary(save(spark.range(100_000, numPartitions=4)), ["id"])
+    assert summary.collect() == [(100_000, 0, 99_999, 0)] and metric_total(summary, "shuffleRecordsWritten") < 20
+
+
+def test_sketches_are_built_in_one_scan_for_institutions_and_total(spark, folder):
+    assert "works_authorships" not in final_plan(institutions.approx_institution_authors(spark, folder))
+
+
 def test_citation_counts_need_two_shuffles_and_no_join(spark, folder):
     plan = final_plan(citations.citation_counts(spark, folder))
     assert plan.count("Exchange") == 2 and "Join" not in plan

@@ -7,10 +7,13 @@ import zlib
 from types import SimpleNamespace
 from unittest import mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from citeloom.operators import sizing
 from citeloom.sources import mirror as mirror_module
+from citeloom.sources.files import FileStore
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror, write_mirror
 from citeloom.sources.records import LINE_SCHEMA
@@ -25,8 +28,9 @@ def publish(warehouse, **sizes):
             draft.write(table, warehouse.spark.range(size, numPartitions=1))
 
 
-def test_lines_survive_the_way_through_gzip_files(spark, tmp_path):
-    path = "data/works/a [b]+%2F c/é*.gz"
+@pytest.mark.parametrize("name", ["a [b]+%2F c/é*.gz", "a/_1.gz", "a/.2.gz", "_late/0.gz", ".a/0.gz", "9:00/10:30.gz"])
+def test_lines_survive_the_way_through_gzip_files(spark, tmp_path, name):
+    path = f"data/works/{name}"
     lines = [(path, 9, 'last "é"\r'), (path, 2, ""), (path, 5, "a\rb\t"), ("data/works/stray.gz", 1, "left out")]
     mirror = write_mirror(literal_rows(spark, lines, LINE_SCHEMA), str(tmp_path / "a mirror"))
 
@@ -109,8 +113,37 @@ def test_replaced_data_is_listed_but_never_removed(spark, tmp_path):
     warehouse = Warehouse(spark, write_folder(tmp_path, works=[("W1",)]))
     assert rows_of(warehouse.read("works"), "id") == [("W1",)]
     publish(warehouse, works=2)
-    assert warehouse.superseded_paths() == [f"file:{tmp_path}/works.parquet"]
-    assert (tmp_path / "works.parquet").exists()
+    (kept,) = warehouse.superseded_paths()
+    assert rows_of(spark.read.parquet(f"{kept}/works.parquet"), "id") == [("W1",)]
+    assert rows_of(spark.read.parquet(str(tmp_path / "works.parquet"))) == [(0,), (1,)]
+
+
+@pytest.mark.parametrize("renames_done", [1, 2])
+def test_a_pinned_table_survives_a_stop_between_its_renames(spark, tmp_path, renames_done):
+    warehouse, move, done = Warehouse(spark, write_folder(tmp_path, works=[("W1",)])), FileStore.move, []
+
+    def stopping(store, source, target):
+        if len(done) == renames_done:
+            raise InterruptedError
+        done.append(move(store, source, target))
+
+    with mock.patch.object(FileStore, "move", stopping), pytest.raises(InterruptedError):
+        publish(warehouse, works=2)
+    reopened = Warehouse(spark, str(tmp_path))
+    assert reopened.read("works").count() == 2
+    publish(reopened, other=1)
+    assert spark.read.parquet(str(tmp_path / "works.parquet")).count() == 2
+
+
+def test_a_table_put_in_place_from_outside_is_used_or_reported(spark, tmp_path):
+    publish(Warehouse(spark, write_folder(tmp_path / "tables")), works=2, numbers=2)
+    (tmp_path / "tables" / "works.parquet").rename(tmp_path / "former works")
+    for table in ("works", "numbers"):
+        pq.write_table(pa.table({"id": ["outside"]}), tmp_path / "tables" / f"{table}.parquet")
+    warehouse = Warehouse(spark, str(tmp_path / "tables"))
+    assert rows_of(warehouse.read("works")) == [("outside",)]
+    with pytest.raises(ConcurrentWriteError, match="numbers.parquet was put beside"):
+        warehouse.read("numbers")
 
 
 def test_saved_rows_lie_in_the_shared_folder(spark):

@@ -129,6 +129,20 @@ def test_new_files_of_a_mirror_reach_the_inbox_once_with_their_line_numbers(spar
     assert feed.rows("authors", "id", "path", "line_no") == places
 
 
+def test_files_with_names_that_spark_hides_reach_the_inbox_once(spark, feed, tmp_path):
+    files = {f"data/authors/{name}": [{"id": name}] for name in ("a/0.gz", "a/_1.gz", "a/.2.gz", "_late/0.gz")}
+    for _ in range(2):
+        unpack_into_inbox(Mirror(spark, write_snapshot(tmp_path / "snapshot", files)), feed.inbox).awaitTermination()
+    assert rows_of(spark.read.parquet(f"{feed.inbox}/delivery-*"), "path") == sorted(zip(files))
+
+
+def test_daily_counts_keep_no_state_per_line(spark, feed):
+    feed.deliver("works", 1, *[{"id": "W1", "updated_date": "2025-01-05"}] * 50)
+    stream = monitors.count_daily_updates(read_inbox(spark, feed.inbox), feed.output)
+    stream.awaitTermination()
+    assert [operator.numRowsTotal for operator in stream.lastProgress.stateOperators] == [1, 1]
+
+
 def test_a_stream_does_not_start_without_the_progress_of_its_tables(spark, feed):
     feed.deliver("works", 1, {"id": "W1"})
     with Warehouse(spark, feed.output).draft() as draft:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import duckdb
 import pytest
 
 from citeloom.plans.citation_totals import TOTALS, build_citation_totals, update_citation_totals
 from citeloom.plans.convert import convert
+from citeloom.plans.layout import sort_folder
 from citeloom.plans.merge import replace_rows, upsert
 from citeloom.plans.refresh import refresh
+from citeloom.sources.corpus import Corpus
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.mirror import Mirror
 from citeloom.sources.records import LINE_SCHEMA
@@ -66,19 +69,33 @@ def test_a_tidy_upsert_leaves_one_row_per_id_in_order(spark, loaded, newer):
     assert [row.id for row in warehouse.read("works").collect()] == ["W1", "W2", "W3"]
 
 
-def test_only_files_with_a_changed_key_are_rewritten(spark, tmp_path, as_if_large):
+def test_a_hundredth_of_the_ids_costs_under_a_tenth_of_the_table(spark, tmp_path, as_if_large):
+    def stored_bytes():
+        return sum(file.stat().st_size for file in tmp_path.rglob("*") if file.is_file())
+
+    def works(ids, edition):
+        return ids.selectExpr("string(id) AS id", "sha2(string(id), 256) AS title", f"{edition} AS cited_by_count")
+
     warehouse = Warehouse(spark, str(tmp_path / "a [b]+c"))
     with warehouse.draft() as draft:
-        draft.write("numbers", spark.range(40, numPartitions=4))
-    before = set(warehouse.read("numbers").inputFiles())
-    for dropped, added in ((spark.range(3), spark.range(100, 101)), (spark.range(500, 501), spark.range(500, 501))):
+        draft.write("works", works(spark.range(20_000, numPartitions=4), 0))
+    table_bytes, expected = stored_bytes(), dict.fromkeys(map(str, range(20_000)), 0)
+    for edition, (dropped, added) in enumerate([(0, 0), (0, 0), (1, 20_000), (2, 1)], start=1):
+        before = stored_bytes()
+        old, new = (range(start, start + 20_000, 100) for start in (dropped, added))
         with warehouse.draft() as draft:
-            replace_rows(draft, "numbers", dropped, added)
+            keys, rows = (works(spark.range(ids.start, ids.stop, ids.step), edition) for ids in (old, new))
+            replace_rows(draft, "works", keys.select("id"), rows)
+        expected = {key: value for key, value in expected.items() if int(key) not in old}
+        expected |= dict.fromkeys(map(str, new), edition)
+        assert stored_bytes() - before < table_bytes / 10
 
-    reopened = Warehouse(spark, warehouse.root)
-    assert len(before & set(reopened.read("numbers").inputFiles())) == 3
-    assert [number for (number,) in rows_of(reopened.read("numbers"))] == [*range(3, 40), 100, 500]
-    assert [path.rpartition("/")[2][:10] for path in reopened.superseded_paths()] == ["part-00000"]
+    assert warehouse.superseded_paths() == []
+    for has_replaced_rows in (True, False):
+        reopened = Warehouse(spark, warehouse.root)
+        assert reopened.has_replaced_rows("works") == has_replaced_rows
+        assert rows_of(reopened.read("works"), "id", "cited_by_count") == sorted(expected.items())
+        sort_folder(spark, warehouse.root)
 
 
 def test_citation_totals_follow_changes_like_a_recount(spark, loaded, newer):
@@ -134,10 +151,48 @@ def test_a_refresh_equals_a_rebuild_and_reads_only_what_it_must(spark, tmp_path,
     assert contents(spark, tmp_path / "tables") == contents(spark, tmp_path / "rebuilt")
 
 
-def test_tables_of_first_records_cannot_be_refreshed(spark, tmp_path):
+def test_a_default_conversion_follows_syncs_without_reading_unchanged_works(spark, tmp_path, files_read, either_size):
+    tables = ["topics", "works", REFERENCES]
+    first_topic = {snapshot_path("topics", 0): [{"id": "T1", "display_name": "earlier"}]}
+    states = [BEFORE | first_topic, AFTER, {path: AFTER[path] for path in (LATE, IDLE)}, AFTER | first_topic]
+    mirrors = [Mirror(spark, write_snapshot(tmp_path / f"state{at}", files)) for at, files in enumerate(states)]
+    warehouse = convert(spark, mirrors[0], str(tmp_path / "tables"), tables=tables)
+    for at in range(1, len(states)):
+        files_read.clear()
+        refresh(mirrors[at], warehouse)
+        assert all(states[at][path] != states[at - 1].get(path) for path in files_read if "works" in path)
+        rebuilt = convert(spark, mirrors[at], str(tmp_path / f"rebuilt{at}"), tables=tables)
+        for table in (*tables, "quarantine_works", "origins_works"):
+            assert rows_of(warehouse.read(table)) == rows_of(rebuilt.read(table))
+    (latest,) = Corpus(spark, warehouse.root).latest({REFERENCES: ["referenced_work_id"]})
+    assert rows_of(latest, "referenced_work_id") == list(zip("BCFHJ"))
+
+
+def test_all_records_cannot_be_refreshed_once_others_were_merged_in(spark, tmp_path, newer):
     mirror = Mirror(spark, write_snapshot(tmp_path / "snapshot", BEFORE))
-    with pytest.raises(ValueError, match="latest"):
-        refresh(mirror, convert(spark, mirror, str(tmp_path / "tables"), tables=["works"]))
+    warehouse = convert(spark, mirror, str(tmp_path / "tables"), tables=["works"])
+    upsert(warehouse, newer, "works")
+    with pytest.raises(ValueError, match="traced"):
+        refresh(mirror, warehouse)
+
+
+@pytest.mark.parametrize("scheme", ["file", "viewfs"])
+def test_one_script_reads_pinned_tables_after_convert_sort_and_refresh(spark, tmp_path, configure, scheme):
+    configure("fs.viewfs.mounttable.catalog.link./mounted", tmp_path.as_uri())
+    root = {"file": str(tmp_path), "viewfs": "viewfs://catalog/mounted"}[scheme]
+
+    def cited():
+        script = f"SELECT referenced_work_id FROM '{tmp_path}/tables/{REFERENCES}.parquet/*.parquet'"
+        return "".join(letter for (letter,) in duckdb.sql(script).fetchall())
+
+    for name, files in (("before", BEFORE), ("after", AFTER)):
+        write_snapshot(tmp_path / name, files)
+    convert(spark, f"{root}/before", f"{root}/tables", tables=["works", REFERENCES], keep="latest", pinned=True)
+    assert sorted(cited()) == list("BCDEFGH")
+    sort_folder(spark, f"{root}/tables")
+    assert cited() == "EGCHBDF"
+    refresh(Mirror(spark, f"{root}/after"), Warehouse(spark, f"{root}/tables"))
+    assert sorted(cited()) == list("ABCFHJ")
 
 
 def test_a_refresh_leaves_no_table_of_an_earlier_conversion_behind(spark, tmp_path):
