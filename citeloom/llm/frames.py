@@ -8,24 +8,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.sizing import cluster_width
+from citeloom.session import switched_on
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.scratch import save
 
 # What tells documents apart: rows that share an id but not a text are different versions of it.
 KEY = ("doc_id", "version")
 
-_FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def save_step(rows: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Save rows in the shared folder and free the shuffle files behind them, which nothing needs any more."""
-    settings = rows.sparkSession.conf
-    previous = settings.get(_FREE_SHUFFLE_FILES)
-    settings.set(_FREE_SHUFFLE_FILES, "true")
-    try:
+    with switched_on(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled"):
         return save(rows, folder)
-    finally:
-        settings.set(_FREE_SHUFFLE_FILES, previous)
 
 
 def spare_name(rows: DataFrame, label: str) -> str:

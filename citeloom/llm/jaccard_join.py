@@ -2,9 +2,9 @@
 
 Put all shingles in one order, rarest first. Two sets that share at least ``a`` shingles then share at least
 ``m`` of them within their first ``size - a + m``. The classic prefix filter takes ``m = 1``. Here each set
-lengthens its prefix for as long as the longer lists cost less than the verifications they are estimated
-to save, and a pair is verified only after correspondingly many matches (Wang, Li and Feng, "Can we beat
-the prefix filtering?", SIGMOD 2012).
+lengthens its prefix for as long as that costs less than the verifications it is estimated to save, and a
+pair is verified only after correspondingly many matches (Wang, Li and Feng, "Can we beat the prefix
+filtering?", SIGMOD 2012). The added shingles only weed out candidates; they never propose any.
 
 Three steps keep the work in proportion to the corpus, and none of them loses a link:
 
@@ -40,9 +40,6 @@ from citeloom.sources.scratch import scratch_folder
 # The share of shingles counted to prove sets isolated is this multiple of the share that the proof needs.
 WITNESS_MARGIN = 1.75
 
-# What verifying one shingle of a pair costs, in rows of the prefix join.
-VERIFICATION_COST = 0.1
-
 _SUMMARIES = "doc_id long, version int, size long, fingerprint binary, witnesses array<long>"
 
 
@@ -97,7 +94,7 @@ class JaccardJoin:
     def _components(self, docs: DataFrame) -> DataFrame:
         with scratch_folder(docs.sparkSession, "jaccard") as folder:
             summaries, sets, ranked = self._prepare(docs, folder)
-            hubs = self._verified(_likeliest_partners(ranked), ranked).selectExpr("a AS set_id", "b AS hub")
+            hubs = self._verified(_likeliest_partners(ranked, folder), ranked).selectExpr("a AS set_id", "b AS hub")
             hubs = save_step(hubs, folder)
 
             def with_family(rows: DataFrame) -> DataFrame:
@@ -123,7 +120,8 @@ class JaccardJoin:
         texts = one_row_per(identified(docs), KEY, F.col("doc_id")).join(sets.where("NOT isolated"), list(KEY))
         shingle = partial(_shingle_lists, width=self.shingle_words)
         shingles = map_chunks(texts.select("text", "set_id"), shingle, "set_id long, size long, shingles array<long>")
-        return summaries, sets, save_step(self._with_prefixes(_rarest_first(save_step(shingles, folder))), folder)
+        ranked = _rarest_first(save_step(shingles, folder), folder)
+        return summaries, sets, save_step(self._with_prefixes(ranked), folder)
 
     def _distinct_sets(self, summaries: DataFrame) -> DataFrame:
         """The earliest row of each set, and whether its witnesses prove it ``isolated``."""
@@ -137,14 +135,15 @@ class JaccardJoin:
     def _with_prefixes(self, ranked: DataFrame) -> DataFrame:
         """Choose how many ``matches`` each set asks for, and cut the ``prefix`` of its shared shingles to that.
 
-        A prefix costs the entries in the lists of its shingles. A candidate takes ``matches`` of those
-        entries, one of them in the shortest prefix, which gives the estimate of their number.
+        Every entry in the lists of the shortest prefix may be a candidate, which costs a comparison of
+        prefixes. One that passes costs a comparison of sets, and takes ``matches`` of the entries in the
+        lists of the longer prefix, which gives the estimate of their number.
         """
         shortest = f"int({self._may_lack} + 1 - own)"
         entries = f"""transform(sequence(0, {self.max_matches - 1}),
             extra -> aggregate(slice(others, 1, {shortest} + extra), 0L, (total, list) -> total + list))"""
-        cost = f"read + {VERIFICATION_COST}D * size * least(entries[0], read / (extra + 1))"
-        cheapest = f"array_min(transform(entries, (read, extra) -> struct({cost} AS cost, extra + 1 AS matches)))"
+        cost = f"entries[0] * ({shortest} + extra) + size * least(entries[0], listed / (extra + 1))"
+        cheapest = f"array_min(transform(entries, (listed, extra) -> struct({cost} AS cost, extra + 1 AS matches)))"
         return (
             ranked.where(f"own <= {self._may_lack}")
             .withColumn("entries", F.expr(entries))
@@ -158,35 +157,35 @@ class JaccardJoin:
 
         In the list of a shingle only the sets outside its largest family look for partners.
         """
-        postings = _postings(families, "family")
+        postings = _postings(families, "family").where(f"place <= {self._may_lack}")
         counts = postings.groupBy("shingle", "family").agg(F.count("*").alias("sets"), F.min("size").alias("size"))
         lists = counts.groupBy("shingle").agg(
             F.expr("max(struct(sets, family)).family AS largest"),
             F.min("size").alias("least_size"),
             F.count("*").alias("families"),
         )
-        contested = postings.join(lists.where("families > 1"), "shingle")
-        hopeful = contested.where(f"size - own >= {self._overlap_needed('size', 'least_size')}")
-        entry = "struct(set_id, family, size, own, place, matches, family != largest AS outside)"
+        contested = skew_join(postings, save_step(lists.where("families > 1"), folder), "shingle")
+        hopeful = contested.where(f"size - place >= {self._overlap_needed('size', 'least_size')}")
+        entry = "struct(set_id, family, size, place, family != largest AS outside)"
         entries = save_step(hopeful.selectExpr("shingle", f"{entry} AS b"), folder)
 
-        needed, matches = self._overlap_needed("a.size", "b.size"), "least(a.matches, b.matches)"
-        met = (
-            join_many_to_many(entries.where("b.outside").withColumnRenamed("b", "a"), entries, "shingle")
-            .where("NOT b.outside OR a.family < b.family")
-            .where(f"least(a.size - a.own, b.size - b.own) >= {needed}")
-            .where(f"least(a.size - a.place, b.size - b.place) > {needed} - {matches}")
-        )
-        ends = met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").selectExpr(
-            "a.set_id AS a", "b.set_id AS b", "a.family AS family_a", "b.family AS family_b", f"{matches} AS matches"
+        met = join_many_to_many(entries.where("b.outside").withColumnRenamed("b", "a"), entries, "shingle").where(
+            f"""(NOT b.outside OR a.family < b.family)
+                AND least(a.size - a.place, b.size - b.place) >= {self._overlap_needed("a.size", "b.size")}"""
         )
-        return self._verified(ends.groupBy(*ends.columns).count().where("count >= matches"), ranked)
+        ends = met.selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
+        candidates = ends.selectExpr("a.set_id AS a", "b.set_id AS b", "a.family AS family_a", "b.family AS family_b")
+        return self._verified(self._with_enough_matches(candidates.distinct(), ranked), ranked)
+
+    def _with_enough_matches(self, candidates: DataFrame, ranked: DataFrame) -> DataFrame:
+        """The candidates (a, b) whose lengthened prefixes share as many shingles as both sets ask for."""
+        compared = _with_both(candidates, ranked, "prefix", "matches")
+        enough = compared.where("size(array_intersect(prefix_a, prefix_b)) >= least(matches_a, matches_b)")
+        return enough.select(*candidates.columns)
 
     def _verified(self, candidates: DataFrame, ranked: DataFrame) -> DataFrame:
         """The candidates (a, b) that are links, with their ``similarity``."""
-        for side in ("a", "b"):
-            contents = ranked.selectExpr(f"set_id AS {side}", f"size AS size_{side}", f"shared AS shared_{side}")
-            candidates = candidates.join(contents, side)
+        candidates = _with_both(candidates, ranked, "size", "shared")
         measured = candidates.withColumn("overlap", F.size(F.array_intersect("shared_a", "shared_b")))
         links = measured.where(f"overlap >= {self._overlap_needed('size_a', 'size_b')}")
         return links.withColumn("similarity", F.expr("overlap / (size_a + size_b - overlap)"))
@@ -234,11 +233,11 @@ def _shingle_lists(chunk: pa.RecordBatch, width: int) -> dict:
     return {"set_id": chunk["set_id"], "size": np.diff(offsets), "shingles": shingles}
 
 
-def _rarest_first(sets: DataFrame) -> DataFrame:
+def _rarest_first(sets: DataFrame, folder: OwnFolder) -> DataFrame:
     """Each set's ``shared`` shingles by the number of ``others`` that have them. Its ``own`` ones are only counted."""
     held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    by_set = held.join(counts, "shingle").groupBy("set_id", "size")
+    by_set = skew_join(held, save_step(counts, folder), "shingle").groupBy("set_id", "size")
     ordered = by_set.agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("items"))
     return ordered.selectExpr("set_id", "size", "size - size(items) AS own", "items.shingle AS shared", "items.others")
 
@@ -249,7 +248,15 @@ def _postings(ranked: DataFrame, *carried: str) -> DataFrame:
     return entries.withColumn("place", F.col("own") + F.col("at"))
 
 
-def _likeliest_partners(ranked: DataFrame) -> DataFrame:
+def _with_both(candidates: DataFrame, ranked: DataFrame, *columns: str) -> DataFrame:
+    """Add some columns of the sets ``a`` and ``b``, with those letters as suffixes."""
+    for side in ("a", "b"):
+        contents = ranked.selectExpr(f"set_id AS {side}", *(f"{name} AS {name}_{side}" for name in columns))
+        candidates = candidates.join(contents, side)
+    return candidates
+
+
+def _likeliest_partners(ranked: DataFrame, folder: OwnFolder) -> DataFrame:
     """At most one candidate (a, b) per set.
 
     Every prefix shingle names its most typical holder, the one with the smallest share of shingles of its
@@ -257,8 +264,8 @@ def _likeliest_partners(ranked: DataFrame) -> DataFrame:
     """
     postings = _postings(ranked)
     typical = postings.groupBy("shingle").agg(F.expr("min(struct(own / size AS oddness, set_id, matches)) AS hub"))
-    named = postings.join(typical, "shingle").where("set_id != hub.set_id").groupBy("set_id", "matches", "hub").count()
-    enough = named.where("count >= least(matches, hub.matches)")
+    named = skew_join(postings, save_step(typical, folder), "shingle").where("set_id != hub.set_id")
+    enough = named.groupBy("set_id", "matches", "hub").count().where("count >= least(matches, hub.matches)")
     return enough.groupBy(F.col("set_id").alias("a")).agg(F.expr("min(struct(-count, hub)).hub.set_id AS b"))
 
 
