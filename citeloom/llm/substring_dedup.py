@@ -26,6 +26,8 @@ from citeloom.llm import arrays
 from citeloom.llm.batches import map_chunks, per_row
 from citeloom.llm.frames import KEY, identified, one_row_per, save_step, with_findings
 from citeloom.llm.words import Words
+from citeloom.operators.joins import skew_join
+from citeloom.sources.files import OwnFolder
 from citeloom.sources.scratch import scratch_folder
 
 _OCCURRENCES = "meeting long, doc_id long, version int, at int, followed boolean, follows boolean"
@@ -69,7 +71,7 @@ def _matches(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
 
         extended = save_step(_extend(seeds("following"), seeds("leading"), min_words, anchor_words), folder)
         with_leader = extended.where(f"is_later AND end - start >= {min_words}").select(*KEY, "start", "end")
-        matches = with_leader.union(_among_followers(extended, min_words))
+        matches = with_leader.union(_among_followers(extended, min_words, folder))
         return save_step(matches.groupBy(*KEY).agg(F.collect_set(F.struct("start", "end")).alias("matches")))
 
 
@@ -170,12 +172,12 @@ def _extend(followers: DataFrame, leaders: DataFrame, min_words: int, anchor_wor
     )
 
 
-def _among_followers(extended: DataFrame, min_words: int) -> DataFrame:
+def _among_followers(extended: DataFrame, min_words: int, folder: OwnFolder) -> DataFrame:
     """The open windows that an earlier document has too. A window that the leader lacks is open wherever it occurs."""
     windows = extended.select(*KEY, F.inline("open"))
     holders = windows.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
-    later = windows.join(holders.where("first < last"), ["anchor", "content"]).where("doc_id > first")
-    return later.selectExpr(*KEY, "start", f"start + {min_words} AS end")
+    shared = skew_join(windows, save_step(holders.where("first < last"), folder), "anchor", "content")
+    return shared.where("doc_id > first").selectExpr(*KEY, "start", f"start + {min_words} AS end")
 
 
 def _cut(chunk: pa.RecordBatch) -> dict:
