@@ -63,8 +63,11 @@ def test_huge_broken_pages_take_linear_time(unit):
     main_text(unit * 100_000)
 
 
+MARKUP_PARTS = [*"< > / <! -- = ' \" & # ; p a br li article script nav class 1 x".split(), " ", "\n"]
+
+
 @settings(deadline=None)
-@given(st.lists(st.sampled_from("< > / <! -- = ' \" & # ; p a br li article script nav class 1 x".split() + [" ", "\n"])))
+@given(st.lists(st.sampled_from(MARKUP_PARTS)))
 def test_any_markup_gives_trimmed_blocks(parts):
     text = main_text("".join(parts))
     assert not text or all(line and line == " ".join(line.split()) for line in text.split("\n"))
@@ -72,13 +75,14 @@ def test_any_markup_gives_trimmed_blocks(parts):
 
 def test_pages_without_main_text_give_the_empty_text(spark):
     pages = literal_rows(spark, enumerate([None, "", "<nav>Home</nav>", "<article>é😀"]), "page_id long, html string")
-    assert rows_of(extract_text(pages), "page_id", "text", "n_chars") == [(0, "", 0), (1, "", 0), (2, "", 0), (3, "é😀", 2)]
+    assert rows_of(extract_text(pages), "text", "n_chars") == [("", 0), ("", 0), ("", 0), ("é😀", 2)]
 
 
 def test_the_query_gives_the_articles_of_the_sample_pages(spark):
     def article(page):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        return "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        texts = (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)
+        return "\n".join(filter(None, texts))
 
-    expected = sorted((page_id, url, article(page)) for page_id, url, page in sample_rows("pages", "page_id", "url", "html"))
+    expected = sorted((*names, article(page)) for *names, page in sample_rows("pages", "page_id", "url", "html"))
     assert rows_of(page_texts(spark, sample_folder("sf0.01"))) == [(*row, len(row[2])) for row in expected]

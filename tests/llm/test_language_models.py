@@ -61,7 +61,8 @@ def test_grams_are_the_normalised_bytes_with_their_history():
 @pytest.mark.parametrize("history", [b" the ", b"\n\n\n\n\n", b"qzqzq"])
 def test_the_probabilities_of_all_next_bytes_sum_to_one(model, history):
     grams = np.array([int.from_bytes(history + bytes([byte]), "little") << 16 for byte in range(256)], np.uint64)
-    assert np.exp(-gram_costs(model.contexts, model.table.value, model.parameters, grams)).sum() == pytest.approx(1, 1e-5)
+    costs = gram_costs(model.contexts, model.table.value, model.parameters, grams)
+    assert np.exp(-costs).sum() == pytest.approx(1, 1e-5)
 
 
 def test_held_out_text_costs_less_than_with_even_weights_or_a_compressor(spark, model, corpus):
@@ -92,7 +93,8 @@ def test_the_query_on_sample_data(spark):
     held_out = {doc_id for doc_id, _ in rows if zlib.crc32(str(doc_id).encode()) % 7 == 2}
     training = [text for doc_id, text in rows if doc_id not in held_out]
     result = sorted(language_model_scores(spark, sample_folder("sf0.01")).collect())
-    assert [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in result] == [*unigram_scores(training, rows)]
+    by_unigrams = [(row.doc_id, row.n_tokens, row.n_known, row.base_score) for row in result]
+    assert by_unigrams == [*unigram_scores(training, rows)]
     assert {row.doc_id for row in result if row.held_out} == held_out
     assert {row.train_tokens for row in result} == {sum(len(lower_words(text)) + 1 for text in training)}
     assert all(-math.inf < row.score < 0 for row in result)

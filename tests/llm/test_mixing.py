@@ -38,7 +38,8 @@ def assert_on_target(rows, placed):
     targets = reshared_targets(sizes)
     assert len(placed) == len(rows)
     for source, size, source_size, target, words in placed:
-        assert source_size == sizes[source] and target == pytest.approx(targets[source]) and words in (0, size, 2 * size)
+        assert source_size == sizes[source] and target == pytest.approx(targets[source])
+        assert words in (0, size, 2 * size)
         taken[source] += words
         largest[source] = max(largest[source], size)
     assert all(abs(taken[source] - targets[source]) <= largest[source] / 2 + 1e-6 for source in sizes)
@@ -49,7 +50,8 @@ def test_odd_sources_meet_their_targets(spark, either_size):
     rows = [(at, prose(at, at % 17), names[at % len(names)]) for at in range(600)]
     rows += [*rows[:30], (None, "no id", "a"), (None, None, None), (700, None, "wordless"), (701, "a b", "tiny")]
     placed = CURRICULUM.place(sourced(spark, rows))
-    assert_on_target(rows, placed.selectExpr("source", "size", "source_size", "target", "size * size(positions)").collect())
+    taken = placed.selectExpr("source", "size", "source_size", "target", "size * size(positions)")
+    assert_on_target(rows, taken.collect())
 
 
 def test_sources_follow_their_schedules_through_training(spark):

@@ -46,7 +46,8 @@ def odd_docs(spark):
     very_long = prose(0, 60_000).replace("0 ", "0\n")
     texts = [*ODD_TEXTS, very_long, very_long + " more"]
     rows = [(at, text, None if at % 3 else "web", None) for at, text in enumerate(texts)]
-    docs = documents(spark, [*rows, *rows[3:6], (None, "no id", "web", 5), (None,) * 4], ", source string, n_chars long")
+    rows += [*rows[3:6], (None, "no id", "web", 5), (None,) * 4]
+    docs = documents(spark, rows, ", source string, n_chars long")
     # One text is corrupted on purpose, with bytes that are not UTF-8.
     corrupted = spark.sql("SELECT 99L, concat('bad ', CAST(X'FF80C3' AS string), ' bytes'), 'web', 0L")
     return save(docs.union(corrupted).select("*", *(F.lit(name).alias(name) for name in BYSTANDERS + RESULTS)))

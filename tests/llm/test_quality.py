@@ -62,7 +62,8 @@ def test_held_out_labels_are_predicted_with_honest_probabilities(spark):
 
 
 @pytest.mark.parametrize(
-    ("labels", "share"), [([], 0.5), ([(None, 0), (0, None), (99, 0), (1, 1), (1, 1)], 2 / 3), ([(0, 0), (0, 1)], 1 / 3)]
+    ("labels", "share"),
+    [([], 0.5), ([(None, 0), (0, None), (99, 0), (1, 1), (1, 1)], 2 / 3), ([(0, 0), (0, 1)], 1 / 3)],
 )
 def test_without_both_labels_every_text_gets_their_smoothed_share(spark, labels, share):
     classifier = NgramClassifier.fit(documents(spark, enumerate("abc")), labelled(spark, labels), "quality")

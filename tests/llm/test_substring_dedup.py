@@ -41,7 +41,7 @@ def test_equals_a_search_of_every_window(spark, width, anchor):
 
 def test_a_repeat_is_found_when_the_earliest_holder_of_its_anchor_lacks_it(spark):
     words = prose(3, 13).split()
-    rows = [(1, " ".join(words[:12]) + " x"), (2, "x " + " ".join(words[1:])), (3, " ".join(words)), (4, " ".join(words))]
+    rows = enumerate(map(" ".join, [[*words[:12], "x"], ["x", *words[1:]], words, words]), start=1)
     assert rows_of(remove_repeats(documents(spark, rows)), "doc_id", "n_removed") == [(1, 0), (2, 0), (3, 0), (4, 13)]
 
 
