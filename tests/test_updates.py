@@ -165,7 +165,7 @@ def test_a_default_conversion_follows_syncs_without_reading_unchanged_works(spar
         for table in (*tables, "quarantine_works", "origins_works"):
             assert rows_of(warehouse.read(table)) == rows_of(rebuilt.read(table))
     (latest,) = Corpus(spark, warehouse.root).latest({REFERENCES: ["referenced_work_id"]})
-    assert rows_of(latest, "referenced_work_id") == list(zip("BCFHJ"))
+    assert rows_of(latest, "referenced_work_id") == list(zip("ABCFHJ"))
 
 
 def test_all_records_cannot_be_refreshed_once_others_were_merged_in(spark, tmp_path, newer):
