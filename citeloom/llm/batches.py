@@ -28,15 +28,16 @@ def chunks(batches: Iterable[pa.RecordBatch], size: int = CHUNK_BYTES) -> Iterat
         starts = np.flatnonzero(changes(offsets_of(_sizes(batch.column(0)))[:-1] // size))
         for start, end in zip(starts, [*starts[1:], len(batch)]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
 
 
-def per_row(function: ChunkFunction, schema: str, *inputs: Column | str, chunk_size: int = CHUNK_BYTES) -> Column:
+def per_row(function: ChunkFunction, schema: str, *inputs: Column | str) -> Column:
     """A struct column from a function that gives one row for each row of ``inputs``."""
     fields = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(fields)
 
     def run(structs: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for chunk in chunks(map(pa.RecordBatch.from_struct_array, structs), chunk_size):
+        for chunk in chunks(map(pa.RecordBatch.from_struct_array, structs)):
             yield _batch(function(chunk), arrow_schema).to_struct_array()
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.

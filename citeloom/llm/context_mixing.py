@@ -35,8 +35,8 @@ from citeloom.sources.scratch import scratch_folder
 
 END_OF_WORD, END_OF_TEXT = b" \n"
 
-# Longer chunks repeat more of their grams.
-CHUNK_BYTES = 3 << 20
+# Longer chunks repeat more of their grams, and so leave fewer counts to be summed.
+COUNTING_BYTES = 2 << 20
 
 # A task fills the table in slabs of this many slots.
 SLAB_BITS = 15
@@ -172,7 +172,7 @@ class ContextMixingModel:
             return {"gram": grams.view(np.int64), "count": counts}
 
         with scratch_folder(spark, "grams") as folder:
-            partial_counts = map_chunks(docs.select("text"), count_grams, "gram long, count long", CHUNK_BYTES)
+            partial_counts = map_chunks(docs.select("text"), count_grams, "gram long, count long", COUNTING_BYTES)
             grams = save_step(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")), folder)
             table = spark.sparkContext.broadcast(_fill_table(grams, contexts))
             return cls(contexts, table, _learn_mixer(grams, contexts, table))
@@ -185,7 +185,7 @@ class ContextMixingModel:
         """
         score_chunk = partial(_score_chunk, self.contexts, self.table, self.parameters)
         schema = "score double, n_bytes long, bits_per_byte double"
-        return with_fields(docs, per_row(score_chunk, schema, "text", chunk_size=CHUNK_BYTES))
+        return with_fields(docs, per_row(score_chunk, schema, "text"))
 
 
 def gram_costs(contexts: Contexts, table: np.ndarray, parameters: np.ndarray, grams: np.ndarray) -> np.ndarray:
