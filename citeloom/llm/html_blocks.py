@@ -51,9 +51,11 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 @dataclass(frozen=True)
 class Block:
+    """Text in one block element, with that element's ``tag`` and the place of its ``parent`` in the page."""
+
     text: str
     link_density: float
-    is_heading: bool
+    tag: str
     region: int
     parent: int
 
@@ -130,7 +132,7 @@ class _Page:
         region, is_link, is_furniture = _marks(tag, attributes)
         nesting = (tag, place, above.block) if tag in BLOCK_TAGS else (above.block_tag, above.block, above.parent)
         region = max(region, above.region) if tag in BLOCK_TAGS else above.region
-        in_link, in_furniture = is_link or above.in_link, is_furniture or above.in_furniture
+        in_link, in_furniture = is_link or above.in_link, is_furniture or self._inherits_furniture(tag)
         self._stack.append(_Element(tag, *nesting, region, in_link, in_furniture))
         self._open[tag] += 1
 
@@ -149,10 +151,16 @@ class _Page:
             return
         if text := " ".join("".join(self._pieces).split()):
             inside = self._stack[-1]
-            is_heading = inside.block_tag in HEADINGS
-            self.blocks.append(Block(text, self._linked / len(text), is_heading, inside.region, inside.parent))
+            self.blocks.append(Block(text, self._linked / len(text), inside.block_tag, inside.region, inside.parent))
         self._pieces, self._linked, self._after_break = [], 0, False
 
+    def _inherits_furniture(self, tag: str) -> bool:
+        """All elements do but ``main``, which a form may wrap, and the headline in an article's own header."""
+        above = self._stack[-1]
+        if (tag, above.tag, above.region) == ("h1", "header", IN_ARTICLE):
+            return self._stack[-2].in_furniture
+        return above.in_furniture and tag != "main"
+
     def _line_break(self) -> None:
         if self._after_break:
             self.end_block()

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.batches import per_row
 from citeloom.llm.frames import with_fields
-from citeloom.llm.html_blocks import ELSEWHERE, Block, text_blocks
+from citeloom.llm.html_blocks import ELSEWHERE, HEADINGS, Block, text_blocks
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -51,10 +51,23 @@ class BlockRules:
         blocks = text_blocks(html)
         region = max((block.region for block in blocks if not self._is_links(block)), default=ELSEWHERE)
         blocks = [block for block in blocks if block.region >= region]
-        verdicts = _inherit(blocks, [self.judge(block) for block in blocks], in_article=region != ELSEWHERE)
+        verdicts = _inherit(blocks, self._first_pass(blocks), in_article=region != ELSEWHERE)
         return "\n".join(block.text for block, is_content in zip(blocks, verdicts) if is_content)
 
-    def judge(self, block: Block) -> bool | None:
+    def _first_pass(self, blocks: Sequence[Block]) -> list[bool | None]:
+        """The verdicts on single blocks. A lack of stop words is not held against one that stands among content.
+
+        In a marked article, or beside paragraphs of its own kind, it is a table, code or another language.
+        """
+        verdicts = list(map(self._judge, blocks))
+        content = {(block.parent, block.tag) for block, verdict in zip(blocks, verdicts) if verdict}
+
+        def is_excused(block: Block) -> bool:
+            return not self._is_links(block) and (block.region != ELSEWHERE or (block.parent, block.tag) in content)
+
+        return [None if not verdict and is_excused(block) else verdict for block, verdict in zip(blocks, verdicts)]
+
+    def _judge(self, block: Block) -> bool | None:
         """Whether a block is content, or None if it does not tell by itself."""
         if self._is_links(block):
             return False
@@ -64,8 +77,7 @@ class BlockRules:
         stop_density = sum(map(self.stop_words.__contains__, words)) / len(words)
         if stop_density >= (self.low_stop_density if len(block.text) >= self.long_length else self.high_stop_density):
             return True
-        # Within an article, a block without stop words is a table, code or another language rather than keywords.
-        return False if stop_density < self.low_stop_density and block.region == ELSEWHERE else None
+        return False if stop_density < self.low_stop_density else None
 
     def _is_links(self, block: Block) -> bool:
         limit = self.max_link_density if block.region == ELSEWHERE else self.max_link_density_in_article
@@ -107,5 +119,5 @@ def _inherit(blocks: Sequence[Block], verdicts: Sequence[bool | None], in_articl
             if before == after:
                 decided[at] = before
             else:
-                decided[at] = in_article or blocks[at].parent in parents or (after and blocks[at].is_heading)
+                decided[at] = in_article or blocks[at].parent in parents or (after and blocks[at].tag in HEADINGS)
     return decided

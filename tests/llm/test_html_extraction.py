@@ -39,6 +39,17 @@ def test_without_marks_short_blocks_inherit_from_their_neighbours():
     assert main_text(page) == f"Flood\n{FIRST}\nRun!\n{SECOND}\nToo late."
 
 
+def test_a_paragraph_without_stop_words_stays_among_its_kind():
+    figures = " ".join(map(str, range(40)))
+    page = f"<div><p>{FIRST}<p>{figures}</div><div><p>{figures} and more</div>"
+    assert main_text(page) == f"{FIRST}\n{figures}"
+
+
+def test_a_form_around_the_page_and_a_header_around_the_headline_hide_nothing():
+    page = f"<form><main><article><header><h1>Flood</h1><p>By a reporter</header><p>{FIRST}</article></main></form>"
+    assert main_text(page) == f"Flood\n{FIRST}"
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
