@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import sys
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from citeloom.operators.sizing import cores_worth_using, input_bytes
+from citeloom.operators.sizing import cores_worth_using, in_few_files, input_bytes
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save
 
+# Tasks get this module's helpers with their function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 TARGET_FILE_BYTES = 256 << 20
 
 # Spark numbers its files with five digits; with more files their names would no longer sort.
@@ -70,34 +77,30 @@ def _with_file_offset(scan: DataFrame, amount: Column) -> DataFrame:
 
 
 def order_summary(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row on a stored table: row_count, first_key, last_key and the rows out_of_order by ``keys``.
+    """One row on a stored table: row_count, first_key, last_key and the rows out_of_order by ``keys``."""
+    return order_summaries({"": (scan, keys)}).drop("table_name")
+
+
+def order_summaries(tables: Mapping[str, tuple[DataFrame, Sequence[str]]]) -> DataFrame:
+    """The :func:`order_summary` of each ``table_name``, from its scan and keys. Tables with like keys share a job."""
+    alike = defaultdict(dict)
+    for name, (scan, keys) in tables.items():
+        key = F.struct(*(F.col(column).alias(f"key_{at}") for at, column in enumerate(keys))).alias("key")
+        rows = scan.select(key, F.lit(name).alias("table_name"), "_metadata.file_path", "_metadata.row_index")
+        alike[rows.dtypes[0]][name] = rows
+    return reduce(DataFrame.union, map(_summaries_of_alike, alike.values()))
+
 
-    Tasks compare neighbouring rows as they scan them. Only the two ends of each stretch are shuffled, to be
-    compared within each file and then from file to file.
+def _summaries_of_alike(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Tasks compare neighbouring rows as they scan them.
+
+    Only the two ends of each stretch are shuffled, to be compared within each file and then from file to file.
     """
-    rows = scan.select(F.struct(*keys).alias("key"), "_metadata.file_path", "_metadata.row_index")
-    key_type = rows.schema["key"].dataType.simpleString()
-
-    def stretches(batches):
-        for batch in batches:
-            files, index, key = batch["file_path"], batch["row_index"].to_numpy(), batch["key"]
-            follows = (np.diff(index) == 1) & np.asarray(pc.equal(files[1:], files[:-1]))
-            falls = pa.repeat(False, len(follows))
-            for column in reversed(key.flatten()):
-                earlier, later = column[:-1], column[1:]
-                # Nulls come last.
-                is_less = pc.coalesce(pc.less(later, earlier), later.is_valid())
-                is_greater = pc.coalesce(pc.greater(later, earlier), earlier.is_valid())
-                falls = pc.or_(is_less, pc.and_not(falls, is_greater))
-            starts = np.flatnonzero(np.append(True, ~follows))
-            sizes = np.diff(starts, append=len(index))
-            disorder = np.add.reduceat(np.append(0, follows & np.asarray(falls)), starts)
-            ends = {"first": key.take(starts), "last": key.take(starts + sizes - 1)}
-            place = {"file": files.take(starts), "start": index[starts]}
-            yield pa.record_batch(place | ends | {"size": sizes, "falls": disorder})
+    rows = reduce(DataFrame.union, tables.values())
+    key_type = rows.schema["key"].dataType
 
     def comparable(end: str) -> Column:
-        return F.expr(f"struct({', '.join(f'{end}.{key} IS NULL, {end}.{key}' for key in keys)})")
+        return F.expr(f"struct({', '.join(f'{end}.{key} IS NULL, {end}.{key}' for key in key_type.names)})")
 
     def joined(parts: DataFrame, order: str, *groups: str) -> DataFrame:
         previous = F.lag(comparable("last")).over(Window.partitionBy(*groups).orderBy(order))
@@ -107,12 +110,38 @@ def order_summary(scan: DataFrame, keys: Sequence[str]) -> DataFrame:
             .agg(
                 F.min_by("first", order).alias("first"),
                 F.max_by("last", order).alias("last"),
-                F.expr("coalesce(sum(size), 0) AS size"),
-                F.expr("coalesce(sum(falls), 0) + count_if(falls_at_border) AS falls"),
+                F.sum("size").alias("size"),
+                F.expr("sum(falls) + count_if(falls_at_border) AS falls"),
             )
         )
 
-    schema = f"file string, start long, first {key_type}, last {key_type}, size long, falls long"
-    return joined(joined(rows.mapInArrow(stretches, schema), "start", "file"), "file").selectExpr(
-        "size AS row_count", f"first.{keys[0]} AS first_key", f"last.{keys[0]} AS last_key", "falls AS out_of_order"
+    ends = f"first {key_type.simpleString()}, last {key_type.simpleString()}"
+    schema = f"table_name string, file string, start long, {ends}, size long, falls long"
+    stretches = in_few_files(rows).mapInArrow(lambda batches: map(_stretches, batches), schema)
+    whole = joined(joined(stretches, "start", "table_name", "file"), "file", "table_name")
+    names = literal_rows(rows.sparkSession, zip(tables), "table_name string")
+    return names.join(whole, "table_name", "left").selectExpr(
+        "table_name",
+        "coalesce(size, 0) AS row_count",
+        "first.key_0 AS first_key",
+        "last.key_0 AS last_key",
+        "coalesce(falls, 0) AS out_of_order",
     )
+
+
+def _stretches(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """For each run of consecutive rows of one file: its ends, size, and how often the key ``falls``, nulls last."""
+    files, index, key = batch["file_path"], batch["row_index"].to_numpy(), batch["key"]
+    follows = (np.diff(index) == 1) & np.asarray(pc.equal(files[1:], files[:-1]))
+    falls = pa.repeat(False, len(follows))
+    for column in reversed(key.flatten()):
+        earlier, later = column[:-1], column[1:]
+        is_less = pc.coalesce(pc.less(later, earlier), later.is_valid())
+        is_greater = pc.coalesce(pc.greater(later, earlier), earlier.is_valid())
+        falls = pc.or_(is_less, pc.and_not(falls, is_greater))
+    starts = np.flatnonzero(np.append(True, ~follows))
+    sizes = np.diff(starts, append=len(index))
+    disorder = np.add.reduceat(np.append(0, follows & np.asarray(falls)), starts)
+    place = {"table_name": batch["table_name"].take(starts), "file": files.take(starts), "start": index[starts]}
+    ends = {"first": key.take(starts), "last": key.take(starts + sizes - 1)}
+    return pa.record_batch(place | ends | {"size": sizes, "falls": disorder})

@@ -75,7 +75,7 @@ def sort_folder(
     source: str,
     output: str | None = None,
     *,
-    only: str | None = None,
+    only: str | Sequence[str] | None = None,
     row_group_rows: int | None = None,
     pinned: bool = False,
     workers: int = 8,
@@ -86,15 +86,16 @@ def sort_folder(
     Each table is published when it is complete. A table that the folder lacks is skipped.
 
     Args:
-        only: the one table to sort.
+        only: the table or tables to sort.
         row_group_rows: rows per row group, instead of each table's own 100,000 or 50,000.
         pinned: keep each sorted table at ``<table>.parquet`` from now on, for other engines to read.
         before_publish: called with each table's name once it is written; raising discards it.
     """
     stored = _existing(spark, source)
     target = stored if output is None else Warehouse(spark, output)
-    planned = [name for name, table in TABLES.items() if table in CORE_TABLES or name in stored]
-    layouts = {name: Layout.of(name, row_group_rows) for name in (planned if only is None else [only])}
+    if only is None:
+        only = [name for name, table in TABLES.items() if table in CORE_TABLES or name in stored]
+    layouts = {name: Layout.of(name, row_group_rows) for name in ([only] if isinstance(only, str) else only)}
 
     def sort(name: str) -> None:
         with target.draft() as draft:

@@ -8,9 +8,9 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from citeloom.model.tables import SECOND_COPIES, TABLES
+from citeloom.model.tables import CORE_TABLES, SECOND_COPIES, TABLES
 from citeloom.operators.joins import skew_join
-from citeloom.operators.ordering import order_summary, stored_ranges, with_stored_position
+from citeloom.operators.ordering import order_summaries, stored_ranges, with_stored_position
 from citeloom.plans.convert import extract_tables
 from citeloom.plans.layout import SORTED, Layout, sort_and_promote, sort_folder, write_second_copy
 from citeloom.plans.merge import copy_tables
@@ -33,18 +33,14 @@ LOOKUPS = (
 
 
 def sort_tables(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sort every table of the folder into another one, and verify the order of each."""
+    """Sort every core table of the folder into another one, and verify the order of each."""
     output = output_folder(spark, output)
-    statuses = sort_folder(spark, data_dir, output, pinned=True)
+    statuses = sort_folder(spark, data_dir, output, only=[table.name for table in CORE_TABLES], pinned=True)
     written = Warehouse(spark, output)
-
-    def summary(name: str) -> DataFrame:
-        order = order_summary(written.read(name), TABLES[name].sort_keys)
-        return order.selectExpr(f"'{name}' AS table_name", f"'{SORTED}' AS status", "*")
-
-    summaries = run_together(spark, [partial(summary, name) for name, status in statuses.items() if status == SORTED])
-    skipped = [(name, status) for name, status in statuses.items() if status != SORTED]
-    return stack([*summaries, literal_rows(spark, skipped, "table_name string, status string")])
+    scans = {name: (written.read(name), TABLES[name].sort_keys) for name in statuses if statuses[name] == SORTED}
+    listed = literal_rows(spark, statuses.items(), "table_name string, status string")
+    columns = "table_name string, row_count bigint, first_key string, last_key string, out_of_order bigint"
+    return listed.join(order_summaries(scans) if scans else literal_rows(spark, [], columns), "table_name", "left")
 
 
 def sort_validate_promote(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from citeloom.model import CORE_TABLES, Table
 from citeloom.operators.joins import skew_join
-from citeloom.operators.ordering import order_summary
+from citeloom.operators.ordering import order_summaries
 from citeloom.operators.sizing import measured
 from citeloom.operators.versions import LATEST
 from citeloom.plans.citation_totals import build_citation_totals, update_citation_totals
@@ -79,26 +79,26 @@ def publish_plain_tables(spark: SparkSession, data_dir: str, output: str | None
     """Convert, sort and refresh pinned tables, and tell after each what a plain reader finds at their fixed paths."""
     output = output_folder(spark, output)
 
-    def describe(stage: str, name: str) -> tuple:
-        rows = spark.read.parquet(literal_path(f"{output}/{name}.parquet"))
-        key = rows.columns[0]
-        totals = rows.agg(F.count("*"), F.count_distinct(key), F.min(key), F.max(key)).first()
-        disorder = order_summary(rows, [key]).first().out_of_order if stage == "sorted" else None
-        return stage, name, rows.columns, *totals, disorder
-
-    def describe_all(stage: str) -> list[tuple]:
-        return run_together(spark, [partial(describe, stage, table.name) for table in CORE_TABLES])
+    def describe(stage: str) -> DataFrame:
+        paths = {table.name: literal_path(f"{output}/{table.name}.parquet") for table in CORE_TABLES}
+        tables = dict(zip(paths, run_together(spark, [partial(spark.read.parquet, path) for path in paths.values()])))
+        named = [(stage, name, rows.columns) for name, rows in tables.items()]
+        found = literal_rows(spark, named, "stage string, table_name string, column_names array<string>")
+        keys = stack([rows.select(F.lit(name), rows[0]).toDF("table_name", "id") for name, rows in tables.items()])
+        totals = ("count(*) row_count", "count(DISTINCT id) id_count", "min(id) least_id", "max(id) greatest_id")
+        described = found.join(keys.groupBy("table_name").agg(*map(F.expr, totals)), "table_name", "left").fillna(0)
+        if stage == "sorted":
+            disorder = order_summaries({name: (rows, rows.columns[:1]) for name, rows in tables.items()})
+            described = described.join(disorder.select("table_name", "out_of_order"), "table_name", "left").fillna(0)
+        return save(described.select(*found.columns, *described.columns[len(found.columns) :]))
 
     with _mirrors_around_sync(Corpus(spark, data_dir)) as (previous, current):
         convert(spark, previous, output, keep=LATEST, pinned=True)
-        found = describe_all("converted")
+        converted = describe("converted")
         sort_folder(spark, output)
-        found += describe_all("sorted")
+        in_order = describe("sorted")
         refresh(current, Warehouse(spark, output))
-        found += describe_all("refreshed")
-    columns = """stage string, table_name string, column_names array<string>, row_count bigint, id_count bigint,
-        least_id string, greatest_id string, out_of_order bigint"""
-    return literal_rows(spark, found, columns)
+    return stack([converted, in_order, describe("refreshed")])
 
 
 def upsert_works(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -17,7 +17,13 @@ def statement_of(query) -> str | None:
     return find_spec(module) and getattr(import_module(module), f"{query.__name__.upper()}_SQL", None)
 
 
-STATED = [pytest.param(query, id=name) for name, query in named_queries().items() if statement_of(query)]
+# These convert and refresh all 33 tables. Their plans for large data are tested on a few tables, with the updates.
+WHOLE_DEPLOYMENTS = ("publish_plain_tables", "update_after_conversion")
+STATED = [
+    pytest.param(query, id=name)
+    for name, query in named_queries().items()
+    if statement_of(query) and name not in WHOLE_DEPLOYMENTS
+]
 
 
 def test_only_estimates_and_models_lack_a_statement():
@@ -48,6 +54,12 @@ def test_on_empty_tables(spark, empty_folder, query):
     assert_matches_sql(query(spark, empty_folder), statement_of(query), empty_folder)
 
 
+@pytest.mark.parametrize("name", WHOLE_DEPLOYMENTS)
+def test_whole_deployments_on_odd_rows(spark, odd_folder, name):
+    query = named_queries()[name]
+    assert_matches_sql(query(spark, odd_folder), statement_of(query), odd_folder)
+
+
 @pytest.mark.parametrize("top", [1, 3])
 def test_a_short_list_of_collaborators_is_the_head_of_the_full_one(spark, tmp_path, top):
     names = [None, "a", "a", "b", "c", "d", "e", "f", "f", "g"]

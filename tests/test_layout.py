@@ -17,7 +17,7 @@ from citeloom.plans.skipping import lookup_costs
 from citeloom.runs.sorting import sort_skipping_report
 from citeloom.sources.corpus import Corpus
 from citeloom.sources.literals import literal_rows
-from citeloom.sources.warehouse import Warehouse
+from citeloom.sources.warehouse import ROW_INDEX, Warehouse
 from tests.support import rows_of, sample_folder, write_folder
 
 AUTHORSHIPS = [(f"W{number % 97}", None, f"A{number % 31}", None, None) for number in range(1200)]
@@ -97,7 +97,7 @@ def test_promotion_replaces_production_and_empties_the_trial_folder(spark, folde
     ],
 )
 def test_a_faulty_trial_is_not_promoted(spark, folder, tmp_path, monkeypatch, faulty_sort, complaint):
-    monkeypatch.setattr(Layout, "arrange", lambda layout, rows: faulty_sort(rows))
+    monkeypatch.setattr(Layout, "arrange", lambda layout, rows: faulty_sort(rows.drop(ROW_INDEX)))
     with pytest.raises(ValidationError, match=complaint):
         sort_and_promote(Warehouse(spark, folder), "works", str(tmp_path / "trial"))
     assert Warehouse(spark, folder).release.number == 0
