@@ -64,12 +64,13 @@ def one_row_per(rows: DataFrame, keys: Sequence[Column | str], order: Column) ->
 def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]) -> DataFrame:
     """Bring each document its row of ``findings``, by :data:`KEY`, and add the fields that ``results`` makes of it.
 
-    ``results`` gets that row as a struct, or null if there is none.
+    ``results`` gets that row as a struct, or null if there is none. Findings grow with the corpus, and their
+    lists with its texts, so they are never broadcast, however small their files are.
     """
     name = spare_name(docs, "finding")
     found = F.col(name)
     same_document = (F.col("doc_id") == found["doc_id"]) & (text_version() == found["version"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)), same_document, "left")
+    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_document, "left")
     return with_fields(joined, results(found)).drop(name)
 
 

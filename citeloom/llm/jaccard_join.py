@@ -33,7 +33,7 @@ from citeloom.llm.batches import map_chunks
 from citeloom.llm.frames import KEY, identified, one_row_per, save_step, spare_name, text_version, with_findings
 from citeloom.llm.words import Words
 from citeloom.operators.graphs import connected_components
-from citeloom.operators.joins import join_many_to_many, skew_join
+from citeloom.operators.joins import SkewJoin, join_many_to_many, skew_join
 from citeloom.sources.files import OwnFolder
 from citeloom.sources.scratch import scratch_folder
 
@@ -164,7 +164,7 @@ class JaccardJoin:
             F.min("size").alias("least_size"),
             F.count("*").alias("families"),
         )
-        contested = skew_join(postings, save_step(lists.where("families > 1"), folder), "shingle")
+        contested = _with_shingle_facts(postings, lists.where("families > 1"), folder)
         hopeful = contested.where(f"size - place >= {self._overlap_needed('size', 'least_size')}")
         entry = "struct(set_id, family, size, place, family != largest AS outside)"
         entries = save_step(hopeful.selectExpr("shingle", f"{entry} AS b"), folder)
@@ -233,11 +233,16 @@ def _shingle_lists(chunk: pa.RecordBatch, width: int) -> dict:
     return {"set_id": chunk["set_id"], "size": np.diff(offsets), "shingles": shingles}
 
 
+def _with_shingle_facts(rows: DataFrame, facts: DataFrame, folder: OwnFolder) -> DataFrame:
+    """Join a table of one row per shingle, which is too bulky to broadcast, splitting the common shingles."""
+    return SkewJoin(rows, "shingle").join(rows, save_step(facts, folder), bulky=True)
+
+
 def _rarest_first(sets: DataFrame, folder: OwnFolder) -> DataFrame:
     """Each set's ``shared`` shingles by the number of ``others`` that have them. Its ``own`` ones are only counted."""
     held = sets.select("set_id", "size", F.explode("shingles").alias("shingle"))
     counts = held.groupBy("shingle").agg(F.expr("count(*) - 1 AS others")).where("others > 0")
-    by_set = skew_join(held, save_step(counts, folder), "shingle").groupBy("set_id", "size")
+    by_set = _with_shingle_facts(held, counts, folder).groupBy("set_id", "size")
     ordered = by_set.agg(F.sort_array(F.collect_list(F.struct("others", "shingle"))).alias("items"))
     return ordered.selectExpr("set_id", "size", "size - size(items) AS own", "items.shingle AS shared", "items.others")
 
@@ -264,7 +269,7 @@ def _likeliest_partners(ranked: DataFrame, folder: OwnFolder) -> DataFrame:
     """
     postings = _postings(ranked)
     typical = postings.groupBy("shingle").agg(F.expr("min(struct(own / size AS oddness, set_id, matches)) AS hub"))
-    named = skew_join(postings, save_step(typical, folder), "shingle").where("set_id != hub.set_id")
+    named = _with_shingle_facts(postings, typical, folder).where("set_id != hub.set_id")
     enough = named.groupBy("set_id", "matches", "hub").count().where("count >= least(matches, hub.matches)")
     return enough.groupBy(F.col("set_id").alias("a")).agg(F.expr("min(struct(-count, hub)).hub.set_id AS b"))
 
