@@ -116,8 +116,8 @@ class NgramClassifier:
         trains = ~calibrates
         if np.bincount(truth).min() < CALIBRATION_EVERY:
             trains = calibrates = np.ones(len(rows), bool)
-        weights, _ = _fit_logistic(_SparseRows.of(rows.filter(trains), size), truth[trains], penalty)
-        margins = _SparseRows.of(rows.filter(calibrates), size).times(weights)
+        weights, _ = _fit_logistic(_SparseRows(rows.filter(trains), size), truth[trains], penalty)
+        margins = _SparseRows(rows.filter(calibrates), size).times(weights)
         slope, bias = _calibrate(margins, truth[calibrates])
         return cls(features, weights * slope, bias)
 
@@ -139,33 +139,36 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: i
     return one_row_per(spread, ["doc_id"], F.col("text")).select("text", "draw", "label")
 
 
-@dataclass(frozen=True)
 class _SparseRows:
-    """A matrix of ``width`` columns, as the ``columns`` and ``values`` of each row's cells."""
-
-    columns: np.ndarray
-    values: np.ndarray
-    offsets: np.ndarray
-    width: int
+    """A matrix of ``width`` columns, from each row's ``buckets`` and ``values``. It works on a few rows at a time."""
 
-    @classmethod
-    def of(cls, rows: pa.Table, width: int) -> _SparseRows:
-        buckets, values = rows["buckets"].combine_chunks(), rows["values"].combine_chunks()
-        offsets = arrays.offsets_of(arrays.list_lengths(buckets))
-        return cls(buckets.flatten().to_numpy().astype(np.intp), values.flatten().to_numpy(), offsets, width)
+    def __init__(self, rows: pa.Table, width: int):
+        self.width = width
+        self._blocks = [
+            (buckets.flatten().to_numpy(), values.flatten().to_numpy(), arrays.list_lengths(buckets))
+            for buckets, values in rows.select(["buckets", "values"]).to_batches(256)
+        ]
 
     def times(self, vector: np.ndarray) -> np.ndarray:
-        return arrays.run_sums(vector.take(self.columns) * self.values, self.offsets, float)
+        products = [
+            arrays.run_sums(vector.take(columns) * values, arrays.offsets_of(sizes), float)
+            for columns, values, sizes in self._blocks
+        ]
+        return np.concatenate(products)
 
     def transposed_times(self, vector: np.ndarray) -> np.ndarray:
-        return np.bincount(self.columns, np.repeat(vector, np.diff(self.offsets)) * self.values, self.width)
+        product = np.zeros(self.width)
+        for columns, values, sizes in self._blocks:
+            factors, vector = np.split(vector, [len(sizes)])
+            np.add.at(product, columns, np.repeat(factors, sizes) * values)
+        return product
 
 
 def _calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     """Platt's sigmoid. Its targets stay off 0 and 1, so that a sample without errors does not give certainty."""
     ones, zeros = truth.sum(), len(truth) - truth.sum()
     targets = np.where(truth == 1, (ones + 1) / (ones + 2), 1 / (zeros + 2))
-    one_column = _SparseRows(np.zeros(len(margins), np.intp), margins, np.arange(len(margins) + 1), 1)
+    one_column = _SparseRows(pa.table({"buckets": [[0]] * len(margins), "values": margins[:, None].tolist()}), 1)
     (slope,), bias = _fit_logistic(one_column, targets, penalty=1e-6)
     return slope, bias
 
