@@ -61,17 +61,22 @@ def one_row_per(rows: DataFrame, keys: Sequence[Column | str], order: Column) ->
     return numbered.where(F.col(name) == 1).drop(name)
 
 
-def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column]) -> DataFrame:
+def with_findings(
+    docs: DataFrame, findings: DataFrame, results: Callable[[Column], Column], once: bool = False
+) -> DataFrame:
     """Bring each document its row of ``findings``, by :data:`KEY`, and add the fields that ``results`` makes of it.
 
     ``results`` gets that row as a struct, or null if there is none. Findings grow with the corpus, and their
-    lists with its texts, so they are never broadcast, however small their files are.
+    lists with its texts, so they are never broadcast, however small their files are. With ``once``, the same
+    shuffle leaves one row per key.
     """
-    name = spare_name(docs, "finding")
-    found = F.col(name)
-    same_document = (F.col("doc_id") == found["doc_id"]) & (text_version() == found["version"])
-    joined = docs.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_document, "left")
-    return with_fields(joined, results(found)).drop(name)
+    name, version = spare_name(docs, "finding"), spare_name(docs, "version")
+    keyed, found = docs.withColumn(version, text_version()), F.col(name)
+    if once:
+        keyed = one_row_per(keyed, ["doc_id", version], F.col("text"))
+    same_document = (F.col("doc_id") == found["doc_id"]) & (F.col(version) == found["version"])
+    joined = keyed.join(findings.select(F.struct("*").alias(name)).hint("merge"), same_document, "left")
+    return with_fields(joined, results(found)).drop(name, version)
 
 
 def sum_before(amount: Column, groups: Sequence[Column | str], order: Sequence[Column | str]) -> Column:

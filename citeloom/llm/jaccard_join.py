@@ -76,8 +76,7 @@ class JaccardJoin:
         """The earliest document of every component, and those that link with nothing. A repeated row stays once."""
         later = self._components(docs).where("doc_id > component_id").select(*KEY).distinct()
         first = spare_name(docs, "is_first")
-        distinct = one_row_per(docs, ["doc_id", text_version()], F.col("text"))
-        marked = with_findings(distinct, later, lambda found: F.struct(found.isNull().alias(first)))
+        marked = with_findings(docs, later, lambda found: F.struct(found.isNull().alias(first)), once=True)
         return marked.where(F.col(first)).drop(first)
 
     def pairs(self, docs: DataFrame) -> SimilarPairs:

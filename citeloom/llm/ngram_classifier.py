@@ -96,7 +96,7 @@ class NgramClassifier:
     ) -> NgramClassifier:
         """Fit the 0 or 1 in the column ``label`` of ``labels``, on at most ``max_rows`` whole documents.
 
-        The sample is drawn by a hash of doc_id, and the features of no more than these rows reach the driver.
+        The sample is drawn by a hash of doc_id, and only its features are collected.
         Null ids, texts and labels take no part. An id counts once, with its lowest label and least text.
         Without examples of both labels every text gets their smoothed share, which is 0.5 if there are none.
         """

@@ -9,7 +9,7 @@ from citeloom.llm.jaccard_join import JaccardJoin
 from citeloom.llm.queries import near_duplicate_components
 from citeloom.sources.literals import literal_rows
 from tests.llm.texts import ODD_TEXTS, documents, edited, in_order, lower_words, prose, sample_rows
-from tests.support import rows_of, sample_folder
+from tests.support import final_plan, rows_of, sample_folder
 
 
 def shingles(text, width):
@@ -72,6 +72,8 @@ def test_exactly_the_threshold_links_and_one_of_each_group_stays(spark):
     apart = [(None, linked[0][1]), (1, None), (2, ""), (5, " ".join(words[4:]))]
     kept = JaccardJoin(1, 0.85).one_per_component(documents(spark, linked * 2 + apart))
     assert rows_of(kept) == in_order([linked[0], *apart])
+    plan = final_plan(kept)
+    assert "Exchange" not in plan[plan.index("Join") : plan.index("Window")], "the texts should be shuffled once"
 
 
 def test_a_large_family_costs_about_one_check_per_member(spark, monkeypatch):
