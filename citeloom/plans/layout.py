@@ -25,6 +25,9 @@ from citeloom.sources.warehouse import ROW_INDEX, Draft, Warehouse, write_parque
 SORTED = "sorted"
 SKIPPED = "skipped"
 
+# Pages have statistics too, so a lookup decodes only this many rows of a row group for each key.
+PAGE_ROWS = 2_000
+
 
 class ValidationError(RuntimeError):
     """A sorted table is not a faithful, ordered copy of its source."""
@@ -58,7 +61,11 @@ class Layout:
         return range_sorted(scan, [F.asc_nulls_last(key) for key in (*self.keys, ROW_INDEX)]).drop(ROW_INDEX)
 
     def parquet_options(self) -> dict[str, object]:
-        options = {"parquet.block.row.count.limit": self.row_group_rows, "maxRecordsPerFile": 0}
+        options = {
+            "parquet.block.row.count.limit": self.row_group_rows,
+            "parquet.page.row.count.limit": PAGE_ROWS,
+            "maxRecordsPerFile": 0,
+        }
         for column in (self.keys[0], *self.searched_by):
             options[f"parquet.bloom.filter.enabled#{column}"] = True
             options[f"parquet.bloom.filter.expected.ndv#{column}"] = self.row_group_rows

@@ -23,18 +23,21 @@ from citeloom.sources.scratch import save, save_counted, scratch_folder
 from citeloom.sources.versions import MERGED, source_note, versions_name
 from citeloom.sources.warehouse import Draft, Warehouse
 
+# Every update adds a part that each read has to look at.
+MAX_PARTS = 32
+
 
 def replace_rows(draft: Draft, table: str, keys: DataFrame, rows: DataFrame) -> None:
     """Drop the stored rows that match a row of ``keys`` on its columns, and add ``rows``.
 
     Only the new rows and the keys are written, so the cost follows the change and not the table; the next
-    sort folds them in. A pinned table is written whole, and so is a small one, which is cheaper to read so.
+    sort folds them in. A pinned table is written whole, and so is one that is small or has :data:`MAX_PARTS`.
     """
     if table not in draft.warehouse:
         draft.write(table, in_few_files(rows))
         return
     stored = draft.warehouse.read(table)
-    if table in draft.pinned or is_small(stored):
+    if table in draft.pinned or is_small(stored) or len(draft.warehouse.paths(table)) >= MAX_PARTS:
         remaining = skew_join(stored, keys, *keys.columns, how="left_anti").select(*stored.columns)
         draft.write(table, in_few_files(remaining.unionByName(rows, allowMissingColumns=True)))
     else:

@@ -98,6 +98,16 @@ def test_a_hundredth_of_the_ids_costs_under_a_tenth_of_the_table(spark, tmp_path
         sort_folder(spark, warehouse.root)
 
 
+def test_updates_do_not_pile_up_without_end(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.setattr("citeloom.plans.merge.MAX_PARTS", 2)
+    warehouse, parts = Warehouse(spark, str(tmp_path)), []
+    for start in range(3):
+        with warehouse.draft() as draft:
+            replace_rows(draft, "numbers", spark.range(start, start + 2), spark.range(start, start + 2))
+        parts.append(len(warehouse.paths("numbers")))
+    assert parts == [1, 2, 1] and rows_of(warehouse.read("numbers")) == list(zip(range(4)))
+
+
 def test_citation_totals_follow_changes_like_a_recount(spark, loaded, newer):
     warehouse = Warehouse(spark, loaded)
     build_citation_totals(warehouse)
