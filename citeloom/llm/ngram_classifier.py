@@ -106,19 +106,19 @@ class NgramClassifier:
             return features.sparse_rows(Words(chunk["text"])) | {"draw": chunk["draw"], "label": chunk["label"]}
 
         schema = "draw long, label int, buckets array<int>, values array<float>"
-        # Ordered by label, every few rows are a sample that keeps the labels' shares.
-        rows = map_chunks(sample, featurize, schema).toArrow().sort_by([("label", "ascending"), ("draw", "ascending")])
+        rows = map_chunks(sample, featurize, schema).toArrow()
         truth, size = rows["label"].to_numpy(), 1 << features.bits
         if len(np.unique(truth)) < 2:
             return cls(features, np.zeros(size), float(np.log((truth.sum() + 1) / (len(truth) - truth.sum() + 1))))
 
-        calibrates = np.arange(len(rows)) % CALIBRATION_EVERY == CALIBRATION_EVERY - 1
+        # Ordered by label, every few rows are a sample that keeps the labels' shares.
+        calibrates = np.argsort(np.lexsort((rows["draw"].to_numpy(), truth))) % CALIBRATION_EVERY == 0
         trains = ~calibrates
         if np.bincount(truth).min() < CALIBRATION_EVERY:
             trains = calibrates = np.ones(len(rows), bool)
-        weights, _ = _fit_logistic(_SparseRows(rows.filter(trains), size), truth[trains], penalty)
-        margins = _SparseRows(rows.filter(calibrates), size).times(weights)
-        slope, bias = _calibrate(margins, truth[calibrates])
+        matrix = _SparseRows(rows, size)
+        weights, _ = _fit_logistic(matrix, truth, penalty, counted=trains)
+        slope, bias = _calibrate(matrix.times(weights)[calibrates], truth[calibrates])
         return cls(features, weights * slope, bias)
 
     def probabilities(self, words: Words) -> np.ndarray:
@@ -135,7 +135,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_rows: i
     known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.min(label).cast("int").alias("label"))
     drawn = known.join(texts, "doc_id", "left_semi").withColumn("draw", F.xxhash64("doc_id"))
     chosen = texts.dropna().join(F.broadcast(drawn.orderBy("draw").limit(max_rows)), "doc_id")
-    spread = chosen.repartition(docs.sparkSession.sparkContext.defaultParallelism, "doc_id")
+    spread = chosen.repartition(max(8, max_rows // 500), "doc_id")
     return one_row_per(spread, ["doc_id"], F.col("text")).select("text", "draw", "label")
 
 
@@ -173,14 +173,16 @@ def _calibrate(margins: np.ndarray, truth: np.ndarray) -> tuple[float, float]:
     return slope, bias
 
 
-def _fit_logistic(rows: _SparseRows, targets: np.ndarray, penalty: float) -> tuple[np.ndarray, float]:
-    """The weights and bias that minimise the summed log loss plus ``penalty`` times half the squared weights."""
+def _fit_logistic(
+    rows: _SparseRows, targets: np.ndarray, penalty: float, counted: np.ndarray | bool = True
+) -> tuple[np.ndarray, float]:
+    """Weights and bias that minimise the ``counted`` rows' log loss plus ``penalty`` times half the squared weights."""
 
     def loss_and_gradient(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights = point[:-1]
         margins = rows.times(weights) + point[-1]
-        errors = _sigmoid(margins) - targets
-        loss = (np.logaddexp(0, margins) - targets * margins).sum() + penalty / 2 * (weights**2).sum()
+        errors = (_sigmoid(margins) - targets) * counted
+        loss = (np.logaddexp(0, margins) - targets * margins).sum(where=counted) + penalty / 2 * (weights**2).sum()
         return loss, np.append(rows.transposed_times(errors) + penalty * weights, errors.sum())
 
     best = _minimise(loss_and_gradient, np.zeros(rows.width + 1))
@@ -190,7 +192,7 @@ def _fit_logistic(rows: _SparseRows, targets: np.ndarray, penalty: float) -> tup
 def _minimise(function: Callable, point: np.ndarray, steps: int = 100, tolerance: float = 1e-4) -> np.ndarray:
     """L-BFGS with backtracking for a convex function, until a step gains less than ``tolerance`` of the value."""
     value, gradient = function(point)
-    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=8)
+    history: deque[tuple[np.ndarray, np.ndarray, float]] = deque(maxlen=5)
     for _ in range(steps):
         direction, shares = gradient.copy(), []
         for move, change, curvature in reversed(history):
