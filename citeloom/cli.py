@@ -18,6 +18,7 @@ from citeloom.analytics import (
     coauthorship,
     collaborators,
     derived,
+    disruption,
     impact,
     institutions,
     learning,
@@ -57,6 +58,7 @@ _QUERY_MODULES = (
     publishers,
     learning,
     derived,
+    disruption,
     audits,
     conversion,
     sorting,
