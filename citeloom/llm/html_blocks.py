@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container
 from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
@@ -25,9 +26,10 @@ FURNITURE_TAGS = frozenset(
 
 # Words in a class, id or ARIA role that mark what surrounds an article, and whole names that mark the article.
 FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies dialog footer header masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related search share sidebar social sponsor sponsored subscribe""".split()
+    """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment commentlist comments
+    complementary consent contentinfo cookie cookies copyright dialog footer gdpr header login masthead menu modal nav
+    navbar navigation newsletter notice pagination popup promo related replies reply search share sidebar signup social
+    sponsor sponsored subscribe toolbar""".split()
 )
 ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody entry-content post post-body post-content story".split()
@@ -36,6 +38,12 @@ ARTICLE_NAMES = frozenset(
 # How surely an element lies in the main text.
 ELSEWHERE, IN_MAIN, IN_ARTICLE = range(3)
 
+# What is read of an element: everything, only the headline as in an article's own header, or nothing.
+READ, HEADLINE_ONLY, SKIPPED = range(3)
+
+# An element with fewer characters than this does not wrap an article.
+MIN_WRAPPED_LENGTH = 200
+
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:-->|\Z))
       | <(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)(?:>|\Z)
@@ -44,8 +52,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-_NAME_PARTS = re.compile(r"[a-z]+")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_NAME_PARTS = re.compile(r"[A-Z]?[a-z]+")
+_DESCRIBING_NAME = re.compile(r"(?:has|with|no|tag|category)[-_A-Z]")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
@@ -69,15 +78,24 @@ class _Element(NamedTuple):
     parent: int = -1
     region: int = ELSEWHERE
     in_link: bool = False
-    in_furniture: bool = False
+    reading: int = READ
 
 
 def text_blocks(html: str) -> list[Block]:
     """The blocks outside scripts, menus and other marked furniture, with references decoded and single spaces.
 
     One ``<br>`` is a space and two in a row end a block. Missing and stray end tags are tolerated.
+    A form, or a name such as "sidebar-layout", may also wrap the article. So if neither a headline nor a marked
+    article is left, the page is read again without the marks of elements that hold a headline and most of its text.
     """
-    page, at = _Page(), 0
+    page = _read(html, wrappers=())
+    if not any(block.tag == "h1" or block.region != ELSEWHERE for block in page.blocks) and page.wrappers():
+        page = _read(html, page.wrappers())
+    return page.blocks
+
+
+def _read(html: str, wrappers: Container[int]) -> _Page:
+    page, at = _Page(wrappers), 0
     while markup := _MARKUP.search(html, at):
         page.add_text(html[at : markup.start()])
         at = markup.end()
@@ -92,29 +110,45 @@ def text_blocks(html: str) -> list[Block]:
         elif not attributes.endswith("/"):
             at = _RAW_ENDS[tag].search(html, at).start()
     page.add_text(html[at:])
-    page.end_block()
-    return page.blocks
+    page.finish()
+    return page
 
 
 class _Page:
-    """The open elements and the block being gathered."""
+    """The open elements and the block being gathered. The elements at the places ``wrappers`` are no furniture."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int]):
         self.blocks: list[Block] = []
+        self._wrappers = wrappers
         self._stack = [_Element()]
         self._open: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
         self._after_break = False
+        self._length = 0
+        self._last_headline = -1
+        # The open elements that may be wrappers, by depth: their place, and the length of the text before them.
+        self._doubtful: dict[int, tuple[int, int]] = {}
+        self._wrapped_lengths: dict[int, int] = {}
+
+    def wrappers(self) -> set[int]:
+        """The places of forms and of furniture by name that hold a headline and most of the text outside links."""
+        least = max(MIN_WRAPPED_LENGTH, self._length / 2)
+        return {place for place, length in self._wrapped_lengths.items() if length > least}
 
     def add_text(self, raw: str) -> None:
-        if not raw or self._stack[-1].in_furniture:
+        if not raw:
+            return
+        inside = self._stack[-1]
+        if not inside.in_link:
+            self._length += len(raw.strip())
+        if inside.reading != READ:
             return
         # Eight digits are already beyond Unicode, and Python refuses to read thousands.
         text = unescape(_LONG_NUMBER.sub(r"&#\1", raw))
         self._pieces.append(text)
         self._after_break = self._after_break and text.isspace()
-        if self._stack[-1].in_link:
+        if inside.in_link:
             self._linked += len(" ".join(text.split()))
 
     def start(self, tag: str, attributes: str, place: int) -> None:
@@ -129,11 +163,16 @@ class _Page:
         if tag in VOID_TAGS or (tag == "svg" and attributes.endswith("/")):
             return
         above = self._stack[-1]
-        region, is_link, is_furniture = _marks(tag, attributes)
+        region, is_link, is_hidden, furniture_words = _marks(tag, attributes)
         nesting = (tag, place, above.block) if tag in BLOCK_TAGS else (above.block_tag, above.block, above.parent)
         region = max(region, above.region) if tag in BLOCK_TAGS else above.region
-        in_link, in_furniture = is_link or above.in_link, is_furniture or self._inherits_furniture(tag)
-        self._stack.append(_Element(tag, *nesting, region, in_link, in_furniture))
+        if tag == "h1":
+            self._last_headline = place
+        reading = SKIPPED if is_hidden else self._own_reading(tag, furniture_words, region, place)
+        # A form may wrap ``main``.
+        if tag != "main" and (tag, above.reading) != ("h1", HEADLINE_ONLY):
+            reading = max(reading, above.reading)
+        self._stack.append(_Element(tag, *nesting, region, is_link or above.in_link, reading))
         self._open[tag] += 1
 
     def end(self, tag: str) -> None:
@@ -141,10 +180,12 @@ class _Page:
             self.end_block()
         closed = None
         while self._open[tag] and closed != tag:
-            if self._stack[-1].tag in BLOCK_TAGS:
-                self.end_block()
-            closed = self._stack.pop().tag
-            self._open[closed] -= 1
+            closed = self._close_innermost()
+
+    def finish(self) -> None:
+        self.end_block()
+        while self._doubtful:
+            self._close_innermost()
 
     def end_block(self) -> None:
         if not self._pieces:
@@ -154,34 +195,50 @@ class _Page:
             self.blocks.append(Block(text, self._linked / len(text), inside.block_tag, inside.region, inside.parent))
         self._pieces, self._linked, self._after_break = [], 0, False
 
-    def _inherits_furniture(self, tag: str) -> bool:
-        """All elements do but ``main``, which a form may wrap, and the headline in an article's own header."""
-        above = self._stack[-1]
-        if (tag, above.tag, above.region) == ("h1", "header", IN_ARTICLE):
-            return self._stack[-2].in_furniture
-        return above.in_furniture and tag != "main"
+    def _own_reading(self, tag: str, furniture_words: frozenset[str], region: int, place: int) -> int:
+        marks = furniture_words | {tag} if tag in FURNITURE_TAGS else furniture_words
+        if not marks or place in self._wrappers:
+            return READ
+        if tag == "form" or tag not in FURNITURE_TAGS:
+            self._doubtful[len(self._stack)] = (place, self._length)
+        if (marks, region) == ({"header"}, IN_ARTICLE):
+            return READ if tag in HEADINGS else HEADLINE_ONLY
+        return SKIPPED
+
+    def _close_innermost(self) -> str:
+        if self._stack[-1].tag in BLOCK_TAGS:
+            self.end_block()
+        closed = self._stack.pop().tag
+        self._open[closed] -= 1
+        if len(self._stack) in self._doubtful:
+            place, length_before = self._doubtful.pop(len(self._stack))
+            if self._last_headline > place:
+                self._wrapped_lengths[place] = self._length - length_before
+        return closed
 
     def _line_break(self) -> None:
         if self._after_break:
             self.end_block()
-        elif not self._stack[-1].in_furniture:
+        elif self._stack[-1].reading == READ:
             self.add_text(" ")
             self._after_break = True
 
 
-def _marks(tag: str, attributes: str) -> tuple[int, bool, bool]:
-    """The region that a start tag opens, whether it is a link, and whether it is furniture."""
+def _marks(tag: str, attributes: str) -> tuple[int, bool, bool, frozenset[str]]:
+    """The region that a start tag opens, whether it is a link, whether it is hidden, and its furniture words."""
     region = {"article": IN_ARTICLE, "main": IN_MAIN}.get(tag, ELSEWHERE)
     if not attributes or tag in ("html", "body"):
-        return region, False, tag in FURNITURE_TAGS
-    values = {name: "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes.lower())}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop")).split()
-    if not ARTICLE_NAMES.isdisjoint(names):
+        return region, False, False, frozenset()
+    values = {name.lower(): "".join(quoted) for name, *quoted in _ATTRIBUTE.findall(attributes)}
+    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    lower_names = names.lower().split()
+    if not ARTICLE_NAMES.isdisjoint(lower_names):
         region = IN_ARTICLE
-    elif "main" in names:
+    elif "main" in lower_names:
         region = max(region, IN_MAIN)
     # A name such as "has-sidebar" or "tag-cookies" describes the content rather than marking furniture.
-    telling = " ".join(name for name in names if not name.startswith(("has-", "with-", "no-", "tag-", "category-")))
-    is_named = tag != "main" and not FURNITURE_WORDS.isdisjoint(_NAME_PARTS.findall(telling))
+    telling = "" if tag == "main" else " ".join(name for name in names.split() if not _DESCRIBING_NAME.match(name))
+    # Both "sideBar" and "adSlot" hold a furniture word.
+    words = map(str.lower, _NAME_PARTS.findall(f"{telling} {telling.lower()}"))
     is_hidden = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
-    return region, tag == "a" and "href" in values, tag in FURNITURE_TAGS or is_named or is_hidden
+    return region, tag == "a" and "href" in values, is_hidden, FURNITURE_WORDS.intersection(words)

@@ -8,7 +8,8 @@ on either side. The approach follows Pomikálek, "Removing boilerplate and dupli
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import re
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
 
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from citeloom.llm.batches import per_row
 from citeloom.llm.frames import with_fields
-from citeloom.llm.html_blocks import ELSEWHERE, HEADINGS, Block, text_blocks
+from citeloom.llm.html_blocks import ELSEWHERE, HEADINGS, IN_ARTICLE, Block, text_blocks
 
 # The commonest function words of English, French, German and Spanish.
 STOP_WORDS = frozenset(
@@ -33,6 +34,13 @@ STOP_WORDS = frozenset(
     """.split()
 )
 
+# Headings in the same languages under which readers' comments follow, with or without their number.
+COMMENTS_HEADING = re.compile(
+    r"(\d+ )?(reader )?(?:comments?|replies|responses|commentaires?|kommentare?|comentarios?)( ?\(\d+\))?:?"
+    r"|(leave a (?:comment|reply)|laisser un commentaire|kommentar schreiben|deja un comentario)",
+    re.IGNORECASE,
+)
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -48,7 +56,7 @@ class BlockRules:
 
     def main_text(self, html: str) -> str:
         """The blocks of the main text in page order, one per line."""
-        blocks = text_blocks(html)
+        blocks = list(_without_comments(text_blocks(html)))
         region = max((block.region for block in blocks if not self._is_links(block)), default=ELSEWHERE)
         blocks = [block for block in blocks if block.region >= region]
         verdicts = _inherit(blocks, self._first_pass(blocks), in_article=region != ELSEWHERE)
@@ -99,6 +107,20 @@ def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFram
     return with_fields(pages, per_row(run, "text string, n_chars long", F.make_valid_utf8("html").alias("html")))
 
 
+def _without_comments(blocks: Iterable[Block]) -> Iterator[Block]:
+    """Leave out a heading that announces comments, and what follows up to the next heading that is no lower.
+
+    The headline never announces them, nor does the bare word in a marked article, where it may be the subject.
+    """
+    announced_by = None
+    for block in blocks:
+        if block.tag in HEADINGS and (announced_by is None or block.tag <= announced_by):
+            found = block.tag != "h1" and COMMENTS_HEADING.fullmatch(block.text)
+            announced_by = block.tag if found and (block.region != IN_ARTICLE or any(found.groups())) else None
+        if announced_by is None:
+            yield block
+
+
 def _inherit(blocks: Sequence[Block], verdicts: Sequence[bool | None], in_article: bool) -> list[bool]:
     """Decide each run of undecided blocks from the decided blocks before and after it.
 

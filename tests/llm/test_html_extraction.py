@@ -50,6 +50,50 @@ def test_a_form_around_the_page_and_a_header_around_the_headline_hide_nothing():
     assert main_text(page) == f"Flood\n{FIRST}"
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<form id=page><div class=menu>Home</div><div>{}</div>{}</form>",
+        "<div class=header><h1>Site</h1></div><div class=content-sidebar-wrap><article>{}</article>{}</div>",
+        "<div class='page header-fixed'><div id=sidebarLayout>{}{}",
+        "<article class='post comments-open'>{}{}</article><div>© Example</div>",
+    ],
+    ids=range(4),
+)
+def test_a_wrapper_that_looks_like_furniture_hides_nothing(layout):
+    page = layout.format(f"<h1>Flood</h1><p>{FIRST}<p>{SECOND}", "<div class=sidebar><p>On the side</div>")
+    assert main_text(page) == f"Flood\n{FIRST}\n{SECOND}"
+
+
+def test_furniture_with_most_of_the_text_is_no_wrapper():
+    long = f"<p>{SECOND}" * 5
+    assert main_text(f"<h1>Flood</h1><p>{FIRST}<div id=comments><h1>Yours</h1>{long}</div>") == f"Flood\n{FIRST}"
+    assert main_text(f"<div class=header><h1>Site</h1></div><div class=cookies>{long}</div>") == ""
+    assert main_text(f"<footer><h1>Site</h1>{long}</footer>") == ""
+
+
+@pytest.mark.parametrize("name", ["sideBar", "adSlot", "commentList", "SIDEBAR", "CookieNotice"])
+def test_furniture_is_named_in_any_case(name):
+    assert main_text(f"<article class=hasComments><p>{FIRST}<div CLASS={name}>{SECOND}</div>") == FIRST
+
+
+def test_a_named_header_within_the_article_gives_its_headline():
+    header = "<div class=entry-header><div><h1>A <i>flood</i></h1></div><p>By a reporter</div>"
+    page = f"<article>{header}<p>{FIRST}<h2 class=section-header>Before</h2><p>{SECOND}<aside><h1>More</h1></aside>"
+    assert main_text(page) == f"A flood\n{FIRST}\nBefore\n{SECOND}"
+
+
+@pytest.mark.parametrize("heading", ["Comments", "3 comments", "Kommentare (2)", "Leave a Reply"])
+def test_unmarked_comments_go_with_their_heading(heading):
+    page = f"<h1>Flood</h1><p>{FIRST}<h2>{heading}</h2><h3>A reader</h3><p>{SECOND}<h2>Update</h2><p>{FIRST}"
+    assert main_text(page) == f"Flood\n{FIRST}\nUpdate\n{FIRST}"
+
+
+def test_an_article_may_be_about_comments():
+    page = f"<article><h1>Comments</h1><p>{FIRST}<h2>Comments</h2><p>{SECOND}<h2>2 comments</h2><p>{FIRST}"
+    assert main_text(page) == f"Comments\n{FIRST}\nComments\n{SECOND}"
+
+
 @pytest.mark.parametrize(
     ("inside", "text"),
     [
@@ -69,7 +113,7 @@ def test_markup_and_references(inside, text):
     assert main_text(f"<article>{inside}") == text
 
 
-@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<", "<a b='", "<!--", "</p>", "<a x=\"", "<p>x"])
+@pytest.mark.parametrize("unit", ["<div>", "<b>x", "<", "<a b='", "<!--", "</p>", "<a x=\"", "<p>x", "<form><h1>x"])
 def test_huge_broken_pages_take_linear_time(unit):
     main_text(unit * 100_000)
 
