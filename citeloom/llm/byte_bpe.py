@@ -3,6 +3,7 @@
 A text is split into pre-tokens by a pattern. The distinct pre-tokens of a chunk are looked up all at once in a
 minimal perfect hash of the vocabulary, which resolves those that are a token as a whole. The others are merged
 from their bytes, lowest rank first, with a heap over a linked list, in O(n log n) however long they are.
+The vocabulary, whose size is fixed, is broadcast, so a Python worker keeps what it has merged from task to task.
 """
 
 from __future__ import annotations
@@ -12,23 +13,20 @@ import os
 from array import array
 from collections.abc import Mapping
 from heapq import heapify, heappop, heappush
-from itertools import chain, count
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from citeloom.llm import arrays
 from citeloom.llm.batches import per_row
 from citeloom.llm.frames import with_fields
+from citeloom.llm.pre_tokens import SPLIT_PATTERN, split
 
-# The pre-tokens of the GPT-2 family of vocabularies: contractions, letters, digits, other signs and white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
-# A task remembers the merges of this many pre-tokens, each of at most so many bytes.
+# A Python worker remembers the merges of this many pre-tokens, each of at most so many bytes.
 REMEMBERED_PIECES = 500_000
 REMEMBERED_LENGTH = 32
 
@@ -80,7 +78,7 @@ class Tokenizer:
         if len(by_id) < len(ranks) or min(by_id) < 0:
             raise ValueError("ranks must be distinct and not negative")
         self._ranks = dict(ranks)
-        self._pattern = regex.compile(pattern)
+        self._pattern = pattern
         self._tokens = pa.array([by_id.get(rank) for rank in range(max(by_id) + 1)], pa.binary())
         hashes = _hashes(pa.array(list(ranks), pa.binary()))
         self._table = PerfectHash(hashes)
@@ -97,10 +95,9 @@ class Tokenizer:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids for each text."""
-        split = [self._pattern.findall(text or "", concurrent=False) for text in texts.to_pylist()]
-        pieces = pa.array(list(chain.from_iterable(split)), pa.string()).dictionary_encode()
-        of_pieces = self._encode_pieces(pieces.dictionary.view(pa.binary())).take(pieces.indices)
-        piece_offsets = arrays.offsets_of(list(map(len, split)))
+        pieces, piece_offsets = split(texts, self._pattern)
+        distinct = pieces.dictionary_encode()
+        of_pieces = self._encode_pieces(distinct.dictionary).take(distinct.indices)
         return arrays.list_column(of_pieces.values, of_pieces.offsets.to_numpy()[piece_offsets])
 
     def decode(self, ids: pa.Array) -> pa.Array:
@@ -113,8 +110,8 @@ class Tokenizer:
     def _encode_pieces(self, pieces: pa.Array) -> pa.Array:
         guesses = self._id_in_slot[self._table.slots(_hashes(pieces))]
         is_token = pc.equal(self._tokens.take(guesses), pieces).to_numpy(zero_copy_only=False)
-        recall = self._remembered.get
-        merged = [recall(piece) or self._merge_and_remember(piece) for piece in pieces.filter(~is_token).to_pylist()]
+        misses, recall = pieces.filter(~is_token).to_numpy(zero_copy_only=False), self._remembered.get
+        merged = [recall(piece) or self._merge_and_remember(piece) for piece in misses]
 
         lengths = np.ones(len(pieces), np.int64)
         lengths[~is_token] = np.fromiter(map(len, merged), np.int64) // guesses.itemsize
@@ -165,10 +162,11 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
     A null or empty text has no tokens. Bytes that are not UTF-8 are read as U+FFFD. Every row is encoded on
     its own and whole, whatever its id.
     """
+    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(chunk: pa.RecordBatch) -> dict:
-        ids = tokenizer.encode(chunk["text"])
-        decoded = tokenizer.decode(ids) if round_trip else None
+        ids = shared.value.encode(chunk["text"])
+        decoded = shared.value.decode(ids) if round_trip else None
         return {"token_ids": ids, "n_tokens": arrays.list_lengths(ids), "decoded": decoded}
 
     schema = "token_ids array<int>, n_tokens long" + (", decoded binary" if round_trip else "")
@@ -177,9 +175,10 @@ def encode(docs: DataFrame, tokenizer: Tokenizer, round_trip: bool = False) -> D
 
 def decode(rows: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """Add ``decoded``, the bytes of ``token_ids``: null if the list is null or holds a null or an unknown id."""
+    shared = rows.sparkSession.sparkContext.broadcast(tokenizer)
 
     def run(chunk: pa.RecordBatch) -> dict:
-        return {"decoded": tokenizer.decode(chunk["token_ids"])}
+        return {"decoded": shared.value.decode(chunk["token_ids"])}
 
     return with_fields(rows, per_row(run, "decoded binary", "token_ids"))
 

@@ -13,7 +13,8 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from citeloom.llm.byte_bpe import SPLIT_PATTERN, PerfectHash, Tokenizer, decode, encode, merge_bytes
+from citeloom.llm.byte_bpe import PerfectHash, Tokenizer, decode, encode, merge_bytes
+from citeloom.llm.pre_tokens import SPLIT_PATTERN
 from citeloom.llm.queries import VOCABULARY, token_round_trip
 from citeloom.sources.literals import literal_rows
 from tests.llm.texts import ODD_TEXTS, documents, sample_rows
