@@ -28,8 +28,9 @@ from citeloom.sources.scratch import save_counted
 NO_SCORE = np.iinfo(np.int64).min
 MAX_SQUARED_LENGTH = 2.0**62
 
-# A query looks at its k-th score again after this many blocks.
-BLOCKS_PER_STEP = 4
+# A query updates its best k after each step of so many blocks. Steps double as its k-th score settles.
+FIRST_STEP_BLOCKS = 2
+MAX_STEP_BLOCKS = 64
 
 _HIT_COLUMNS = ["query_id", "vec_id", "score"]
 
@@ -59,29 +60,38 @@ class BlockIndex:
     def search(self, queries: np.ndarray, k: int, barred_ids: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
         """The ids and scores of each query's best k, filled up with :data:`NO_SCORE`."""
         bounds = self._bounds(queries)
-        visits = np.argsort(-bounds, axis=1)
+        visits = np.argsort(-bounds, axis=1, kind="stable")
+        weights = queries.astype(self._exact_type(queries))
         best_ids, best = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), NO_SCORE)
-        active = np.arange(len(queries))
-        for step in range(0, visits.shape[1], BLOCKS_PER_STEP):
-            # A bound that only equals the k-th score may still hide a smaller id.
-            active = active[bounds[active, visits[active, step]] >= best[active, -1]]
-            if not len(active):
-                break
-            blocks = visits[active, step : step + BLOCKS_PER_STEP]
-            self.blocks_scored += blocks.size
-            ids, allowed = (values[blocks].reshape(len(active), -1) for values in (self._ids, self._is_real))
+        step = slice(0, FIRST_STEP_BLOCKS)
+        # A bound that only equals the k-th score may still hide a smaller id.
+        while (due := np.take_along_axis(bounds, visits[:, step], 1) >= best[:, -1:]).any():
+            asking, blocks = np.nonzero(due)[0], visits[:, step][due]
+            scores = self._scores(weights, asking, blocks)
+            visit, row = np.nonzero(scores >= best[asking, -1:])
+            asking, blocks, scores = asking[visit], blocks[visit], scores[visit, row]
+            ids = self._ids[blocks, row]
+            enters = self._is_real[blocks, row] & ((scores > best[asking, -1]) | (ids < best_ids[asking, -1]))
             if barred_ids is not None:
-                allowed &= ids != barred_ids[active, None]
-            scores = np.einsum("qbct,qt->qbc", self._forward[blocks], queries[active]).reshape(ids.shape)
-            scores[~allowed] = NO_SCORE
-
-            improves = scores.max(axis=1) >= best[active, -1]
-            changed = active[improves]
-            ids, scores = np.hstack([best_ids[changed], ids[improves]]), np.hstack([best[changed], scores[improves]])
-            top = np.lexsort((ids, ~scores))[:, :k]
-            best_ids[changed], best[changed] = np.take_along_axis(ids, top, 1), np.take_along_axis(scores, top, 1)
+                enters &= ids != barred_ids[asking]
+            best_ids, best = _merged(best_ids, best, asking[enters], ids[enters], scores[enters])
+            step = slice(step.stop, step.stop + min(step.stop, MAX_STEP_BLOCKS))
         return best_ids, best
 
+    def _exact_type(self, queries: np.ndarray) -> type:
+        """The fastest type that holds every partial sum of a score exactly."""
+        reach = max(self._peak, 1) * np.abs(queries).sum(axis=1, dtype=float).max()
+        return np.float32 if reach < 2**24 else np.float64 if reach < 2**52 else np.int64
+
+    def _scores(self, weights: np.ndarray, asking: np.ndarray, blocks: np.ndarray) -> np.ndarray:
+        """A row of scores for each visit of a query to a block. A block is read once for all its visitors."""
+        self.blocks_scored += len(blocks)
+        scores = np.empty((len(blocks), self._ids.shape[1]), np.int64)
+        by_block = np.argsort(blocks)
+        for visits in np.split(by_block, np.flatnonzero(arrays.changes(blocks[by_block]))[1:]):
+            scores[visits] = weights[asking[visits]] @ self._forward[blocks[visits[0]]].T.astype(weights.dtype)
+        return scores
+
     def _bounds(self, queries: np.ndarray) -> np.ndarray:
         weights = queries.astype(float)
         bounds = weights.clip(min=0) @ self._forward.max(axis=1).T + weights.clip(max=0) @ self._forward.min(axis=1).T
@@ -126,6 +136,17 @@ class TopK:
         return hits.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= self.k)
 
 
+def _merged(
+    best_ids: np.ndarray, best: np.ndarray, asking: np.ndarray, ids: np.ndarray, scores: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Each query's best ids and scores, once the queries ``asking`` have been offered further ones."""
+    queries, k = best.shape
+    asking = np.append(np.repeat(np.arange(queries), k), asking)
+    ids, scores = np.append(best_ids, ids), np.append(best, scores)
+    top = np.lexsort((ids, ~scores, asking))[arrays.offsets_of(np.bincount(asking))[:-1, None] + np.arange(k)]
+    return ids[top], scores[top]
+
+
 def _search_tile(k: int, skip_own_id: bool, block_rows: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
     if not len(queries) or not len(candidates):
         return pa.table({name: np.zeros(0, np.int64) for name in _HIT_COLUMNS})

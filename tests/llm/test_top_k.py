@@ -65,3 +65,18 @@ def test_the_query_on_sample_data(spark):
     stored = sample_rows("embeddings", "vec_id", "embedding")
     vectors = {vec_id: [math.floor(256 * component) for component in vector] for vec_id, vector in stored}
     assert rows_of(nearest_vectors(spark, sample_folder("sf0.01"))) == by_scoring_all(vectors, 50, 5)
+
+
+@pytest.mark.parametrize("peak", [2**11 - 1, 2**12, 2**25 - 1, 2**27])
+def test_scores_stay_exact_on_both_sides_of_what_floats_can_hold(peak):
+    impacts = peak - np.random.default_rng(peak).integers(0, 9, (300, 4))
+    ids, scores = BlockIndex(np.arange(300), impacts, 8).search(impacts[:20], 5, None)
+    products = impacts[:20] @ impacts.T
+    expected = np.argsort(-products, kind="stable")[:, :5]
+    assert (ids == expected).all() and (scores == np.take_along_axis(products, expected, 1)).all()
+
+
+def test_among_equal_vectors_the_smallest_ids_win():
+    equal = np.ones((3_001, 3), np.int64)
+    ids, _ = BlockIndex(np.arange(3_001)[::-1], equal, 16).search(equal[:2], 3, np.array([1, 50]))
+    assert ids.tolist() == [[0, 2, 3], [0, 1, 2]]
