@@ -3,7 +3,7 @@
 The design is that of Mahoney, "Adaptive weighing of context models for lossless data compression" (2005),
 and its logistic successors:
 
-* *Predictors.* For each order, the last bytes and the bits of the current byte so far are hashed to a slot,
+* *Predictors.* For each order, the last bytes and the bits of the current byte so far have a slot of their own,
   which counts the zeros and ones that followed in the training texts.
 * *Mixer.* The log odds of the predictors are summed with weights. A gate chooses the set of weights by how much
   evidence the longest contexts have, and whether it is unanimous.
@@ -13,11 +13,16 @@ All of this depends only on a byte and the few before it, a *gram*. So Spark cou
 everything else is computed once per distinct gram. Mixer and refiner learn online, predicting and then updating,
 in parallel streams of grams whose results are averaged. While they learn, a bit's own occurrence is taken out
 of the counts, so that they see what they would on new text. Scoring changes nothing in the model.
+
+The slots are stored by *follower*: a context with a byte that came after it, and the states of that byte's eight
+slots. Its key is those bytes themselves, so contexts never collide and the model grows with the corpus. The followers
+of the most frequent contexts go to every task; any others stay in a Spark table and are joined.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -29,8 +34,9 @@ from pyspark.sql import functions as F
 
 from citeloom.llm import arrays
 from citeloom.llm.batches import map_chunks, per_row
-from citeloom.llm.frames import save_step, with_fields
+from citeloom.llm.frames import save_step, spare_name, with_fields
 from citeloom.llm.words import Words
+from citeloom.operators.joins import skew_join
 from citeloom.sources.scratch import scratch_folder
 
 END_OF_WORD, END_OF_TEXT = b" \n"
@@ -38,8 +44,11 @@ END_OF_WORD, END_OF_TEXT = b" \n"
 # Longer chunks repeat more of their grams, and so leave fewer counts to be summed.
 COUNTING_BYTES = 2 << 20
 
-# A task fills the table in slabs of this many slots.
-SLAB_BITS = 15
+# Slots are filled in slabs of whole contexts, one of each order for this many distinct grams.
+SLAB_GRAMS = 1 << 13
+
+# Costs are summed as integer multiples of this many nats, so that the order of the terms does not matter.
+COST_UNIT = 2.0**-24
 
 # The grams in a stream of online learning, in one of its steps, and in one step of scoring.
 STREAM_GRAMS, LEARNING_GRAMS, SCORING_GRAMS = 250_000, 512, 4_096
@@ -60,12 +69,15 @@ REFINER_POINTS = 2 * MAX_LOG_ODDS + 2
 EXACT_COUNTS = 32
 COUNT_OF_CODE = np.concatenate([np.arange(EXACT_COUNTS), EXACT_COUNTS * 1.06 ** np.arange(256 - EXACT_COUNTS)])
 
+# For each order, the sorted keys of some followers, and a row of eight states for each key.
+Table = list[tuple[np.ndarray, np.ndarray]]
+
 
 @dataclass(frozen=True)
 class Contexts:
-    """The lengths in bytes of the contexts, and the size of the table of 2-byte slots that they share.
+    """The lengths in bytes of the contexts, and the size of the table that goes to every executor.
 
-    The table goes to every executor. A larger and more varied corpus deserves a larger one.
+    That table has at most ``2 ** table_bits`` slots, of three bytes with their keys. Its size affects no result.
     """
 
     orders: tuple[int, ...] = (1, 2, 3, 4, 5)
@@ -74,8 +86,8 @@ class Contexts:
     def __post_init__(self):
         if not self.orders or list(self.orders) != sorted({order for order in self.orders if 0 <= order <= 7}):
             raise ValueError("orders must ascend within 0 to 7")
-        if not SLAB_BITS <= self.table_bits <= 29:
-            raise ValueError(f"table_bits must be within {SLAB_BITS} to 29")
+        if not 0 <= self.table_bits <= 29:
+            raise ValueError("table_bits must be within 0 to 29")
 
     def grams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each modelled byte with those before it, the latest byte highest in an integer, and the texts' offsets.
@@ -99,10 +111,9 @@ class Contexts:
         grams <<= 8 * (7 - history)
         return grams, offsets
 
-    def homes(self, grams: np.ndarray) -> np.ndarray:
-        """For each order and gram, the hash of its context. The slots of a byte's bits lie within 256 of it."""
-        contexts = [(grams << 8) >> (64 - 8 * order) << 8 | order + 1 for order in self.orders]
-        return (arrays.scramble(np.array(contexts)) >> (64 - self.table_bits)).view(np.int64)
+    def keys(self, grams: np.ndarray) -> np.ndarray:
+        """For each order and gram, the key of its follower: the context, with the last byte below it."""
+        return np.array([(grams << 8) >> (64 - 8 * order) << 8 | grams >> 56 for order in self.orders])
 
 
 class Mixer:
@@ -156,10 +167,14 @@ class Mixer:
 
 @dataclass(frozen=True)
 class ContextMixingModel:
-    """The predictors' table of slots, and the parameters of mixer and refiner."""
+    """The predictors' slots, and the parameters of mixer and refiner.
+
+    ``table`` has the followers of the most frequent contexts, and ``overflow`` all others, if there are any.
+    """
 
     contexts: Contexts
     table: Broadcast
+    overflow: DataFrame | None
     parameters: np.ndarray
 
     @classmethod
@@ -174,8 +189,9 @@ class ContextMixingModel:
         with scratch_folder(spark, "grams") as folder:
             partial_counts = map_chunks(docs.select("text"), count_grams, "gram long, count long", COUNTING_BYTES)
             grams = save_step(partial_counts.groupBy("gram").agg(F.sum("count").alias("count")), folder)
-            table = spark.sparkContext.broadcast(_fill_table(grams, contexts))
-            return cls(contexts, table, _learn_mixer(grams, contexts, table))
+            table, overflow = _split(save_step(_followers(grams, contexts)), contexts)
+            table = spark.sparkContext.broadcast(table)
+            return cls(contexts, table, overflow, _learn_mixer(grams, contexts, table, overflow))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the log10 probability of the text, ``n_bytes`` modelled, and ``bits_per_byte``.
@@ -183,28 +199,80 @@ class ContextMixingModel:
         A null text, or one without words, is the one byte that ends it. Every row is scored on its own and
         whole, so equal texts score alike.
         """
-        score_chunk = partial(_score_chunk, self.contexts, self.table, self.parameters)
-        schema = "score double, n_bytes long, bits_per_byte double"
-        return with_fields(docs, per_row(score_chunk, schema, "text"))
-
-
-def gram_costs(contexts: Contexts, table: np.ndarray, parameters: np.ndarray, grams: np.ndarray) -> np.ndarray:
-    """Minus the natural logarithm of the probability of each gram's last byte."""
-    mixer, costs = Mixer(len(contexts.orders), parameters), []
-    for some in np.split(grams, range(SCORING_GRAMS, len(grams), SCORING_GRAMS)):
-        prefixes, bits = _bits_of(_last_bytes(some))
-        odds = mixer.predict(_states(table, contexts.homes(some), prefixes), prefixes.ravel())
+        row, head, tail = (spare_name(docs, f"mixing_{label}") for label in ("row", "head", "tail"))
+        score_chunk = partial(_score_chunk, self.contexts, self.table, self.overflow is None, self.parameters)
+        rows = docs.withColumn(head, per_row(score_chunk, "units long, n_bytes long, rare array<long>", "text"))
+        units, n_bytes = F.col(head)["units"], F.col(head)["n_bytes"]
+        if self.overflow is not None:
+            rows = save_step(rows.withColumn(row, F.monotonically_increasing_id()))
+            rare = rows.select(F.col(row).alias("row"), F.explode(F.col(head)["rare"]).alias("gram"))
+            rows = rows.join(self._rare_units(rare).toDF(row, tail), row, "left")
+            units += F.coalesce(tail, F.lit(0))
+        results = F.struct(
+            (-units * COST_UNIT / math.log(10)).alias("score"),
+            n_bytes.alias("n_bytes"),
+            (units * COST_UNIT / math.log(2) / n_bytes).alias("bits_per_byte"),
+        )
+        return with_fields(rows, results).drop(row, head, tail)
+
+    def _rare_units(self, rare: DataFrame) -> DataFrame:
+        """The cost (row, units) of the occurrences (row, gram) that the table alone cannot score."""
+        contexts, parameters = self.contexts, self.parameters
+
+        def score_stream(rows: pa.Table, table: Table, joined: Table | None) -> pa.Table:
+            costs = gram_costs(contexts, table, parameters, rows["gram"].to_numpy().view(np.uint64), joined)
+            return pa.table({"gram": rows["gram"], "units": _units(costs)})
+
+        with scratch_folder(rare.sparkSession, "grams") as folder:
+            grams = save_step(rare.select("gram").distinct(), folder)
+            # Counted zero times, a follower that training never met gets its states and changes no others.
+            wanted = _beyond_table(grams, contexts, self.table).selectExpr("predictor", "key", "0L AS count")
+            counts = self.overflow.select(*wanted.columns).union(wanted)
+            followers = _with_states(counts, self.overflow.count() + grams.count())
+            costs = _in_streams(grams, contexts, self.table, followers, score_stream, "gram long, units long")
+            found = skew_join(rare, save_step(costs, folder), "gram")
+            return save_step(found.groupBy("row").agg(F.sum("units").alias("units")))
+
+
+def gram_costs(
+    contexts: Contexts, table: Table, parameters: np.ndarray, grams: np.ndarray, joined: Table | None = None
+) -> np.ndarray:
+    """Minus the natural logarithm of the probability of each gram's last byte.
+
+    ``joined`` has the grams' followers in the contexts that ``table`` has no room for.
+    """
+    mixer, costs = Mixer(len(contexts.orders), parameters), np.empty(len(grams))
+    # In the order of their contexts, grams are looked up in neighbouring memory.
+    for step in np.split(np.argsort(grams << 8), range(SCORING_GRAMS, len(grams), SCORING_GRAMS)):
+        prefixes, bits = _bits_of(_last_bytes(grams[step]))
+        odds = mixer.predict(_states(contexts.keys(grams[step]), table, joined), prefixes.ravel())
         against = odds.reshape(bits.shape) * (1 - 2 * bits).astype(np.float32)
-        costs.append(np.log1p(np.exp(against)).sum(axis=0, dtype=float))
-    return np.concatenate(costs)
+        costs[step] = np.log1p(np.exp(against)).sum(axis=0, dtype=float)
+    return costs
 
 
-def _score_chunk(contexts: Contexts, table: Broadcast, parameters: np.ndarray, chunk: pa.RecordBatch) -> dict:
+def _score_chunk(
+    contexts: Contexts, table: Broadcast, is_whole: bool, parameters: np.ndarray, chunk: pa.RecordBatch
+) -> dict:
+    """Sum the units of each text's grams that the table can score, and list its ``rare`` ones."""
     grams, offsets = contexts.grams(chunk["text"])
     coded = pa.array(grams).dictionary_encode()
-    costs = gram_costs(contexts, table.value, parameters, coded.dictionary.to_numpy())
-    nats, sizes = arrays.run_sums(costs[coded.indices.to_numpy()], offsets, float), np.diff(offsets)
-    return {"score": -nats / math.log(10), "n_bytes": sizes, "bits_per_byte": nats / math.log(2) / sizes}
+    distinct, codes = coded.dictionary.to_numpy(), coded.indices.to_numpy()
+    is_held, units = np.ones(len(distinct), bool), np.zeros(len(distinct), np.int64)
+    if not is_whole:
+        # A shorter context is at least as frequent, so the table has it if it has the longest.
+        is_held = _has_context(table.value[-1][0], contexts.keys(distinct)[-1])
+    units[is_held] = _units(gram_costs(contexts, table.value, parameters, distinct[is_held]))
+    rare = np.flatnonzero(~is_held[codes])
+    return {
+        "units": arrays.run_sums(units[codes], offsets),
+        "n_bytes": np.diff(offsets),
+        "rare": arrays.list_column(grams[rare].view(np.int64), np.searchsorted(rare, offsets)),
+    }
+
+
+def _units(costs: np.ndarray) -> np.ndarray:
+    return np.rint(costs / COST_UNIT).astype(np.int64)
 
 
 def _last_bytes(grams: np.ndarray) -> np.ndarray:
@@ -217,55 +285,152 @@ def _bits_of(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return through >> 1, through & 1
 
 
-def _states(table: np.ndarray, homes: np.ndarray, prefixes: np.ndarray) -> np.ndarray:
-    return table.take(homes[:, None, :] ^ prefixes).reshape(len(homes), -1).astype(np.int64)
+def _nearest(known: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the sorted ``known`` keys shares most leading bits with each key, and the bits in which they differ."""
+    above = np.searchsorted(known, keys)
+    below, above = np.maximum(above - 1, 0), np.minimum(above, len(known) - 1)
+    nearest = np.where(known[below] ^ keys < known[above] ^ keys, below, above)
+    return nearest, known[nearest] ^ keys
+
 
+def _has_context(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    found, order = np.zeros(len(keys), bool), np.argsort(keys)
+    if len(known):
+        found[order] = _nearest(known, keys[order])[1] < 256
+    return found
 
-def _fill_table(grams: DataFrame, contexts: Contexts) -> np.ndarray:
-    """The state of every slot: the code of its count of ones in the high byte, and of zeros in the low one."""
-    slots = 1 << SLAB_BITS
 
-    def by_home(chunk: pa.RecordBatch) -> dict:
-        some, orders = chunk["gram"].to_numpy().view(np.uint64), len(contexts.orders)
-        followers = {"byte": np.tile(_last_bytes(some), orders), "count": np.tile(chunk["count"], orders)}
-        return followers | {"home": contexts.homes(some).ravel()}
+def _states(keys: np.ndarray, *tables: Table | None) -> np.ndarray:
+    """By order, the states of the slots of the keys' bits, from tables that have no context in common.
 
-    def fill_slab(key: tuple, rows: pa.Table) -> pa.Table:
-        homes, weights, counts = rows["home"].to_numpy() % slots, rows["count"].to_numpy(), np.zeros((slots, 2))
-        for prefixes, bits in zip(*_bits_of(rows["byte"].to_numpy().astype(np.int16))):
-            counts += np.bincount(2 * (homes ^ prefixes) + bits, weights, counts.size).reshape(counts.shape)
-        counts /= np.maximum(1, counts.max(axis=1, keepdims=True) / COUNT_OF_CODE[-1])
-        codes = np.digitize(counts, (COUNT_OF_CODE[1:] + COUNT_OF_CODE[:-1]) / 2).astype(np.uint8)
-        return pa.table({"slab": [key[0].as_py()], "states": [codes.tobytes()]})
+    Two followers of a context share their slots up to the first bit in which they differ. Beyond those shared
+    with the nearest follower, a key's slots have counted nothing.
+    """
+    states = np.zeros((len(keys), 8, keys.shape[1]), np.uint16)
+    shared_below = np.uint64(256) >> np.arange(8, dtype=np.uint64)[:, None]
+    for table in filter(None, tables):
+        for found, wanted, (known, known_states) in zip(states, keys, table):
+            if len(known):
+                nearest, difference = _nearest(known, wanted)
+                found |= known_states.take(nearest, axis=0).T * (difference < shared_below)
+    return states.reshape(len(keys), -1).astype(np.int64)
 
-    followers = map_chunks(grams, by_home, "home long, byte long, count long").groupBy("home", "byte")
-    by_slab = followers.agg(F.sum("count").alias("count")).withColumn("slab", F.shiftright("home", SLAB_BITS))
-    table = np.zeros(1 << contexts.table_bits, "<u2")
-    for slab, states in by_slab.groupBy("slab").applyInArrow(fill_slab, "slab long, states binary").collect():
-        table[slab * slots : (slab + 1) * slots] = np.frombuffer(states, "<u2")
-    return table
 
+def _followers(grams: DataFrame, contexts: Contexts) -> DataFrame:
+    """All followers in the stored rows (gram, count). Their ``predictor`` is the place of their order."""
 
-def _learn_mixer(grams: DataFrame, contexts: Contexts, table: Broadcast) -> np.ndarray:
+    def by_key(chunk: pa.RecordBatch) -> dict:
+        keys = contexts.keys(chunk["gram"].to_numpy().view(np.uint64)).view(np.int64)
+        predictors = np.arange(len(keys)).repeat(len(chunk))
+        return {"predictor": predictors, "key": keys.ravel(), "count": np.tile(chunk["count"], len(keys))}
+
+    return _with_states(map_chunks(grams, by_key, "predictor int, key long, count long"), grams.count())
+
+
+def _with_states(counts: DataFrame, distinct_grams: int) -> DataFrame:
+    """Sum rows (predictor, key, count) by follower, and add its ``states`` and the ``magnitude`` of its context.
+
+    A state has the code of its slot's count of ones in the high byte, and of zeros in the low one. The magnitude
+    is the number of binary digits in the context's count.
+    """
+
+    def fill_slab(rows: pa.Table) -> pa.Table:
+        rows = rows.drop_columns("slab").sort_by("key")
+        keys, weights = rows["key"].to_numpy(), rows["count"].to_numpy()
+        states = np.empty((len(keys), 8), "<u2")
+        for at in range(8):
+            slots = np.cumsum(arrays.changes(keys >> (8 - at))) - 1
+            sums = np.bincount(2 * slots + (keys >> (7 - at) & 1), weights, 2 * slots[-1] + 2).reshape(-1, 2)
+            if at == 0:
+                rows = rows.append_column("magnitude", pa.array(np.frexp(sums.sum(axis=1))[1][slots], pa.int32()))
+            sums /= np.maximum(1, sums.max(axis=1, keepdims=True) / COUNT_OF_CODE[-1])
+            codes = np.digitize(sums, (COUNT_OF_CODE[1:] + COUNT_OF_CODE[:-1]) / 2).astype(np.uint8)
+            states[:, at] = codes.view("<u2")[slots, 0]
+        return rows.append_column("states", arrays.binary_column(states.ravel(), 16 * np.arange(len(keys) + 1)))
+
+    slab = F.pmod(F.xxhash64(F.shiftright("key", 8)), F.lit(1 + distinct_grams // SLAB_GRAMS))
+    summed = counts.groupBy("predictor", "key").agg(F.sum("count").alias("count")).withColumn("slab", slab)
+    schema = "predictor int, key long, count long, magnitude int, states binary"
+    return summed.groupBy("predictor", "slab").applyInArrow(fill_slab, schema)
+
+
+def _split(followers: DataFrame, contexts: Contexts) -> tuple[Table, DataFrame | None]:
+    """A table of the stored followers of as many of the highest magnitudes as fit, and the others, if any."""
+    room, held, overflow = (1 << contexts.table_bits) // 8, followers, None
+    for magnitude, size in sorted(followers.groupBy("magnitude").count().collect(), reverse=True):
+        room -= size
+        if room < 0:
+            is_held = F.col("magnitude") > magnitude
+            held, overflow = followers.where(is_held), followers.where(~is_held)
+            break
+    parts = (held.where(F.col("predictor") == at).select("key", "states") for at in range(len(contexts.orders)))
+    return [_sorted_states(part.toArrow()) for part in parts], overflow
+
+
+def _sorted_states(followers: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    keys = followers["key"].to_numpy().view(np.uint64)
+    order, states = np.argsort(keys), arrays.bytes_of(followers["states"].combine_chunks())[0]
+    return keys[order], states.view("<u2").reshape(-1, 8)[order]
+
+
+def _beyond_table(grams: DataFrame, contexts: Contexts, table: Broadcast) -> DataFrame:
+    """The followers (gram, predictor, key) of these grams whose contexts the table does not have."""
+
+    def missing(chunk: pa.RecordBatch) -> dict:
+        some = chunk["gram"].to_numpy()
+        keys = contexts.keys(some.view(np.uint64))
+        predictors, at = np.nonzero([~_has_context(known, wanted) for (known, _), wanted in zip(table.value, keys)])
+        return {"gram": some[at], "predictor": predictors, "key": keys[predictors, at].view(np.int64)}
+
+    return map_chunks(grams.select("gram"), missing, "gram long, predictor int, key long")
+
+
+def _in_streams(
+    grams: DataFrame,
+    contexts: Contexts,
+    table: Broadcast,
+    overflow: DataFrame | None,
+    function: Callable[[pa.Table, Table, Table | None], pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Apply a function to each stream of stored distinct grams, the table, and the stream's part of ``overflow``."""
+
+    def alone(rows: pa.Table) -> pa.Table:
+        return function(rows, table.value, None)
+
+    def with_joined(rows: pa.Table, joined: pa.Table) -> pa.Table:
+        parts = (joined.filter(joined["predictor"].to_numpy() == at) for at in range(len(contexts.orders)))
+        return function(rows, table.value, list(map(_sorted_states, parts)))
+
+    streams = max(1, math.ceil(grams.count() / STREAM_GRAMS))
+    stream = F.pmod(F.xxhash64(F.shiftleft("gram", 8)), F.lit(streams)).alias("stream")
+    dealt = grams.select("*", stream).groupBy("stream")
+    if overflow is None:
+        return dealt.applyInArrow(alone, schema)
+    # A stream asks for each follower once, so no key of the join is hot.
+    wanted = _beyond_table(grams, contexts, table).select(stream, "predictor", "key").distinct()
+    found = wanted.join(overflow, ["predictor", "key"]).select("stream", "predictor", "key", "states")
+    return dealt.cogroup(found.groupBy("stream")).applyInArrow(with_joined, schema)
+
+
+def _learn_mixer(grams: DataFrame, contexts: Contexts, table: Broadcast, overflow: DataFrame | None) -> np.ndarray:
     """The mixer's parameters: each the mean over the streams, weighted by how often they used it."""
 
-    def learn_stream(rows: pa.Table) -> pa.Table:
+    def learn_stream(rows: pa.Table, held: Table, joined: Table | None) -> pa.Table:
         mixer = Mixer(len(contexts.orders))
         stream, counts = rows["gram"].to_numpy().view(np.uint64), rows["count"].to_numpy()
         # Contexts come in a shuffled order, each with all bytes that followed it, whose errors balance.
         order = np.lexsort((stream, arrays.scramble(stream << 8)))
         for step in np.split(order, range(LEARNING_GRAMS, len(order), LEARNING_GRAMS)):
             prefixes, bits = _bits_of(_last_bytes(stream[step]))
-            states, shift = _states(table.value, contexts.homes(stream[step]), prefixes), 8 * bits.ravel()
+            states, shift = _states(contexts.keys(stream[step]), held, joined), 8 * bits.ravel()
             own_count = states >> shift & 255
             states -= ((own_count > 0) & (own_count <= EXACT_COUNTS)) << shift
             mixer.learn(states, prefixes.ravel(), bits.ravel(), np.tile(counts[step], 8))
         used = np.flatnonzero(mixer.usage)
         return pa.table({"at": used, "value": mixer.parameters[used], "usage": mixer.usage[used]})
 
-    streams = max(1, math.ceil(grams.count() / STREAM_GRAMS))
-    dealt = grams.withColumn("stream", F.pmod(F.xxhash64(F.shiftleft("gram", 8)), F.lit(streams)))
-    learned = dealt.groupBy("stream").applyInArrow(learn_stream, "at long, value float, usage double")
+    learned = _in_streams(grams, contexts, table, overflow, learn_stream, "at long, value float, usage double")
     means = learned.groupBy("at").agg(F.expr("sum(value * usage) / sum(usage) AS value")).toArrow()
     parameters = Mixer(len(contexts.orders)).parameters
     parameters[means["at"].to_numpy()] = means["value"].to_numpy()

@@ -10,7 +10,8 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from citeloom.llm.context_mixing import ContextMixingModel, Contexts, Mixer, gram_costs
+from citeloom.llm import context_mixing
+from citeloom.llm.context_mixing import COUNT_OF_CODE, ContextMixingModel, Contexts, Mixer, gram_costs
 from citeloom.llm.queries import language_model_scores
 from citeloom.llm.unigram_model import UnigramModel
 from tests.llm.texts import ODD_TEXTS, documents, lower_words, prose, sample_rows
@@ -26,6 +27,31 @@ def unigram_scores(training, rows):
         yield doc_id, len(seen), sum(map(bool, seen)), pytest.approx(score, rel=1e-9)
 
 
+def bits_in_context(text, orders):
+    """Each modelled bit, the bits of its byte before it behind a leading one, and the bytes before those by order."""
+    stream = ("\n" * orders[-1] + "".join(f"{word} " for word in lower_words(text)) + "\n").encode()
+    for at in range(orders[-1], len(stream)):
+        for through in ((stream[at] | 256) >> shift for shift in range(8)):
+            yield through & 1, through >> 1, [stream[at - order : at] for order in orders]
+
+
+def mixed_scores(model, training, texts):
+    orders, counts = model.contexts.orders, Counter()
+    for text in training:
+        for bit, prefix, histories in bits_in_context(text, orders):
+            counts.update((history, prefix, bit) for history in histories)
+    codes = Counter({slot: int(np.abs(COUNT_OF_CODE - count).argmin()) for slot, count in counts.items()})
+    mixer = Mixer(len(orders), model.parameters)
+    for text in texts:
+        bits, prefixes, histories = zip(*bits_in_context(text, orders))
+        states = [
+            [codes[history, prefix, 1] << 8 | codes[history, prefix, 0] for history in by_order]
+            for prefix, by_order in zip(prefixes, histories)
+        ]
+        odds = mixer.predict(np.array(states).T, np.array(prefixes))
+        yield -np.logaddexp(0, odds * (1 - 2 * np.array(bits))).sum() / math.log(10)
+
+
 def bits_per_byte(spark, model, texts):
     scored = model.score(documents(spark, enumerate(texts)))
     return scored.selectExpr("sum(bits_per_byte * n_bytes) / sum(n_bytes)").first()[0]
@@ -83,6 +109,23 @@ def test_training_and_scores_do_not_depend_on_partitions(spark, model, corpus):
     assert dict(rows_of(again.score(docs.repartition(5)), "doc_id", "score")) == pytest.approx(expected, rel=1e-6)
 
 
+@pytest.mark.parametrize(("orders", "few_bits"), [((1, 2, 3, 4, 5), 15), ((0, 7), 0)])
+def test_every_context_keeps_its_own_counts_whatever_is_broadcast(
+    spark, as_if_large, monkeypatch, corpus, orders, few_bits
+):
+    monkeypatch.setattr(context_mixing, "STREAM_GRAMS", 3_000)
+    training = [text[:400] for text in corpus[0][:30] if text] + ODD_TEXTS
+    texts = training[:3] * 2 + [text[:400] for text in corpus[1][:10] if text] + ODD_TEXTS + ["žžž ÿÿÿÿ 語語語"]
+    docs, results = documents(spark, enumerate(texts)), []
+    for table_bits in (few_bits, 24):
+        fitted = ContextMixingModel.fit(documents(spark, enumerate(training)), Contexts(orders, table_bits))
+        results.append([score for _, score in rows_of(fitted.score(docs), "doc_id", "score")])
+        assert results[-1] == pytest.approx([*mixed_scores(fitted, training, texts)], rel=1e-5)
+        assert (fitted.overflow is not None) == (table_bits == few_bits)
+        assert sum(states.size for _, states in fitted.table.value) <= 1 << table_bits
+    assert results[0] == results[1]
+
+
 def test_without_training_rows_every_bit_has_even_odds(spark):
     untrained = ContextMixingModel.fit(documents(spark, []), Contexts(orders=(0, 7), table_bits=15))
     assert bits_per_byte(spark, untrained, ODD_TEXTS) == pytest.approx(8)
