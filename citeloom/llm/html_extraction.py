@@ -3,12 +3,14 @@
 The first pass judges each block alone, by its length and its densities of links and of stop words. The
 second lets the blocks that remain undecided, most of them short, inherit from the nearest decided blocks
 on either side. The approach follows Pomikálek, "Removing boilerplate and duplicate content from web corpora"
-(2011). Where a page marks its article, only blocks within it count, and less is asked of them.
+(2011). Both passes see all blocks outside furniture. The mark of an article or of the main part speaks for the
+undecided blocks within it, and never against content elsewhere.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from itertools import groupby
@@ -41,6 +43,10 @@ COMMENTS_HEADING = re.compile(
     re.IGNORECASE,
 )
 
+# Elements that need not hold sentences, and the end of a sentence in the commonest scripts.
+TERSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li pre td th".split())
+SENTENCE_END = re.compile(r"""[.!?…]["'”’»)]?(?: |$)|[。！？।؟۔]""")
+
 
 @dataclass(frozen=True)
 class BlockRules:
@@ -57,21 +63,40 @@ class BlockRules:
     def main_text(self, html: str) -> str:
         """The blocks of the main text in page order, one per line."""
         blocks = list(_without_comments(text_blocks(html)))
-        region = max((block.region for block in blocks if not self._is_links(block)), default=ELSEWHERE)
-        blocks = [block for block in blocks if block.region >= region]
-        verdicts = _inherit(blocks, self._first_pass(blocks), in_article=region != ELSEWHERE)
+        marks = self._telling_marks(blocks, verdicts := list(map(self._judge, blocks)))
+        verdicts = _inherit(blocks, self._excuse(blocks, verdicts, marks), marks)
         return "\n".join(block.text for block, is_content in zip(blocks, verdicts) if is_content)
 
-    def _first_pass(self, blocks: Sequence[Block]) -> list[bool | None]:
-        """The verdicts on single blocks. A lack of stop words is not held against one that stands among content.
+    def _telling_marks(self, blocks: Sequence[Block], verdicts: Sequence[bool | None]) -> set[int]:
+        """The regions that hold main text: the surest one, the one with most text, and those with content."""
+        lengths: Counter[int] = Counter()
+        for block in blocks:
+            if not self._is_links(block):
+                lengths[block.region] += len(block.text)
+        with_content = {block.region for block, verdict in zip(blocks, verdicts) if verdict}
+        return with_content | {max(lengths, default=ELSEWHERE), max(lengths, key=lengths.get, default=ELSEWHERE)}
+
+    def _excuse(self, blocks: Sequence[Block], verdicts: Sequence[bool | None], marks: set[int]) -> list[bool | None]:
+        """The verdicts of the first pass, undecided where a lack of stop words says nothing about a block.
 
-        In a marked article, or beside paragraphs of its own kind, it is a table, code or another language.
+        That is so beside paragraphs of its own kind. Within a mark, it is also so for tables and code, for
+        sentences of another language, and for all blocks if most of the marked text lacks stop words.
         """
-        verdicts = list(map(self._judge, blocks))
         content = {(block.parent, block.tag) for block, verdict in zip(blocks, verdicts) if verdict}
+        lengths: Counter[tuple[int, bool | None]] = Counter()
+        for block, verdict in zip(blocks, verdicts):
+            if not self._is_links(block):
+                lengths[block.region, verdict] += len(block.text)
 
         def is_excused(block: Block) -> bool:
-            return not self._is_links(block) and (block.region != ELSEWHERE or (block.parent, block.tag) in content)
+            if self._is_links(block):
+                return False
+            if (block.parent, block.tag) in content:
+                return True
+            if block.region == ELSEWHERE or block.region not in marks:
+                return False
+            is_usual = lengths[block.region, False] > lengths[block.region, True]
+            return is_usual or block.tag in TERSE_TAGS or bool(SENTENCE_END.search(block.text))
 
         return [None if not verdict and is_excused(block) else verdict for block, verdict in zip(blocks, verdicts)]
 
@@ -121,25 +146,28 @@ def _without_comments(blocks: Iterable[Block]) -> Iterator[Block]:
             yield block
 
 
-def _inherit(blocks: Sequence[Block], verdicts: Sequence[bool | None], in_article: bool) -> list[bool]:
+def _inherit(blocks: Sequence[Block], verdicts: Sequence[bool | None], marks: set[int]) -> list[bool]:
     """Decide each run of undecided blocks from the decided blocks before and after it.
 
-    Between two blocks that agree, the run follows them. The edge of a marked article counts as content, and
-    the edge of any other page does not, unless nothing at all was decided. Where the two disagree, a marked
-    article keeps the run; another page keeps the siblings of the content block, and headings that precede it.
+    Between two blocks that agree, the run follows them. The edge of a marked stretch counts as content for the runs
+    within it. The edge of the page does not for other runs, unless nothing was decided among the unmarked blocks and
+    they hold the main text. Where the two disagree, a marked run is kept; of another, the siblings of the content
+    block are, and headings that precede it.
     """
     decided = list(verdicts)
-    edge = in_article or all(verdict is None for verdict in verdicts)
-    for verdict, run in groupby(range(len(blocks)), verdicts.__getitem__):
+    marked = [block.region != ELSEWHERE and block.region in marks for block in blocks]
+    edge = ELSEWHERE in marks and all(is_marked or verdict is None for is_marked, verdict in zip(marked, verdicts))
+    for (verdict, is_marked), run in groupby(range(len(blocks)), lambda at: (verdicts[at], marked[at])):
         if verdict is not None:
             continue
         run = list(run)
-        neighbours = [at if 0 <= at < len(blocks) else None for at in (run[0] - 1, run[-1] + 1)]
-        before, after = (edge if at is None else verdicts[at] for at in neighbours)
+        beside = (run[0] - 1, run[-1] + 1)
+        neighbours = [at if 0 <= at < len(blocks) and marked[at] == is_marked else None for at in beside]
+        before, after = (is_marked or edge if at is None else verdicts[at] for at in neighbours)
         parents = {blocks[at].parent for at in neighbours if at is not None and verdicts[at]}
         for at in run:
             if before == after:
                 decided[at] = before
             else:
-                decided[at] = in_article or blocks[at].parent in parents or (after and blocks[at].tag in HEADINGS)
+                decided[at] = is_marked or blocks[at].parent in parents or (after and blocks[at].tag in HEADINGS)
     return decided

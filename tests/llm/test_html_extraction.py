@@ -45,6 +45,21 @@ def test_a_paragraph_without_stop_words_stays_among_its_kind():
     assert main_text(page) == f"{FIRST}\n{figures}"
 
 
+@pytest.mark.parametrize("body", ["main", "div"])
+@pytest.mark.parametrize("card", ["article", "div class=post", "div class=story"])
+@pytest.mark.parametrize("teaser", ["Teaser", SECOND], ids=["short", "long"])
+def test_a_marked_teaser_does_not_displace_the_body(body, card, teaser):
+    page = f"<{body}><h1>Flood</h1><p>{FIRST}<p>Too late.</{body}><div class=more><{card}><p>{teaser}"
+    assert main_text(page) == f"Flood\n{FIRST}\nToo late.\n{teaser}"
+
+
+def test_stop_words_reject_keywords_within_an_article_but_not_code_or_other_languages():
+    keywords = "cheap flights hotels insurance loans mortgages casino bonus watches pills phones cars"
+    code, quote = "level += rain(hour) * area; " * 3 + "flood()", "漢字" * 40 + "。"
+    page = f"<article>{f'<p>{FIRST}' * 3}<div>{keywords}</div><pre>{code}</pre><div>{quote}</div>"
+    assert main_text(page).split("\n") == [FIRST, FIRST, FIRST, code, quote]
+
+
 def test_a_form_around_the_page_and_a_header_around_the_headline_hide_nothing():
     page = f"<form><main><article><header><h1>Flood</h1><p>By a reporter</header><p>{FIRST}</article></main></form>"
     assert main_text(page) == f"Flood\n{FIRST}"
