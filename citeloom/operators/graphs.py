@@ -130,20 +130,22 @@ def distances_through_groups(memberships: DataFrame, start: str) -> DataFrame:
     Returns member, distance and ``via``, the least neighbour one step nearer, for all who can be reached.
 
     In each job, the members whose distance has improved pass it on to their groups, so no group is expanded
-    into pairs. Every task then follows those offers as far as its own rows lead, and the best path for each
-    member is kept. A job thus settles one level at least, and the more the fewer rows are left.
+    into pairs. The rows are dealt by group to all cores, every task follows those offers as far as its own rows
+    lead, and the best path for each member is kept. A job thus settles one level at least.
     """
     rows = memberships.toDF("group", "member")
     origin = rows.where(F.col("member") == start).selectExpr("member", "0 AS distance", "string(NULL) AS via")
     reached, row_count = save(origin.distinct().withColumn("improved", F.lit(True))), rows.count()
     search = partial(_search_blocks, SEARCH_BLOCK_ROWS)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
     while True:
         by_member, by_group = SkewJoin(rows, "member"), SkewJoin(rows, "group")
         for _ in range(JOBS_PER_PRUNING):
             entering = by_member.join(rows, reached.where("improved")).groupBy("group")
             offers = entering.agg(F.expr("min(struct(distance + 1 AS distance, member AS via)) AS offer"))
             offered = by_group.join(rows, reused(offers), "left").select("group", "member", "offer.*")
-            tasks = offered.coalesce(1 + row_count // SEARCH_BLOCK_ROWS)
+            # Unlike hashes, ranges let a task follow a path through neighbouring ids. The member splits a huge group.
+            tasks = offered.repartitionByRange(max(cores, 1 + row_count // SEARCH_BLOCK_ROWS), "group", "member")
             found = tasks.mapInArrow(search, "member string, distance int, via string")
             nearest = "min(if(improved, distance, NULL))"
             reached, frontier = save_observed(_shortest(reached, found), None, nearest=nearest)

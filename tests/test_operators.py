@@ -164,6 +164,20 @@ def test_detours_that_a_task_finds_first_are_corrected(spark, monkeypatch):
     assert rows_of(found) == sorted((member, *path) for member, path in expected.items())
 
 
+def test_a_small_search_is_dealt_to_all_cores(spark, monkeypatch):
+    star = spark.range(0, 200, 1, 1).selectExpr("string(id)", "explode(array('hub', string(id)))")
+    task_rows, map_in_arrow = [], type(star).mapInArrow
+
+    def recording(rows, *arguments):
+        task_rows.append(Counter(task for (task,) in rows.selectExpr("spark_partition_id()").collect()))
+        return map_in_arrow(rows, *arguments)
+
+    monkeypatch.setattr(type(star), "mapInArrow", recording)
+    assert rows_of(distances_through_groups(star, "hub"), "distance") == [(0,)] + [(1,)] * 200
+    assert {len(tasks) for tasks in task_rows} == {spark.sparkContext.defaultParallelism}
+    assert all(max(tasks.values()) < tasks.total() / 2 for tasks in task_rows)
+
+
 def test_a_search_follows_a_chain_of_any_length(spark):
     chain = spark.range(3000).selectExpr("string(id)", "explode(array(string(id), string(id + 1)))")
     assert rows_of(distances_through_groups(chain, "0"), "distance", "member") == [(n, str(n)) for n in range(3001)]
