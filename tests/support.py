@@ -6,14 +6,15 @@ import gzip
 import json
 import math
 import os
-from collections.abc import Iterable, Mapping, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from pathlib import Path
 from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from citeloom.model import TABLES
 from citeloom.sources.corpus import SIDE_TABLE_SCHEMAS
@@ -120,6 +121,21 @@ def metric_total(frame: DataFrame, metric: str, node_name: str = "") -> int:
     return total(frame._jdf.queryExecution().executedPlan())
 
 
+def bytes_to_disk(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """The bytes that are shuffled, spilled and written to build a frame and compute its rows."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        job().write.format("noop").mode("overwrite").save()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for run in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(run).stageIds}
+    attempts = [store.lastStageAttempt(stage) for stage in stages if tracker.getStageInfo(stage)]
+    return sum(stage.shuffleWriteBytes() + stage.diskBytesSpilled() + stage.outputBytes() for stage in attempts)
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
