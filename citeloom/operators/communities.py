@@ -2,15 +2,28 @@
 
 from __future__ import annotations
 
+import math
+import sys
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from citeloom.functions.hashes import xxhash64
 from citeloom.operators.graphs import coded_edges
-from citeloom.operators.joins import SkewJoin, skew_join
+from citeloom.operators.joins import skew_join
 from citeloom.operators.ordering import numbered
-from citeloom.operators.sizing import reused, use_all_cores
+from citeloom.operators.packed import PACKED, Blocks, Records, pack_rows, pair_keys, run_starts, sums_by, sums_by_pair
+from citeloom.operators.sizing import cores_worth_using
 from citeloom.sources.files import OwnFolder
-from citeloom.sources.scratch import save, save_counted, save_observed, scratch_folder
+from citeloom.sources.scratch import freeing_shuffles, save, save_observed, scratch_folder
+
+# Tasks get this module's helpers with their function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The percentage of nodes that may move in a sweep. If all did, neighbours would keep trading places.
 MOVING_PERCENT = 75
@@ -18,6 +31,19 @@ MOVING_PERCENT = 75
 # Gains are judged over this many sweeps, since in a single one simultaneous moves can cancel out.
 JUDGED_SWEEPS = 2
 
+# A task holds the nodes of at most about this many links.
+BLOCK_LINKS = 3_000_000
+
+_LINKS = Records("links", node="i8", neighbour="i8", weight="i8")
+_STATES = Records("states", node="i8", degree="i8", community="i8")
+# What a block's members of a community add to its volume, and the whole volume that comes back.
+_SHARES = Records("shares", community="i8", block="i4", volume="i8")
+_VOLUMES = Records("volumes", community="i8", volume="i8")
+_PLACES = Records("places", node="i8", community="i8", volume="i8")
+# The weight of a hub's links into a community, in parts and then whole.
+_TALLIES = Records("tallies", node="i8", community="i8", weight="i8", is_own="i8")
+_OFFERS = Records("offers", node="i8", community="i8", weight="i8", is_own="i8", volume="i8")
+
 
 def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """Assign every node of the undirected edges to a community: node, community (a number) and degree.
@@ -30,110 +56,263 @@ def find_communities(edges: DataFrame, min_gain: float = 0.001) -> DataFrame:
     """
     if min_gain <= 0:
         raise ValueError("min_gain must be positive")
-    with scratch_folder(edges.sparkSession, "communities") as folder:
-        unordered = edges.toDF("a", "b").selectExpr("least(a, b) AS source", "greatest(a, b) AS target")
-        named, link_count = save_counted(unordered.distinct(), folder, where="source != target")
-        ends = named.selectExpr("explode(array(source, target)) AS node", "source != target AS is_link")
-        degrees = ends.groupBy("node").agg(F.count_if("is_link").alias("degree"))
-        nodes = save(numbered(degrees, "node").withColumnRenamed("position", "code"), folder)
-
-        mover = _Mover(max(2 * link_count, 1), min_gain, folder)
-        coded = _contracted(named.withColumn("weight", F.lit(1)), nodes)
-        graph = save(use_all_cores(coded, "source", effort=4), folder)
-        levels = _merge_levels(graph, nodes.selectExpr("code AS node", "degree"), mover, folder)
+    spark, named = edges.sparkSession, edges.toDF("source", "target")
+    with scratch_folder(spark, "communities") as folder, freeing_shuffles(spark):
+        # An edge that lacks one end is a loop.
+        ends = named.selectExpr("explode(array(nvl(source, target), nvl(target, source))) AS node")
+        nodes = save(numbered(save(ends.distinct(), folder), "node").withColumnRenamed("position", "code"), folder)
+        blocks = Blocks(max(cores_worth_using(edges, effort=4), math.ceil(2 * edges.count() / BLOCK_LINKS)))
+        coded = coded_edges(named.where("source != target"), nodes, bulky=True)
+        dealt = pack_rows(coded, partial(_deal_edges, blocks.count))
+        graph = save(blocks.apply(partial(_distinct_links, blocks.count), dealt), folder)
+        alone = save(blocks.apply(_single_nodes, _SHARES.among(graph)), folder)
+        graph, volume = _LINKS.among(graph), _as_rows(alone).agg(F.sum("degree")).first()[0]
 
+        mover = _Mover(volume or 1, min_gain, blocks, folder)
+        levels = _merge_levels(graph, alone, mover)
         state = levels.pop()
         for level in reversed(levels):
             above = state.selectExpr("node AS community", "community AS merged")
             state = skew_join(level, above, "community", how="left").selectExpr(
                 "node", "degree", "coalesce(merged, community) AS community"
             )
-        state, _ = mover.move(graph, save(state, folder))
-        return save(nodes.join(state.selectExpr("node AS code", "community"), "code").drop("code"))
+        state = save(pack_rows(state, lambda node, *more: _STATES.pack(node % blocks.count, node, *more)), folder)
+        state, _ = mover.move(graph, state, contract=False)
+        placed = nodes.join(_as_rows(state).withColumnRenamed("node", "code"), "code", "left")
+        return save(placed.selectExpr("node", "nvl(degree, 0) AS degree", "nvl(community, code) AS community"))
 
 
-def _merge_levels(graph: DataFrame, members: DataFrame, mover: _Mover, folder: OwnFolder) -> list[DataFrame]:
+def _merge_levels(graph: DataFrame, alone: DataFrame, mover: _Mover) -> list[DataFrame]:
     """Each level's communities by node. One without links to any other is final and leaves the later levels."""
-    levels = []
-    while True:
-        state, gain = mover.move(graph, members.withColumn("community", F.col("node")))
-        levels.append(state)
-        if gain < mover.min_gain:
-            return levels
-        volumes = state.groupBy(F.col("community").alias("code")).agg(F.sum("degree").alias("degree"))
-        merges = reused(skew_join(state.selectExpr("node", "community AS code"), volumes, "code"), folder)
-        graph = save(_contracted(graph, merges), folder)
-        ends = graph.selectExpr("stack(2, source, source_degree, target, target_degree) AS (node, degree)")
-        members = save(ends.distinct(), folder)
-
-
-def _contracted(graph: DataFrame, merges: DataFrame) -> DataFrame:
-    """The graph between the codes that ``merges`` (node, code, degree) assigns, each edge once with both degrees."""
-    ends = merges.selectExpr("node", "struct(code, degree) AS code")
-    return (
-        coded_edges(graph.select("source", "target", "weight"), ends)
-        .where("source.code != target.code")
-        .selectExpr("least(source, target) AS a", "greatest(source, target) AS b", "weight")
-        .groupBy("a.code", "a.degree", "b.code", "b.degree")
-        .sum("weight")
-        .toDF("source", "source_degree", "target", "target_degree", "weight")
-    )
+    levels, level = [], (graph, alone)
+    while level:
+        state, level = mover.move(*level, contract=True)
+        levels.append(_as_rows(state))
+    return levels
 
 
 class _Mover:
-    """Sweeps of local moves over a graph whose degrees sum to ``volume``."""
+    """Sweeps of local moves over a graph whose degrees sum to ``volume``.
+
+    The links are dealt to the blocks of their nodes once per level. A sweep shuffles only where the nodes are,
+    once for each block that has a neighbour of theirs.
+    """
 
-    def __init__(self, volume: int, min_gain: float, folder: OwnFolder):
+    def __init__(self, volume: int, min_gain: float, blocks: Blocks, folder: OwnFolder):
         self.volume = volume
         self.min_gain = min_gain
+        self._blocks = blocks
         self._folder = folder
         self._sweep = 0
 
-    def move(self, graph: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
-        """The best state (node, degree, community) that sweeps reach from ``state``, and the modularity it gains."""
-        links = graph.selectExpr(
-            "stack(2, source, source_degree, target, target, target_degree, source) AS (node, degree, neighbour)",
-            "weight",
-        )
-        by_neighbour = SkewJoin(links, "neighbour")
+    def move(self, graph: DataFrame, state: DataFrame, contract: bool) -> tuple[DataFrame, tuple | None]:
+        """The best packed state that sweeps reach from ``state``.
+
+        With ``contract``, and if that gains enough, also the graph of its communities and the state that it starts in.
+        """
+        blocks, folder = self._blocks, self._folder
+        # There are fewer than four of these for each block.
+        hubs = sorted(_as_rows(state).where(F.col("degree") > self.volume / (4 * blocks.count)).collect())
+        steps = _Steps(blocks.count, self.volume, *np.array(hubs, np.int64).reshape(-1, 3).T[:2])
+        with blocks.cached(blocks.apply(steps.deal, graph)) as links:
+            state, gain = self._sweeps(steps, links, state)
+            if not contract or gain < self.min_gain:
+                return state, None
+            merged = save(blocks.apply_with(steps.contract, links, self._places(steps, links, state)), folder)
+        return state, (_LINKS.among(merged), save(blocks.apply(_merged_nodes, _VOLUMES.among(merged)), folder))
+
+    def _sweeps(self, steps: _Steps, links: DataFrame, state: DataFrame) -> tuple[DataFrame, float]:
         # A sweep also measures the state that it starts from, in whole numbers so that every run agrees.
-        measures = {
-            "inside": "coalesce(sum(own_weight), 0)",
-            "expected": "coalesce(sum(CAST(degree AS decimal(18, 0)) * own_volume), 0)",
-            "restless": "count_if(best != own)",
-        }
+        measures = {name: f"coalesce(sum({name}), 0)" for name in ("inside", "expected", "restless")}
+        schema = f"{PACKED}, inside bigint, expected decimal(38, 0), restless bigint"
         best_state, best_so_far = state, []
         while len(best_so_far) <= JUDGED_SWEEPS or best_so_far[-1] - best_so_far[-1 - JUDGED_SWEEPS] >= self.min_gain:
             self._sweep += 1
-            choices, totals = save_observed(self._choices(links, by_neighbour, state), self._folder, **measures)
+            places = self._places(steps, links, state, is_reported=bool(best_so_far))
+            moved = self._blocks.apply_with(partial(steps.choose, self._sweep), links, places, schema)
+            moved, totals = save_observed(moved, self._folder, **measures)
             modularity = (totals["inside"] - int(totals["expected"]) / self.volume) / self.volume
             if not best_so_far or modularity > best_so_far[-1]:
-                best_state = choices.selectExpr("node", "degree", "own AS community")
+                best_state = _STATES.among(state)
             best_so_far.append(max([modularity, *best_so_far[-1:]]))
             if not totals["restless"]:
                 break
-            may_move = f"pmod(xxhash64(node, 'sweep {self._sweep}'), 100) < {MOVING_PERCENT}"
-            state = choices.selectExpr("node", "degree", f"if({may_move}, best, own) AS community")
+            state = moved.drop(*measures)
         return best_state, best_so_far[-1] - best_so_far[0]
 
-    def _choices(self, links: DataFrame, by_neighbour: SkewJoin, state: DataFrame) -> DataFrame:
-        """Each node's ``own`` community with its weight and volume, and the ``best`` one within reach."""
-        volumes = state.groupBy("community").agg(F.sum("degree").alias("volume"))
-        placed = skew_join(state, volumes, "community")
-        offers = by_neighbour.join(links, placed.selectExpr("node AS neighbour", "community", "volume"))
-        option = ["node", "degree", "community", "volume"]
-        gain = f"weight - double(degree) * (volume - if(is_own, degree, 0)) / {self.volume}"
-        return (
-            offers.selectExpr(*option, "weight", "false AS is_own")
-            .union(placed.selectExpr(*option, "0", "true"))
-            .groupBy(*option)
-            .agg(F.sum("weight").alias("weight"), F.bool_or("is_own").alias("is_own"))
-            .groupBy("node", "degree")
-            .agg(
-                F.expr("max(if(is_own, community, NULL)) AS own"),
-                F.expr("max(if(is_own, weight, NULL)) AS own_weight"),
-                F.expr("max(if(is_own, volume, NULL)) AS own_volume"),
-                # On a tie a node stays; among other communities a hash decides, the same for all nodes.
-                F.expr(f"max(struct({gain}, is_own, xxhash64(community), community)).community AS best"),
-            )
+    def _places(self, steps: _Steps, links: DataFrame, state: DataFrame, is_reported: bool = False) -> DataFrame:
+        """What each block needs to know of a state, which a sweep leaves along with its report to the communities."""
+        blocks, own = self._blocks, _STATES.among(state)
+        reports = state if is_reported else blocks.apply_with(steps.report, links, state)
+        answers = blocks.apply(steps.answer, _SHARES.among(reports, _TALLIES))
+        return blocks.apply_with(steps.announce, links, answers.union(own))
+
+
+class _Steps:
+    """What the task of a block does on one level. Nodes and communities belong to the block of their remainder.
+
+    A hub's links would overload its block. They stay with its neighbours, and are summed where the communities are.
+    """
+
+    def __init__(self, blocks: int, volume: int, hubs: np.ndarray, hub_degrees: np.ndarray):
+        self._blocks = blocks
+        self._volume = volume
+        self._hubs = hubs
+        self._hub_degrees = hub_degrees
+
+    def deal(self, _: int, rows: pa.Table) -> pa.Table:
+        """Sum the weights of each link, and give it to both its ends."""
+        low, high, weights = sums_by_pair(*_LINKS.unpack(rows))
+        nodes, neighbours, weights = np.append(low, high), np.append(high, low), np.tile(weights, 2)
+        held = ~np.isin(nodes, self._hubs) | np.isin(neighbours, self._hubs)
+        return _LINKS.pack(nodes[held] % self._blocks, nodes[held], neighbours[held], weights[held])
+
+    def report(self, block: int, links: pa.Table, rows: pa.Table) -> pa.Table:
+        return self._report(block, _LINKS.unpack(links), *_in_order(_STATES, rows))
+
+    def answer(self, _: int, rows: pa.Table) -> pa.Table:
+        """The volumes of the block's communities, and what the best of them and their own offer the hubs."""
+        communities, blocks, shares = _SHARES.unpack(rows)
+        known, volumes = sums_by(communities, shares)
+        hubs, offered, weights, is_own = sums_by_pair(*_TALLIES.unpack(rows))
+        offers = hubs, offered, weights, is_own, volumes[np.searchsorted(known, offered)]
+        best = self._best(*offers, self._hub_degrees[np.searchsorted(self._hubs, hubs)])
+        kept = np.union1d(best, np.flatnonzero(is_own))
+        return pa.concat_tables(
+            [
+                _VOLUMES.pack(blocks, communities, volumes[np.searchsorted(known, communities)]),
+                _OFFERS.pack(hubs[kept] % self._blocks, *(column[kept] for column in offers)),
+            ]
+        )
+
+    def announce(self, block: int, links: pa.Table, rows: pa.Table) -> pa.Table:
+        """Each node's community and its volume, for the node's own block and those of its neighbours."""
+        nodes, degrees, communities = _in_order(_STATES, rows)
+        known, volumes = _in_order(_VOLUMES, rows)
+        volumes = volumes[np.searchsorted(known, communities)]
+        ends, neighbours, _ = _LINKS.unpack(links)
+        hubs = self._hubs[self._hubs % self._blocks == block]
+        everywhere = (hubs[:, None] * self._blocks + np.arange(self._blocks)).ravel()
+        routes = [ends * self._blocks + neighbours % self._blocks, nodes * self._blocks + block, everywhere]
+        routes = np.sort(np.concatenate(routes))
+        sent, blocks = np.divmod(routes[run_starts(routes)], self._blocks)
+        at = np.searchsorted(nodes, sent)
+        places = _PLACES.pack(blocks, sent, communities[at], volumes[at])
+        passed_on = [_STATES.pack(block, nodes, degrees, communities), _OFFERS.pack(block, *_OFFERS.unpack(rows))]
+        return pa.concat_tables([places, *passed_on])
+
+    def choose(self, sweep: int, block: int, links: pa.Table, rows: pa.Table) -> pa.Table:
+        """The next state with its report, and the measures of the present one."""
+        nodes, degrees, own = _in_order(_STATES, rows)
+        links, (known, communities, volumes) = _LINKS.unpack(links), _PLACES.unpack(rows)
+        is_weighed_here = ~np.isin(links[0], self._hubs)
+        ends, neighbours, weights = (column[is_weighed_here] for column in links)
+        ordinary = nodes[~np.isin(nodes, self._hubs)]
+        at = _places_in(known, np.append(neighbours, ordinary))
+        ends, weights = np.append(ends, ordinary), np.append(weights, np.zeros_like(ordinary))
+        order = np.argsort(pair_keys(ends, communities[at]))
+        ends, at = ends[order], at[order]
+        starts = run_starts(ends, communities[at])
+        weights, is_own = (np.add.reduceat(column, starts) for column in (weights[order], order >= len(neighbours)))
+        offers = ends[starts], communities[at[starts]], weights, is_own, volumes[at[starts]]
+        del ends, neighbours, at, order, starts
+
+        best, inside, expected = own.copy(), 0, 0
+        for some in (offers, _in_order(_OFFERS, rows)):
+            ends, offered, weights, is_own, volumes = some
+            at, stays = np.searchsorted(nodes, ends), np.flatnonzero(is_own)
+            chosen = self._best(*some, degrees[at])
+            best[at[chosen]] = offered[chosen]
+            inside += int(weights[stays].sum())
+            expected += int(degrees[at[stays]].astype(object) @ volumes[stays].astype(object)) if len(stays) else 0
+        moved = np.where(xxhash64(nodes, f"sweep {sweep}") % 100 < MOVING_PERCENT, best, own)
+        state = _STATES.pack(block, nodes, degrees, moved)
+        result = pa.concat_tables([state, self._report(block, links, nodes, degrees, moved)])
+        expected = pa.array([expected], pa.decimal128(38))
+        measures = pa.table({"inside": [inside], "expected": expected, "restless": [int((best != own).sum())]})
+        return pa.concat_tables([result, measures], promote_options="default")
+
+    def contract(self, _: int, links: pa.Table, rows: pa.Table) -> pa.Table:
+        """The block's part of the links between communities, and the volumes of their ends."""
+        ends, neighbours, weights = _LINKS.unpack(links)
+        known, communities, volumes = _PLACES.unpack(rows)
+        near, far = np.split(_places_in(known, np.append(ends, neighbours)), 2)
+        is_only_copy = np.isin(neighbours, self._hubs) & ~np.isin(ends, self._hubs)
+        # The end in the lower community passes a link on, so that more of its parallels are summed here.
+        passed = (communities[near] < communities[far]) | is_only_copy & (communities[near] != communities[far])
+        near, far = near[passed], far[passed]
+        linked, first = np.unique(communities[np.append(near, far)], return_index=True)
+        sizes = _VOLUMES.pack(linked % self._blocks, linked, volumes[np.append(near, far)[first]])
+        merged = _deal_edges(self._blocks, communities[near], communities[far], weights[passed])
+        return pa.concat_tables([merged, sizes])
+
+    def _report(
+        self, block: int, links: list[np.ndarray], nodes: np.ndarray, degrees: np.ndarray, communities: np.ndarray
+    ) -> pa.Table:
+        """For the blocks of the communities: these members' degrees, and their links to hubs."""
+        known, shares = sums_by(communities, degrees)
+        to_hub, is_hub = np.isin(links[1], self._hubs), np.isin(nodes, self._hubs)
+        ends, hubs, weights = (column[to_hub] for column in links)
+        tallies = sums_by_pair(
+            np.append(hubs, nodes[is_hub]),
+            np.append(communities[np.searchsorted(nodes, ends)], communities[is_hub]),
+            np.append(weights, np.zeros(is_hub.sum(), np.int64)),
+            np.repeat([0, 1], [len(hubs), is_hub.sum()]),
         )
+        shares = _SHARES.pack(known % self._blocks, known, np.full(len(known), block), shares)
+        return pa.concat_tables([shares, _TALLIES.pack(tallies[1] % self._blocks, *tallies)])
+
+    def _best(self, *offers: np.ndarray) -> np.ndarray:
+        """The place of each node's best offer, among offers in the order of their nodes, with those nodes' degrees."""
+        nodes, communities, weights, is_own, volumes, degrees = offers
+        gains = weights - degrees.astype(float) * (volumes - is_own * degrees) / self._volume
+        left = np.arange(len(nodes))
+        # On a tie a node stays; among other communities a hash decides, the same for all nodes.
+        for criterion in (gains.take, is_own.take, lambda at: xxhash64(communities[at])):
+            values, starts = criterion(left), run_starts(nodes[left])
+            left = left[values == np.maximum.reduceat(values, starts).repeat(np.diff(starts, append=len(left)))]
+        return left
+
+
+def _deal_edges(blocks: int, sources: np.ndarray, targets: np.ndarray, weights: np.ndarray | None = None) -> pa.Table:
+    """Edges as links from their lower end, dealt by both ends."""
+    weights = np.ones_like(sources) if weights is None else weights
+    low, high, weights = sums_by_pair(np.minimum(sources, targets), np.maximum(sources, targets), weights)
+    return _LINKS.pack((low + high) % blocks, low, high, weights)
+
+
+def _distinct_links(blocks: int, block: int, rows: pa.Table) -> pa.Table:
+    """Each link once with the weight 1, and what these add to the degrees."""
+    low, high = sums_by_pair(*_LINKS.unpack(rows)[:2])
+    nodes, degrees = np.unique(np.append(low, high), return_counts=True)
+    shares = _SHARES.pack(nodes % blocks, nodes, np.full(len(nodes), block), degrees)
+    return pa.concat_tables([_LINKS.pack(block, low, high, np.ones_like(low)), shares])
+
+
+def _single_nodes(block: int, rows: pa.Table) -> pa.Table:
+    nodes, degrees = sums_by(*_SHARES.unpack(rows)[::2])
+    return _STATES.pack(block, nodes, degrees, nodes)
+
+
+def _merged_nodes(block: int, rows: pa.Table) -> pa.Table:
+    communities, volumes = _VOLUMES.unpack(rows)
+    nodes, first = np.unique(communities, return_index=True)
+    return _STATES.pack(block, nodes, volumes[first], nodes)
+
+
+def _as_rows(state: DataFrame) -> DataFrame:
+    def unpack(batches):
+        for batch in batches:
+            yield pa.record_batch(_STATES.unpack(batch), names=["node", "degree", "community"])
+
+    return state.mapInArrow(unpack, "node bigint, degree bigint, community bigint")
+
+
+def _in_order(records: Records, rows: pa.Table) -> list[np.ndarray]:
+    columns = records.unpack(rows)
+    order = np.argsort(columns[0])
+    return [column[order] for column in columns]
+
+
+def _places_in(known: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.index_in(pa.array(wanted), pa.array(known)).to_numpy()

@@ -33,12 +33,15 @@ JOBS_PER_PRUNING = 4
 SEARCH_BLOCK_ROWS = 250_000
 
 
-def coded_edges(edges: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Replace both ends of stored edges (source, target) by the numeric ``code`` that ``nodes`` gives each ``node``."""
+def coded_edges(edges: DataFrame, nodes: DataFrame, bulky: bool = False) -> DataFrame:
+    """Replace both ends of stored edges (source, target) by the numeric ``code`` that ``nodes`` gives each ``node``.
+
+    ``bulky`` nodes are never broadcast.
+    """
     coded = edges
     for end in ("source", "target"):
         codes = nodes.selectExpr(f"node AS {end}", "code")
-        coded = SkewJoin(edges, end).join(coded, codes).withColumn(end, F.col("code")).drop("code")
+        coded = SkewJoin(edges, end).join(coded, codes, bulky=bulky).withColumn(end, F.col("code")).drop("code")
     return coded.select(*edges.columns)
 
 
