@@ -2,18 +2,32 @@
 
 from __future__ import annotations
 
+import math
+import sys
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeloom.operators.joins import SkewJoin, skew_join
-from citeloom.operators.sizing import cluster_width, reused
-from citeloom.sources.scratch import save, scratch_folder
+from citeloom.operators.ordering import with_stored_position
+from citeloom.operators.packed import Blocks, Records, pack_rows, pair_keys, run_starts
+from citeloom.operators.sizing import cluster_width, cores_worth_using
+from citeloom.sources.scratch import freeing_shuffles, save, save_counted, scratch_folder
+
+# Tasks get this module's helpers with their function, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # A task is handed at most about this many by this many pairs of one group at a time.
 TILE_SIDE = 256
 
+# A task counts at most about this many proposed pairs.
+BLOCK_PAIRS = 3_000_000
+
 
 def pairs_within(rows: DataFrame, group: str, member: str, size: str, carry: Sequence[str] = ()) -> DataFrame:
     """The pairs ``a`` < ``b`` of each group's distinct members, for results that are those very pairs.
@@ -52,60 +66,114 @@ def overlapping_sets(memberships: DataFrame, at_least: int) -> DataFrame:
     commonest items are put aside as its tail. A pair that shares enough items must share one outside
     both tails, so only those items propose pairs, and an item that nearly every set holds proposes
     none. Members carry their tails along, so that few of these items have to be looked up.
+
+    Proposals far outnumber both memberships and results, so they are shuffled packed and never stored.
     """
     if at_least < 1:
         raise ValueError("sets must share at least one item")
-    tail_length = at_least - 1
-    with scratch_folder(memberships.sparkSession, "overlap") as folder:
-        named = save(memberships.toDF("name", "item").distinct(), folder)
-        by_name = SkewJoin(named, "name")
+    spark, named = memberships.sparkSession, memberships.toDF("name", "item")
+    tail = [f"tail_{index}" for index in range(at_least - 1)]
+    with scratch_folder(spark, "overlap") as folder, freeing_shuffles(spark):
+        codes = with_stored_position(save(named.select("name").distinct(), folder)).toDF("name", "code")
         by_commonness = named.groupBy("item").count().orderBy("count", "item")
-        ranks = save(by_commonness.select("item", F.monotonically_increasing_id().alias("rank")), folder)
-        ranked = skew_join(named, ranks, "item").select("name", "rank")
-        sets = save(_describe_sets(ranked, tail_length), folder)
-
-        tail = [f"tail_{index}" for index in range(tail_length)]
-        held = save(by_name.join(ranked, sets).select("rank", "code", "mask", *tail), folder)
-        prefixes = held.where("rank < tail_0") if tail else held
-        holders = prefixes.groupBy("rank").agg(F.count("*").alias("holders")).where("holders > 1")
-        proposing = skew_join(prefixes, holders, "rank").withColumn("member", F.struct(*tail, "code", "mask"))
-
-        hopeful = save(_count_without_join(pairs_within(proposing, "rank", "member", "holders"), tail), folder)
-        pair = ["code_a", "code_b", "shared"]
-        asked = hopeful.select(*pair, F.explode("open").alias("rank"))
-        hits = skew_join(asked, prefixes.selectExpr("code AS code_b", "rank"), "code_b", "rank", how="left_semi")
-        counted = (
-            hits.selectExpr(*pair, "1 AS hit")
-            .union(hopeful.where(F.col("shared") >= at_least).selectExpr(*pair, "0"))
-            .groupBy("code_a", "code_b")
-            .agg(F.expr("max(shared) + sum(hit) AS shared"))
-        )
-
-        pairs = found = reused(counted.where(F.col("shared") >= at_least), folder)
-        for side in "ab":
-            described = sets.selectExpr(f"code AS code_{side}", f"struct(name, size) AS set_{side}")
-            pairs = SkewJoin(found, f"code_{side}").join(pairs, described)
-        ordered = pairs.selectExpr("least(set_a, set_b) AS a", "greatest(set_a, set_b) AS b", "shared")
-        return save(ordered.selectExpr("a.name AS a", "b.name AS b", "shared", "a.size AS size_a", "b.size AS size_b"))
-
-
-def _count_without_join(proposed: DataFrame, tail: Sequence[str]) -> DataFrame:
-    """The proposed pairs that can still qualify, with the items known to be ``shared`` and those left ``open``.
+        ranks = with_stored_position(save(by_commonness.select("item"), folder)).toDF("item", "rank")
+        # Codes, ranks and sets grow with the memberships, so none of them is broadcast.
+        ranked = named
+        for key, numbers in (("item", ranks), ("name", codes)):
+            ranked = SkewJoin(named, key).join(ranked, numbers, bulky=True).drop(key)
+        ranked, membership_count = save_counted(ranked.distinct(), folder)
+        sets = save(_describe_sets(ranked, len(tail)), folder)
+
+        held = SkewJoin(ranked, "code").join(ranked, sets, bulky=True).select("rank", "code", "mask", *tail)
+        prefixes = save(held.where("rank < tail_0") if tail else held, folder)
+        holders = save(prefixes.groupBy("rank").agg(F.count("*").alias("holders")).where("holders > 1"), folder)
+        proposals = holders.selectExpr("nvl(sum(holders / 2 * (holders - 1)), 0)").first()[0]
+        # The size of a group matters only if it exceeds one tile.
+        crowded = save(holders.where(F.col("holders") > TILE_SIDE), folder)
+        proposing = skew_join(prefixes, crowded, "rank", how="left").fillna(1, ["holders"])
+        proposing = proposing.withColumn("member", F.struct(*tail, "code", "mask"))
+        proposed = _with_tails_compared(pairs_within(proposing, "rank", "member", "holders"), tail)
+
+        needed = math.ceil((proposals + membership_count) / BLOCK_PAIRS)
+        counting = _Counting(max(cores_worth_using(prefixes, effort=4), needed), tail)
+        pairs = found = save(counting.qualified(proposed, prefixes.select("code", "rank")))
+        names = save(sets.join(codes, "code").selectExpr("code", "struct(name, size) AS set"))
+    for side in "ab":
+        key = f"code_{side}"
+        pairs = SkewJoin(found, key).join(pairs, names.toDF(key, f"set_{side}"), bulky=True).drop(key)
+    ordered = pairs.selectExpr("least(set_a, set_b) AS a", "greatest(set_a, set_b) AS b", "shared")
+    return ordered.selectExpr("a.name AS a", "b.name AS b", "shared", "a.size AS size_a", "b.size AS size_b")
+
+
+def _with_tails_compared(proposed: DataFrame, tail: Sequence[str]) -> DataFrame:
+    """The codes of each proposed pair, the number of items in both tails, and the ranks left open, or else 0.
 
     Members compare by their tail, so a's begins no later than b's. Hence every shared item that is not in both
     prefixes is in a's tail. Such an item is either seen in b's tail, or could be only in b's prefix; then it
     stays open unless b's mask rules it out.
     """
     in_tail_of_b = [f"int(a.{item} IN ({', '.join(f'b.{other}' for other in tail)}))" for item in tail]
-    still_open = [f"if(a.{item} < b.tail_0 AND b.mask & {_bit(f'a.{item}')} != 0, a.{item}, NULL)" for item in tail]
+    still_open = [f"if(a.{item} < b.tail_0 AND b.mask & {_bit(f'a.{item}')} != 0, a.{item}, 0)" for item in tail]
     described = proposed.selectExpr("a.code", "b.code", " + ".join(["0", *in_tail_of_b]), *still_open)
-    columns = ["code_a", "code_b", "in_tails", *tail]
-    counted = described.toDF(*columns).groupBy(*columns).count()
-    at_most = " + ".join(["count", "in_tails", *(f"int({item} IS NOT NULL)" for item in tail)])
-    listed = f"CAST(array_compact(array({', '.join(tail)})) AS array<bigint>)"
-    return counted.where(f"{at_most} > {len(tail)}").selectExpr(
-        "code_a", "code_b", "count + in_tails AS shared", f"{listed} AS open"
-    )
+    return described.toDF("code_a", "code_b", "in_tails", *tail)
+
+
+class _Counting:
+    """Counts the items that proposed pairs share. Every step deals by two keys, so no set or item is hot."""
+
+    def __init__(self, blocks: int, tail: Sequence[str]):
+        self._blocks = Blocks(blocks)
+        self._at_least = len(tail) + 1
+        self._proposed = Records("proposed", a="i8", b="i8", in_tails="i4", **dict.fromkeys(tail, "i8"))
+        self._held = Records("held", code="i8", rank="i8")
+        self._asked = Records("asked", a="i8", b="i8", known="i8", rank="i8")
+        self._answered = Records("answered", a="i8", b="i8", known="i8", hit="i1")
+
+    def qualified(self, proposed: DataFrame, prefixes: DataFrame) -> DataFrame:
+        """The pairs (code_a, code_b, shared) that share enough items."""
+        asked = self._blocks.apply(self._count, pack_rows(proposed, self._pack_proposed))
+        answered = self._blocks.apply(self._look_up, asked.union(pack_rows(prefixes, self._pack_held)))
+        return self._blocks.apply(self._total, answered, "code_a bigint, code_b bigint, shared bigint")
+
+    def _block_of(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:
+        return (first + second) % self._blocks.count
+
+    def _pack_proposed(self, *columns: np.ndarray) -> pa.Table:
+        order = np.argsort(pair_keys(*columns[:2]))
+        a, b, *rest = (column[order] for column in columns)
+        return self._proposed.pack(self._block_of(a, b), a, b, *rest)
+
+    def _pack_held(self, codes: np.ndarray, ranks: np.ndarray) -> pa.Table:
+        return self._held.pack(self._block_of(codes, ranks), codes, ranks)
+
+    def _count(self, block: int, rows: pa.Table) -> pa.Table:
+        """The pairs that are known to qualify, and the open items of all that still can."""
+        a, b, in_tails, *open_ranks = self._proposed.unpack(rows)
+        keys = pair_keys(a, b)
+        order = np.argsort(keys)
+        starts = run_starts(keys[order])
+        a, b, in_tails, *open_ranks = (column[order[starts]] for column in (a, b, in_tails, *open_ranks))
+        known = np.diff(starts, append=len(keys)) + in_tails
+        is_sure, has_hope = known >= self._at_least, known + sum(ranks > 0 for ranks in open_ranks) >= self._at_least
+        packed = [self._answered.pack(block, a[is_sure], b[is_sure], known[is_sure], np.zeros(is_sure.sum()))]
+        for ranks in open_ranks:
+            at = np.flatnonzero(has_hope & (ranks > 0))
+            packed.append(self._asked.pack(self._block_of(b[at], ranks[at]), a[at], b[at], known[at], ranks[at]))
+        return pa.concat_tables(packed)
+
+    def _look_up(self, block: int, rows: pa.Table) -> pa.Table:
+        """Add a hit for each open item that b holds."""
+        (a, b, known, asked), (codes, ranks) = self._asked.unpack(rows), self._held.unpack(rows)
+        wanted, held = np.split(pair_keys(np.append(b, codes), np.append(asked, ranks)), [len(b)])
+        at = np.flatnonzero(pc.is_in(pa.array(wanted), pa.array(held)))
+        hits = self._answered.pack(self._block_of(a[at], b[at]), a[at], b[at], known[at], np.ones(len(at)))
+        return pa.concat_tables([hits, self._answered.pack(block, *self._answered.unpack(rows))])
+
+    def _total(self, _: int, rows: pa.Table) -> pa.Table:
+        a, b, known, hits = self._answered.unpack(rows)
+        _, first, pair = np.unique(pair_keys(a, b), return_index=True, return_inverse=True)
+        shared = known[first] + np.bincount(pair, hits).astype(np.int64)
+        return pa.table({"code_a": a[first], "code_b": b[first], "shared": shared}).filter(shared >= self._at_least)
 
 
 def _bit(rank: str) -> str:
@@ -115,14 +183,14 @@ def _bit(rank: str) -> str:
 def _describe_sets(ranked: DataFrame, tail_length: int) -> DataFrame:
     """The sets that are large enough to qualify.
 
-    Each has its name, size, a numeric code, a mask with a hashed bit per item, and the tail from rare to common.
+    Each has its code, its size, a mask with a hashed bit per item, and the tail from rare to common.
     """
-    sets = ranked.groupBy("name").agg(F.count("*").alias("size"), F.expr(f"bit_or({_bit('rank')}) AS mask"))
+    sets = ranked.groupBy("code").agg(F.count("*").alias("size"), F.expr(f"bit_or({_bit('rank')}) AS mask"))
     sets = sets.where(F.col("size") > tail_length)
     if tail_length:
         # Spark applies this limit before the shuffle too, so a huge set sends only a few rows.
-        place = F.row_number().over(Window.partitionBy("name").orderBy(F.desc("rank")))
+        place = F.row_number().over(Window.partitionBy("code").orderBy(F.desc("rank")))
         commonest = ranked.withColumn("place", place).where(F.col("place") <= tail_length)
         items = [F.expr(f"max(rank) FILTER (WHERE place = {tail_length - i}) AS tail_{i}") for i in range(tail_length)]
-        sets = sets.join(commonest.groupBy("name").agg(*items), "name")
-    return sets.withColumn("code", F.monotonically_increasing_id())
+        sets = sets.join(commonest.groupBy("code").agg(*items), "code")
+    return sets

@@ -21,7 +21,7 @@ from citeloom.operators.ordering import numbered, order_summary, running_total
 from citeloom.operators.pairs import overlapping_sets, pairs_within
 from citeloom.sources.literals import literal_rows
 from citeloom.sources.scratch import save
-from tests.support import final_plan, rows_of
+from tests.support import bytes_to_disk, final_plan, rows_of
 
 
 def edges_of(spark, edges, sql_type="int"):
@@ -116,6 +116,23 @@ def test_items_that_every_set_holds_propose_no_pairs(spark, monkeypatch):
     assert proposed == [10_000]
 
 
+def test_proposed_pairs_that_do_not_qualify_take_few_bytes_on_disk(spark, as_if_large):
+    # Each set shares its rarer item with 199 others, and both its items with 9 of them.
+    memberships = save(spark.range(20_000).selectExpr("id", "explode(array(id % 100, -1 - id DIV 1000))"))
+    proposed = 20_000 * 199 // 2
+    assert 0 < bytes_to_disk(spark, lambda: overlapping_sets(memberships, 2)) < 6 * proposed
+
+
+def test_overlaps_do_not_depend_on_the_blocks_that_count_them(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "BLOCK_PAIRS", 500)
+    chance = random.Random(0)
+    sets = [set(chance.sample(range(30), chance.randint(2, 12))) for _ in range(70)] + [set(range(30))]
+    memberships = [(name, item) for name, items in enumerate(sets) for item in items] + [(70, 29)] * 100
+    assert rows_of(overlapping_sets(edges_of(spark, memberships), 3), "a", "b", "shared") == [
+        (a, b, len(sets[a] & sets[b])) for a, b in combinations(range(len(sets)), 2) if len(sets[a] & sets[b]) >= 3
+    ]
+
+
 @pytest.mark.parametrize("iterations", [0, 1, 7])
 def test_page_rank_agrees_with_the_textbook_iteration(spark, iterations):
     edges = [(1, 2), (1, 2), (2, 3), (3, 1), (1, 4), (5, 4), (4, 4), (6, 6), (7, 1)]
