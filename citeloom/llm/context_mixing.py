@@ -193,15 +193,18 @@ class ContextMixingModel:
             table = spark.sparkContext.broadcast(table)
             return cls(contexts, table, overflow, _learn_mixer(grams, contexts, table, overflow))
 
-    def score(self, docs: DataFrame) -> DataFrame:
+    def score(self, docs: DataFrame, keep_text: bool = True) -> DataFrame:
         """Add ``score``, the log10 probability of the text, ``n_bytes`` modelled, and ``bits_per_byte``.
 
         A null text, or one without words, is the one byte that ends it. Every row is scored on its own and
-        whole, so equal texts score alike.
+        whole, so equal texts score alike. A model with an overflow stores and shuffles the rows, which takes far
+        less disk without ``keep_text``.
         """
         row, head, tail = (spare_name(docs, f"mixing_{label}") for label in ("row", "head", "tail"))
         score_chunk = partial(_score_chunk, self.contexts, self.table, self.overflow is None, self.parameters)
         rows = docs.withColumn(head, per_row(score_chunk, "units long, n_bytes long, rare array<long>", "text"))
+        if not keep_text:
+            rows = rows.drop("text")
         units, n_bytes = F.col(head)["units"], F.col(head)["n_bytes"]
         if self.overflow is not None:
             rows = save_step(rows.withColumn(row, F.monotonically_increasing_id()))

@@ -102,7 +102,10 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = _texts(spark, folder).withColumn("held_out", fold.eqNullSafe(2))
     training = docs.where("NOT held_out")
     unigrams = UnigramModel.fit(training)
-    scored = unigrams.score(ContextMixingModel.fit(training).score(docs))
+    # Each model reads the texts where they lie, and only the scores meet. Repeated rows score alike.
+    keyed = docs.withColumn("key", F.struct("doc_id", F.xxhash64("text").alias("version")))
+    mixed = ContextMixingModel.fit(training).score(keyed.select("key", "text"), keep_text=False)
+    scored = unigrams.score(keyed).join(mixed.dropDuplicates(["key"]).hint("merge"), "key")
     return scored.withColumn("train_tokens", F.lit(unigrams.tokens).cast("long")).select(
         "doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score", "bits_per_byte"
     )

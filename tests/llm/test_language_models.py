@@ -15,7 +15,7 @@ from citeloom.llm.context_mixing import COUNT_OF_CODE, ContextMixingModel, Conte
 from citeloom.llm.queries import language_model_scores
 from citeloom.llm.unigram_model import UnigramModel
 from tests.llm.texts import ODD_TEXTS, documents, lower_words, prose, sample_rows
-from tests.support import rows_of, sample_folder
+from tests.support import bytes_to_disk, rows_of, sample_folder
 
 
 def unigram_scores(training, rows):
@@ -141,3 +141,28 @@ def test_the_query_on_sample_data(spark):
     assert {row.doc_id for row in result if row.held_out} == held_out
     assert {row.train_tokens for row in result} == {sum(len(lower_words(text)) + 1 for text in training)}
     assert all(-math.inf < row.score < 0 for row in result)
+
+
+def test_the_query_stores_and_shuffles_no_text_when_the_model_overflows(spark, as_if_large, monkeypatch, tmp_path):
+    # Made-up texts: long, but with few contexts, and some whose contexts are too rare for the table.
+    chance = random.Random(0)
+    texts = ["".join(chance.choices("abc", k=20_000)) for _ in range(300)]
+    texts += [chance.randbytes(150).hex() for _ in range(6)]
+    documents(spark, enumerate(texts)).coalesce(1).write.parquet(str(tmp_path / "documents.parquet"))
+    fit = ContextMixingModel.fit
+
+    def with_a_small_table(docs):
+        fitted = fit(docs, Contexts(table_bits=15))
+        assert fitted.overflow is not None
+        return fitted
+
+    monkeypatch.setattr(ContextMixingModel, "fit", with_a_small_table)
+    assert 0 < bytes_to_disk(spark, lambda: language_model_scores(spark, str(tmp_path))) < sum(map(len, texts)) / 3
+
+
+def test_the_query_scores_each_row_by_its_own_text_whatever_its_id(spark, tmp_path):
+    rows = [(1, "a b"), (1, "a b"), (1, "c d e f"), (None, "a b"), (None, None), (2, None), (3, "c d e f")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    result = rows_of(language_model_scores(spark, str(tmp_path)), "doc_id", "n_tokens", "score")
+    assert [row[:2] for row in result] == [(None, 1), (None, 3), (1, 3), (1, 3), (1, 5), (2, 1), (3, 5)]
+    assert len({row[1:] for row in result}) == len({row[2] for row in result}) == 3
